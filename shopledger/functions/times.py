@@ -51,6 +51,20 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    return (seconds_between(start, end) * 1_000_000).cast("bigint")
+
+
+def event_time(stamp: Column) -> Column:
+    """A UTC stamp as the zoned timestamp that watermarks and time windows need."""
+    return F.timestamp_micros(microseconds_between(instant("1970-01-01"), stamp))
+
+
+def event_date(time: Column) -> Column:
+    """The UTC date of an ``event_time``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def whole_second(stamp: Column) -> Column:
     """The stamp without its fraction of a second."""
     return stamp - F.make_dt_interval(secs=F.extract(F.lit("second"), stamp) % 1)

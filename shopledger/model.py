@@ -23,7 +23,7 @@ class VersionedTable:
 
     ``tracked`` attributes are set by a change and all others are copied. A ``captured`` attribute
     is not sent by the feed: it is looked up whenever the tracked attribute it names is set.
-    ``parent_key`` holds the parent's ``entity_id``.
+    ``parent_key`` holds the ``entity_id`` of an entity of the ``parent`` table.
     """
 
     name: str
@@ -33,6 +33,7 @@ class VersionedTable:
     tracked: tuple[str, ...]
     ops: tuple[str, ...] = ("create", "change", "drop")
     captured: dict[str, str] = field(default_factory=dict)
+    parent: VersionedTable | None = None
     parent_key: str | None = None
 
     @property
@@ -77,6 +78,7 @@ ORDERS = VersionedTable(
         "shipping_city": "string",
     },
     tracked=("status", "shipping_city"),
+    parent=USERS,
     parent_key="user_id",
 )
 ITEMS = VersionedTable(
@@ -86,6 +88,7 @@ ITEMS = VersionedTable(
     attributes={"order_id": "bigint", "product_id": "bigint", "quantity": "int", "unit_price": "decimal(18,2)"},
     tracked=("product_id", "quantity"),
     captured={"unit_price": "product_id"},
+    parent=ORDERS,
     parent_key="order_id",
 )
 VERSIONED_TABLES = (USERS, ORDERS, ITEMS)
@@ -125,7 +128,8 @@ RECENT_DAYS = 14
 # The period that the stored histories cover. Jobs take these as defaults and never read the clock.
 FIRST_DAY = "2024-01-01"
 LAST_DAY = "2025-12-31"
-CLOSING_TIME = "2026-01-01 00:00:00"
+CLOSING_DAY = "2026-01-01"
+CLOSING_TIME = f"{CLOSING_DAY} 00:00:00"
 
 
 def ddl(columns: Columns) -> str:

@@ -1,0 +1,25 @@
+"""Soft drops outside a feed: which open rows end when their entity or its parent is dropped."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopledger.operators.skew import lookup
+from shopledger.operators.versions import dropped_entities, open_rows
+
+
+def closed_by_drop(history: DataFrame, key: str, dropped: DataFrame, at: Column) -> DataFrame:
+    """The rows that end ``at`` an instant because their ``key`` is an ``entity_id`` in ``dropped``.
+
+    Rows that are closed already, or that start later, are left alone.
+    """
+    rows = open_rows(history).where(F.col("valid_from") <= at)
+    ended = lookup(rows, dropped.select(F.col("entity_id").alias(key)), key, "left_semi", spread_by="id")
+    return ended.withColumn("valid_until", at)
+
+
+def open_under_dropped_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The open rows of ``children`` whose parent has no open row, with the parent's ``dropped_at``."""
+    dropped = dropped_entities(parents).withColumnRenamed("entity_id", key)
+    return lookup(open_rows(children), dropped, key, "inner", spread_by="id")

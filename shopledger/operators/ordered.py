@@ -14,8 +14,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopledger.operators.frames import stack
 from shopledger.operators.skew import HotKeys, hot_keys, is_hot
-from shopledger.session import materialize, shuffle_partitions
+from shopledger.scratch import materialize
 
 _SLICE = "_slice"
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
@@ -58,6 +59,11 @@ def running_sum(value: Column | str, before: bool = False) -> Step:
     return _fold(value, F.sum, lambda local, carry: local + carry, before)
 
 
+def remaining_sum(value: Column | str) -> Step:
+    """The sum of the rows after this one; null if they have no value."""
+    return replace(running_sum(value, before=True), backward=True)
+
+
 def running_count(condition: Column | None = None, before: bool = False) -> Step:
     """How many rows up to this one, or ``before`` it, meet the condition. Without one, the row number."""
     counted = F.lit(1) if condition is None else F.when(condition, 1)
@@ -73,8 +79,9 @@ def running_min(value: Column | str, before: bool = False) -> Step:
     return _fold(value, F.min, F.least, before)
 
 
-def running_bit_or(value: Column | str, before: bool = False) -> Step:
-    return _fold(value, F.bit_or, lambda local, carry: local.bitwiseOR(carry), before)
+def remaining_bits(value: Column | str) -> Step:
+    """The bitwise or of the rows after this one; null if they have no value."""
+    return replace(_fold(value, F.bit_or, lambda local, carry: local.bitwiseOR(carry), before=True), backward=True)
 
 
 def group_sum(value: Column | str) -> Step:
@@ -87,6 +94,16 @@ def group_sum(value: Column | str) -> Step:
     )
 
 
+def group_first(value: Column | str) -> Step:
+    """The value in the first row of the group, null or not."""
+    return Step(
+        local=lambda window: F.first(value).over(window.rowsBetween(*_THROUGH)),
+        summary=lambda order: F.min_by(value, order),
+        carry=lambda summary, window: F.first(summary).over(window.rowsBetween(*_THROUGH)),
+        stitch=lambda local, carry, window: carry,
+    )
+
+
 def _neighbour(value: Column | str, offset: Callable, edge: Callable) -> Step:
     return Step(
         local=lambda window: offset(value).over(window),
@@ -141,14 +158,17 @@ class Ordered:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Ordered:
-        """``order`` is ascending and should tell a group's rows apart. No ``keys`` means one group of all rows."""
-        if not keys:
-            return cls(keys, order, None, rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+        """For many groups, of which a few may be hot. ``order`` ascends and should tell a group's rows apart."""
         hot = hot_keys(rows, *keys) if hot is None else hot
         if not hot:
             return cls(keys, order, rows, None)
-        ranges = rows.where(is_hot(keys, hot)).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        return cls(keys, order, rows.where(~is_hot(keys, hot)), ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = cls.in_slices(rows.where(is_hot(keys, hot)), keys, order)
+        return replace(sliced, plain=rows.where(~is_hot(keys, hot)))
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+        """For a bounded number of groups that may all be large. No ``keys`` means one group of all rows."""
+        return cls(keys, order, None, rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
     def scan(self, **steps: Step) -> Ordered:
         """Add a column per step."""
@@ -167,10 +187,7 @@ class Ordered:
         return self._map(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.plain
-        sliced = self.sliced.drop(_SLICE)
-        return sliced if self.plain is None else self.plain.unionByName(sliced)
+        return stack([self.plain, None if self.sliced is None else self.sliced.drop(_SLICE)])
 
     def _map(self, change: Callable[[DataFrame], DataFrame]) -> Ordered:
         plain, sliced = (None if rows is None else change(rows) for rows in (self.plain, self.sliced))
@@ -190,7 +207,7 @@ class Ordered:
                 for name, step in steps.items()
             ),
         )
-        # There is a carry per slice and hot key: at most a few rows for each shuffle partition.
+        # Keys lie in consecutive slices, so there are at most as many carries as slices and hot keys together.
         joined = rows.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"))
         values = {}
         for name, step in steps.items():
@@ -199,17 +216,17 @@ class Ordered:
         return joined.withColumns(values).drop(*carries.columns)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> tuple[DataFrame, int]:
-    """Number all rows in ``order`` from ``first`` without gaps; also returns the next unused number.
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:
+    """Number all rows in ``order`` from ``first`` without gaps. The result is materialized.
 
-    Each range partition counts its own rows, and only these counts are collected. ``order`` must be unique.
+    Each range partition numbers its own rows, and only one count per partition is collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     sizes = dict(placed.groupBy(_SLICE).count().collect())
-    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=first))
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.col(_SLICE)]
-    return placed.withColumn(name, start + F.col(name) % _ROWS_PER_PARTITION).drop(_SLICE), starts[-1]
+    return placed.withColumn(name, start + F.col(name) % _ROWS_PER_PARTITION).drop(_SLICE)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shopledger.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.shopledger.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 100_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -27,16 +27,24 @@ HotKeys = list[int]
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """Hashes of the keys that have too many rows for one task, estimated from a sample of the key columns.
 
-    At most one key per shuffle partition is returned, since any further key holds less than a
-    task's even share. The answer only steers how work is spread and never affects a result. To
-    avoid computing a costly input twice, ask about the table it comes from.
+    A key is hot if it has more rows than the setting allows and more than a task's even share, so
+    there are fewer hot keys than shuffle partitions. The answer only steers how work is spread and
+    never affects a result. To avoid computing a costly input twice, ask about the table it comes from.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row["key"] for row in largest.limit(shuffle_partitions(spark)).collect()]
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    large = sample.rollup("key").count().where(F.col("count") > limit * fraction)
+    sizes = dict(large.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    total = sizes.pop(None, 0)
+    return [key for key, size in sizes.items() if size * partitions > total]
+
+
+def key_hashes(few_rows: DataFrame, *keys: str) -> HotKeys:
+    """Declare the keys of some rows hot. There must be no more rows than there can be hot keys."""
+    return [row[0] for row in few_rows.select(F.xxhash64(*keys)).collect()]
 
 
 def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
@@ -44,20 +52,26 @@ def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    The facts of a hot key are spread by a hash of their values, which a retried task repeats
-    exactly, and the table's rows of that key are copied to each part. ``how`` is ``left``,
-    ``inner``, ``left_semi`` or ``left_anti``. Without hot keys this is a plain join.
+    The facts of a hot key are spread by a hash of ``spread_by`` (or of all their columns), which a
+    retried task repeats exactly, and the table's rows of that key are copied to each part. ``how``
+    is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Without hot keys this is a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(table, keys, how)
     salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    salt = F.when(is_hot(keys, hot), F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    spread = F.hash(spread_by) if spread_by else F.hash(*facts.columns)
+    salt = F.when(is_hot(keys, hot), F.pmod(spread, F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot(keys, hot), salts - 1).otherwise(0))
     # Equal keys hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})

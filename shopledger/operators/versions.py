@@ -7,6 +7,8 @@ the one appended last, with the highest ``id``, counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ def open_rows(history: DataFrame) -> DataFrame:
     return history.where(is_open())
 
 
-def _one_per_entity(history: DataFrame, pick) -> DataFrame:
+def closed_rows(history: DataFrame) -> DataFrame:
+    return history.where(~is_open())
+
+
+def _one_per_entity(history: DataFrame, pick: Callable[[str, str], Column]) -> DataFrame:
     # An aggregate per column is combined before the shuffle, and unused columns are pruned from the scan.
     others = [name for name in history.columns if name != "entity_id"]
     return history.groupBy("entity_id").agg(*(pick(name, "id").alias(name) for name in others)).select(history.columns)
@@ -54,7 +60,7 @@ def versions_at(history: DataFrame, at: Column) -> DataFrame:
     return last_versions(history.where(in_force(at)))
 
 
-def versions_of(history: DataFrame, entity_id: int | Column) -> DataFrame:
+def versions_of(history: DataFrame, entity_id: int) -> DataFrame:
     return history.where(F.col("entity_id") == entity_id)
 
 
@@ -75,13 +81,17 @@ def version_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def size_columns() -> list[Column]:
+    """Aggregates for a history's number of rows and of open rows."""
+    return [F.count("*").alias("total_rows"), F.count_if(is_open()).alias("current_rows")]
+
+
 def next_key_columns() -> list[Column]:
     """Aggregates for the next free keys. Closed rows count too, so that no key is ever used twice."""
     return [(F.coalesce(F.max(key), F.lit(0)) + 1).alias(f"next_{key}") for key in ("id", "entity_id")]
 
 
-def close_versions(history: DataFrame, closings: DataFrame) -> DataFrame:
-    """Close the rows named in ``closings`` (``id``, ``valid_until``). A closed row is never closed again."""
-    ends = closings.select("id", F.col("valid_until").alias("_closed_at"))
-    joined = history.join(ends, "id", "left").withColumn("valid_until", F.coalesce("valid_until", "_closed_at"))
-    return joined.select(history.columns)
+def with_ends(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """Give the rows named in ``ends`` (``id``, ``valid_until``) their new end."""
+    joined = history.join(ends.select("id", F.col("valid_until").alias("_end")), "id", "left")
+    return joined.withColumn("valid_until", F.coalesce("_end", "valid_until")).select(history.columns)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopledger.model import ITEMS, ORDERS, TABLES, USERS, VERSIONED_TABLES, VersionedTable, ddl
-from shopledger.session import new_folder
+from shopledger.operators.frames import labelled, stack
+from shopledger.scratch import new_folder
+from shopledger.session import Result
 from shopledger.sources.store import Store
 
 
@@ -23,7 +24,7 @@ class Shop:
     def __init__(self, spark: SparkSession, source_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.source_dir = str(source_dir).rstrip("/")
-        self.store = Store(spark, store_dir or new_folder(spark, "store"))
+        self.store = Store(spark, store_dir or new_folder(spark, "store").path)
 
     def source(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.source_dir}/{name}.parquet")
@@ -50,15 +51,28 @@ class Shop:
     def products(self) -> DataFrame:
         return self.table("products")
 
+    def product_values(self, *columns: str) -> DataFrame:
+        """Catalogue columns under the key ``product_id``, ready to be joined to items."""
+        return self.products.withColumnRenamed("id", "product_id").select("product_id", *columns)
+
     def across_histories(self, build: Callable[[VersionedTable, DataFrame], DataFrame]) -> DataFrame:
         """Build a result from each of the three histories and stack them under a leading ``table_name``."""
-        return stack(named(table, build(table, self.history(table))) for table in VERSIONED_TABLES)
+        return by_table({table: build(table, self.history(table)) for table in VERSIONED_TABLES})
+
+    def for_each_table(self, work: Callable[[VersionedTable], Result]) -> dict[VersionedTable, Result]:
+        """Work on users, orders and items at the same time. Whatever the work writes is one commit."""
+        return dict(zip(VERSIONED_TABLES, self.store.together(partial(work, table) for table in VERSIONED_TABLES)))
+
+    def rebuild(self, **builders: Callable[[Shop], DataFrame]) -> list[str]:
+        """Replace each named table by what its builder makes of this shop, all in one commit. Returns the names."""
 
+        def write(name: str) -> None:
+            self.store.replace(name, builders[name](self))
 
-def named(table: VersionedTable, rows: DataFrame, column: str = "table_name") -> DataFrame:
-    return rows.select(F.lit(table.name).alias(column), "*")
+        self.store.together(partial(write, name) for name in builders)
+        return list(builders)
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """Union by name; a column that a part lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+def by_table(results: Mapping[VersionedTable, DataFrame]) -> DataFrame:
+    """Stack results of several tables under a leading ``table_name``."""
+    return stack(labelled(rows, table_name=table.name) for table, rows in results.items())

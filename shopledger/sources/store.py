@@ -1,4 +1,4 @@
-"""A folder of tables that changes only by whole commits.
+"""A folder of output tables that changes only by whole commits.
 
 Spark writes every result to a new folder below ``data/``. A commit then publishes one small JSON
 file in ``commits/`` that lists the folders of all tables, together with marks such as the next
@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopledger import files
+from shopledger.session import Result, side_by_side
+
 _SEGMENT = "segment"
 _WHOLE = "all"
 _COMMIT_FILE = re.compile(r"\d{12}\.json")
@@ -25,7 +28,7 @@ _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "encoding
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed after this one had read the store."""
+    """Another job changed a table or mark that this one was changing too."""
 
 
 class Store:
@@ -37,10 +40,15 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._in_commit = False
-        self._load()
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest commit."""
+        commits = [name for name in self._list("commits") if _COMMIT_FILE.fullmatch(name)]
+        self.version = int(max(commits).removesuffix(".json")) if commits else 0
+        state = json.loads(files.read_text(self.spark, self._commit_file(self.version))) if commits else {}
+        self._tables, self._marks = state.get("tables", {}), state.get("marks", {})
 
     def has(self, table: str) -> bool:
         return table in self._tables
@@ -73,19 +81,21 @@ class Store:
             return
         self._in_commit = True
         try:
-            before = self._state()
+            before = self._entries()
             yield
-            if self._state() != before:
-                self._publish()
+            self._publish(before)
         except BaseException:
-            self._load()
+            self.refresh()
             raise
         finally:
             self._in_commit = False
 
-    def append(
-        self, table: str, rows: DataFrame, segment: Column | None = None, replacing: Iterable[str] = ()
-    ) -> None:
+    def together(self, writes: Iterable[Callable[[], Result]]) -> list[Result]:
+        """Run writes to different tables at the same time, as one commit."""
+        with self.commit():
+            return side_by_side(self.spark, writes)
+
+    def append(self, table: str, rows: DataFrame, segment: Column | None = None, replacing: Iterable[str] = ()) -> None:
         """Add rows, each to the segment that ``segment`` names, after emptying the segments in ``replacing``."""
         self._write(table, rows, segment, set(replacing), "parquet")
 
@@ -96,12 +106,6 @@ class Store:
         self._write(table, rows, segment, set(self.segments(table)), file_format)
         return self.read(table)
 
-    def forget(self, *tables: str) -> None:
-        """Leave tables out of the next commit. Their files stay where they are."""
-        with self.commit():
-            for table in tables:
-                self._tables.pop(table, None)
-
     def set_mark(self, name: str, value: Any) -> None:
         with self.commit():
             self._marks[name] = value
@@ -128,36 +132,30 @@ class Store:
                 segments[name] = [*segments.get(name, []), added]
             self._tables[table] = {"format": file_format, "schema": rows.schema.jsonValue(), "segments": segments}
 
-    def _state(self) -> str:
-        return json.dumps({"tables": self._tables, "marks": self._marks}, sort_keys=True)
-
     def _list(self, folder: str) -> list[str]:
-        path = self._path(f"{self.root}/{folder}")
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)] if self._files.exists(path) else []
+        return files.list_names(self.spark, f"{self.root}/{folder}")
 
-    def _commit_file(self, version: int):
-        return self._path(f"{self.root}/commits/{version:012d}.json")
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
 
-    def _load(self) -> None:
-        commits = [name for name in self._list("commits") if _COMMIT_FILE.fullmatch(name)]
-        self.version = int(max(commits).removesuffix(".json")) if commits else 0
-        state = {"tables": {}, "marks": {}}
-        if commits:
-            stream = self._files.open(self._commit_file(self.version))
+    def _state(self) -> dict[str, dict[str, Any]]:
+        return {"tables": self._tables, "marks": self._marks}
+
+    def _entries(self) -> dict[tuple[str, str], Any]:
+        return {(kind, name): value for kind, named in self._state().items() for name, value in named.items()}
+
+    def _publish(self, before: dict[tuple[str, str], Any]) -> None:
+        """Write the commit file. If another job was first, go on top of its commit unless both changed one table."""
+        changes = {key: value for key, value in self._entries().items() if value != before.get(key)}
+        while changes:
             try:
-                state = json.loads(stream.readAllBytes())
-            finally:
-                stream.close()
-        self._tables, self._marks = state["tables"], state["marks"]
-
-    def _publish(self) -> None:
-        draft = self._path(f"{self.root}/commits/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(self._state().encode())
-        finally:
-            stream.close()
-        target = self._commit_file(self.version + 1)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentCommitError(f"commit {self.version + 1} of {self.root} was made by another writer")
-        self.version += 1
+                files.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(self._state()))
+            except FileExistsError as error:
+                self.refresh()
+                for (kind, name), value in changes.items():
+                    if self._state()[kind].get(name) != before.get((kind, name)):
+                        raise ConcurrentCommitError(f"{name} in {self.root} was changed by another job") from error
+                    self._state()[kind][name] = value
+            else:
+                self.version += 1
+                return
