@@ -1,0 +1,42 @@
+"""Results that a late event can overturn.
+
+An earlier create or a settling change may land at any time, so no watermark could close these
+results. Their events are kept in a narrow table instead of in executor state, and each
+micro-batch works out again only the keys that it touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopledger.operators.frames import stack
+from shopledger.operators.versions import is_open
+from shopledger.sources.store import Store
+
+
+def remember(store: Store, table: str, batch: DataFrame) -> DataFrame:
+    """Add a micro-batch to the kept events; returns all of them."""
+    store.append(table, batch)
+    return store.read(table)
+
+
+def feed_order() -> Column:
+    return F.struct("chg_at", "change_id")
+
+
+def starting_points(events: DataFrame, values: Sequence[str], history: DataFrame | None = None) -> DataFrame:
+    """Each entity's ``start`` and its ``values`` then: its current stored version, or else its first create.
+
+    An entity that is stored but has no current version does not start.
+    """
+    create = F.struct(F.col("chg_at").alias("start"), "change_id", *values)
+    rows = events.where(F.col("op") == "create").select("entity_id", create.alias("create"))
+    point = F.min("create").dropFields("change_id")
+    if history is not None:
+        version = F.when(is_open(), F.struct("id", F.col("valid_from").alias("start"), *values))
+        rows = stack([rows, history.select("entity_id", version.alias("version"), F.lit(True).alias("stored"))])
+        point = F.when(F.bool_or("stored"), F.max("version").dropFields("id")).otherwise(point)
+    return rows.groupBy("entity_id").agg(point.alias("point")).select("entity_id", "point.*").dropna(subset="start")
