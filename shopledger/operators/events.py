@@ -120,18 +120,13 @@ def apply_events(
     """
     applied = F.col("verdict") == APPLIED
     chained = _chained(table, _judged(table, feed, state, cascades, order))
-    kept = chained.where(applied | ~_is(_STORED, _CASCADE)).select(
-        *(table.feed_columns | table.columns),
-        "_phase",
-        "verdict",
-        (applied & _is(_CREATE, _CHANGE)).alias("_new"),
-    )
-    # New versions sort first, so one pass numbers them and stores all the other rows as well.
-    rows = number_rows(kept, [F.desc("_new"), *order, "entity_id"], "_number", first_id)
+    kept = chained.where(applied | ~_is(_STORED, _CASCADE))
+    rows = materialize(kept.select(*(table.feed_columns | table.columns), "_phase", "verdict"))
+    new = rows.where(applied & _is(_CREATE, _CHANGE)).drop("op", "verdict")
     return Outcome(
         verdicts=rows.where(~_is(_STORED)).select(*table.feed_columns, "verdict"),
         closings=closed_rows(rows.where(_is(_STORED))).select("id", "valid_until"),
-        versions=rows.where("_new").withColumn("id", F.col("_number")).select(*table.columns),
+        versions=number_rows(new, order, "id", first_id).select(*table.columns),
     )
 
 

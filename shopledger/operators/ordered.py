@@ -216,7 +216,7 @@ class Ordered:
         return joined.withColumns(values).drop(*carries.columns)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in ``order`` from ``first`` without gaps. The result is materialized.
 
     Each range partition numbers its own rows, and only one count per partition is collected.

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.files import input_bytes
 from shopledger.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.shopledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+# A key with a third of the rows, at about 13 stored bytes each: smaller inputs are not worth sampling.
+_TABLE_BYTES_PER_HOT_ROW = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
@@ -33,6 +36,8 @@ def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if input_bytes(rows) < limit * _TABLE_BYTES_PER_HOT_ROW:
+        return []
     partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
