@@ -1 +1 @@
-"""Column expressions: times, strict JSON, money and contact keys."""
+"""Column expressions: times, strict JSON, money, spellings and contact keys."""

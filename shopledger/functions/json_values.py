@@ -6,11 +6,11 @@ array for one bad element. These functions return a value only if it has the JSO
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import parse_date
-
 
 def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: the variant of column ``text``, or null unless all of it is one JSON value.
@@ -28,9 +28,12 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     return parsed.withColumn(name, F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
 
 
-def member(value: Column, path: str) -> Column:
-    """The value at a dotted path of keys, null if it is missing."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def with_members(rows: DataFrame, value: str, paths: Mapping[str, str]) -> DataFrame:
+    """Add a column per name in ``paths``: the variant at that dotted path of keys, null if it is missing.
+
+    As columns of their own, the members are looked up once however often they are tested afterwards.
+    """
+    return rows.withColumns({name: F.try_variant_get(value, f"$.{path}", "variant") for name, path in paths.items()})
 
 
 def members(value: Column) -> Column:
@@ -61,17 +64,15 @@ def is_blank(value: Column) -> Column:
 
 
 def typed(value: Column, kind: str) -> Column:
-    """The value as Spark type ``kind``; null if it has another JSON type or does not fit.
+    """The value as text or as a number of Spark type ``kind``; null if it has another JSON type or does not fit.
 
-    Decimals are rounded half up, and dates are read from ``yyyy-MM-dd`` text.
+    Decimals are rounded half up.
     """
-    if kind == "date":
-        return parse_date(typed(value, "string"))
     found = F.schema_of_variant(value)
     converted = F.try_variant_get(value, "$", kind)
     if kind == "string":
         return F.when(found == "STRING", converted)
     if kind in ("int", "bigint"):
         return F.when(found == "BIGINT", converted)
-    is_number = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
-    return F.when(is_number & (F.abs(converted) < float("inf")) if kind == "double" else is_number, converted)
+    number = F.when(~found.isin("STRING", "BOOLEAN"), converted)
+    return F.when(F.abs(converted) < float("inf"), number) if kind == "double" else number

@@ -73,7 +73,7 @@ def whole_second(stamp: Column) -> Column:
 def stamp_text(stamp: Column) -> Column:
     """The stamp as ``2025-03-02T20:00:24+00:00``."""
     seconds = F.substring_index(stamp.cast("string"), ".", 1)
-    return F.concat(F.translate(seconds, " ", "T"), F.lit("+00:00"))
+    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def parse_stamp(text: Column) -> Column:

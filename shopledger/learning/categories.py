@@ -23,7 +23,8 @@ def predict_product_category(spark: SparkSession, source_dir: str, store_dir: st
     # A word says more in the title than in the description, so it is another feature there. The
     # empty word gives every product at least one.
     in_title = F.transform(_words("title"), lambda word: F.concat(F.lit("title:"), word))
-    texts = products.select("id", "category", F.concat(in_title, _words("description"), F.array(F.lit(""))).alias("words"))
+    words = F.concat(in_title, _words("description"), F.array(F.lit("")))
+    texts = products.select("id", "category", words.alias("words"))
     trains = F.col("category").isNotNull() & (F.col("id") % _HELD_OUT_EVERY != 0)
     examples, cases = texts.where(trains), texts.where(~trains)
     if examples.isEmpty():
@@ -38,7 +39,8 @@ def predict_product_category(spark: SparkSession, source_dir: str, store_dir: st
     )
     model = NaiveBayes().fit(vocabulary.transform(labels.transform(examples)))
     spelling = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return spelling.transform(model.transform(vocabulary.transform(cases))).select("id", "category", "predicted_category")
+    predicted = spelling.transform(model.transform(vocabulary.transform(cases)))
+    return predicted.select("id", "category", "predicted_category")
 
 
 def _words(text: str) -> Column:

@@ -34,7 +34,8 @@ def forecast_category_demand(
     items = first_versions(shop.items).where(F.col("quantity").between(*QUANTITY_RANGE))
     sold = lookup(items, categories, "product_id", "inner", hot_keys(shop.items, "product_id"), spread_by="entity_id")
     offset = F.datediff(F.col("valid_from").cast("date"), day(first_day))
-    horizon = categories.select("category").distinct().withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    forecast_days = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    horizon = categories.select("category").distinct().withColumn("offset", forecast_days)
     demand = materialize(
         stack([sold.select("category", offset.alias("offset"), "quantity"), horizon])
         .where(F.col("offset") < days)

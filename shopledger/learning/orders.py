@@ -73,7 +73,8 @@ def predict_cancellation(
             F.min(F.when(F.col("status") == "cancelled", F.col("valid_from"))).alias("cancelled_at"),
         )
     )
-    described = materialize(_with_user_record(orders, shop.users).join(_first_baskets(orders, shop.items), "order_id", "left"))
+    baskets = _first_baskets(orders, shop.items)
+    described = materialize(_with_user_record(orders, shop.users).join(baskets, "order_id", "left"))
     settled = described.where(F.col("placed_at") < instant(cutoff) - duration(days=_SETTLING_DAYS))
     examples = settled.withColumn("cancelled", (F.col("cancelled_at") < instant(cutoff)).eqNullSafe(True))
     cases = described.where(F.col("placed_at") >= instant(cutoff))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.functions.measures import ratio
 from shopledger.functions.times import instant
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, group_sum, number_rows, running_count, top_per_group
@@ -73,7 +74,7 @@ def _popularity(catalogue: DataFrame, bought: DataFrame) -> DataFrame:
     order = ["shortfall", "product_id"]
     shelves = Ordered.of(products.withColumn("shortfall", -buyers), ["shelf"], order, hot_keys(catalogue, "shelf"))
     placed = shelves.scan(shelf_place=running_count(), shelf_buyers=group_sum(buyers)).rows()
-    shares = {"shelf_share": F.try_divide(buyers, F.col("shelf_buyers")), "overall_share": buyers / max(bought.count(), 1)}
+    shares = {"shelf_share": ratio(buyers, "shelf_buyers"), "overall_share": ratio(buyers, F.lit(bought.count()))}
     return number_rows(placed.withColumns(shares), order, "overall_place")
 
 

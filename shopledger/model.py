@@ -132,6 +132,14 @@ CLOSING_DAY = "2026-01-01"
 CLOSING_TIME = f"{CLOSING_DAY} 00:00:00"
 
 
+def versioned_table(name: str) -> VersionedTable:
+    """The table called users, orders or order_items."""
+    for table in VERSIONED_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"{name!r} is none of {', '.join(table.name for table in VERSIONED_TABLES)}")
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

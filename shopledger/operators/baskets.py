@@ -49,7 +49,8 @@ def small_basket_partners(members: DataFrame, basket: Sequence[str]) -> DataFram
 def tiled_partners(members: DataFrame, partners: DataFrame, basket: Sequence[str], tile_size: int) -> DataFrame:
     """Join two sets of members of large baskets in tiles, so that one basket is shared by many tasks."""
     tiles = F.ceil(F.col("size") / tile_size)
-    placed = partners.select(*basket, F.col("product_id").alias("partner_id"), F.pmod(F.hash("product_id"), tiles).alias("tile"))
+    tile = F.pmod(F.hash("product_id"), tiles)
+    placed = partners.select(*basket, F.col("product_id").alias("partner_id"), tile.alias("tile"))
     copied = members.select(*basket, "product_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
     return copied.hint("shuffle_merge").join(placed, [*basket, "tile"]).drop("tile")
 
@@ -69,7 +70,8 @@ def frequent_sets(
         if size < max_size:
             counts = materialize(counts)
             frequent = occurrences.join(counts, _PAIR, "left_semi")
-            members = materialize(frequent.select(_longer_stem().alias("stem"), "order_id", F.col("partner_id").alias("product_id")))
+            extended = frequent.select(_longer_stem(), "order_id", "partner_id")
+            members = materialize(extended.toDF("stem", "order_id", "product_id"))
         yield counts.withColumn("set_size", F.lit(size))
 
 

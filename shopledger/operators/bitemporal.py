@@ -46,9 +46,9 @@ def belief_periods(events: DataFrame, order: Sequence[str], values: Sequence[str
         .scan(after=following(F.struct("place", "known_from")))
     )
     known_until = F.when(F.col("after.place") == F.col("place"), F.col("after.known_from"))
-    return revised.rows().select(
-        "entity_id", *(f"event.{name}" for name in values), "valid_until", "known_from", known_until.alias("known_until")
-    )
+    periods = revised.rows().withColumn("known_until", known_until)
+    own_values = (f"event.{name}" for name in values)
+    return periods.select("entity_id", *own_values, "valid_until", "known_from", "known_until")
 
 
 def _beliefs(placed: DataFrame, values: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -72,8 +72,9 @@ def _beliefs(placed: DataFrame, values: Sequence[str], hot: HotKeys) -> DataFram
     )
     own_end = F.struct("event", "valid_until")
     predecessors_end = F.struct(F.col("predecessor").alias("event"), F.col("chg_at").alias("valid_until"))
+    both_ends = F.inline(F.array(own_end, predecessors_end))
     return (
-        neighbours.select("entity_id", F.col("landed_at").alias("known_from"), F.inline(F.array(own_end, predecessors_end)))
+        neighbours.select("entity_id", F.col("landed_at").alias("known_from"), both_ends)
         .where(F.col("event").isNotNull())
         .groupBy("entity_id", "event", "known_from")
         .agg(F.min("valid_until").alias("valid_until"))

@@ -57,8 +57,9 @@ class _Graph:
         halves = [F.bit_xor(F.xxhash64("order_id", F.lit(half))).alias(half) for half in ("high", "low")]
         kinds = materialize(self.in_large.groupBy("product_id").agg(F.struct(*halves).alias("kind")))
         scouts = kinds.groupBy("kind").agg(F.min("product_id").alias("product_id"))
-        seen = tiled_partners(self.in_large.join(scouts, "product_id", "left_semi"), self.in_large, ["order_id"], tile_size)
-        met = materialize(lookup(materialize(seen.select("product_id", "partner_id").distinct()), scouts, "product_id").drop("product_id"))
+        scouting = self.in_large.join(scouts, "product_id", "left_semi")
+        seen = materialize(tiled_partners(scouting, self.in_large, ["order_id"], tile_size).drop("order_id").distinct())
+        met = materialize(lookup(seen, scouts, "product_id").drop("product_id"))
         all_met = lookup(kinds, met.groupBy("kind").agg((F.count("*") - 1).alias("neighbours")), "kind")
         also_by_edge = self.edges.join(kinds, "product_id").join(met, ["kind", "partner_id"], "left_semi")
         return stack([all_met.drop("kind"), also_by_edge.select("product_id", F.lit(-1).alias("neighbours"))])
@@ -84,7 +85,9 @@ def page_rank(
     return solved.select("product_id", "neighbours", (F.col("x") * F.col("weight")).alias("score"))
 
 
-def _solve(graph: _Graph, nodes: DataFrame, count: int, total_weight: int, damping: float, tolerance: float) -> DataFrame:
+def _solve(
+    graph: _Graph, nodes: DataFrame, count: int, total_weight: int, damping: float, tolerance: float
+) -> DataFrame:
     """Solve ``weight * x - damping * inflow(x) = (1 - damping) / count``.
 
     This is the form of conjugate gradients by Chronopoulos and Gear, which needs one pass over
@@ -115,9 +118,8 @@ def _solve(graph: _Graph, nodes: DataFrame, count: int, total_weight: int, dampi
         turn = norm / last_norm if last_norm else 0.0
         step = norm / (curvature - turn * norm / last_step if last_norm else curvature)
         state = (
-            state.withColumns(
-                {"direction": scaled + turn * F.col("direction"), "direction_image": image + turn * F.col("direction_image")}
-            )
+            state.withColumn("direction", scaled + turn * F.col("direction"))
+            .withColumn("direction_image", image + turn * F.col("direction_image"))
             .withColumns({"x": x + step * F.col("direction"), "residual": residual - step * F.col("direction_image")})
             .drop("inflow")
         )

@@ -25,7 +25,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     forest = materialize(_merged_locally(edges))
     while not _only_stars(forest):
         grandparents = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        jumped = lookup(forest, grandparents, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        target = F.coalesce("grandparent", "parent").alias("parent")
+        jumped = lookup(forest, grandparents, "parent").select("node", target)
         # A local merge leaves a node one edge per partition, so no node is hot in this shuffle.
         forest = materialize(_merged_locally(jumped.repartition("node")))
     return forest

@@ -14,10 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.model import VersionedTable
+from shopledger.model import EVENT_HEADER, VersionedTable
 from shopledger.operators.frames import stack
-from shopledger.operators.ordered import Ordered, last_known, next_known, number_rows, running_count, running_max
-from shopledger.operators.skew import hot_keys, lookup
+from shopledger.operators.ordered import (
+    Ordered,
+    Step,
+    first_known,
+    last_known,
+    next_known,
+    number_rows,
+    running_count,
+    running_max,
+)
+from shopledger.operators.skew import having_key_in, hot_keys, lookup
 from shopledger.operators.versions import closed_rows, open_rows
 from shopledger.scratch import materialize
 
@@ -34,16 +43,28 @@ _PHASE_OF_OP = {"create": _CREATE, "change": _CHANGE, "drop": _DROP}
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a feed does to a table.
+    """What a feed does to a table, read from the materialized ``rows`` of its events and of the versions they met."""
 
-    ``verdicts`` has each distinct event, and each cascade that closed something, with its
-    ``verdict``. ``closings`` has ``id`` and ``valid_until`` of the stored rows that end.
-    ``versions`` are the new rows.
-    """
+    table: VersionedTable
+    order: Sequence[str]
+    rows: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        """Each distinct event, and each cascade that closed something, with its ``verdict``."""
+        return self.rows.where(~_is(_STORED)).select(*self.table.feed_columns, "verdict")
+
+    def closings(self) -> DataFrame:
+        """``id`` and ``valid_until`` of the stored rows that end."""
+        return closed_rows(self.rows.where(_is(_STORED))).select("id", "valid_until")
 
-    verdicts: DataFrame
-    closings: DataFrame
-    versions: DataFrame
+    def openings(self) -> DataFrame:
+        """The new versions before they have ids."""
+        return self.rows.where(_applied() & _is(_CREATE, _CHANGE)).drop("op", "verdict")
+
+    def versions(self, first_id: int = 1) -> DataFrame:
+        """The new versions, with gapless ids from ``first_id`` in the order in which their events ran."""
+        openings = self.openings().select(*self.table.columns, *self.order)
+        return number_rows(openings, self.order, "id", first_id).select(*self.table.columns)
 
 
 def stored_state(history: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
@@ -65,10 +86,10 @@ def stored_state(history: DataFrame, dropped: DataFrame | None = None) -> DataFr
     )
 
 
-def with_captured_prices(item_feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Give each item event the catalogue price of its product, null if there is none."""
+def with_captured_prices(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each item or item event the catalogue price of its product as ``unit_price``, null if there is none."""
     prices = products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
-    return lookup(item_feed, prices, "product_id", spread_by="change_id")
+    return lookup(items, prices, "product_id")
 
 
 def cascade_events(
@@ -97,43 +118,48 @@ def applied_drops(verdicts: DataFrame) -> DataFrame:
 
 
 def ends_entity() -> Column:
-    return (F.col("verdict") == APPLIED) & F.col("op").isin("drop", CASCADE_OP)
+    return _applied() & F.col("op").isin("drop", CASCADE_OP)
 
 
 def judge_events(table: VersionedTable, feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Each distinct event with its number of ``deliveries`` and the ``verdict`` that applying would give it."""
-    judged = _judged(table, feed, state, None, BY_EVENT_TIME).rows()
+    judged = _ended(_screened(table, feed, state, None, BY_EVENT_TIME))
     return judged.where(~_is(_STORED)).select(*feed.columns, "deliveries", "verdict")
 
 
+def effective_drops(
+    table: VersionedTable, feed: DataFrame, state: DataFrame | None = None, order: Sequence[str] = BY_EVENT_TIME
+) -> DataFrame:
+    """The ``applied_drops`` that running ``feed`` would give, from only the events that can bear on them."""
+    headers = feed.select(*EVENT_HEADER)
+    if order[0] == "chg_at":
+        headers = headers.where(F.col("op") != "change")
+    relevant = having_key_in(headers, headers.where(F.col("op") == "drop"), "entity_id")
+    starts = None if state is None else state.select("entity_id", "id", "valid_from")
+    return applied_drops(_ended(_screened(table, relevant, starts, None, order)))
+
+
 def apply_events(
     table: VersionedTable,
     feed: DataFrame,
     state: DataFrame | None = None,
     cascades: DataFrame | None = None,
     order: Sequence[str] = BY_EVENT_TIME,
-    first_id: int = 1,
 ) -> Outcome:
-    """Run ``feed`` and ``cascades`` in ``order`` on a ``stored_state``, or on an empty table.
-
-    New versions get gapless ids from ``first_id``, in the order in which their events ran.
-    """
-    applied = F.col("verdict") == APPLIED
-    chained = _chained(table, _judged(table, feed, state, cascades, order))
-    kept = chained.where(applied | ~_is(_STORED, _CASCADE))
-    rows = materialize(kept.select(*(table.feed_columns | table.columns), "_phase", "verdict"))
-    new = rows.where(applied & _is(_CREATE, _CHANGE)).drop("op", "verdict")
-    return Outcome(
-        verdicts=rows.where(~_is(_STORED)).select(*table.feed_columns, "verdict"),
-        closings=closed_rows(rows.where(_is(_STORED))).select("id", "valid_until"),
-        versions=number_rows(new, order, "id", first_id).select(*table.columns),
-    )
+    """Run ``feed`` and ``cascades`` in ``order`` on a ``stored_state``, or on an empty table."""
+    chained = _chained(table, _screened(table, feed, state, cascades, order))
+    kept = chained.where(_applied() | ~_is(_STORED, _CASCADE))
+    return Outcome(table, order, materialize(kept.select(*(table.feed_columns | table.columns), "_phase", "verdict")))
 
 
 def _is(*phases: int) -> Column:
     return F.col("_phase").isin(*phases)
 
 
+def _applied() -> Column:
+    return F.col("verdict") == APPLIED
+
+
 def _lined_up(
     table: VersionedTable, feed: DataFrame, state: DataFrame | None, cascades: DataFrame | None, order: Sequence[str]
 ) -> Ordered:
@@ -150,41 +176,44 @@ def _lined_up(
     return Ordered.of(rows, ["entity_id"], order, hot_keys(touched, "entity_id"))
 
 
-def _judged(
+def _screened(
     table: VersionedTable, feed: DataFrame, state: DataFrame | None, cascades: DataFrame | None, order: Sequence[str]
 ) -> Ordered:
-    """Add the ``verdict``. A stored current version counts as applied."""
-    rows = _lined_up(table, feed, state, cascades, order)
-
-    rows = rows.scan(_earlier_starts=running_count(_is(_STORED, _CREATE), before=True))
-    known = F.col("_earlier_starts") > 0
-    starts = _is(_STORED, _CREATE) & ~known
-
-    steps = {"_since": running_max(F.when(starts | (known & _is(_CHANGE)), F.col("valid_from")), before=True)}
+    """Add the ``verdict`` that a row gets unless its entity has ended. A stored state counts as applied."""
+    can_start = _is(_STORED, _CREATE)
+    origin = F.struct("valid_from") if cascades is None else F.struct("valid_from", table.parent_key)
+    rows = _lined_up(table, feed, state, cascades, order).scan(_origin=first_known(F.when(can_start, origin)))
+    started, since = F.col("_origin").isNotNull(), F.col("_origin.valid_from")
     if cascades is not None:
-        steps["_parent"] = last_known(F.when(starts, F.col(table.parent_key)))
-    rows = rows.scan(**steps)
-    if cascades is not None:
-        rows = rows.where(~_is(_CASCADE) | (F.col(table.parent_key) == F.col("_parent")))
-    late = F.col("chg_at") < F.col("_since")
-
-    stored_closed = _is(_STORED) & F.col("id").isNull()
-    rows = rows.scan(_earlier_ends=running_count(stored_closed | (_is(_CASCADE, _DROP) & ~late), before=True))
+        rows = rows.where(~_is(_CASCADE) | (F.col(table.parent_key) == F.col("_origin")[table.parent_key]))
+    if order[0] != "chg_at":
+        rows = rows.scan(_changed=running_max(F.when(started & _is(_CHANGE), F.col("chg_at")), before=True))
+        since = F.greatest(since, "_changed")
     return rows.with_columns(
         verdict=F.when(_is(_BAD_OP), "bad_op")
-        .when(_is(_CREATE) & known, "duplicate_create")
-        .when(~starts & ~known, "unknown_entity")
-        .when(stored_closed | (F.col("_earlier_ends") > 0), "closed_entity")
-        .when(late, "late")
+        .when(can_start & started, "duplicate_create")
+        .when(~can_start & ~started, "unknown_entity")
+        .when(F.col("chg_at") < since, "late")
         .otherwise(APPLIED)
     )
 
 
-def _chained(table: VersionedTable, judged: Ordered) -> DataFrame:
-    """Complete the attributes and ``valid_until`` of applied rows. Ignored events keep the values they came with."""
-    applied = F.col("verdict") == APPLIED
-    starts = applied & _is(_STORED, _CREATE)
-    opens = starts | (applied & _is(_CHANGE))
+def _ended(screened: Ordered, **further_steps: Step) -> DataFrame:
+    """Turn down the changes and drops that come after an entity's end. ``further_steps`` share the pass."""
+    stored_closed = _is(_STORED) & F.col("id").isNull()
+    ends = stored_closed | (_applied() & _is(_CASCADE, _DROP))
+    rows = screened.scan(_earlier_ends=running_count(ends, before=True), **further_steps).rows()
+    closed = stored_closed | ((F.col("_earlier_ends") > 0) & _is(_CASCADE, _CHANGE, _DROP))
+    return rows.withColumn("verdict", F.when(closed, "closed_entity").otherwise(F.col("verdict")))
+
+
+def _chained(table: VersionedTable, screened: Ordered) -> DataFrame:
+    """Complete the attributes and ``valid_until`` of applied rows. Ignored events keep the values they came with.
+
+    Rows after an entity's end hand nothing to those before it, so values are carried before the end is known.
+    """
+    starts = _applied() & _is(_STORED, _CREATE)
+    opens = _applied() & _is(_STORED, _CREATE, _CHANGE)
 
     sets = {name: F.when(starts, F.col(name)) for name in table.fixed}
     sets |= {name: F.when(opens, F.col(name)) for name in table.tracked}
@@ -195,5 +224,5 @@ def _chained(table: VersionedTable, judged: Ordered) -> DataFrame:
         held[name] = F.col(f"_held_{name}")[name]
 
     steps = {f"_held_{name}": last_known(value) for name, value in sets.items()}
-    rows = judged.scan(**steps, valid_until=next_known(F.when(applied, F.col("chg_at")))).rows()
+    rows = _ended(screened, **steps, valid_until=next_known(F.when(_applied(), F.col("chg_at"))))
     return rows.withColumns({name: F.when(opens, value).otherwise(F.col(name)) for name, value in held.items()})

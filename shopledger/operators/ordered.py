@@ -123,24 +123,37 @@ def following(value: Column | str) -> Step:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def _nearest_known(value: Column | str, frame: tuple[int, int], edge: Callable, backward: bool) -> Step:
+def _known(value: Column | str, pick: Callable, edge: Callable, frame: tuple[int, int], stitch: Callable) -> Step:
     return Step(
-        local=lambda window: F.last(value, ignorenulls=True).over(window.rowsBetween(*frame)),
+        local=lambda window: pick(value, ignorenulls=True).over(window.rowsBetween(*frame)),
         summary=lambda order: edge(value, F.when(_column(value).isNotNull(), order)),
-        carry=lambda summary, window: F.last(summary, ignorenulls=True).over(window.rowsBetween(*_BEFORE)),
-        stitch=lambda local, carry, window: F.coalesce(local, carry),
-        backward=backward,
+        carry=lambda summary, window: pick(summary, ignorenulls=True).over(window.rowsBetween(*_BEFORE)),
+        stitch=stitch,
     )
 
 
 def last_known(value: Column | str) -> Step:
     """The last value that is not null, up to and including this row."""
-    return _nearest_known(value, _THROUGH, F.max_by, backward=False)
+    return _known(value, F.last, F.max_by, _THROUGH, lambda local, carry, window: F.coalesce(local, carry))
+
+
+def first_known(value: Column | str) -> Step:
+    """The first value that is not null among the rows before this one."""
+    return _known(value, F.first, F.min_by, _BEFORE, lambda local, carry, window: F.coalesce(carry, local))
 
 
 def next_known(value: Column | str) -> Step:
     """The first value that is not null after this row."""
-    return _nearest_known(value, _BEFORE, F.min_by, backward=True)
+
+    def lead_ignoring_nulls(column: Column) -> Column:
+        return F.call_function("lead", column, F.lit(1), F.lit(None), F.lit(True))
+
+    return Step(
+        local=lambda window: lead_ignoring_nulls(_column(value)).over(window),
+        summary=lambda order: F.min_by(value, F.when(_column(value).isNotNull(), order)),
+        carry=lambda summary, window: lead_ignoring_nulls(summary).over(window),
+        stitch=lambda local, carry, window: F.coalesce(local, carry),
+    )
 
 
 def _window(keys: Sequence[str], order: Sequence[str], step: Step) -> WindowSpec:

@@ -85,7 +85,8 @@ def cut_at_changes(table: VersionedTable, history: DataFrame, changes: DataFrame
     return (
         cuts.rows()
         .withColumn("piece_no", F.explode(numbers))
-        .withColumns({"version": F.when(is_cut, piece).otherwise(remainder), "change_id": F.when(is_cut, F.col("change_id"))})
+        .withColumn("version", F.when(is_cut, piece).otherwise(remainder))
+        .withColumn("change_id", F.when(is_cut, F.col("change_id")))
         .select("source_id", "piece_no", "entity_id", "change_id", "version.*")
         .drop("id")
     )

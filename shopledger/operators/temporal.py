@@ -127,7 +127,8 @@ def _highest_in_force(instants: DataFrame, versions: DataFrame, hot: HotKeys) ->
 
     first, last = ticks("valid_from"), ticks("valid_until") - 1
     cut = bit_length(first.bitwiseXOR(last)) - 1
-    wanted = having_key_in(versions.select("entity_id", "valid_from", "valid_until", "version"), instants, "entity_id", hot)
+    intervals = versions.select("entity_id", "valid_from", "valid_until", "version")
+    wanted = having_key_in(intervals, instants, "entity_id", hot)
     parts = wanted.select("entity_id", "version", F.inline(F.array(place(cut, first), place(cut, last))))
     probes = instants.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)))).select(
         *instants.columns, F.inline(F.array(place(F.col("level"), ticks("at"))))

@@ -9,7 +9,7 @@ from shopledger import model
 from shopledger.functions.measures import whole_number
 from shopledger.functions.times import day
 from shopledger.model import ITEMS, ORDERS, USERS, VersionedTable
-from shopledger.operators.drops import open_under_dropped_parents
+from shopledger.operators.edits import open_under_dropped_parents
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, following, group_first
 from shopledger.operators.versions import is_open, open_rows

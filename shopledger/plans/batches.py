@@ -8,19 +8,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.measures import whole_number
+from shopledger.functions.measures import MONEY, amount, whole_number
 from shopledger.functions.times import instant
 from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES, VersionedTable
 from shopledger.operators import events
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, remaining_sum
-from shopledger.operators.versions import size_columns
+from shopledger.operators.skew import hot_keys, lookup
+from shopledger.operators.versions import current_versions, open_rows, size_columns
 from shopledger.scratch import materialize
 from shopledger.sources import feeds
 from shopledger.sources.shop import Shop
 
-LAST_BATCH = "last_batch"
-
 
 def apply_batch_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending user creates and profile changes, and return the whole new user history."""
@@ -43,7 +42,7 @@ def apply_batch_items(spark: SparkSession, source_dir: str, store_dir: str | Non
     job and ``apply_batch_orders`` can run in either order.
     """
     shop = Shop(spark, source_dir, store_dir)
-    order_drops = stack([events.applied_drops(_pending_order_verdicts(shop)), feeds.logged_drops(shop, ORDERS)])
+    order_drops = feeds.all_drops(shop, ORDERS, feeds.pending_events(shop, ORDERS))
     feeds.apply_feed(shop, ITEMS, feeds.pending_events(shop, ITEMS), order_drops)
     return shop.items
 
@@ -68,7 +67,8 @@ def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None
     ``closed_entity`` and ``late``. Accepted and quarantined events go to separate tables.
     """
     shop = Shop(spark, source_dir, store_dir)
-    verdicts = materialize(_pending_order_verdicts(shop))
+    pending = feeds.pending_events(shop, ORDERS)
+    verdicts = materialize(events.judge_events(ORDERS, pending, feeds.entity_state(shop, ORDERS)))
     accepted = F.col("verdict") == events.APPLIED
     written = shop.store.together(
         [
@@ -79,6 +79,33 @@ def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None
     return stack(written).select("change_id", "entity_id", "deliveries", "verdict")
 
 
+def price_capture(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Preview the price that each pending item event captures, to find gaps in the catalogue before they are stored.
+
+    There is one row per create or change that names a product. ``finding`` is ``priced``,
+    ``no_price`` if the catalogue has the product without a price, or ``unknown_product``.
+    """
+    shop = Shop(spark, source_dir, store_dir)
+    pending = feeds.pending_events(shop, ITEMS).where(F.col("op").isin("create", "change")).dropna(subset="product_id")
+    naming = pending.select("change_id", "entity_id", "op", "product_id", "quantity").distinct()
+    finding = F.when(F.col("price").isNull(), "no_price").otherwise("priced")
+    listed = shop.product_values("price").withColumn("finding", finding).withColumnRenamed("price", "unit_price")
+    priced = lookup(naming, listed, "product_id", hot=hot_keys(pending, "product_id"), spread_by="change_id")
+    return priced.fillna({"finding": "unknown_product"}).select(
+        *naming.columns, "unit_price", amount().cast(MONEY).alias("amount"), "finding"
+    )
+
+
+def untouched_items(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the current items whose order no feed event drops. Only these stay open to item changes and drops."""
+    shop = Shop(spark, source_dir, store_dir)
+    dropped = feeds.all_drops(shop, ORDERS, feeds.pending_events(shop, ORDERS))
+    orders = dropped.select(F.col("entity_id").alias("order_id"))
+    hot = hot_keys(open_rows(shop.items), "order_id")
+    kept = lookup(current_versions(shop.items), orders, "order_id", "left_anti", hot, spread_by="entity_id")
+    return kept.select(*ITEMS.columns)
+
+
 def build_history_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild a user history from the user feed alone, as table ``rebuilt_user_versions``."""
     shop = Shop(spark, source_dir, store_dir)
@@ -95,7 +122,7 @@ def build_history_items(spark: SparkSession, source_dir: str, store_dir: str | N
     """Rebuild an item history from the feeds alone, prices and cascades included, as ``rebuilt_item_versions``."""
     shop = Shop(spark, source_dir, store_dir)
     feed = shop.source(ITEMS.feed)
-    order_drops = events.applied_drops(events.judge_events(ORDERS, shop.source(ORDERS.feed)))
+    order_drops = events.effective_drops(ORDERS, shop.source(ORDERS.feed))
     cascades = events.cascade_events(ITEMS, order_drops, feed)
     return _rebuild(shop, ITEMS, events.with_captured_prices(feed, shop.products), cascades)
 
@@ -107,7 +134,7 @@ def apply_pending_batches(shop: Shop, batches_per_commit: int = 0) -> None:
         due = F.col("chg_at") <= instant(last)
         with shop.store.commit():
             feeds.apply_all_feeds(shop, {table: feed.where(due) for table, feed in pending.items()})
-            shop.store.set_mark(LAST_BATCH, max(str(last), shop.store.mark(LAST_BATCH, "")))
+            shop.store.set_mark(feeds.LAST_BATCH, max(str(last), shop.store.mark(feeds.LAST_BATCH, "")))
         pending = {table: feed.where(~due) for table, feed in backlog.items()}
 
 
@@ -120,6 +147,8 @@ def _commit_ends(stamps: DataFrame, batches_per_commit: int) -> Iterator[datetim
         if last is None:
             return
         yield last
+        if not batches_per_commit:
+            return
         remaining = stamps.where(F.col("chg_at") > instant(last))
 
 
@@ -157,9 +186,6 @@ def _sizes_after_each_batch(shop: Shop) -> DataFrame:
     )
 
 
-def _pending_order_verdicts(shop: Shop) -> DataFrame:
-    return events.judge_events(ORDERS, feeds.pending_events(shop, ORDERS), feeds.entity_state(shop, ORDERS))
-
-
 def _rebuild(shop: Shop, table: VersionedTable, feed: DataFrame, cascades: DataFrame | None = None) -> DataFrame:
-    return shop.store.replace(f"rebuilt_{table.history}", events.apply_events(table, feed, cascades=cascades).versions)
+    versions = events.apply_events(table, feed, cascades=cascades).versions()
+    return shop.store.replace(f"rebuilt_{table.history}", versions)

@@ -34,7 +34,8 @@ def cohort_retention(spark: SparkSession, source_dir: str, store_dir: str | None
     members = users.select("user_id", month_start(F.col("registration_date")).alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     # One row per user and month goes into the join, however many orders the user has.
-    active = sales.current_orders(shop.orders).groupBy("user_id", month_number(F.col("order_date")).alias("month")).count()
+    order_month = month_number(F.col("order_date")).alias("month")
+    active = sales.current_orders(shop.orders).groupBy("user_id", order_month).count()
     month_no = F.col("month") - month_number(F.col("cohort_month"))
     activity = (
         active.join(members, "user_id")

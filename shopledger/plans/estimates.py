@@ -62,7 +62,8 @@ def approx_best_sellers(
     """
     products = open_rows(Shop(spark, source_dir, store_dir).items).select("product_id").dropna()
     total = products.count()
-    candidates = products.freqItems(["product_id"], min_share).select(F.explode("product_id_freqItems").alias("product_id"))
+    sketch = products.freqItems(["product_id"], min_share)
+    candidates = sketch.select(F.explode("product_id_freqItems").alias("product_id"))
     counts = products.join(F.broadcast(candidates), "product_id", "left_semi").groupBy("product_id").count()
     return counts.where(F.col("count") >= math.ceil(Fraction(str(min_share)) * total)).select(
         "product_id", F.col("count").alias("estimated_rows"), F.lit(total).cast("bigint").alias("total_rows")

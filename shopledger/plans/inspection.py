@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import day, instant, is_recent
-from shopledger.model import LAST_DAY, ORDERS, RECENT_DAYS
+from shopledger.model import LAST_DAY, ORDERS, RECENT_DAYS, VersionedTable, versioned_table
 from shopledger.operators import temporal, versions
 from shopledger.operators.ordered import Ordered, following, group_sum, previous, running_count, running_sum
 from shopledger.operators.skew import hot_keys, lookup
-from shopledger.sources.shop import Shop
+from shopledger.sources.shop import Shop, by_table
 
 
 def history_summary(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -44,6 +44,25 @@ def latest_version(spark: SparkSession, source_dir: str, store_dir: str | None =
     return latest.select(*orders.columns, (~versions.is_open()).alias("is_dropped"), "created_at")
 
 
+def entity_history(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, table: str = "users", entity_id: int = 1
+) -> DataFrame:
+    """List all versions of one user, order or item in append order. The filter reaches the file scan."""
+    history = Shop(spark, source_dir, store_dir).history(versioned_table(table))
+    return versions.versions_of(history, entity_id).orderBy("id")
+
+
+def version_counts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count how many users, orders and items have one, two, three or any other number of versions."""
+    shop = Shop(spark, source_dir, store_dir)
+    entities = shop.across_histories(lambda table, history: versions.version_counts(history))
+    return entities.groupBy("table_name", "versions").agg(
+        F.count("*").alias("entities"),
+        F.count_if(F.col("open_versions") == 0).alias("dropped_entities"),
+        F.min("entity_id").alias("first_entity_id"),
+    )
+
+
 def multi_version_entities(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the users, orders and items that have more than one version."""
     return Shop(spark, source_dir, store_dir).across_histories(lambda table, history: _with_several_versions(history))
@@ -91,6 +110,19 @@ def version_diff(spark: SparkSession, source_dir: str, store_dir: str | None = N
     )
 
 
+def noop_versions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the user, order and item versions that repeat every attribute of the version before them."""
+    shop = Shop(spark, source_dir, store_dir)
+
+    def repeats(table: VersionedTable) -> DataFrame:
+        values = F.struct(*table.attributes)
+        chained = Ordered.of(shop.history(table).drop("valid_until"), ["entity_id"], ["id"])
+        rows = chained.scan(previous_id=previous("id"), old_values=previous(values)).rows()
+        return rows.where(values == F.col("old_values")).select("id", "entity_id", "previous_id", "valid_from")
+
+    return by_table(shop.for_each_table(repeats))
+
+
 def snapshot_diff(
     spark: SparkSession,
     source_dir: str,
@@ -190,10 +222,7 @@ def _past_events(history: DataFrame) -> DataFrame:
     def event(name: str, at: Column) -> Column:
         return F.struct(F.lit(name).alias("event"), at.alias("batch_at"))
 
-    lives = history.groupBy("entity_id").agg(
-        F.array(event("created", F.min_by("valid_from", "id")), event("dropped", F.max_by("valid_until", "id"))).alias(
-            "events"
-        )
-    )
+    ends = F.array(event("created", F.min_by("valid_from", "id")), event("dropped", F.max_by("valid_until", "id")))
+    lives = history.groupBy("entity_id").agg(ends.alias("events"))
     written = history.select(F.lit("written").alias("event"), F.col("valid_from").alias("batch_at"))
     return written.unionByName(lives.select(F.inline("events")).dropna())

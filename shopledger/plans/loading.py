@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.times import instant
 from shopledger.model import CLOSING_TIME, VERSIONED_TABLES, VersionedTable
+from shopledger.operators.edits import created_versions
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.skew import lookup
 from shopledger.operators.versions import current_versions
@@ -37,8 +38,8 @@ def seed_load(
 
     def seeded(table: VersionedTable, history: DataFrame) -> DataFrame:
         parent = F.col(table.parent_key) if table.parent else F.lit(None).cast("bigint")
-        rows = history.join(shop.store.read(SEED_KEYS, [table.name]), "id")
-        return rows.select("id", "entity_id", "source_entity_id", parent.alias("parent_id"), "valid_from", "valid_until")
+        rows = history.join(shop.store.read(SEED_KEYS, [table.name]), "id").withColumn("parent_id", parent)
+        return rows.select("id", "entity_id", "source_entity_id", "parent_id", "valid_from", "valid_until")
 
     return shop.across_histories(seeded)
 
@@ -60,7 +61,8 @@ def allocate_keys(spark: SparkSession, source_dir: str, store_dir: str | None =
 def _seed(shop: Shop, at: str) -> None:
     def renumber(table: VersionedTable) -> DataFrame:
         entities = current_versions(shop.source(table.history)).withColumnRenamed("entity_id", "source_entity_id")
-        return number_rows(entities.drop("id", "valid_from", "valid_until"), ["source_entity_id"], "id")
+        sources = entities.select("source_entity_id", *table.attributes)
+        return created_versions(sources, ["source_entity_id"], instant(at))
 
     def load(table: VersionedTable) -> None:
         rows = numbered[table]
@@ -68,8 +70,7 @@ def _seed(shop: Shop, at: str) -> None:
             key = table.parent_key
             parents = numbered[table.parent].select(F.col("source_entity_id").alias(key), F.col("id").alias("parent"))
             rows = lookup(rows, parents, key, spread_by="id").withColumn(key, F.col("parent"))
-        validity = {"valid_from": instant(at), "valid_until": F.lit(None).cast("timestamp_ntz")}
-        write_history(shop, table, rows.withColumns({"entity_id": F.col("id"), **validity}))
+        write_history(shop, table, rows)
         free = numbered[table].count() + 1
         record_next_keys(shop, table, NextKeys(free, free))
 

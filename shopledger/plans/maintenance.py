@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import instant, month_text
-from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, VersionedTable
-from shopledger.operators.drops import closed_by_drop, open_under_dropped_parents
+from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, VALIDITY, VersionedTable
+from shopledger.operators.edits import open_under_dropped_parents
 from shopledger.operators.events import APPLIED
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.rewrites import compacted, cut_at_changes, interval_repairs, rolled_back
 from shopledger.operators.versions import current_versions, with_ends
 from shopledger.scratch import materialize
-from shopledger.sources import feeds
-from shopledger.sources.histories import next_keys, record_next_keys, segment_name, update_history, write_history
+from shopledger.session import side_by_side
+from shopledger.sources import entities, feeds
+from shopledger.sources.histories import (
+    NextKeys,
+    next_keys,
+    record_next_keys,
+    segment_name,
+    update_history,
+    write_history,
+)
 from shopledger.sources.shop import Shop, by_table
 
 SPLICED_CHANGES = "spliced_order_changes"
@@ -38,16 +48,9 @@ def soft_drop(
     """
     shop = Shop(spark, source_dir, store_dir)
     due = (F.col("status") == status) & (F.col("valid_from") <= instant(at))
-    dropped = materialize(current_versions(shop.orders).where(due).select("entity_id"))
-
-    def close(table: VersionedTable, order_key: str) -> DataFrame:
-        rows = closed_by_drop(shop.history(table), order_key, dropped, instant(at))
-        closed = materialize(rows.select("id", "entity_id", F.col(order_key).alias("order_id"), "valid_from", "valid_until"))
-        update_history(shop, table, closed)
-        return closed
-
-    orders, items = shop.store.together([lambda: close(ORDERS, "entity_id"), lambda: close(ITEMS, "order_id")])
-    return by_table({ORDERS: orders, ITEMS: items})
+    closed = entities.drop(shop, ORDERS, current_versions(shop.orders).where(due), at)
+    order_id = F.coalesce("order_id", "entity_id").alias("order_id")
+    return by_table(closed).select("table_name", "id", "entity_id", order_id, "valid_from", "valid_until")
 
 
 def cascade_drop(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -92,9 +95,9 @@ def splice_late_changes(spark: SparkSession, source_dir: str, store_dir: str | N
     changes = changes.join(feeds.event_log(shop, ORDERS).where(F.col("verdict") == APPLIED), "change_id", "left_anti")
     if shop.store.has(SPLICED_CHANGES):
         changes = changes.join(shop.store.read(SPLICED_CHANGES), "change_id", "left_anti")
-    pieces = materialize(cut_at_changes(ORDERS, shop.orders, changes))
-
-    keys = next_keys(shop, ORDERS)
+    pieces, keys = side_by_side(
+        spark, [lambda: materialize(cut_at_changes(ORDERS, shop.orders, changes)), lambda: next_keys(shop, ORDERS)]
+    )
     added = number_rows(pieces.where(F.col("piece_no") > 0), ["valid_from", "change_id"], "id", keys.id)
     shortened = pieces.where(F.col("piece_no") == 0).withColumnRenamed("source_id", "id")
     corrected = with_ends(shop.orders, shortened).unionByName(added.select(*ORDERS.columns))
@@ -105,7 +108,7 @@ def splice_late_changes(spark: SparkSession, source_dir: str, store_dir: str | N
             lambda: shop.store.append(SPLICED_CHANGES, added.select("change_id", "source_id", "id")),
         ]
     )
-    return pieces.select("source_id", "piece_no", "entity_id", "change_id", *ORDERS.tracked, "valid_from", "valid_until")
+    return pieces.select("source_id", "piece_no", "entity_id", "change_id", *ORDERS.tracked, *VALIDITY)
 
 
 def rollback_history(
@@ -113,17 +116,20 @@ def rollback_history(
 ) -> DataFrame:
     """Restore the three histories to their state at an instant. Returns the remaining rows, marking reopened ones.
 
-    The feed events after that instant become pending again.
+    The feed events after that instant become pending again, and the keys that they took become free.
     """
     shop = Shop(spark, source_dir, store_dir)
 
     def restore(table: VersionedTable) -> DataFrame:
         restored = rolled_back(shop.history(table), instant(to))
-        write_history(shop, table, restored)
+        record_next_keys(shop, table, NextKeys.after(write_history(shop, table, restored)))
         feeds.forget_events_after(shop, table, instant(to))
         return restored.select("id", "entity_id", "valid_from", "valid_until", "reopened")
 
-    return by_table(shop.for_each_table(restore))
+    with shop.store.commit():
+        if last_batch := shop.store.mark(feeds.LAST_BATCH):
+            shop.store.set_mark(feeds.LAST_BATCH, min(last_batch, str(datetime.fromisoformat(to))))
+        return by_table(shop.for_each_table(restore))
 
 
 def archive_closed_versions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

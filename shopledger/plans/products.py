@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.measures import amount, money, ratio, summed_units_and_revenue, units_and_revenue, whole_number
+from shopledger.functions.measures import (
+    amount,
+    money,
+    ratio,
+    summed_units_and_revenue,
+    units_and_revenue,
+    whole_number,
+)
 from shopledger.functions.times import month_start
 from shopledger.operators import sales
 from shopledger.operators.baskets import basket_members, frequent_sets, set_text
@@ -129,7 +136,9 @@ def performance_report(shop: Shop) -> DataFrame:
     # Summing per order and then per buyer gives both distinct counts without multiplying the lines.
     lines = sales.sales_lines(shop.orders, shop.items)
     per_order = lines.groupBy("product_id", "user_id", "order_id").agg(*units_and_revenue())
-    per_buyer = per_order.groupBy("product_id", "user_id").agg(*summed_units_and_revenue(), F.count("*").alias("orders"))
+    per_buyer = per_order.groupBy("product_id", "user_id").agg(
+        *summed_units_and_revenue(), F.count("*").alias("orders")
+    )
     sold = per_buyer.groupBy("product_id").agg(
         *summed_units_and_revenue(), F.sum("orders").alias("order_count"), F.count("*").alias("buyers")
     )

@@ -11,7 +11,7 @@ from shopledger.model import LAST_DAY, VERSIONED_TABLES
 from shopledger.operators.frames import labelled, stack
 from shopledger.plans import audits, batches, catalogue, customers, products, sales
 from shopledger.scratch import temporary_steps
-from shopledger.sources.feeds import quarantine_table
+from shopledger.sources.feeds import LAST_BATCH, quarantine_table
 from shopledger.sources.shop import Shop
 
 PROGRESS = "refresh/finished_steps"
@@ -54,7 +54,7 @@ def apply_feeds(shop: Shop) -> list[str]:
 
 def audit_histories(shop: Shop) -> list[str]:
     """Findings are stored, not fatal: the reports are defined for faulty histories too."""
-    last_day = max(shop.store.mark(batches.LAST_BATCH, LAST_DAY), LAST_DAY)
+    last_day = max(shop.store.mark(LAST_BATCH, LAST_DAY), LAST_DAY)
     return shop.rebuild(
         domain_failures=partial(audits.domain_failures, last_day=last_day),
         orphan_counts=audits.orphan_counts,

@@ -169,6 +169,7 @@ def _at_month_ends(history: DataFrame, values: Sequence[str], first: date, month
 
     spanned = ends_before("valid_until").bitwiseAND(F.bitwise_not(ends_before("valid_from")))
     versions = history.select("id", "entity_id", *values, spanned.alias("ends")).where(F.col("ends") != 0)
-    ranked = Ordered.of(versions, ["entity_id"], ["id"], hot_keys(history, "entity_id")).scan(taken=remaining_bits("ends"))
+    hot = hot_keys(history, "entity_id")
+    ranked = Ordered.of(versions, ["entity_id"], ["id"], hot).scan(taken=remaining_bits("ends"))
     own = F.col("ends").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
     return ranked.rows().withColumn("ends", own).where(F.col("ends") != 0).drop("taken")

@@ -58,9 +58,8 @@ def daily_sales_trend(
     sold = sales.with_product(lines, categories, shop.items, "inner").select(
         "category", F.col("order_date").alias("sales_date"), amount().alias("amount")
     )
-    calendar = (
-        categories.select("category").distinct().withColumn("sales_date", F.explode(F.sequence(earliest, day(last_day))))
-    )
+    dates = F.explode(F.sequence(earliest, day(last_day)))
+    calendar = categories.select("category").distinct().withColumn("sales_date", dates)
     days = (
         sold.unionByName(calendar, allowMissingColumns=True)
         .groupBy("category", "sales_date")
@@ -143,7 +142,9 @@ def monthly_report(shop: Shop) -> DataFrame:
     months = (
         sales.order_totals(shop.orders, shop.items)
         .groupBy(month_start(F.col("order_date")).alias("order_month"))
-        .agg(F.count("*").alias("order_count"), F.count_distinct("user_id").alias("buyers"), *summed_units_and_revenue())
+        .agg(
+            F.count("*").alias("order_count"), F.count_distinct("user_id").alias("buyers"), *summed_units_and_revenue()
+        )
     )
     # This window holds one row per calendar month.
     month_before = Window.partitionBy(month.isNull()).orderBy(month_number(month)).rangeBetween(-1, -1)

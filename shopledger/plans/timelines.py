@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.measures import amount, money, ratio
 from shopledger.functions.times import day, first_midnight, month_start, seconds_between
-from shopledger.model import CLOSING_DAY, FIRST_DAY, ORDERS
+from shopledger.model import CLOSING_DAY, FIRST_DAY, ORDERS, VALIDITY
 from shopledger.operators.bitemporal import belief_periods
 from shopledger.operators.ordered import Ordered, following, previous, running_sum
 from shopledger.operators.quantiles import quantile, with_positions
@@ -23,24 +23,23 @@ _FUNNEL_STATUSES = ("paid", "shipped", "delivered", "cancelled")
 def order_item_timeline(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Join orders and items over time: one row per period in which an item version and an order version both hold."""
     shop = Shop(spark, source_dir, store_dir)
-    items = shop.items.select(
-        F.col("id").alias("item_version_id"), "order_id", "product_id", "quantity", "valid_from", "valid_until"
-    )
+    items = shop.items.select(F.col("id").alias("item_version_id"), "order_id", "product_id", "quantity", *VALIDITY)
     orders = shop.orders.select(
-        F.col("id").alias("order_version_id"), F.col("entity_id").alias("order_id"), "status", "valid_from", "valid_until"
+        F.col("id").alias("order_version_id"), F.col("entity_id").alias("order_id"), "status", *VALIDITY
     )
     return overlap_join(items, orders, "order_id").select(
-        "item_version_id", "order_version_id", "order_id", "product_id", "quantity", "status", "valid_from", "valid_until"
+        "item_version_id", "order_version_id", "order_id", "product_id", "quantity", "status", *VALIDITY
     )
 
 
 def order_value_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Follow each order's number of items and their value: one row per period in which both stay the same."""
     items = Shop(spark, source_dir, store_dir).items
+    signed_amount = F.col("step").cast("tinyint") * amount()
     moves = (
         validity_edges(items)
         .groupBy("order_id", "at")
-        .agg(F.sum("step").alias("more_items"), money(F.sum(F.col("step").cast("tinyint") * amount())).alias("more_value"))
+        .agg(F.sum("step").alias("more_items"), money(F.sum(signed_amount)).alias("more_value"))
         .where((F.col("more_items") != 0) | (F.col("more_value") != 0))
     )
     periods = Ordered.of(moves, ["order_id"], ["at"], hot_keys(items, "order_id")).scan(
@@ -76,7 +75,8 @@ def daily_status_backlog(
         .dropna(subset="version")
         .select("version.status", F.col("at").alias("valid_from"), F.col("next_at").alias("valid_until"))
     )
-    moves = validity_edges(stays).groupBy("status", F.col("at").cast("date").alias("since")).agg(F.sum("step").alias("more"))
+    since = F.col("at").cast("date").alias("since")
+    moves = validity_edges(stays).groupBy("status", since).agg(F.sum("step").alias("more"))
     calendar = Window.partitionBy("status").orderBy("since")
     levels = moves.where(F.col("since") < end).withColumns(
         {"order_count": F.sum("more").over(calendar), "until": F.coalesce(F.lead("since").over(calendar), end)}
@@ -158,6 +158,5 @@ def bitemporal_status_history(spark: SparkSession, source_dir: str, store_dir: s
     periods = belief_periods(
         events, ["chg_at", "phase", "change_id"], ["change_id", "status", "chg_at"], hot_keys(about_status, "entity_id")
     )
-    return periods.dropna(subset="status").select(
-        "change_id", "known_from", "known_until", "entity_id", "status", F.col("chg_at").alias("valid_from"), "valid_until"
-    )
+    statuses = periods.dropna(subset="status").withColumnRenamed("chg_at", "valid_from")
+    return statuses.select("change_id", "known_from", "known_until", "entity_id", "status", *VALIDITY)

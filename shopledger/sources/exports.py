@@ -7,42 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.json_values import is_blank, member, members, typed, with_parsed_json
-from shopledger.functions.times import parse_stamp, stamp_text, whole_second
+from shopledger.functions.json_values import is_blank, members, typed, with_members, with_parsed_json
+from shopledger.functions.times import parse_date, parse_stamp, stamp_text, whole_second
 from shopledger.model import KEYS, VALIDITY, VersionedTable
 
+_PARSERS = {"date": parse_date, "timestamp_ntz": parse_stamp}
+
 
 def read_exports(exports: DataFrame, tables: Sequence[VersionedTable]) -> DataFrame:
-    """One typed row per export, with the columns of all ``tables``, of which it fills its own table's.
+    """One typed row per export, with the columns of all ``tables``.
 
     Fields that are missing or do not fit are null. A blank ``valid_from`` means the time of the
     export, and a blank ``valid_until`` an open version. ``problem`` is null for a row that can be
     stored, else ``unknown_table``, ``bad_json``, ``bad_key`` or ``bad_stamp``.
     """
-    row = F.col("row")
-    parsed = with_parsed_json(exports.dropDuplicates(["export_id"]), "payload", "row")
-    fields = {name: typed(member(row, name), kind) for name, kind in KEYS.items()}
-    fields |= {name: parse_stamp(typed(member(row, name), "string")) for name in VALIDITY}
+    columns = KEYS | VALIDITY
     for table in tables:
-        own = F.col("table_name") == table.name
-        fields |= {name: F.when(own, typed(member(row, name), kind)) for name, kind in table.attributes.items()}
+        columns |= table.attributes
+    parsers = {name: _PARSERS[kind] for name, kind in columns.items() if kind in _PARSERS}
+    objects = with_parsed_json(exports.dropDuplicates(["export_id"]), "payload", "row")
+    parsed = (
+        with_members(objects, "row", {name: name for name in columns})
+        .withColumns({f"blank_{stamp}": is_blank(F.col(stamp)) for stamp in VALIDITY})
+        .withColumns({name: typed(F.col(name), "string" if name in parsers else columns[name]) for name in columns})
+        .withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+    )
 
     def unreadable(stamp: str) -> Column:
-        return F.col(stamp).isNull() & ~is_blank(member(row, stamp))
+        return F.col(stamp).isNull() & ~F.col(f"blank_{stamp}")
 
-    is_object = F.col("id").isNotNull() | members(row).isNotNull()
+    is_object = F.col("id").isNotNull() | members(F.col("row")).isNotNull()
     problem = (
         F.when(~F.col("table_name").isin([table.name for table in tables]), "unknown_table")
         .when(~is_object, "bad_json")
         .when(F.col("id").isNull() | F.col("entity_id").isNull(), "bad_key")
         .when(unreadable("valid_from") | unreadable("valid_until"), "bad_stamp")
     )
-    default_start = F.when(is_object & ~unreadable("valid_from"), whole_second(F.col("exported_at")))
-    return (
-        parsed.withColumns(fields)
-        .withColumns({"problem": problem, "valid_from": F.coalesce("valid_from", default_start)})
-        .drop("row")
-    )
+    default_start = F.when(is_object & F.col("blank_valid_from"), whole_second(F.col("exported_at")))
+    checked = parsed.withColumns({"problem": problem, "valid_from": F.coalesce("valid_from", default_start)})
+    return checked.select(*exports.columns, *columns, "problem")
 
 
 def as_export_rows(table: VersionedTable, history: DataFrame) -> DataFrame:

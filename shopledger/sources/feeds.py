@@ -12,12 +12,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.model import EVENT_HEADER, ITEMS, ORDERS, USERS, VersionedTable
+from shopledger.model import EVENT_HEADER, ITEMS, ORDERS, VersionedTable
 from shopledger.operators import events
+from shopledger.operators.frames import stack
 from shopledger.scratch import materialize, temporary_steps
+from shopledger.session import side_by_side
 from shopledger.sources.histories import next_keys, record_next_keys, update_history
 from shopledger.sources.shop import Shop
 
+LAST_BATCH = "last_batch"
+
 _DROPS = "drops"
 
 
@@ -41,7 +45,11 @@ def pending_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = N
     feed = shop.source(table.feed) if feed is None else feed
     if not shop.store.has(log_table(table)):
         return feed
-    return materialize(feed.join(shop.store.read(log_table(table)), "change_id", "left_anti"))
+    # The log outgrows any one feed, so it is only filtered: by the feed's range of ids, then by the ids themselves.
+    lowest, highest = feed.agg(F.min("change_id"), F.max("change_id")).first()
+    log = shop.store.read(log_table(table)).where(F.col("change_id").between(lowest, highest))
+    seen = log.join(feed.select("change_id").distinct(), "change_id", "left_semi")
+    return materialize(feed.join(seen, "change_id", "left_anti"))
 
 
 def logged_drops(shop: Shop, table: VersionedTable) -> DataFrame | None:
@@ -55,6 +63,13 @@ def entity_state(shop: Shop, table: VersionedTable) -> DataFrame:
     return events.stored_state(shop.history(table), logged_drops(shop, table))
 
 
+def all_drops(
+    shop: Shop, table: VersionedTable, pending: DataFrame, order: Sequence[str] = events.BY_EVENT_TIME
+) -> DataFrame:
+    """The drops that have been applied and those that ``pending`` will apply, so that children need not wait."""
+    return stack([events.effective_drops(table, pending, entity_state(shop, table), order), logged_drops(shop, table)])
+
+
 def apply_feed(
     shop: Shop,
     table: VersionedTable,
@@ -63,22 +78,24 @@ def apply_feed(
     order: Sequence[str] = events.BY_EVENT_TIME,
 ) -> None:
     """Apply pending events to one table; ``parent_drops`` cascade to its rows."""
-    with temporary_steps(shop.spark):
-        keys = next_keys(shop, table)
+
+    def run() -> events.Outcome:
         cascades = None
         if parent_drops is not None:
             cascades = events.cascade_events(table, parent_drops, pending, shop.history(table))
-        if table is ITEMS:
-            pending = events.with_captured_prices(pending, shop.products)
-        outcome = events.apply_events(table, pending, entity_state(shop, table), cascades, order, keys.id)
-        ignored = outcome.verdicts.where(F.col("verdict") != events.APPLIED).withColumnRenamed("verdict", "reason")
-        log = outcome.verdicts.select(*EVENT_HEADER, "verdict")
+        feed = events.with_captured_prices(pending, shop.products) if table is ITEMS else pending
+        return events.apply_events(table, feed, entity_state(shop, table), cascades, order)
+
+    with temporary_steps(shop.spark):
+        outcome, keys = side_by_side(shop.spark, [run, lambda: next_keys(shop, table)])
+        verdicts = outcome.verdicts()
+        ignored = verdicts.where(F.col("verdict") != events.APPLIED).withColumnRenamed("verdict", "reason")
         shop.store.together(
             [
-                lambda: update_history(shop, table, outcome.closings, outcome.versions),
-                lambda: record_next_keys(shop, table, keys.beyond(outcome.versions)),
+                lambda: update_history(shop, table, outcome.closings(), outcome.versions(keys.id)),
+                lambda: record_next_keys(shop, table, keys.after_numbering(outcome.openings())),
                 lambda: shop.store.append(quarantine_table(table), ignored),
-                lambda: shop.store.append(log_table(table), log, _log_segment()),
+                lambda: shop.store.append(log_table(table), verdicts.select(*EVENT_HEADER, "verdict"), _log_segment()),
             ]
         )
 
@@ -87,12 +104,9 @@ def apply_all_feeds(
     shop: Shop, pending: Mapping[VersionedTable, DataFrame], order: Sequence[str] = events.BY_EVENT_TIME
 ) -> None:
     """Apply the pending events of users, orders and items in one commit, with order drops cascading to items."""
-
-    def orders_then_items() -> None:
-        apply_feed(shop, ORDERS, pending[ORDERS], order=order)
-        apply_feed(shop, ITEMS, pending[ITEMS], logged_drops(shop, ORDERS), order)
-
-    shop.store.together([lambda: apply_feed(shop, USERS, pending[USERS], order=order), orders_then_items])
+    with temporary_steps(shop.spark):
+        parent_drops = {ITEMS: all_drops(shop, ORDERS, pending[ORDERS], order)}
+        shop.for_each_table(lambda table: apply_feed(shop, table, pending[table], parent_drops.get(table), order))
 
 
 def forget_events_after(shop: Shop, table: VersionedTable, at: Column) -> None:

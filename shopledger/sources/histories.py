@@ -34,6 +34,11 @@ class NextKeys(NamedTuple):
         """These keys, moved past those of ``versions``."""
         return NextKeys(*map(max, self, NextKeys.after(versions)))
 
+    def after_numbering(self, versions: DataFrame) -> NextKeys:
+        """These keys, once ``versions`` have taken their ids from them."""
+        count, highest_entity = versions.agg(F.count("*"), F.max("entity_id")).first()
+        return NextKeys(self.id + count, max(self.entity_id, highest_entity + 1) if count else self.entity_id)
+
 
 def next_keys(shop: Shop, table: VersionedTable) -> NextKeys:
     """The recorded keys. The history is scanned only if no job has recorded them yet."""
@@ -55,7 +60,9 @@ def write_history(shop: Shop, table: VersionedTable, versions: DataFrame) -> Dat
     return shop.store.replace(table.history, versions.select(*table.columns), segment_name())
 
 
-def update_history(shop: Shop, table: VersionedTable, closings: DataFrame, added: DataFrame | None = None) -> None:
+def update_history(
+    shop: Shop, table: VersionedTable, closings: DataFrame | None = None, added: DataFrame | None = None
+) -> None:
     """Close the open rows named in ``closings`` (``id``, ``valid_until``) and append ``added``.
 
     A closed row is never closed again. The first update also brings the source's closed rows into the store.
@@ -65,5 +72,7 @@ def update_history(shop: Shop, table: VersionedTable, closings: DataFrame, added
     else:
         source = shop.source(table.history)
         current, imported = open_rows(source), closed_rows(source)
-    versions = stack([with_ends(current, closings), added, imported]).select(*table.columns)
+    if closings is not None:
+        current = with_ends(current, closings)
+    versions = stack([current, added, imported]).select(*table.columns)
     shop.store.append(table.history, versions, segment_name(), replacing=[CURRENT])

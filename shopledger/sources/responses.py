@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.json_values import elements, json_type, member, typed, with_parsed_json
+from shopledger.functions.json_values import elements, json_type, typed, with_members, with_parsed_json
 
 FIRST_ERROR_STATUS = 400
 
@@ -36,22 +36,22 @@ def read_responses(fetches: DataFrame) -> DataFrame:
         .when(F.col("json").isNull(), "bad_json")
         .when(F.col("elements").isNull(), "not_an_array")
     )
+    failed = F.col("failure").isNotNull()
     rows = responses.withColumn("failure", failure).select(
         "fetch_id",
         "fetched_at",
         "failure",
-        F.when(F.col("failure").isNotNull(), F.col("body")).alias("failed_body"),
-        F.posexplode(F.when(F.col("failure").isNull(), F.col("elements")).otherwise(F.array(F.lit(None)))).alias(
-            "index", "element"
-        ),
+        F.when(failed, F.col("body")).alias("failed_body"),
+        F.posexplode(F.when(failed, F.array(F.lit(None))).otherwise(F.col("elements"))).alias("index", "element"),
     )
+    rows = with_members(rows, "element", {name: path for name, path, _ in PRODUCT_FIELDS})
     element = F.col("element")
-    fields = {name: typed(member(element, path), kind) for name, path, kind in PRODUCT_FIELDS}
+    fields = {name: typed(F.col(name), kind) for name, _, kind in PRODUCT_FIELDS}
     without_id = F.when(json_type(element) == "object", "bad_id").otherwise("not_an_object")
     reason = F.coalesce("failure", F.when(F.col("id").isNull(), without_id).when(F.col("price").isNull(), "bad_price"))
     return rows.withColumns(fields).select(
         "fetch_id",
-        F.when(F.col("failure").isNull(), F.col("index") + 1).alias("place"),
+        F.when(~failed, F.col("index") + 1).alias("place"),
         "fetched_at",
         *fields,
         reason.alias("reason"),

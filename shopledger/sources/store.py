@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopledger import files
@@ -106,6 +107,10 @@ class Store:
         self._write(table, rows, segment, set(self.segments(table)), file_format)
         return self.read(table)
 
+    def gather(self, table: str, segment: str) -> None:
+        """Write one segment anew, unchanged, as a single folder."""
+        self._write(table, self.read(table, [segment]), F.lit(segment), {segment}, self._tables[table]["format"])
+
     def set_mark(self, name: str, value: Any) -> None:
         with self.commit():
             self._marks[name] = value

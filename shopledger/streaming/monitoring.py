@@ -20,6 +20,7 @@ FEED_COUNTS = LiveTable(
 )
 
 _SEEN = "feed_count_events"
+_EVENT = ["feed_name", "change_id"]
 
 
 def stream_feed_counts(
@@ -32,36 +33,44 @@ def stream_feed_counts(
     """
     shop = Shop(spark, source_dir, store_dir)
     store = shop.store
-    event = ["feed_name", "change_id"]
 
     def update(batch: DataFrame) -> None:
-        deliveries = batch.groupBy(*batch.columns).count()
-        if store.has(_SEEN):
-            first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
-            seen = store.read(_SEEN).where(F.col("event_date").between(first, last)).select(*event).distinct()
-            deliveries = deliveries.join(seen.withColumn("is_new", F.lit(False)), event, "left").fillna({"is_new": True})
-        else:
-            deliveries = deliveries.withColumn("is_new", F.lit(True))
-        new = F.col("is_new").cast("int")
-        added = deliveries.select(
-            *FEED_COUNTS.keys,
-            new.alias("event_count"),
-            (F.col("count") - new).alias("redeliveries"),
-            F.when(F.col("delay") > late_hours * 3600, new).otherwise(0).alias("late_events"),
-            F.floor("delay").cast("bigint").alias("max_delay_seconds"),
-        )
-        counts = (
-            stack([added, FEED_COUNTS.rows_of(store, batch, "event_date")])
-            .groupBy(*FEED_COUNTS.keys)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("event_count", "redeliveries", "late_events")),
-                F.max("max_delay_seconds").alias("max_delay_seconds"),
-            )
-        )
-        store.together([lambda: FEED_COUNTS.upsert(store, counts), lambda: store.append(_SEEN, batch.select(*event, "event_date"))])
+        added = _counts_of(_with_first_sightings(store, batch), late_hours)
+        counts = _summed(stack([added, FEED_COUNTS.rows_of(store, batch, "event_date")]))
+        seen = batch.select(*_EVENT, "event_date")
+        store.together([lambda: FEED_COUNTS.upsert(store, counts), lambda: store.append(_SEEN, seen)])
 
     feeds = stack(labelled(read_stream(shop, table.feed, pace), feed_name=table.name) for table in VERSIONED_TABLES)
     delay = seconds_between(F.col("chg_at"), F.col("landed_at"))
-    deliveries = feeds.select(*event, F.col("chg_at").cast("date").alias("event_date"), "op", delay.alias("delay"))
+    deliveries = feeds.select(*_EVENT, F.col("chg_at").cast("date").alias("event_date"), "op", delay.alias("delay"))
     run_stream(shop, FEED_COUNTS.name, deliveries, update, pace)
     return FEED_COUNTS.read(store)
+
+
+def _with_first_sightings(store: Store, batch: DataFrame) -> DataFrame:
+    """Each event of a micro-batch with its ``count`` of deliveries, and whether it ``is_new`` to the store."""
+    events = batch.groupBy(*batch.columns).count()
+    if not store.has(_SEEN):
+        return events.withColumn("is_new", F.lit(True))
+    first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+    seen = store.read(_SEEN).where(F.col("event_date").between(first, last)).join(events, _EVENT, "left_semi")
+    repeats = seen.select(*_EVENT).distinct().withColumn("is_new", F.lit(False))
+    return events.join(repeats, _EVENT, "left").fillna({"is_new": True})
+
+
+def _counts_of(events: DataFrame, late_hours: int) -> DataFrame:
+    new = F.col("is_new").cast("int")
+    return events.select(
+        *FEED_COUNTS.keys,
+        new.alias("event_count"),
+        (F.col("count") - new).alias("redeliveries"),
+        F.when(F.col("delay") > late_hours * 3600, new).otherwise(0).alias("late_events"),
+        F.floor("delay").cast("bigint").alias("max_delay_seconds"),
+    )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*FEED_COUNTS.keys).agg(
+        *(F.sum(name).alias(name) for name in ("event_count", "redeliveries", "late_events")),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )

@@ -143,8 +143,8 @@ def placed_totals(events: DataFrame, hours: int) -> DataFrame:
     summed = Ordered.of(marks, ["order_id"], ["at", "side", "change_id"], hot_keys(events, "order_id")).scan(
         item_count=running_count(is_item), units=running_sum("quantity"), order_value=running_sum(amount())
     )
-    windows = summed.rows().where(~is_item).groupBy("change_id", "order_id", "user_id", F.col("chg_at").alias("placed_at"))
-    return windows.agg(
+    window_ends = summed.rows().where(~is_item).withColumnRenamed("chg_at", "placed_at")
+    return window_ends.groupBy("change_id", "order_id", "user_id", "placed_at").agg(
         *(whole_number(F.sum(side * F.col(name))).alias(name) for name in ("item_count", "units")),
         money(F.sum(side * F.col("order_value"))).alias("order_value"),
     )
@@ -153,8 +153,8 @@ def placed_totals(events: DataFrame, hours: int) -> DataFrame:
 def unsettled_orders(events: DataFrame, hours: int) -> DataFrame:
     """The orders whose first create is pending and that nothing settles in the ``hours`` hours from then on."""
     is_create = F.col("op") == "create"
-    phased = events.withColumn("after_creates", ~is_create)
-    orders = Ordered.of(phased.distinct(), ["order_id"], ["chg_at", "after_creates", "change_id"], hot_keys(events, "order_id"))
+    phased = events.withColumn("after_creates", ~is_create).distinct()
+    orders = Ordered.of(phased, ["order_id"], ["chg_at", "after_creates", "change_id"], hot_keys(events, "order_id"))
     followed = orders.scan(creates=running_count(is_create), settled_at=next_known(F.when(_settles(), F.col("chg_at"))))
     deadline = F.col("chg_at") + duration(hours=hours)
     watched = followed.rows().where(is_create & (F.col("creates") == 1) & (F.col("status") == "pending"))
@@ -169,9 +169,8 @@ def closed_with_order(history: DataFrame, item_events: DataFrame, order_drops: D
     items = materialize(starting_points(item_events, ["order_id"], history))
     reached = lookup(items, first_drops, "order_id", "inner").where(F.col("closed_at") >= F.col("start"))
     own_drops = item_events.where(F.col("op") == "drop").select("entity_id", "chg_at", "change_id")
-    dropped_before = lookup(own_drops.distinct(), reached, "entity_id", "inner", hot_keys(own_drops, "entity_id")).where(
-        (F.col("chg_at") >= F.col("start")) & (F.col("chg_at") < F.col("closed_at"))
-    )
+    compared = lookup(own_drops.distinct(), reached, "entity_id", "inner", hot_keys(own_drops, "entity_id"))
+    dropped_before = compared.where((F.col("chg_at") >= F.col("start")) & (F.col("chg_at") < F.col("closed_at")))
     return reached.join(dropped_before.select("entity_id").distinct(), "entity_id", "left_anti")
 
 

@@ -59,7 +59,8 @@ def stream_product_prices(
                 F.max("recency").alias("recency"),
             )
         )
-        store.together([lambda: PRICES.upsert(store, prices), lambda: store.append(PRICE_QUARANTINE, rejected(responses))])
+        failures = rejected(responses)
+        store.together([lambda: PRICES.upsert(store, prices), lambda: store.append(PRICE_QUARANTINE, failures)])
 
     fetches = read_stream(shop, "product_fetches", pace).dropDuplicates(["fetch_id"])
     run_stream(shop, PRICES.name, read_responses(fetches), update, pace)
@@ -86,7 +87,8 @@ def stream_trending_products(
             .groupBy("window_start", "product_id")
             .agg(F.max("units").alias("units"), F.max("item_count").alias("item_count"))
         )
-        TRENDING.upsert(shop.store, top_per_group(contenders, ["window_start"], [F.desc("units"), F.col("product_id")], places))
+        ranking = [F.desc("units"), F.col("product_id")]
+        TRENDING.upsert(shop.store, top_per_group(contenders, ["window_start"], ranking, places))
 
     ordered = (F.col("op") == "create") & F.col("product_id").isNotNull() & (F.col("quantity") > 0)
     windows = (

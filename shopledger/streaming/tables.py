@@ -29,7 +29,7 @@ class LiveTable:
         if not store.has(self.name):
             return store.spark.read.schema(self.schema).parquet()
         rows = store.read(self.name)
-        if len(store.folders(self.name)) > 1:
+        if store.mark(self._revisions) > 1:
             newest = F.max_by(F.struct(*rows.columns), F.struct("_revision", "_present"))
             rows = rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         return rows.where("_present").drop("_revision", "_present")
@@ -48,5 +48,11 @@ class LiveTable:
             changes = stack([changes, gone])
         with store.commit():
             store.append(self.name, changes)
-            if len(store.folders(self.name)) > MAX_REVISIONS:
+            store.set_mark(self._revisions, store.mark(self._revisions, 0) + 1)
+            if store.mark(self._revisions) > MAX_REVISIONS:
                 store.replace(self.name, self.read(store).withColumns(marks))
+                store.set_mark(self._revisions, 1)
+
+    @property
+    def _revisions(self) -> str:
+        return f"{self.name}/revisions"

@@ -82,8 +82,9 @@ def stream_change_bursts(
 def newest_contacts(history: DataFrame, events: DataFrame) -> DataFrame:
     """Each user's last value of every contact column, over the changes from the user's start on."""
     starts = starting_points(events, USERS.tracked, history)
-    changes = events.where(F.col("op") == "change").select("entity_id", "chg_at", "change_id", *USERS.tracked).distinct()
-    counted = lookup(changes, starts.select("entity_id", "start"), "entity_id", "inner", hot_keys(events, "entity_id"))
+    changes = events.where(F.col("op") == "change").select("entity_id", "chg_at", "change_id", *USERS.tracked)
+    hot = hot_keys(events, "entity_id")
+    counted = lookup(changes.distinct(), starts.select("entity_id", "start"), "entity_id", "inner", hot)
     # A start has no change_id, which sorts it before the changes of its own instant.
     steps = stack([counted.where(F.col("chg_at") >= F.col("start")), starts.withColumn("chg_at", F.col("start"))])
     return steps.groupBy("entity_id").agg(

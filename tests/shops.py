@@ -141,7 +141,8 @@ def _attributes(rng: random.Random, table: VersionedTable) -> dict:
 
 
 def _history(rng: random.Random, table: VersionedTable) -> list[dict]:
-    stamps = _EDGES + [hour(-rng.randrange(17_000)) + timedelta(microseconds=rng.choice([0, 1, 999_999])) for _ in _EDGES]
+    fractions = [timedelta(microseconds=count) for count in (0, 1, 999_999)]
+    stamps = _EDGES + [hour(-rng.randrange(17_000)) + rng.choice(fractions) for _ in _EDGES]
     rows, last = [], {}
     for number in range(1, 3 * _ENTITIES[table]):
         entity = _key(rng, _ENTITIES[table])
@@ -186,7 +187,8 @@ def _product(rng: random.Random, number: int) -> dict:
 
 def _fetch(rng: random.Random, number: int) -> dict:
     def document():
-        fields = _product(rng, _key(rng, 30)) | {"price": rng.choice([25, 9.99, 9.99, 9.985, 2.675, "9.99", None, 1e30])}
+        prices = [25, 9.99, 9.99, 9.985, 2.675, "9.99", None, 1e30]
+        fields = _product(rng, _key(rng, 30)) | {"price": rng.choice(prices)}
         broken = {rng.choice(["id", "title", "rating", "extra"]): rng.choice(["7", 7.5, None, [1], {"rate": "4"}])}
         return rng.choice([*[fields] * 5, fields | broken, rng.choice([7, None, "text", [fields]])])
 
