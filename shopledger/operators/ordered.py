@@ -220,8 +220,10 @@ class Ordered:
                 for name, step in steps.items()
             ),
         )
+        # Each slice was written as a file. Hashing would put some in the same task, so they are placed by number.
+        placed = rows.repartitionById(max(1, len(rows.inputFiles())), _SLICE)
         # Keys lie in consecutive slices, so there are at most as many carries as slices and hot keys together.
-        joined = rows.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"))
+        joined = placed.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"))
         values = {}
         for name, step in steps.items():
             window = _window(piece, self.order, step)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.times import month_start, month_text
 from shopledger.operators import sales
+from shopledger.operators.ordered import Ordered
+from shopledger.operators.quantiles import value_at, with_positions
 from shopledger.operators.versions import open_rows
+from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -18,6 +21,8 @@ _SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the ranks.
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A double holds 15 decimal digits, two of which are cents.
+_CENTS_EXACT_BELOW = 10**13
 
 
 def approx_buyers(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -43,12 +48,28 @@ def approx_buyers(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of order value per month and payment method."""
+    """Estimate the median, 90th and 99th percentile of order value per month and payment method.
+
+    Each estimate is the value of a real order. The sketch holds doubles, so if one is too large
+    for its cents to survive that, the quantiles are found by sorting instead.
+    """
     shop = Shop(spark, source_dir, store_dir)
     orders = sales.order_totals(shop.orders, shop.items).dropna(subset="order_date")
+    orders = orders.withColumn("order_month", month_start(F.col("order_date")))
+    group = ["order_month", "payment_method"]
     estimates = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return orders.groupBy(month_start(F.col("order_date")).alias("order_month"), "payment_method").agg(
-        F.count("*").alias("order_count"), *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES))
+    sketched = materialize(
+        orders.groupBy(*group).agg(
+            F.count("*").alias("order_count"), *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES))
+        )
+    )
+    if sketched.where(F.greatest(*map(F.abs, _QUANTILES)) >= _CENTS_EXACT_BELOW).isEmpty():
+        return sketched
+    counts = orders.groupBy(*group, "revenue").count()
+    placed = with_positions(Ordered.of(materialize(counts), group, ["revenue"]), "count")
+    return placed.groupBy(*group).agg(
+        F.sum("count").alias("order_count"),
+        *(value_at("revenue", F.floor(F.col("positions") * share)).alias(name) for name, share in _QUANTILES.items()),
     )
 
 

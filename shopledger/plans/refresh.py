@@ -11,7 +11,7 @@ from shopledger.model import LAST_DAY, VERSIONED_TABLES
 from shopledger.operators.frames import labelled, stack
 from shopledger.plans import audits, batches, catalogue, customers, products, sales
 from shopledger.scratch import temporary_steps
-from shopledger.sources.feeds import LAST_BATCH, quarantine_table
+from shopledger.sources.feeds import LAST_BATCH, log_table, quarantine_table
 from shopledger.sources.shop import Shop
 
 PROGRESS = "refresh/finished_steps"
@@ -48,7 +48,7 @@ def merge_products(shop: Shop) -> list[str]:
 
 def apply_feeds(shop: Shop) -> list[str]:
     batches.apply_pending_batches(shop)
-    tables = (name for table in VERSIONED_TABLES for name in (table.history, quarantine_table(table)))
+    tables = (name for table in VERSIONED_TABLES for name in (table.history, log_table(table), quarantine_table(table)))
     return [name for name in tables if shop.store.has(name)]
 
 

@@ -26,13 +26,13 @@ def create(
 ) -> DataFrame:
     """Store each row of attributes as a new entity, and return the rows with their keys and validity.
 
-    Keys continue the table's and rise in ``order``, by default that of all columns. Items that
-    come without a ``unit_price`` take the catalogue's.
+    Keys continue the table's and rise in ``order``, by default that of all columns. Missing
+    attributes are null, except that items without a ``unit_price`` take the catalogue's.
     """
     keys = next_keys(shop, table)
     versions = created_versions(_completed(shop, table, rows), order or rows.columns, instant(at), *keys)
     with shop.store.commit():
-        update_history(shop, table, added=versions.select(*table.columns))
+        update_history(shop, table, added=versions)
         record_next_keys(shop, table, keys.beyond(versions))
     return versions
 

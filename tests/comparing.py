@@ -48,11 +48,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def sql_columns(connection, statement: str) -> list[tuple[str, str]]:
+    """The names and Spark types of a statement's columns."""
+    described = connection.sql(f"DESCRIBE {statement}").fetchall()
+    return [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+
+
 def assert_matches_sql(frame: DataFrame, source_dir: str, statement: str) -> None:
     """Names, types and rows must agree."""
     connection = connect(source_dir)
-    columns = [(name, kind.lower()) for name, kind, *_ in connection.sql(f"DESCRIBE {statement}").fetchall()]
-    expected = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns]
+    expected = sql_columns(connection, statement)
     assert frame.dtypes == expected, f"{frame.dtypes} instead of {expected}"
     assert_same_rows(frame.collect(), connection.sql(statement).fetchall())
 
