@@ -60,9 +60,9 @@ def event_time(stamp: Column) -> Column:
     return F.timestamp_micros(microseconds_between(instant("1970-01-01"), stamp))
 
 
-def event_date(time: Column) -> Column:
-    """The UTC date of an ``event_time``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+def utc_stamp(time: Column) -> Column:
+    """A zoned timestamp as a UTC stamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant("1970-01-01"))
 
 
 def whole_second(stamp: Column) -> Column:

@@ -58,7 +58,7 @@ def _beliefs(placed: DataFrame, values: Sequence[str], hot: HotKeys) -> DataFram
         "block", shifted_right(F.col("place"), F.col("level") + 1)
     )
     in_second_half = is_odd(shifted_right(F.col("place"), F.col("level")))
-    searched = Ordered.of(blocks, ["entity_id", "level", "block"], ["landed_at", "place"], None if hot else []).scan(
+    searched = Ordered.of(blocks, ["entity_id", "level", "block"], ["landed_at", "place"], None if hot else {}).scan(
         last_of_first_half=running_max(F.when(~in_second_half, F.col("event"))),
         start_of_second_half=running_min(F.when(in_second_half, F.col("chg_at"))),
     )

@@ -75,7 +75,7 @@ def page_rank(
     """
     in_small, in_large = split_by_size(members, ["order_id"], large)
     edges = small_basket_partners(in_small, ["order_id"]).groupBy("product_id", "partner_id")
-    hot_baskets = [] if in_large is None else hot_keys(in_large, "order_id")
+    hot_baskets = {} if in_large is None else hot_keys(in_large, "order_id")
     graph = _Graph(materialize(edges.agg(F.count("*").alias("weight"))), in_large, hot_baskets)
     nodes = materialize(graph.nodes(large))
     count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()

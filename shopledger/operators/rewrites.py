@@ -68,7 +68,7 @@ def cut_at_changes(table: VersionedTable, history: DataFrame, changes: DataFrame
     placed = placed.withColumn("source_id", F.col("version.id")).dropna(subset="source_id")
     if hot:
         placed = materialize(placed)
-    cuts = Ordered.of(placed, ["entity_id", "source_id"], ["chg_at", "change_id"], None if hot else []).scan(
+    cuts = Ordered.of(placed, ["entity_id", "source_id"], ["chg_at", "change_id"], None if hot else {}).scan(
         number=running_count(),
         next_cut=following("chg_at"),
         **{f"set_{name}": last_known(name) for name in table.tracked},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import money, units_and_revenue
 from shopledger.functions.times import day
 from shopledger.model import ITEMS, ORDERS, USERS
-from shopledger.operators.skew import HotKeys, hot_keys, is_hot, key_hashes, lookup
+from shopledger.operators.skew import HotKeys, either_hot, hot_keys, hot_owners, lookup
 from shopledger.operators.versions import current_versions, open_rows
 
 
@@ -30,11 +30,8 @@ def hot_among_current(history: DataFrame, key: str) -> HotKeys:
 
 def hot_buyers(orders: DataFrame, items: DataFrame) -> HotKeys:
     """The users that are hot among the lines: those with very many orders, and those with a very large one."""
-    hot = hot_among_current(orders, "user_id")
-    if large_orders := hot_among_current(items, "order_id"):
-        owners = current_versions(orders.where(is_hot(["entity_id"], large_orders)))
-        hot = sorted({*hot, *key_hashes(owners, "user_id")})
-    return hot
+    through_orders = hot_owners(hot_among_current(items, "order_id"), current_orders(orders), "order_id", "user_id")
+    return either_hot(hot_among_current(orders, "user_id"), through_orders)
 
 
 def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ is not so when one side is an aggregate, as most are here. So hot keys are salte
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,12 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
-HotKeys = list[int]
+# The hash of each hot key, with its estimated share of the rows.
+HotKeys = dict[int, float]
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Hashes of the keys that have too many rows for one task, estimated from a sample of the key columns.
+    """The keys that have too many rows for one task, estimated from a sample of the key columns.
 
     A key is hot if it has more rows than the setting allows and more than a task's even share, so
     there are fewer hot keys than shuffle partitions. The answer only steers how work is spread and
@@ -37,23 +40,31 @@ def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     if input_bytes(rows) < limit * _TABLE_BYTES_PER_HOT_ROW:
-        return []
+        return {}
     partitions = shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     large = sample.rollup("key").count().where(F.col("count") > limit * fraction)
     sizes = dict(large.orderBy(F.desc("count")).limit(partitions + 1).collect())
     total = sizes.pop(None, 0)
-    return [key for key, size in sizes.items() if size * partitions > total]
+    return {key: size / total for key, size in sizes.items() if size * partitions > total}
 
 
-def key_hashes(few_rows: DataFrame, *keys: str) -> HotKeys:
-    """Declare the keys of some rows hot. There must be no more rows than there can be hot keys."""
-    return [row[0] for row in few_rows.select(F.xxhash64(*keys)).collect()]
+def hot_owners(hot: HotKeys, owners: DataFrame, key: str, owner: str) -> HotKeys:
+    """The values of ``owner`` that a join makes hot. ``owners`` has one row per ``key``, of which ``hot`` are hot."""
+    shares: HotKeys = {}
+    if hot:
+        for owned, hashed in owners.where(is_hot([key], hot)).select(F.xxhash64(key), F.xxhash64(owner)).collect():
+            shares[hashed] = shares.get(hashed, 0) + hot[owned]
+    return shares
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
-    return F.xxhash64(*keys).isin(hot)
+def either_hot(first: HotKeys, second: HotKeys) -> HotKeys:
+    return {key: max(first.get(key, 0), second.get(key, 0)) for key in first | second}
+
+
+def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.xxhash64(*keys).isin(*hashes)
 
 
 def lookup(
@@ -74,10 +85,10 @@ def lookup(
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(table, keys, how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    parts = _parts(keys, hot, shuffle_partitions(facts.sparkSession))
     spread = F.hash(spread_by) if spread_by else F.hash(*facts.columns)
-    salt = F.when(is_hot(keys, hot), F.pmod(spread, F.lit(salts))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot(keys, hot), salts - 1).otherwise(0))
+    salt = F.when(is_hot(keys, hot), F.pmod(spread, parts)).otherwise(0)
+    copies = F.sequence(F.lit(0), parts - 1)
     # Equal keys hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     salted = facts.withColumn(_SALT, salt).join(table.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
@@ -87,3 +98,11 @@ def lookup(
 def having_key_in(facts: DataFrame, wanted: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """The facts whose ``key`` occurs in ``wanted``."""
     return lookup(facts, wanted.select(key).distinct(), key, "left_semi", hot)
+
+
+def _parts(keys: Sequence[str], hot: HotKeys, partitions: int) -> Column:
+    """Into how many parts a row's key is split: a power of two in line with its share, so the total stays small."""
+    tiers = defaultdict(list)
+    for key, share in hot.items():
+        tiers[2 ** math.ceil(math.log2(max(1, share * partitions * _SALTS_PER_PARTITION)))].append(key)
+    return F.coalesce(*(F.when(is_hot(keys, tier), parts) for parts, tier in tiers.items()), F.lit(1))

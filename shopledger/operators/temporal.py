@@ -16,7 +16,7 @@ from shopledger.functions.bits import bit_length, is_odd, shifted_right
 from shopledger.functions.times import instant, microseconds_between
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, following, last_known, running_max, running_sum
-from shopledger.operators.skew import HotKeys, having_key_in, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, either_hot, having_key_in, hot_keys, lookup
 from shopledger.operators.versions import has_length, is_open
 from shopledger.scratch import materialize
 
@@ -61,7 +61,7 @@ def timeline(history: DataFrame, values: Sequence[str], hot: HotKeys | None = No
         )
     )
     unsettled = instants.where("outlived").select("entity_id", "at", "next_at")
-    found = None if unsettled.isEmpty() else _highest_in_force(unsettled, versions, hot)
+    found = None if unsettled.isEmpty() else materialize(_highest_in_force(unsettled, versions, hot))
     return stack([instants.where(~F.col("outlived")).drop("outlived"), found])
 
 
@@ -80,7 +80,7 @@ def asof_join(
     )
     # Changes sort before the facts of their instant. The hash lets many facts of one instant be sliced.
     merged = stack([facts.withColumn("_turn", F.xxhash64(*facts.columns)), changes])
-    carried = Ordered.of(merged, [key], [at, "_turn"], sorted({*hot, *hot_entities})).scan(_last=last_known("_change"))
+    carried = Ordered.of(merged, [key], [at, "_turn"], either_hot(hot, hot_entities)).scan(_last=last_known("_change"))
     return carried.rows().where(F.col("_turn").isNotNull()).select(*facts.columns, "_last.version")
 
 

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.model import TABLES
+from shopledger.operators.deliveries import unseen
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, following, group_sum, previous, running_count
 from shopledger.scratch import materialize, temporary_steps
-from shopledger.sources.responses import PRODUCT_FIELDS, good_documents, read_responses, recency, rejected
+from shopledger.sources.responses import (
+    PRODUCT_FIELDS,
+    good_documents,
+    read_responses,
+    recency,
+    rejected,
+    response_files,
+)
 from shopledger.sources.shop import Shop
 
 DOCUMENTS = "product_documents"
@@ -18,28 +26,33 @@ QUARANTINE = "product_quarantine"
 _VALUES = [name for name, _, _ in PRODUCT_FIELDS if name != "id"]
 
 
-def ingest_products(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_products(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, json_files: str = ""
+) -> DataFrame:
     """Store one typed row per good product document of the landed responses, and quarantine the rest.
 
-    Responses that the store has seen are skipped, so a rerun adds nothing.
+    Responses come from table ``product_fetches``, or from the folder ``json_files`` with one file
+    each. Those that the store has seen are skipped, so a rerun adds nothing.
     """
-    return ingest_responses(Shop(spark, source_dir, store_dir))
+    return ingest_responses(Shop(spark, source_dir, store_dir), json_files)
 
 
-def upsert_products(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the fetched products into the catalogue: each product's newest document replaces its row whole.
+def upsert_products(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, json_files: str = ""
+) -> DataFrame:
+    """Ingest the responses and merge them into the catalogue: each product's newest document replaces its row whole.
 
     Returns the merged catalogue with an ``outcome``: inserted, updated, unchanged, or kept if it was not fetched.
     """
     shop = Shop(spark, source_dir, store_dir)
     with shop.store.commit():
-        return merge_into_catalogue(shop, ingest_responses(shop))
+        return merge_into_catalogue(shop, ingest_responses(shop, json_files))
 
 
 def product_price_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep the prices that the catalogue overwrites: one version per stretch of fetches with the same price."""
     shop = Shop(spark, source_dir, store_dir)
-    documents = good_documents(read_responses(_distinct_fetches(shop)))
+    documents = good_documents(read_responses(shop.source("product_fetches").distinct()))
     observed = materialize(
         documents.groupBy(F.col("id").alias("product_id"), F.col("fetched_at").alias("valid_from")).agg(
             F.max_by("price", recency()).alias("price")
@@ -62,14 +75,12 @@ def product_price_history(spark: SparkSession, source_dir: str, store_dir: str |
     return shop.store.replace("product_price_history", history)
 
 
-def ingest_responses(shop: Shop) -> DataFrame:
+def ingest_responses(shop: Shop, json_files: str = "") -> DataFrame:
     """Add the responses that the store has not seen to its documents and its quarantine; returns all documents."""
-    fetches = _distinct_fetches(shop)
-    if shop.store.has(DOCUMENTS):
-        seen = stack(shop.store.read(table).select("fetch_id") for table in (DOCUMENTS, QUARANTINE))
-        fetches = fetches.join(seen.distinct(), "fetch_id", "left_anti")
+    fetches = response_files(shop.spark, json_files) if json_files else shop.source("product_fetches")
+    seen = stack(map(shop.store.read, (DOCUMENTS, QUARANTINE))) if shop.store.has(DOCUMENTS) else None
     with temporary_steps(shop.spark):
-        responses = materialize(read_responses(fetches))
+        responses = materialize(read_responses(unseen(fetches, seen, "fetch_id")))
         shop.store.together(
             [
                 lambda: shop.store.append(DOCUMENTS, good_documents(responses)),
@@ -102,7 +113,3 @@ def merge_documents(products: DataFrame, documents: DataFrame) -> DataFrame:
         outcome.otherwise("updated").alias("outcome"),
         "rating",
     )
-
-
-def _distinct_fetches(shop: Shop) -> DataFrame:
-    return shop.source("product_fetches").dropDuplicates(["fetch_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger.model import EVENT_HEADER, ITEMS, ORDERS, VersionedTable
 from shopledger.operators import events
+from shopledger.operators.deliveries import seen_before
 from shopledger.operators.frames import stack
 from shopledger.scratch import materialize, temporary_steps
 from shopledger.session import side_by_side
@@ -45,11 +46,8 @@ def pending_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = N
     feed = shop.source(table.feed) if feed is None else feed
     if not shop.store.has(log_table(table)):
         return feed
-    # The log outgrows any one feed, so it is only filtered: by the feed's range of ids, then by the ids themselves.
-    lowest, highest = feed.agg(F.min("change_id"), F.max("change_id")).first()
-    log = shop.store.read(log_table(table)).where(F.col("change_id").between(lowest, highest))
-    seen = log.join(feed.select("change_id").distinct(), "change_id", "left_semi")
-    return materialize(feed.join(seen, "change_id", "left_anti"))
+    seen = seen_before(feed, shop.store.read(log_table(table)), "change_id")
+    return materialize(feed.join(materialize(seen), "change_id", "left_anti"))
 
 
 def logged_drops(shop: Shop, table: VersionedTable) -> DataFrame | None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.json_values import elements, json_type, typed, with_members, with_parsed_json
+from shopledger.functions.times import utc_stamp
 
 FIRST_ERROR_STATUS = 400
 
@@ -22,6 +25,17 @@ PRODUCT_FIELDS = (
 )
 
 
+def response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each hold one successful response, as rows of ``product_fetches``. A file's time is its fetch's."""
+    saved = F.col("_metadata.file_modification_time")
+    return spark.read.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path", saved).alias("fetch_id"),
+        utc_stamp(saved).alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_responses(fetches: DataFrame) -> DataFrame:
     """One row per array element of a usable response, and one per failed response.
 

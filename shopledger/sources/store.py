@@ -71,6 +71,9 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).format(entry["format"])
         return reader.option("mode", "FAILFAST").load(self.folders(table, segments))
 
+    def read_if_any(self, table: str) -> DataFrame | None:
+        return self.read(table) if self.has(table) else None
+
     def mark(self, name: str, default: Any = None) -> Any:
         return self._marks.get(name, default)
 

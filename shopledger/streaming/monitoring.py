@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.times import seconds_between
 from shopledger.model import VERSIONED_TABLES
+from shopledger.operators.deliveries import seen_before
 from shopledger.operators.frames import labelled, stack
 from shopledger.sources.shop import Shop
+from shopledger.sources.store import Store
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from shopledger.streaming.tables import LiveTable
 
@@ -29,7 +31,7 @@ def stream_feed_counts(
     """Count events, redeliveries and late arrivals per feed, day of event time and operation.
 
     A repeat is recognised however late it comes, so the ids of all events are kept. They lie in a
-    table, not in executor state, and a micro-batch reads only those of its own range of days.
+    table, not in executor state, and a micro-batch reads only those in its own range.
     """
     shop = Shop(spark, source_dir, store_dir)
     store = shop.store
@@ -37,8 +39,7 @@ def stream_feed_counts(
     def update(batch: DataFrame) -> None:
         added = _counts_of(_with_first_sightings(store, batch), late_hours)
         counts = _summed(stack([added, FEED_COUNTS.rows_of(store, batch, "event_date")]))
-        seen = batch.select(*_EVENT, "event_date")
-        store.together([lambda: FEED_COUNTS.upsert(store, counts), lambda: store.append(_SEEN, seen)])
+        store.together([lambda: FEED_COUNTS.upsert(store, counts), lambda: store.append(_SEEN, batch.select(_EVENT))])
 
     feeds = stack(labelled(read_stream(shop, table.feed, pace), feed_name=table.name) for table in VERSIONED_TABLES)
     delay = seconds_between(F.col("chg_at"), F.col("landed_at"))
@@ -52,9 +53,7 @@ def _with_first_sightings(store: Store, batch: DataFrame) -> DataFrame:
     events = batch.groupBy(*batch.columns).count()
     if not store.has(_SEEN):
         return events.withColumn("is_new", F.lit(True))
-    first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
-    seen = store.read(_SEEN).where(F.col("event_date").between(first, last)).join(events, _EVENT, "left_semi")
-    repeats = seen.select(*_EVENT).distinct().withColumn("is_new", F.lit(False))
+    repeats = seen_before(batch, store.read(_SEEN), "change_id", ["feed_name"]).withColumn("is_new", F.lit(False))
     return events.join(repeats, _EVENT, "left").fillna({"is_new": True})
 
 

@@ -1,4 +1,8 @@
-"""Following orders and their items as they land: totals, alerts and cascades."""
+"""Following orders and their items as they land: totals, alerts and cascades.
+
+A late event can overturn these results. So their events are kept in a narrow table instead of in
+executor state, and each micro-batch works out again only the orders or items that it touches.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,14 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import amount, money, whole_number
 from shopledger.functions.times import duration, instant
 from shopledger.model import ITEMS, ORDERS, VersionedTable
-from shopledger.operators.events import with_captured_prices
+from shopledger.operators.events import stored_state, with_captured_prices
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, next_known, running_count, running_sum
 from shopledger.operators.skew import having_key_in, hot_keys, lookup
 from shopledger.operators.versions import open_rows
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop, by_table
-from shopledger.streaming.replay import remember, starting_points
+from shopledger.sources.store import Store
 from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
 from shopledger.streaming.tables import LiveTable
 
@@ -49,7 +53,7 @@ def stream_order_totals(
         return feed.where((F.col("op") == "create") & in_time()).select("change_id", "chg_at", *columns)
 
     def update(batch: DataFrame) -> None:
-        events = remember(shop.store, "order_total_events", with_captured_prices(batch, shop.products))
+        events = _remember(shop.store, "order_total_events", with_captured_prices(batch, shop.products))
         if shop.store.has(TOTALS.name):
             earliest = batch.agg(F.min("chg_at")).first()[0]
             if earliest is None:
@@ -82,7 +86,7 @@ def stream_pending_alerts(
         before = store.mark(_FEED_CLOCK)
         now = max(str(latest), before or "")
         relevant = batch.where((F.col("op") == "create") | _settles())
-        events, touched = remember(store, "pending_order_events", relevant), None
+        events, touched = _remember(store, "pending_order_events", relevant), None
         if before:
             fell_due = events.where(F.col("chg_at").between(instant(before) - patience, instant(now) - patience))
             touched = materialize(stack([relevant, fell_due]).select("order_id").distinct())
@@ -109,7 +113,7 @@ def stream_cascade_items(
     of_items = F.col("table_name") == ITEMS.name
 
     def update(batch: DataFrame) -> None:
-        events = remember(shop.store, "cascade_events", batch)
+        events = _remember(shop.store, "cascade_events", batch)
         item_events, order_drops = events.where(of_items), events.where(~of_items)
         known = stack(rows.select("entity_id", "order_id") for rows in (open_rows(history), item_events))
         newly_dropped = having_key_in(known.dropna(), batch.where(~of_items), "order_id")
@@ -166,7 +170,7 @@ def unsettled_orders(events: DataFrame, hours: int) -> DataFrame:
 def closed_with_order(history: DataFrame, item_events: DataFrame, order_drops: DataFrame) -> DataFrame:
     """The items that exist at their order's first drop and have not been dropped themselves before."""
     first_drops = order_drops.groupBy("order_id").agg(F.min("chg_at").alias("closed_at"))
-    items = materialize(starting_points(item_events, ["order_id"], history))
+    items = materialize(_item_starts(history, item_events))
     reached = lookup(items, first_drops, "order_id", "inner").where(F.col("closed_at") >= F.col("start"))
     own_drops = item_events.where(F.col("op") == "drop").select("entity_id", "chg_at", "change_id")
     compared = lookup(own_drops.distinct(), reached, "entity_id", "inner", hot_keys(own_drops, "entity_id"))
@@ -174,5 +178,20 @@ def closed_with_order(history: DataFrame, item_events: DataFrame, order_drops: D
     return reached.join(dropped_before.select("entity_id").distinct(), "entity_id", "left_anti")
 
 
+def _item_starts(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Each item's ``start`` and ``order_id``: from its current version if it is stored, else its first create."""
+    stored = stored_state(history).select("entity_id", F.col("valid_from").alias("start"), "order_id")
+    creates = events.where(F.col("op") == "create").withColumns({"start": F.col("chg_at"), "from_feed": F.lit(True)})
+    first = F.min(F.struct("from_feed", "start", "change_id", "order_id")).alias("first")
+    starts = stack([stored.withColumn("from_feed", F.lit(False)), creates]).groupBy("entity_id").agg(first)
+    return starts.select("entity_id", "first.start", "first.order_id").dropna()
+
+
+def _remember(store: Store, table: str, batch: DataFrame) -> DataFrame:
+    """Add a micro-batch to the kept events; returns all of them."""
+    store.append(table, batch)
+    return store.read(table)
+
+
 def _settles() -> Column:
     return (F.col("op") == "drop") | ((F.col("op") == "change") & (F.col("status") != "pending"))

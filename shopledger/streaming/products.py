@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import event_date
+from shopledger.functions.times import utc_stamp
 from shopledger.model import ITEMS
+from shopledger.operators.deliveries import unseen
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import top_per_group
+from shopledger.scratch import materialize
 from shopledger.sources.responses import good_documents, read_responses, recency, rejected
 from shopledger.sources.shop import Shop
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, timely_events
@@ -27,43 +29,33 @@ TRENDING = LiveTable(
     "window_start date, place int, product_id bigint, units bigint, item_count bigint",
 )
 
+_SEEN_FETCHES = "product_price_fetches"
+
 
 def stream_product_prices(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each product's latest price and price range. An old response never overwrites a newer price.
 
-    Failed responses and bad documents are quarantined.
+    Failed responses and bad documents are quarantined. A response may be repeated at any time, so
+    the ids of those seen are kept in a table, where executor state would grow for ever.
     """
     shop = Shop(spark, source_dir, store_dir)
     store = shop.store
 
-    def update(responses: DataFrame) -> None:
-        seen = good_documents(responses).select(
-            F.col("id").alias("product_id"),
-            *(F.col("price").alias(name) for name in ("price", "min_price", "max_price")),
-            F.lit(1).alias("documents"),
-            F.col("fetched_at").alias("first_seen"),
-            recency().alias("recency"),
-        )
-        known = PRICES.rows_of(store, seen, "product_id")
-        prices = (
-            stack([seen, known])
-            .groupBy("product_id")
-            .agg(
-                F.max_by("price", "recency").alias("price"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-                F.sum("documents").alias("documents"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("recency").alias("recency"),
-            )
+    def update(batch: DataFrame) -> None:
+        responses = materialize(read_responses(unseen(batch, store.read_if_any(_SEEN_FETCHES), "fetch_id")))
+        observed = _observed_prices(good_documents(responses))
+        prices = _merged_prices(stack([observed, PRICES.rows_of(store, observed, "product_id")]))
+        store.together(
+            [
+                lambda: PRICES.upsert(store, prices),
+                lambda: store.append(PRICE_QUARANTINE, rejected(responses)),
+                lambda: store.append(_SEEN_FETCHES, batch.select("fetch_id")),
+            ]
         )
-        failures = rejected(responses)
-        store.together([lambda: PRICES.upsert(store, prices), lambda: store.append(PRICE_QUARANTINE, failures)])
 
-    fetches = read_stream(shop, "product_fetches", pace).dropDuplicates(["fetch_id"])
-    run_stream(shop, PRICES.name, read_responses(fetches), update, pace)
+    run_stream(shop, PRICES.name, read_stream(shop, "product_fetches", pace), update, pace)
     return PRICES.read(store).withColumn("last_seen", F.col("recency.fetched_at")).drop("recency")
 
 
@@ -95,7 +87,30 @@ def stream_trending_products(
         timely_events(read_stream(shop, ITEMS.feed, pace).where(ordered))
         .groupBy(F.window("event_time", f"{days} days", "1 day"), "product_id")
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("item_count"))
-        .select(event_date(F.col("window.start")).alias("window_start"), "product_id", "units", "item_count")
+        .withColumn("window_start", utc_stamp(F.col("window.start")).cast("date"))
+        .drop("window")
     )
     run_stream(shop, TRENDING.name, windows, update, pace, mode="update")
     return TRENDING.read(shop.store)
+
+
+def _observed_prices(documents: DataFrame) -> DataFrame:
+    """Each document as a row of the price table."""
+    return documents.select(
+        F.col("id").alias("product_id"),
+        *(F.col("price").alias(name) for name in ("price", "min_price", "max_price")),
+        F.lit(1).alias("documents"),
+        F.col("fetched_at").alias("first_seen"),
+        recency().alias("recency"),
+    )
+
+
+def _merged_prices(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("product_id").agg(
+        F.max_by("price", "recency").alias("price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("documents").alias("documents"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("recency").alias("recency"),
+    )

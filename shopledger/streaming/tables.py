@@ -27,7 +27,7 @@ class LiveTable:
 
     def read(self, store: Store) -> DataFrame:
         if not store.has(self.name):
-            return store.spark.read.schema(self.schema).parquet()
+            return self._empty(store)
         rows = store.read(self.name)
         if store.mark(self._revisions) > 1:
             newest = F.max_by(F.struct(*rows.columns), F.struct("_revision", "_present"))
@@ -39,10 +39,11 @@ class LiveTable:
         return self.read(store).join(batch.select(key).distinct(), key, "left_semi") if store.has(self.name) else None
 
     def upsert(self, store: Store, rows: DataFrame, withdrawing: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``. Keys in ``withdrawing`` that have no new row leave the table."""
+        """Insert or replace ``rows``, null in columns they lack. Keys in ``withdrawing`` without a new row leave."""
         revision = F.lit(store.version + 1).cast("bigint")
         marks = {"_revision": revision, "_present": F.lit(True)}
-        changes = rows.select(self.read(store).columns).withColumns(marks)
+        empty = self._empty(store)
+        changes = stack([rows, empty]).select(empty.columns).withColumns(marks)
         if withdrawing is not None and store.has(self.name):
             gone = withdrawing.select(*self.keys).distinct().withColumns({**marks, "_present": F.lit(False)})
             changes = stack([changes, gone])
@@ -53,6 +54,9 @@ class LiveTable:
                 store.replace(self.name, self.read(store).withColumns(marks))
                 store.set_mark(self._revisions, 1)
 
+    def _empty(self, store: Store) -> DataFrame:
+        return store.spark.read.schema(self.schema).parquet()
+
     @property
     def _revisions(self) -> str:
         return f"{self.name}/revisions"

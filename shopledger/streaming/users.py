@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.functions.measures import whole_number
 from shopledger.functions.times import duration
 from shopledger.model import USERS
+from shopledger.operators.deliveries import unseen
+from shopledger.operators.events import stored_state
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, last_known, running_max
 from shopledger.operators.skew import having_key_in, hot_keys, lookup
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
-from shopledger.streaming.replay import feed_order, remember, starting_points
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, timely_events
 from shopledger.streaming.tables import LiveTable
 
+# Per user: the version or create that it starts from, and the newest change of each contact column.
 CONTACTS = LiveTable(
     "user_contacts",
     ["entity_id"],
-    "entity_id bigint, email string, telephone string, city string, changes bigint, updated_at timestamp_ntz",
+    "entity_id bigint, changes bigint, changed_at timestamp_ntz, origin struct<from_feed: boolean, "
+    "start: timestamp_ntz, change_id: bigint, email: string, telephone: string, city: string>, "
+    + ", ".join(f"{name} struct<chg_at: timestamp_ntz, change_id: bigint, value: string>" for name in USERS.tracked),
 )
 SESSIONS = LiveTable(
     "profile_change_sessions",
@@ -27,29 +32,47 @@ SESSIONS = LiveTable(
     "entity_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, email_changes bigint",
 )
 
+_SEEN_EVENTS = "user_contact_events"
+_WAITING = "user_contact_changes_waiting"
+
 
 def stream_current_users(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each user's newest email, telephone and city. A change that lands late never overwrites a newer value.
 
-    Users start from the source's user history, which the feed continues.
+    Users start from the source's user history or else from their first create. Changes are folded
+    into the table as they land. One that has no start before it waits, since that may still land.
     """
     shop = Shop(spark, source_dir, store_dir)
-    store, history = shop.store, shop.source(USERS.history)
-    columns = ["entity_id", "op", "chg_at", "change_id", *USERS.tracked]
+    store = shop.store
+    if not store.has(CONTACTS.name):
+        CONTACTS.upsert(store, _stored_origins(shop.source(USERS.history)))
 
     def update(batch: DataFrame) -> None:
-        users, events = history, remember(store, "user_contact_events", batch)
-        if store.has(CONTACTS.name):
-            users, events = (having_key_in(rows, batch, "entity_id") for rows in (users, events))
-        CONTACTS.upsert(store, newest_contacts(users, events))
-
-    feed = read_stream(shop, USERS.feed, pace).where(F.col("op").isin(*USERS.ops)).select(columns)
-    run_stream(shop, CONTACTS.name, feed, update, pace)
-    if not store.has(CONTACTS.name):
-        CONTACTS.upsert(store, newest_contacts(history, shop.source(USERS.feed).limit(0)))
-    return CONTACTS.read(store)
+        known = stack([CONTACTS.rows_of(store, batch, "entity_id"), _created_origins(batch)])
+        users = materialize(_merged_contacts(known))
+        new = unseen(batch.where(F.col("op") == "change"), store.read_if_any(_SEEN_EVENTS), "change_id")
+        starts = users.select("entity_id", "origin.start")
+        changes = lookup(stack([new, store.read_if_any(_WAITING)]), starts, "entity_id", spread_by="change_id")
+        counts = (F.col("chg_at") >= F.col("start")).eqNullSafe(True)
+        store.together(
+            [
+                lambda: CONTACTS.upsert(store, _merged_contacts(stack([users, _as_contacts(changes.where(counts))]))),
+                lambda: store.replace(_WAITING, changes.where(~counts).drop("start")),
+                lambda: store.append(_SEEN_EVENTS, batch.select("change_id")),
+            ]
+        )
+
+    feed = read_stream(shop, USERS.feed, pace).where(F.col("op").isin(*USERS.ops))
+    run_stream(shop, CONTACTS.name, feed.select("entity_id", "op", "chg_at", "change_id", *USERS.tracked), update, pace)
+    started = CONTACTS.read(store).where(F.col("origin.start").isNotNull())
+    return started.select(
+        "entity_id",
+        *(F.coalesce(f"{name}.value", f"origin.{name}").alias(name) for name in USERS.tracked),
+        whole_number("changes").alias("changes"),
+        F.coalesce("changed_at", "origin.start").alias("updated_at"),
+    )
 
 
 def stream_change_bursts(
@@ -79,21 +102,6 @@ def stream_change_bursts(
     return SESSIONS.read(shop.store).where(F.col("changes") > 1)
 
 
-def newest_contacts(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Each user's last value of every contact column, over the changes from the user's start on."""
-    starts = starting_points(events, USERS.tracked, history)
-    changes = events.where(F.col("op") == "change").select("entity_id", "chg_at", "change_id", *USERS.tracked)
-    hot = hot_keys(events, "entity_id")
-    counted = lookup(changes.distinct(), starts.select("entity_id", "start"), "entity_id", "inner", hot)
-    # A start has no change_id, which sorts it before the changes of its own instant.
-    steps = stack([counted.where(F.col("chg_at") >= F.col("start")), starts.withColumn("chg_at", F.col("start"))])
-    return steps.groupBy("entity_id").agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), feed_order())).alias(name) for name in USERS.tracked),
-        F.count("change_id").alias("changes"),
-        F.max("chg_at").alias("updated_at"),
-    )
-
-
 def merged_sessions(sessions: DataFrame, gap_hours: int) -> DataFrame:
     """Join the sessions of an account that overlap or lie at most ``gap_hours`` apart."""
     totals = [F.max("last_at").alias("last_at"), *(F.sum(name).alias(name) for name in ("changes", "email_changes"))]
@@ -105,3 +113,35 @@ def merged_sessions(sessions: DataFrame, gap_hours: int) -> DataFrame:
         .scan(start=last_known(F.when(continues, None).otherwise(F.col("first_at"))))
     )
     return chained.rows().groupBy("entity_id", F.col("start").alias("first_at")).agg(*totals)
+
+
+def _origin(from_feed: bool, start: Column, change_id: Column) -> Column:
+    """Of a user's origins the least counts: a stored one before any create, and the first create before later ones."""
+    rank = F.lit(from_feed).alias("from_feed"), start.alias("start"), change_id.alias("change_id")
+    return F.struct(*rank, *USERS.tracked).alias("origin")
+
+
+def _stored_origins(history: DataFrame) -> DataFrame:
+    """A stored user without a current version gets an origin that never starts."""
+    start = F.when(F.col("id").isNotNull(), F.col("valid_from"))
+    return stored_state(history).select("entity_id", _origin(False, start, F.lit(None).cast("bigint")))
+
+
+def _created_origins(events: DataFrame) -> DataFrame:
+    return events.where(F.col("op") == "create").select("entity_id", _origin(True, F.col("chg_at"), F.col("change_id")))
+
+
+def _as_contacts(changes: DataFrame) -> DataFrame:
+    def setting(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("chg_at", "change_id", F.col(name).alias("value"))).alias(name)
+
+    counted = F.lit(1).alias("changes"), F.col("chg_at").alias("changed_at")
+    return changes.select("entity_id", *counted, *map(setting, USERS.tracked))
+
+
+def _merged_contacts(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("entity_id").agg(
+        F.sum("changes").alias("changes"),
+        F.min("origin").alias("origin"),
+        *(F.max(name).alias(name) for name in ("changed_at", *USERS.tracked)),
+    )

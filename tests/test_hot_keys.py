@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import ordered
 from shopledger.operators.ordered import Ordered
-from shopledger.operators.skew import hot_keys, key_hashes, lookup
+from shopledger.operators.skew import hot_keys, hot_owners, lookup
 from tests.comparing import rows
 
 ROWS = 3000
@@ -27,9 +27,15 @@ def largest_share(frame):
 
 
 def test_only_keys_above_an_even_share_are_hot(skewed):
-    expected = key_hashes(skewed.where("id IN (0, 2)"), "key")
-    assert sorted(hot_keys(skewed, "key")) == sorted(expected)
-    assert hot_keys(skewed, "id") == []
+    hashes = skewed.where("id IN (0, 2)").select(F.xxhash64("key")).collect()
+    assert hot_keys(skewed, "key") == {hashed: 1 / 3 for (hashed,) in hashes}
+    assert hot_keys(skewed, "id") == {}
+
+
+def test_the_owner_of_a_hot_key_is_hot(skewed, hot_spark):
+    owners = hot_spark.range(5).selectExpr("id AS key", "id + 70 AS owner")
+    (hashed,) = owners.where("key = 0").select(F.xxhash64("owner")).first()
+    assert hot_owners(hot_keys(skewed, "key"), owners, "key", "owner") == {hashed: 1 / 3}
 
 
 def test_every_step_continues_across_slices(skewed):

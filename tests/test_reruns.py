@@ -1,6 +1,9 @@
 """What the jobs that write leave in the store, and that running them again changes nothing."""
 
 import json
+import os
+from datetime import timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -145,6 +148,20 @@ def test_a_job_on_several_tables_makes_one_commit(job, spark, tangled_dir, tmp_p
     with_other_cases(check)
 
 
+def test_saved_response_files_are_merged_newest_last(hot_spark, empty_dir, store, tmp_path):
+    folder = tmp_path / "responses"
+    folder.mkdir()
+    bodies = {"new.json": [{"id": 1, "price": 695}], "old.json": [{"id": 1, "price": 1}, {"id": 2, "price": 109.95}]}
+    for age, (name, body) in enumerate(bodies.items()):
+        (folder / name).write_text(json.dumps(body, indent=2))
+        saved = hour(-age).replace(tzinfo=timezone.utc).timestamp()
+        os.utime(folder / name, (saved, saved))
+    merged = catalogue.upsert_products(hot_spark, empty_dir, store, json_files=str(folder))
+    assert rows(merged.select("id", "price")) == [(1, 695), (2, Decimal("109.95"))]
+    documents = catalogue.ingest_products(hot_spark, empty_dir, store, json_files=str(folder))
+    assert rows(documents.select("id", "fetched_at")) == [(1, hour(-1)), (1, hour(0)), (2, hour(-1))]
+
+
 def test_a_store_with_histories_is_not_seeded(spark, tangled_dir, store):
     maintenance.cascade_drop(spark, tangled_dir, store)
     with pytest.raises(ValueError, match="cannot be seeded"):
