@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+START_OF_TIME = "0000-12-31 00:00:00"
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _STAMP = rf"\A{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
@@ -56,13 +58,21 @@ def microseconds_between(start: Column, end: Column) -> Column:
 
 
 def event_time(stamp: Column) -> Column:
-    """A UTC stamp as the zoned timestamp that watermarks and time windows need."""
-    return F.timestamp_micros(microseconds_between(instant("1970-01-01"), stamp))
+    """A UTC stamp as the zoned timestamp that watermarks and time windows need.
+
+    A stream's first watermark is time zero and drops whatever is older, so zero is moved to before year 1.
+    """
+    return F.timestamp_micros(microseconds_between(instant(START_OF_TIME), stamp))
+
+
+def event_date(time: Column) -> Column:
+    """The UTC date that an ``event_time`` stands for."""
+    return utc_stamp(time, START_OF_TIME).cast("date")
 
 
-def utc_stamp(time: Column) -> Column:
+def utc_stamp(time: Column, zero: str = "1970-01-01") -> Column:
     """A zoned timestamp as a UTC stamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant("1970-01-01"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant(zero))
 
 
 def whole_second(stamp: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.model import LAST_DAY
-from shopledger.operators.sales import buyer_figures
 from shopledger.scratch import materialize
 from shopledger.session import side_by_side
 from shopledger.sources.shop import Shop
@@ -27,8 +26,7 @@ def customer_clusters(
     The three figures are taken as logarithms and standardised. K-means runs from a few different
     starts, and the tightest result is kept.
     """
-    shop = Shop(spark, source_dir, store_dir)
-    buyers = materialize(buyer_figures(shop.orders, shop.items, as_of))
+    buyers = materialize(Shop(spark, source_dir, store_dir).sales().buyer_figures(as_of))
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _FIGURES]
     moments = buyers.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
     if not any(deviation for _, deviation in moments):

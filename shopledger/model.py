@@ -44,6 +44,21 @@ class VersionedTable:
     def feed_columns(self) -> Columns:
         return EVENT_HEADER | {name: kind for name, kind in self.attributes.items() if name not in self.captured}
 
+    @property
+    def closings(self) -> str:
+        """The table of the ends that have not been written into the history's open rows yet."""
+        return f"{self.history}_closings"
+
+    @property
+    def log(self) -> str:
+        """The table of the feed events that have been dealt with."""
+        return f"{self.feed}_log"
+
+    @property
+    def quarantine(self) -> str:
+        """The table of the feed events that were ignored, with their reason."""
+        return f"{self.feed}_quarantine"
+
     @property
     def fixed(self) -> tuple[str, ...]:
         return tuple(name for name in self.attributes if name not in self.tracked and name not in self.captured)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import top_per_group
-from shopledger.operators.sales import sales_lines
 from shopledger.operators.skew import lookup
 from shopledger.scratch import materialize
 
@@ -26,11 +25,6 @@ _BASKET = ["stem", "order_id"]
 _PAIR = ["stem", "product_id", "partner_id"]
 
 
-def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct ``order_id`` and ``product_id`` of all lines. The result is materialized."""
-    return materialize(sales_lines(orders, items).select("order_id", "product_id").dropna().distinct())
-
-
 def split_by_size(members: DataFrame, basket: Sequence[str], large: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of small baskets, and those of baskets with more than ``large`` with their ``size``, if any."""
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > large)

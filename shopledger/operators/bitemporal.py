@@ -34,13 +34,13 @@ def belief_periods(events: DataFrame, order: Sequence[str], values: Sequence[str
     ``events`` has ``entity_id``, ``chg_at``, ``landed_at`` and ``values``. ``order`` starts with
     ``chg_at`` and tells an entity's events apart. ``hot`` names the hot entities.
     """
-    placed = Ordered.of(events, ["entity_id"], order, hot).scan(
+    placed = Ordered.of(events, ["entity_id"], order, hot, costly=True).scan(
         place=running_count(before=True), events=group_sum(F.lit(1))
     )
     beliefs = _beliefs(materialize(placed.rows()) if hot else placed.rows(), values, hot)
     belief = F.struct("place", "valid_until")
     revised = (
-        Ordered.of(materialize(beliefs) if hot else beliefs, ["entity_id"], ["place", "known_from"], hot)
+        Ordered.of(beliefs, ["entity_id"], ["place", "known_from"], hot, costly=True)
         .scan(before=previous(belief))
         .where(~belief.eqNullSafe(F.col("before")))
         .scan(after=following(F.struct("place", "known_from")))

@@ -26,7 +26,7 @@ from shopledger.operators.ordered import (
     running_count,
     running_max,
 )
-from shopledger.operators.skew import having_key_in, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, having_key_in, hot_keys, lookup
 from shopledger.operators.versions import closed_rows, open_rows
 from shopledger.scratch import materialize
 
@@ -86,10 +86,10 @@ def stored_state(history: DataFrame, dropped: DataFrame | None = None) -> DataFr
     )
 
 
-def with_captured_prices(items: DataFrame, products: DataFrame) -> DataFrame:
+def with_captured_prices(items: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Give each item or item event the catalogue price of its product as ``unit_price``, null if there is none."""
     prices = products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
-    return lookup(items, prices, "product_id")
+    return lookup(items, prices, "product_id", hot=hot)
 
 
 def cascade_events(
@@ -101,15 +101,12 @@ def cascade_events(
     once both the parent's drop and the child's create have.
     """
     key = table.parent_key
-    children = stack(
-        [
-            feed.where(F.col("op") == "create").select("entity_id", key, F.col("landed_at").alias("_created")),
-            None if history is None else open_rows(history).select("entity_id", key),
-        ]
-    )
+    created = feed.where(F.col("op") == "create").select("entity_id", key, F.col("landed_at").alias("_created"))
+    stored = None if history is None else open_rows(history).select("entity_id", key, "id")
     drops = parent_drops.select(F.col("entity_id").alias(key), "chg_at", "landed_at")
-    matched = lookup(children, drops, key, "inner").withColumn("landed_at", F.greatest("landed_at", "_created"))
-    return materialize(matched.drop("_created").distinct())
+    matched = lookup(stack([created.distinct(), stored]), drops, key, "inner", hot_keys(stack([created, stored]), key))
+    landed_at = F.greatest("landed_at", "_created").alias("landed_at")
+    return materialize(matched.select("entity_id", key, "chg_at", landed_at).distinct())
 
 
 def applied_drops(verdicts: DataFrame) -> DataFrame:
@@ -123,7 +120,7 @@ def ends_entity() -> Column:
 
 def judge_events(table: VersionedTable, feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Each distinct event with its number of ``deliveries`` and the ``verdict`` that applying would give it."""
-    judged = _ended(_screened(table, feed, state, None, BY_EVENT_TIME))
+    judged = _ended(_screened(_lined_up(table, feed, state, BY_EVENT_TIME)))
     return judged.where(~_is(_STORED)).select(*feed.columns, "deliveries", "verdict")
 
 
@@ -132,22 +129,28 @@ def effective_drops(
 ) -> DataFrame:
     """The ``applied_drops`` that running ``feed`` would give, from only the events that can bear on them."""
     headers = feed.select(*EVENT_HEADER)
-    if order[0] == "chg_at":
+    if order == BY_EVENT_TIME:
         headers = headers.where(F.col("op") != "change")
-    relevant = having_key_in(headers, headers.where(F.col("op") == "drop"), "entity_id")
+    drops = headers.where(F.col("op") == "drop")
+    relevant = materialize(having_key_in(headers.distinct(), drops, "entity_id", hot_keys(headers, "entity_id")))
     starts = None if state is None else state.select("entity_id", "id", "valid_from")
-    return applied_drops(_ended(_screened(table, relevant, starts, None, order)))
+    return applied_drops(_ended(_screened(_lined_up(table, relevant, starts, order))))
 
 
 def apply_events(
     table: VersionedTable,
     feed: DataFrame,
     state: DataFrame | None = None,
-    cascades: DataFrame | None = None,
     order: Sequence[str] = BY_EVENT_TIME,
+    cascades: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> Outcome:
-    """Run ``feed`` and ``cascades`` in ``order`` on a ``stored_state``, or on an empty table."""
-    chained = _chained(table, _screened(table, feed, state, cascades, order))
+    """Run ``feed`` and ``cascades`` in ``order`` on a ``stored_state``, or on an empty table.
+
+    Items need the ``products`` whose prices they capture.
+    """
+    rows = _lined_up(table, feed, state, order, cascades, products)
+    chained = _chained(table, _screened(rows, None if cascades is None else table.parent_key))
     kept = chained.where(_applied() | ~_is(_STORED, _CASCADE))
     return Outcome(table, order, materialize(kept.select(*(table.feed_columns | table.columns), "_phase", "verdict")))
 
@@ -161,32 +164,40 @@ def _applied() -> Column:
 
 
 def _lined_up(
-    table: VersionedTable, feed: DataFrame, state: DataFrame | None, cascades: DataFrame | None, order: Sequence[str]
+    table: VersionedTable,
+    feed: DataFrame,
+    state: DataFrame | None,
+    order: Sequence[str],
+    cascades: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> Ordered:
     """The distinct events of each entity, behind its stored state, whose null stamps sort first."""
     phase = F.coalesce(*(F.when(F.col("op") == op, _PHASE_OF_OP[op]) for op in table.ops), F.lit(_BAD_OP))
     events = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")).withColumn("_phase", phase)
-    touched = stack([feed, cascades]).select("entity_id")
+    if table.captured:
+        events = with_captured_prices(events, products, hot_keys(feed, "product_id"))
     if cascades is not None:
         events = stack([events, cascades.withColumns({"op": F.lit(CASCADE_OP), "_phase": F.lit(_CASCADE)})])
     rows = events.withColumns({"valid_from": F.col("chg_at"), "id": F.lit(None).cast("bigint")})
+    touched = stack([feed, cascades]).select("entity_id")
     if state is not None:
         starts = state.join(touched.distinct(), "entity_id", "left_semi")
         rows = stack([rows, starts.withColumn("_phase", F.lit(_STORED))])
-    return Ordered.of(rows, ["entity_id"], order, hot_keys(touched, "entity_id"))
+    return Ordered.of(rows, ["entity_id"], order, hot_keys(touched, "entity_id"), costly=True)
 
 
-def _screened(
-    table: VersionedTable, feed: DataFrame, state: DataFrame | None, cascades: DataFrame | None, order: Sequence[str]
-) -> Ordered:
-    """Add the ``verdict`` that a row gets unless its entity has ended. A stored state counts as applied."""
+def _screened(rows: Ordered, parent_key: str | None = None) -> Ordered:
+    """Add the ``verdict`` that a row gets unless its entity has ended. A stored state counts as applied.
+
+    Cascades stay only if they come from the parent that the entity started with, its ``parent_key``.
+    """
     can_start = _is(_STORED, _CREATE)
-    origin = F.struct("valid_from") if cascades is None else F.struct("valid_from", table.parent_key)
-    rows = _lined_up(table, feed, state, cascades, order).scan(_origin=first_known(F.when(can_start, origin)))
+    origin = F.struct("valid_from", parent_key) if parent_key else F.struct("valid_from")
+    rows = rows.scan(_origin=first_known(F.when(can_start, origin)))
     started, since = F.col("_origin").isNotNull(), F.col("_origin.valid_from")
-    if cascades is not None:
-        rows = rows.where(~_is(_CASCADE) | (F.col(table.parent_key) == F.col("_origin")[table.parent_key]))
-    if order[0] != "chg_at":
+    if parent_key:
+        rows = rows.where(~_is(_CASCADE) | (F.col(parent_key) == F.col("_origin")[parent_key]))
+    if rows.order != BY_EVENT_TIME:
         rows = rows.scan(_changed=running_max(F.when(started & _is(_CHANGE), F.col("chg_at")), before=True))
         since = F.greatest(since, "_changed")
     return rows.with_columns(

@@ -170,11 +170,23 @@ class Ordered:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Ordered:
-        """For many groups, of which a few may be hot. ``order`` ascends and should tell a group's rows apart."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        costly: bool = False,
+    ) -> Ordered:
+        """For many groups, of which a few may be hot. ``order`` ascends and should tell a group's rows apart.
+
+        Setting hot keys apart reads ``rows`` three times, so ``costly`` rows are then materialized first.
+        """
         hot = hot_keys(rows, *keys) if hot is None else hot
         if not hot:
             return cls(keys, order, rows, None)
+        if costly:
+            rows = materialize(rows)
         sliced = cls.in_slices(rows.where(is_hot(keys, hot)), keys, order)
         return replace(sliced, plain=rows.where(~is_hot(keys, hot)))
 

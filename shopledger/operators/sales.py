@@ -2,67 +2,92 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.measures import money, units_and_revenue
 from shopledger.functions.times import day
-from shopledger.model import ITEMS, ORDERS, USERS
+from shopledger.model import ITEMS, ORDERS, USERS, VersionedTable
 from shopledger.operators.skew import HotKeys, either_hot, hot_keys, hot_owners, lookup
 from shopledger.operators.versions import current_versions, open_rows
+from shopledger.scratch import materialize
+from shopledger.session import side_by_side
 
 
-def current_users(users: DataFrame) -> DataFrame:
-    return current_versions(users).select(F.col("entity_id").alias("user_id"), *USERS.attributes)
-
-
-def current_orders(orders: DataFrame) -> DataFrame:
-    return current_versions(orders).select(F.col("entity_id").alias("order_id"), *ORDERS.attributes)
-
-
-def current_items(items: DataFrame) -> DataFrame:
-    return current_versions(items).select(F.col("entity_id").alias("item_id"), *ITEMS.attributes)
-
-
-def hot_among_current(history: DataFrame, key: str) -> HotKeys:
-    return hot_keys(open_rows(history), key)
-
-
-def hot_buyers(orders: DataFrame, items: DataFrame) -> HotKeys:
-    """The users that are hot among the lines: those with very many orders, and those with a very large one."""
-    through_orders = hot_owners(hot_among_current(items, "order_id"), current_orders(orders), "order_id", "user_id")
-    return either_hot(hot_among_current(orders, "user_id"), through_orders)
+class Sales:
+    """The current ``users``, ``orders`` and ``items``, and joins of them that spread hot keys.
 
-
-def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per line, with the attributes of its item and its order."""
-    hot = hot_among_current(items, "order_id")
-    return lookup(current_items(items), current_orders(orders), "order_id", "inner", hot, spread_by="item_id")
-
-
-def with_product(lines: DataFrame, products: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
-    """Join catalogue columns, keyed by ``product_id``, to lines that were made from the history ``items``."""
-    return lookup(lines, products, "product_id", how, hot_among_current(items, "product_id"), spread_by="item_id")
-
-
-def item_totals(items: DataFrame) -> DataFrame:
-    """``units`` and ``revenue`` of the current items per ``order_id``."""
-    return current_items(items).groupBy("order_id").agg(*units_and_revenue())
-
-
-def order_totals(orders: DataFrame, items: DataFrame, with_empty_orders: bool = False) -> DataFrame:
-    """One row per current order with the ``units`` and ``revenue`` of its lines.
-
-    Items are summed before the join, so an order with very many of them weighs no more than any other.
+    ``history`` gives the versions of a table, and is asked only for the tables that are used.
     """
-    return current_orders(orders).join(item_totals(items), "order_id", "left" if with_empty_orders else "inner")
-
 
-def buyer_figures(orders: DataFrame, items: DataFrame, as_of: str) -> DataFrame:
-    """``recency_days``, ``order_count`` and ``spend`` per ``user_id``, over the current orders dated up to a day."""
-    dated = order_totals(orders, items, with_empty_orders=True).where(F.col("order_date") <= day(as_of))
-    return dated.groupBy("user_id").agg(
-        F.datediff(day(as_of), F.max("order_date")).alias("recency_days"),
-        F.count("*").alias("order_count"),
-        money(F.sum("revenue")).alias("spend"),
-    )
+    def __init__(self, history: Callable[[VersionedTable], DataFrame]):
+        self._history = history
+        self._hot: dict[str, HotKeys] = {}
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._current(USERS, "user_id")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._current(ORDERS, "order_id")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._current(ITEMS, "item_id")
+
+    def materialized(self) -> Sales:
+        """The same sales with the current rows computed once, for several reports to share."""
+        shared = Sales(self._history)
+        writes = (partial(materialize, rows) for rows in (self.users, self.orders, self.items))
+        shared.users, shared.orders, shared.items = side_by_side(self.items.sparkSession, writes)
+        return shared
+
+    def hot(self, key: str) -> HotKeys:
+        """The hot values of a foreign key: ``user_id`` of orders, or ``order_id`` or ``product_id`` of items."""
+        if key not in self._hot:
+            self._hot[key] = hot_keys(open_rows(self._history(ORDERS if key in ORDERS.attributes else ITEMS)), key)
+        return self._hot[key]
+
+    def lines(self) -> DataFrame:
+        """One row per line, with the attributes of its item and its order."""
+        return lookup(self.items, self.orders, "order_id", "inner", self.hot("order_id"), spread_by="item_id")
+
+    def with_product(self, lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
+        """Join catalogue columns, keyed by ``product_id``, to lines or items."""
+        return lookup(lines, products, "product_id", how, self.hot("product_id"), spread_by="item_id")
+
+    def with_user(self, lines: DataFrame) -> DataFrame:
+        """Join the current user, if any, to lines. A user is hot by very many orders, or by a very large one."""
+        hot = either_hot(self.hot("user_id"), hot_owners(self.hot("order_id"), self.orders, "order_id", "user_id"))
+        return lookup(lines, self.users, "user_id", hot=hot, spread_by="item_id")
+
+    def item_totals(self) -> DataFrame:
+        """``units`` and ``revenue`` of the current items per ``order_id``."""
+        return self.items.groupBy("order_id").agg(*units_and_revenue())
+
+    def order_totals(self, with_empty_orders: bool = False) -> DataFrame:
+        """One row per current order with the ``units`` and ``revenue`` of its lines.
+
+        Items are summed before the join, so an order with very many of them weighs no more than any other.
+        """
+        return self.orders.join(self.item_totals(), "order_id", "left" if with_empty_orders else "inner")
+
+    def buyer_figures(self, as_of: str) -> DataFrame:
+        """``recency_days``, ``order_count`` and ``spend`` per ``user_id``, over the orders dated up to a day."""
+        dated = self.order_totals(with_empty_orders=True).where(F.col("order_date") <= day(as_of))
+        return dated.groupBy("user_id").agg(
+            F.datediff(day(as_of), F.max("order_date")).alias("recency_days"),
+            F.count("*").alias("order_count"),
+            money(F.sum("revenue")).alias("spend"),
+        )
+
+    def basket_members(self) -> DataFrame:
+        """The distinct ``order_id`` and ``product_id`` of all lines. The result is materialized."""
+        return materialize(self.lines().select("order_id", "product_id").dropna().distinct())
+
+    def _current(self, table: VersionedTable, key: str) -> DataFrame:
+        return current_versions(self._history(table)).select(F.col("entity_id").alias(key), *table.attributes)

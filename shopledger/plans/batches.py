@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.measures import MONEY, amount, whole_number
 from shopledger.functions.times import instant
-from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES, VersionedTable
+from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES
 from shopledger.operators import events
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, remaining_sum
@@ -109,13 +109,13 @@ def untouched_items(spark: SparkSession, source_dir: str, store_dir: str | None
 def build_history_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild a user history from the user feed alone, as table ``rebuilt_user_versions``."""
     shop = Shop(spark, source_dir, store_dir)
-    return _rebuild(shop, USERS, shop.source(USERS.feed))
+    return _store_rebuilt(shop, events.apply_events(USERS, shop.source(USERS.feed)))
 
 
 def build_history_orders(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild an order history from the order feed alone, as table ``rebuilt_order_versions``."""
     shop = Shop(spark, source_dir, store_dir)
-    return _rebuild(shop, ORDERS, shop.source(ORDERS.feed))
+    return _store_rebuilt(shop, events.apply_events(ORDERS, shop.source(ORDERS.feed)))
 
 
 def build_history_items(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def build_history_items(spark: SparkSession, source_dir: str, store_dir: str | N
     feed = shop.source(ITEMS.feed)
     order_drops = events.effective_drops(ORDERS, shop.source(ORDERS.feed))
     cascades = events.cascade_events(ITEMS, order_drops, feed)
-    return _rebuild(shop, ITEMS, events.with_captured_prices(feed, shop.products), cascades)
+    return _store_rebuilt(shop, events.apply_events(ITEMS, feed, cascades=cascades, products=shop.products))
 
 
 def apply_pending_batches(shop: Shop, batches_per_commit: int = 0) -> None:
@@ -186,6 +186,5 @@ def _sizes_after_each_batch(shop: Shop) -> DataFrame:
     )
 
 
-def _rebuild(shop: Shop, table: VersionedTable, feed: DataFrame, cascades: DataFrame | None = None) -> DataFrame:
-    versions = events.apply_events(table, feed, cascades=cascades).versions()
-    return shop.store.replace(f"rebuilt_{table.history}", versions)
+def _store_rebuilt(shop: Shop, outcome: events.Outcome) -> DataFrame:
+    return shop.store.replace(f"rebuilt_{outcome.table.history}", outcome.versions())

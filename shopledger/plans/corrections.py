@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shopledger import model
 from shopledger.functions.spelling import standard_spelling
 from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, USERS, VersionedTable
-from shopledger.operators import sales
 from shopledger.operators.versions import current_versions
 from shopledger.sources import entities
 from shopledger.sources.shop import Shop, by_table
@@ -34,8 +33,9 @@ def reprice_open_orders(
     A product without a list price above zero keeps its captured price. A second run changes nothing.
     """
     shop = Shop(spark, source_dir, store_dir)
-    unpaid = sales.sales_lines(shop.orders, shop.items).where(F.col("status") == status)
-    listed = sales.with_product(unpaid, shop.product_values("price").where(F.col("price") > 0), shop.items, "inner")
+    sales = shop.sales()
+    unpaid = sales.lines().where(F.col("status") == status)
+    listed = sales.with_product(unpaid, shop.product_values("price").where(F.col("price") > 0), "inner")
     outdated = listed.where(~F.col("unit_price").eqNullSafe(F.col("price")))
     changes = outdated.select(F.col("item_id").alias("entity_id"), F.col("price").alias("unit_price"))
     return entities.change(shop, ITEMS, changes, at).select(*ITEMS.columns, "replaced_id")

@@ -9,10 +9,10 @@ from shopledger.functions.contacts import email_key, telephone_key
 from shopledger.functions.measures import MONEY, money, ratio, whole_number
 from shopledger.functions.times import month_number, month_start
 from shopledger.model import LAST_DAY
-from shopledger.operators import sales
 from shopledger.operators.components import lowest_connected
 from shopledger.operators.ordered import Ordered, group_first, group_sum
 from shopledger.operators.quantiles import value_at, with_positions
+from shopledger.operators.sales import Sales
 from shopledger.operators.skew import hot_keys, lookup
 from shopledger.operators.versions import current_versions, open_rows
 from shopledger.scratch import materialize
@@ -24,18 +24,17 @@ _GRADES = 5
 def customer_behaviour(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report orders, spend, first and last order and the mean gap between orders for every current user."""
     shop = Shop(spark, source_dir, store_dir)
-    return shop.store.replace("customer_behaviour", behaviour_report(shop))
+    return shop.store.replace("customer_behaviour", behaviour_report(shop, shop.sales()))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report the share of each monthly registration cohort that ordered in each month since registering."""
-    shop = Shop(spark, source_dir, store_dir)
-    users = sales.current_users(shop.users)
-    members = users.select("user_id", month_start(F.col("registration_date")).alias("cohort_month")).dropna()
+    sales = Shop(spark, source_dir, store_dir).sales()
+    members = sales.users.select("user_id", month_start(F.col("registration_date")).alias("cohort_month")).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     # One row per user and month goes into the join, however many orders the user has.
     order_month = month_number(F.col("order_date")).alias("month")
-    active = sales.current_orders(shop.orders).groupBy("user_id", order_month).count()
+    active = sales.orders.groupBy("user_id", order_month).count()
     month_no = F.col("month") - month_number(F.col("cohort_month"))
     activity = (
         active.join(members, "user_id")
@@ -57,8 +56,7 @@ def rfm_scores(
     Buyers are not ranked one by one: the four values at which each score rises are found exactly,
     and every buyer is compared with them.
     """
-    shop = Shop(spark, source_dir, store_dir)
-    buyers = materialize(sales.buyer_figures(shop.orders, shop.items, as_of))
+    buyers = materialize(Shop(spark, source_dir, store_dir).sales().buyer_figures(as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("spend")}
     values = buyers.select(*(merit.cast(MONEY).alias(name) for name, merit in merits.items()))
     counts = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
@@ -84,7 +82,7 @@ def duplicate_emails(spark: SparkSession, source_dir: str, store_dir: str | None
         return rows.select("entity_id", "email", email_key(F.col("email")).alias("email_key")).dropna()
 
     hot = hot_keys(addresses(open_rows(users)), "email_key")
-    grouped = Ordered.of(addresses(current_versions(users)), ["email_key"], ["entity_id"], hot).scan(
+    grouped = Ordered.of(addresses(current_versions(users)), ["email_key"], ["entity_id"], hot, costly=True).scan(
         accounts=group_sum(F.lit(1)), first_entity_id=group_first("entity_id")
     )
     return grouped.rows().where(F.col("accounts") > 1)
@@ -98,7 +96,7 @@ def linked_accounts(spark: SparkSession, source_dir: str, store_dir: str | None
     users = Shop(spark, source_dir, store_dir).users
     keys = F.explode(F.array(email_key(F.col("email")), telephone_key(F.col("telephone"))))
     contacts = users.select(F.col("entity_id").alias("node"), keys.alias("contact")).dropna()
-    sharing = Ordered.of(contacts.distinct(), ["contact"], ["node"], hot_keys(contacts, "contact"))
+    sharing = Ordered.of(contacts.distinct(), ["contact"], ["node"], hot_keys(contacts, "contact"), costly=True)
     links = sharing.scan(parent=group_first("node")).rows().where(F.col("node") != F.col("parent"))
     members = lowest_connected(links).select(F.col("node").alias("entity_id"), F.col("parent").alias("group_id"))
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -108,10 +106,10 @@ def linked_accounts(spark: SparkSession, source_dir: str, store_dir: str | None
     return sized.select("entity_id", "group_id", "group_size")
 
 
-def behaviour_report(shop: Shop) -> DataFrame:
+def behaviour_report(shop: Shop, sales: Sales) -> DataFrame:
     first, last, dated = F.min("order_date"), F.max("order_date"), F.count("order_date")
     buyers = (
-        sales.order_totals(shop.orders, shop.items, with_empty_orders=True)
+        sales.order_totals(with_empty_orders=True)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -121,16 +119,12 @@ def behaviour_report(shop: Shop) -> DataFrame:
             ratio(F.datediff(last, first), dated - 1).alias("mean_gap_days"),
         )
     )
-    return (
-        sales.current_users(shop.users)
-        .join(buyers, "user_id", "left")
-        .select(
-            "user_id",
-            whole_number("order_count").alias("order_count"),
-            "first_order_date",
-            "last_order_date",
-            money("spend").alias("spend"),
-            (whole_number("order_count") > 1).alias("is_repeat"),
-            "mean_gap_days",
-        )
+    return sales.users.join(buyers, "user_id", "left").select(
+        "user_id",
+        whole_number("order_count").alias("order_count"),
+        "first_order_date",
+        "last_order_date",
+        money("spend").alias("spend"),
+        (whole_number("order_count") > 1).alias("is_repeat"),
+        "mean_gap_days",
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import month_start, month_text
-from shopledger.operators import sales
 from shopledger.operators.ordered import Ordered
 from shopledger.operators.quantiles import value_at, with_positions
 from shopledger.operators.versions import open_rows
@@ -32,9 +31,10 @@ def approx_buyers(spark: SparkSession, source_dir: str, store_dir: str | None =
     periods are unions of the stored sketches and need no further pass over the sales.
     """
     shop = Shop(spark, source_dir, store_dir)
-    lines = sales.sales_lines(shop.orders, shop.items).dropna(subset="order_date")
+    sales = shop.sales()
+    lines = sales.lines().dropna(subset="order_date")
     months = (
-        sales.with_product(lines, shop.product_values("category").dropna(), shop.items, "inner")
+        sales.with_product(lines, shop.product_values("category").dropna(), "inner")
         .groupBy("category", month_start(F.col("order_date")).alias("order_month"))
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("buyers"))
     )
@@ -53,8 +53,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, store_dir
     Each estimate is the value of a real order. The sketch holds doubles, so if one is too large
     for its cents to survive that, the quantiles are found by sorting instead.
     """
-    shop = Shop(spark, source_dir, store_dir)
-    orders = sales.order_totals(shop.orders, shop.items).dropna(subset="order_date")
+    orders = Shop(spark, source_dir, store_dir).sales().order_totals().dropna(subset="order_date")
     orders = orders.withColumn("order_month", month_start(F.col("order_date")))
     group = ["order_month", "payment_method"]
     estimates = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)

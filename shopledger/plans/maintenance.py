@@ -139,14 +139,14 @@ def archive_closed_versions(spark: SparkSession, source_dir: str, store_dir: str
     written segments hold as many rows as the histories did.
     """
     shop = Shop(spark, source_dir, store_dir)
-    segment = segment_name(closed=month_text(F.col("valid_until")))
+    month = month_text(F.col("valid_until"))
 
     def archive(table: VersionedTable) -> DataFrame:
         history = shop.history(table)
-        written = shop.store.replace(table.history, history, segment)
+        written = write_history(shop, table, history, closed=month)
         if (found := written.count()) != (expected := history.count()):
             raise RowCountError(f"{table.history}: {found} rows were archived instead of {expected}")
-        return written.groupBy(segment.alias("segment")).agg(
+        return written.groupBy(segment_name(closed=month).alias("segment")).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("entity_id").alias("entities"),
             F.min("id").alias("min_id"),

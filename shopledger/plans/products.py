@@ -14,12 +14,13 @@ from shopledger.functions.measures import (
     whole_number,
 )
 from shopledger.functions.times import month_start
-from shopledger.operators import sales
-from shopledger.operators.baskets import basket_members, frequent_sets, set_text
+from shopledger.operators.baskets import frequent_sets, set_text
 from shopledger.operators.centrality import page_rank
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, group_sum, running_count, running_sum, top_per_group
+from shopledger.operators.sales import Sales
 from shopledger.operators.skew import hot_keys, lookup
+from shopledger.session import side_by_side
 from shopledger.sources.shop import Shop
 
 # A product belongs to a class while the products before it hold less than this percentage of the revenue.
@@ -29,18 +30,15 @@ _CLASS_LIMITS = {"A": 80, "B": 95, "C": 100}
 def product_performance(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report units, revenue, orders and buyers of every catalogue product, ranked by revenue within its category."""
     shop = Shop(spark, source_dir, store_dir)
-    return shop.store.replace("product_performance", performance_report(shop))
+    return shop.store.replace("product_performance", performance_report(shop, shop.sales()))
 
 
 def top_products(spark: SparkSession, source_dir: str, store_dir: str | None = None, *, places: int = 5) -> DataFrame:
     """List the products with the highest revenue in each category and month."""
     shop = Shop(spark, source_dir, store_dir)
-    months = (
-        sales.sales_lines(shop.orders, shop.items)
-        .dropna(subset="order_date")
-        .groupBy(month_start(F.col("order_date")).alias("order_month"), "product_id")
-        .agg(*units_and_revenue())
-    )
+    lines = shop.sales().lines().dropna(subset="order_date")
+    month = month_start(F.col("order_date")).alias("order_month")
+    months = lines.groupBy(month, "product_id").agg(*units_and_revenue())
     sold = months.join(shop.product_values("category", "title"), "product_id")
     best = top_per_group(sold, ["order_month", "category"], [F.desc("revenue"), F.col("product_id")], places)
     return best.select("order_month", "category", "place", "product_id", "title", "units", "revenue")
@@ -48,8 +46,7 @@ def top_products(spark: SparkSession, source_dir: str, store_dir: str | None = N
 
 def product_abc(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rank the products that have revenue, and class them A, B or C by the share of revenue before them."""
-    shop = Shop(spark, source_dir, store_dir)
-    lines = sales.sales_lines(shop.orders, shop.items).dropna(subset="product_id")
+    lines = Shop(spark, source_dir, store_dir).sales().lines().dropna(subset="product_id")
     revenue = F.col("revenue")
     earning = lines.groupBy("product_id").agg(money(F.sum(amount())).alias("revenue")).where(revenue > 0)
     ranked = Ordered.in_slices(earning.withColumn("shortfall", -revenue), [], ["shortfall", "product_id"]).scan(
@@ -69,21 +66,20 @@ def product_abc(spark: SparkSession, source_dir: str, store_dir: str | None = No
 def price_drift(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare, per product, the prices captured on current items with today's list price."""
     shop = Shop(spark, source_dir, store_dir)
+    sales = shop.sales()
     captured = (
-        sales.current_items(shop.items)
-        .dropna(subset="unit_price")
+        sales.items.dropna(subset="unit_price")
         .groupBy("product_id", "unit_price")
         .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
     )
     listed = shop.product_values("price").dropna().withColumnRenamed("price", "list_price")
-    hot = sales.hot_among_current(shop.items, "product_id")
     markup = F.col("unit_price") - F.col("list_price")
 
     def items_where(condition: Column) -> Column:
         return whole_number(F.sum(F.when(condition, F.col("items"))))
 
     return (
-        lookup(captured, listed, "product_id", "inner", hot, spread_by="unit_price")
+        lookup(captured, listed, "product_id", "inner", sales.hot("product_id"), spread_by="unit_price")
         .groupBy("product_id", "list_price")
         .agg(
             F.sum("items").alias("item_count"),
@@ -101,11 +97,16 @@ def basket_pairs(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, min_baskets: int = 3
 ) -> DataFrame:
     """Find the pairs of products that share at least ``min_baskets`` orders, with their confidence and lift."""
-    shop = Shop(spark, source_dir, store_dir)
-    members = basket_members(shop.orders, shop.items)
-    all_baskets = members.select("order_id").distinct().count()
-    popularity, hot = members.groupBy("product_id").count(), hot_keys(members, "product_id")
-    (pairs,) = frequent_sets(members, min_baskets, max_size=2)
+    members = Shop(spark, source_dir, store_dir).sales().basket_members()
+    pairs, all_baskets, hot = side_by_side(
+        spark,
+        [
+            lambda: next(frequent_sets(members, min_baskets, max_size=2)),
+            lambda: members.select("order_id").distinct().count(),
+            lambda: hot_keys(members, "product_id"),
+        ],
+    )
+    popularity = members.groupBy("product_id").count()
     pairs = pairs.withColumnsRenamed({"product_id": "product_a", "partner_id": "product_b", "baskets": "together"})
     for side in "ab":
         pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}", "inner", hot)
@@ -121,21 +122,19 @@ def frequent_baskets(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, min_baskets: int = 5, max_size: int = 4
 ) -> DataFrame:
     """Find the sets of up to ``max_size`` products that share at least ``min_baskets`` orders: candidate bundles."""
-    shop = Shop(spark, source_dir, store_dir)
-    sets = stack(frequent_sets(basket_members(shop.orders, shop.items), min_baskets, max_size))
+    members = Shop(spark, source_dir, store_dir).sales().basket_members()
+    sets = stack(frequent_sets(members, min_baskets, max_size))
     return sets.select(set_text().alias("product_set"), "set_size", "baskets")
 
 
 def product_centrality(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Score products by their PageRank among the products bought with them, to find those that anchor baskets."""
-    shop = Shop(spark, source_dir, store_dir)
-    return page_rank(basket_members(shop.orders, shop.items))
+    return page_rank(Shop(spark, source_dir, store_dir).sales().basket_members())
 
 
-def performance_report(shop: Shop) -> DataFrame:
+def performance_report(shop: Shop, sales: Sales) -> DataFrame:
     # Summing per order and then per buyer gives both distinct counts without multiplying the lines.
-    lines = sales.sales_lines(shop.orders, shop.items)
-    per_order = lines.groupBy("product_id", "user_id", "order_id").agg(*units_and_revenue())
+    per_order = sales.lines().groupBy("product_id", "user_id", "order_id").agg(*units_and_revenue())
     per_buyer = per_order.groupBy("product_id", "user_id").agg(
         *summed_units_and_revenue(), F.count("*").alias("orders")
     )
@@ -156,5 +155,6 @@ def performance_report(shop: Shop) -> DataFrame:
             (-money("revenue")).alias("shortfall"),
         )
     )
-    ranked = Ordered.of(products, ["category"], ["shortfall", "product_id"], hot_keys(shop.products, "category"))
+    hot = hot_keys(shop.products, "category")
+    ranked = Ordered.of(products, ["category"], ["shortfall", "product_id"], hot, costly=True)
     return ranked.scan(category_rank=running_count()).rows().drop("shortfall")

@@ -11,10 +11,17 @@ from shopledger.model import LAST_DAY, VERSIONED_TABLES
 from shopledger.operators.frames import labelled, stack
 from shopledger.plans import audits, batches, catalogue, customers, products, sales
 from shopledger.scratch import temporary_steps
-from shopledger.sources.feeds import LAST_BATCH, log_table, quarantine_table
+from shopledger.sources.feeds import LAST_BATCH
 from shopledger.sources.shop import Shop
 
 PROGRESS = "refresh/finished_steps"
+REPORTS = {
+    **sales.STAR,
+    "sales_monthly": sales.monthly_report,
+    "sales_rollup": sales.rollup_report,
+    "customer_behaviour": customers.behaviour_report,
+    "product_performance": products.performance_report,
+}
 
 
 def end_to_end_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,25 +55,20 @@ def merge_products(shop: Shop) -> list[str]:
 
 def apply_feeds(shop: Shop) -> list[str]:
     batches.apply_pending_batches(shop)
-    tables = (name for table in VERSIONED_TABLES for name in (table.history, log_table(table), quarantine_table(table)))
+    tables = (name for table in VERSIONED_TABLES for name in (table.history, table.log, table.quarantine))
     return [name for name in tables if shop.store.has(name)]
 
 
 def audit_histories(shop: Shop) -> list[str]:
     """Findings are stored, not fatal: the reports are defined for faulty histories too."""
     last_day = max(shop.store.mark(LAST_BATCH, LAST_DAY), LAST_DAY)
-    return shop.rebuild(
-        domain_failures=partial(audits.domain_failures, last_day=last_day),
-        orphan_counts=audits.orphan_counts,
-        interval_faults=audits.interval_faults,
-    )
+    findings = {
+        "domain_failures": partial(audits.domain_failures, last_day=last_day),
+        "orphan_counts": audits.orphan_counts,
+        "interval_faults": audits.interval_faults,
+    }
+    return shop.rebuild(findings)
 
 
 def rebuild_reports(shop: Shop) -> list[str]:
-    return shop.rebuild(
-        **sales.STAR,
-        sales_monthly=sales.monthly_report,
-        sales_rollup=sales.rollup_report,
-        customer_behaviour=customers.behaviour_report,
-        product_performance=products.performance_report,
-    )
+    return shop.rebuild(REPORTS, shop.sales().materialized())

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import MONEY, amount, money, ratio, summed_units_and_revenue, units_and_revenue
 from shopledger.functions.times import day, month_number, month_start
 from shopledger.model import FIRST_DAY, LAST_DAY
-from shopledger.operators import sales
+from shopledger.operators.sales import Sales
 from shopledger.operators.skew import lookup
 from shopledger.operators.temporal import asof_join
 from shopledger.operators.versions import closed_rows, is_open, last_versions
+from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
 
 _WEEKDAY_YEAR = 364
@@ -26,20 +27,20 @@ def current_star(spark: SparkSession, source_dir: str, store_dir: str | None = N
     The fact table has one row per line. An unknown user or product leaves nulls and never removes a line.
     """
     shop = Shop(spark, source_dir, store_dir)
-    shop.rebuild(**STAR)
+    shop.rebuild(STAR, shop.sales())
     return shop.store.read("fact_sales")
 
 
 def sales_monthly(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report orders, buyers, units and revenue per month, with the growth on the calendar month before."""
     shop = Shop(spark, source_dir, store_dir)
-    return shop.store.replace("sales_monthly", monthly_report(shop))
+    return shop.store.replace("sales_monthly", monthly_report(shop, shop.sales()))
 
 
 def sales_rollup(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Report sales by category, shipping city and status, with subtotals (levels 1 and 2) and a grand total (3)."""
     shop = Shop(spark, source_dir, store_dir)
-    return shop.store.replace("sales_rollup", rollup_report(shop))
+    return shop.store.replace("sales_rollup", rollup_report(shop, shop.sales()))
 
 
 def daily_sales_trend(
@@ -54,8 +55,9 @@ def daily_sales_trend(
     shop = Shop(spark, source_dir, store_dir)
     earliest = F.date_sub(day(first_day), 366)
     categories = shop.product_values("category").dropna()
-    lines = sales.sales_lines(shop.orders, shop.items).where(F.col("order_date").between(earliest, day(last_day)))
-    sold = sales.with_product(lines, categories, shop.items, "inner").select(
+    sales = shop.sales()
+    lines = sales.lines().where(F.col("order_date").between(earliest, day(last_day)))
+    sold = sales.with_product(lines, categories, "inner").select(
         "category", F.col("order_date").alias("sales_date"), amount().alias("amount")
     )
     dates = F.explode(F.sequence(earliest, day(last_day)))
@@ -85,8 +87,10 @@ def sales_by_buyer_profile(spark: SparkSession, source_dir: str, store_dir: str
         F.max_by("user_id", F.when(is_open(), F.col("id"))).alias("user_id"),
         F.bool_or(is_open()).alias("live"),
     )
-    orders = placed.where("live").join(sales.item_totals(shop.items), "order_id")
-    hot = sales.hot_among_current(shop.orders, "user_id")
+    sales = shop.sales()
+    orders, hot = placed.where("live").join(sales.item_totals(), "order_id"), sales.hot("user_id")
+    if hot:
+        orders = materialize(orders)
     profiled = asof_join(orders, shop.users, "user_id", "placed_at", ["city", "gender", "age"], hot)
     age_band = F.col("version.age") - F.pmod("version.age", F.lit(10))
     return profiled.groupBy("version.city", "version.gender", age_band.alias("age_band")).agg(
@@ -113,19 +117,16 @@ def dropped_revenue(spark: SparkSession, source_dir: str, store_dir: str | None
     )
 
 
-def user_dimension(shop: Shop) -> DataFrame:
-    return sales.current_users(shop.users)
+def user_dimension(shop: Shop, sales: Sales) -> DataFrame:
+    return sales.users
 
 
-def product_dimension(shop: Shop) -> DataFrame:
+def product_dimension(shop: Shop, sales: Sales) -> DataFrame:
     return shop.products.withColumnRenamed("id", "product_id")
 
 
-def sales_facts(shop: Shop) -> DataFrame:
-    lines = sales.sales_lines(shop.orders, shop.items)
-    hot = sales.hot_buyers(shop.orders, shop.items)
-    lines = lookup(lines, user_dimension(shop), "user_id", hot=hot, spread_by="item_id")
-    return sales.with_product(lines, product_dimension(shop), shop.items).select(
+def sales_facts(shop: Shop, sales: Sales) -> DataFrame:
+    return sales.with_product(sales.with_user(sales.lines()), shop.product_values("title", "category")).select(
         *("item_id", "order_id", "user_id", "product_id"),
         *("order_date", "status", "payment_method", "shipping_city"),
         *(F.col("city").alias("user_city"), "gender", "age"),
@@ -137,10 +138,10 @@ def sales_facts(shop: Shop) -> DataFrame:
 STAR = {"fact_sales": sales_facts, "dim_users": user_dimension, "dim_products": product_dimension}
 
 
-def monthly_report(shop: Shop) -> DataFrame:
+def monthly_report(shop: Shop, sales: Sales) -> DataFrame:
     month = F.col("order_month")
     months = (
-        sales.order_totals(shop.orders, shop.items)
+        sales.order_totals()
         .groupBy(month_start(F.col("order_date")).alias("order_month"))
         .agg(
             F.count("*").alias("order_count"), F.count_distinct("user_id").alias("buyers"), *summed_units_and_revenue()
@@ -152,16 +153,15 @@ def monthly_report(shop: Shop) -> DataFrame:
     return months.withColumns({"mean_order_value": ratio("revenue", "order_count"), "growth": growth})
 
 
-def rollup_report(shop: Shop) -> DataFrame:
+def rollup_report(shop: Shop, sales: Sales) -> DataFrame:
     # An order has one city and one status, so with a row per order and category, and one more per
     # order for the grand total, plain counts are distinct counts on every level.
-    items = sales.with_product(sales.current_items(shop.items), shop.product_values("category"), shop.items)
+    items = sales.with_product(sales.items, shop.product_values("category"))
     parts = items.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
         (F.grouping("category") == 1).alias("whole_order"), *units_and_revenue()
     )
-    hot = sales.hot_among_current(shop.items, "order_id")
     cells = (
-        lookup(parts, sales.current_orders(shop.orders), "order_id", "inner", hot, spread_by="category")
+        lookup(parts, sales.orders, "order_id", "inner", sales.hot("order_id"), spread_by="category")
         .groupBy("whole_order", "category", "shipping_city", "status")
         .agg(F.count("*").alias("order_count"), *summed_units_and_revenue())
     )

@@ -42,7 +42,7 @@ def order_value_history(spark: SparkSession, source_dir: str, store_dir: str | N
         .agg(F.sum("step").alias("more_items"), money(F.sum(signed_amount)).alias("more_value"))
         .where((F.col("more_items") != 0) | (F.col("more_value") != 0))
     )
-    periods = Ordered.of(moves, ["order_id"], ["at"], hot_keys(items, "order_id")).scan(
+    periods = Ordered.of(moves, ["order_id"], ["at"], hot_keys(items, "order_id"), costly=True).scan(
         valid_until=following("at"), item_count=running_sum("more_items"), order_value=running_sum("more_value")
     )
     filled = periods.rows().where(F.col("item_count") > 0)

@@ -26,35 +26,27 @@ LAST_BATCH = "last_batch"
 _DROPS = "drops"
 
 
-def log_table(table: VersionedTable) -> str:
-    return f"{table.feed}_log"
-
-
-def quarantine_table(table: VersionedTable) -> str:
-    return f"{table.feed}_quarantine"
-
-
 def event_log(shop: Shop, table: VersionedTable) -> DataFrame:
     """The events that the store has dealt with and the cascades it has applied, each with its ``verdict``."""
-    if shop.store.has(log_table(table)):
-        return shop.store.read(log_table(table))
+    if shop.store.has(table.log):
+        return shop.store.read(table.log)
     return shop.source(table.feed).select(*EVENT_HEADER, F.lit(events.APPLIED).alias("verdict")).limit(0)
 
 
 def pending_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = None) -> DataFrame:
     """The rows of ``feed``, by default of the whole landed feed, that the store has not dealt with."""
     feed = shop.source(table.feed) if feed is None else feed
-    if not shop.store.has(log_table(table)):
+    if not shop.store.has(table.log):
         return feed
-    seen = seen_before(feed, shop.store.read(log_table(table)), "change_id")
+    seen = seen_before(feed, shop.store.read(table.log), "change_id")
     return materialize(feed.join(materialize(seen), "change_id", "left_anti"))
 
 
 def logged_drops(shop: Shop, table: VersionedTable) -> DataFrame | None:
     """The drops that have been applied to the store, if it has seen the table's feed at all."""
-    if not shop.store.has(log_table(table)):
+    if not shop.store.has(table.log):
         return None
-    return events.applied_drops(shop.store.read(log_table(table), [_DROPS]))
+    return events.applied_drops(shop.store.read(table.log, [_DROPS]))
 
 
 def entity_state(shop: Shop, table: VersionedTable) -> DataFrame:
@@ -81,8 +73,8 @@ def apply_feed(
         cascades = None
         if parent_drops is not None:
             cascades = events.cascade_events(table, parent_drops, pending, shop.history(table))
-        feed = events.with_captured_prices(pending, shop.products) if table is ITEMS else pending
-        return events.apply_events(table, feed, entity_state(shop, table), cascades, order)
+        products = shop.products if table.captured else None
+        return events.apply_events(table, pending, entity_state(shop, table), order, cascades, products)
 
     with temporary_steps(shop.spark):
         outcome, keys = side_by_side(shop.spark, [run, lambda: next_keys(shop, table)])
@@ -92,8 +84,8 @@ def apply_feed(
             [
                 lambda: update_history(shop, table, outcome.closings(), outcome.versions(keys.id)),
                 lambda: record_next_keys(shop, table, keys.after_numbering(outcome.openings())),
-                lambda: shop.store.append(quarantine_table(table), ignored),
-                lambda: shop.store.append(log_table(table), verdicts.select(*EVENT_HEADER, "verdict"), _log_segment()),
+                lambda: shop.store.append(table.quarantine, ignored),
+                lambda: shop.store.append(table.log, verdicts.select(*EVENT_HEADER, "verdict"), _log_segment()),
             ]
         )
 
@@ -109,7 +101,7 @@ def apply_all_feeds(
 
 def forget_events_after(shop: Shop, table: VersionedTable, at: Column) -> None:
     """Make the events stamped after an instant pending again."""
-    for name, segment in ((log_table(table), _log_segment()), (quarantine_table(table), None)):
+    for name, segment in ((table.log, _log_segment()), (table.quarantine, None)):
         if shop.store.has(name):
             shop.store.replace(name, shop.store.read(name).where(F.col("chg_at") <= at), segment)
 

@@ -1,7 +1,8 @@
 """Writing version tables to the store.
 
-Open rows lie in a segment of their own. An update rewrites only that segment and appends what it
-closes to the others, so versions that were closed earlier are not written again.
+Closed rows are appended and not written again. Open rows lie in a segment of their own, and a
+small update does not rewrite that either: it appends its new rows and notes which ones it ends.
+Readers join those notes in. Once they stop being small, they are written into the open rows.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.files import input_bytes
 from shopledger.model import VersionedTable
 from shopledger.operators.frames import stack
 from shopledger.operators.versions import closed_rows, is_open, next_key_columns, open_rows, with_ends
-from shopledger.sources.shop import Shop
+from shopledger.sources.shop import CLOSED, CURRENT, Shop
 
-CURRENT = "current"
-CLOSED = "closed"
+# Noted ends stay below the size up to which Spark joins without a shuffle, and in a few folders.
+MAX_CLOSINGS_BYTES = 8 << 20
+MAX_CLOSINGS_FOLDERS = 32
 
 
 class NextKeys(NamedTuple):
@@ -55,24 +58,39 @@ def segment_name(closed: Column | str = CLOSED) -> Column:
     return F.when(is_open(), CURRENT).otherwise(closed)
 
 
-def write_history(shop: Shop, table: VersionedTable, versions: DataFrame) -> DataFrame:
-    """Replace a whole history and return it as stored."""
-    return shop.store.replace(table.history, versions.select(*table.columns), segment_name())
+def write_history(shop: Shop, table: VersionedTable, versions: DataFrame, closed: Column | str = CLOSED) -> DataFrame:
+    """Replace a whole history and return it as stored. ``closed`` names the segment of a closed row."""
+    with shop.store.commit():
+        shop.store.clear(table.closings)
+        return shop.store.replace(table.history, versions.select(*table.columns), segment_name(closed))
 
 
 def update_history(
     shop: Shop, table: VersionedTable, closings: DataFrame | None = None, added: DataFrame | None = None
 ) -> None:
-    """Close the open rows named in ``closings`` (``id``, ``valid_until``) and append ``added``.
+    """End the open rows named in ``closings`` (``id``, ``valid_until``) and append ``added``.
 
-    A closed row is never closed again. The first update also brings the source's closed rows into the store.
+    The first update brings the source's rows into the store.
     """
-    if shop.store.has(table.history):
-        current, imported = shop.store.read(table.history, [CURRENT]), None
-    else:
-        source = shop.source(table.history)
-        current, imported = open_rows(source), closed_rows(source)
-    if closings is not None:
-        current = with_ends(current, closings)
-    versions = stack([current, added, imported]).select(*table.columns)
-    shop.store.append(table.history, versions, segment_name(), replacing=[CURRENT])
+    store, history = shop.store, shop.history(table)
+    if not store.has(table.history):
+        if closings is not None:
+            history = stack([with_ends(open_rows(history), closings), closed_rows(history)])
+        write_history(shop, table, stack([history, added]))
+        return
+    with store.commit():
+        if added is not None and not added.isEmpty():
+            store.append(table.history, stack([added, history.limit(0)]).select(*table.columns), segment_name())
+        if closings is not None and not closings.isEmpty():
+            store.append(table.closings, closings.select("id", "valid_until"))
+            too_large = input_bytes(store.read(table.closings)) > MAX_CLOSINGS_BYTES
+            if too_large or len(store.folders(table.closings)) > MAX_CLOSINGS_FOLDERS:
+                settle_closings(shop, table)
+
+
+def settle_closings(shop: Shop, table: VersionedTable) -> None:
+    """Write the noted ends into the open rows, and move the rows that they close to the closed segment."""
+    if shop.store.segments(table.closings):
+        with shop.store.commit():
+            shop.store.append(table.history, shop.current_segment(table), segment_name(), replacing=[CURRENT])
+            shop.store.clear(table.closings)

@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.model import ITEMS, ORDERS, TABLES, USERS, VERSIONED_TABLES, VersionedTable, ddl
 from shopledger.operators.frames import labelled, stack
+from shopledger.operators.sales import Sales
+from shopledger.operators.versions import with_ends
 from shopledger.scratch import new_folder
 from shopledger.session import Result
 from shopledger.sources.store import Store
 
+# The segments of a stored history.
+CURRENT = "current"
+CLOSED = "closed"
+
+_HISTORIES = {table.history: table for table in VERSIONED_TABLES}
+
 
 class Shop:
     """Tables come from the store once a job has written them there, and until then from the source folder.
@@ -30,10 +38,22 @@ class Shop:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.source_dir}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
+        if name in _HISTORIES:
+            return self.history(_HISTORIES[name])
         return self.store.read(name) if self.store.has(name) else self.source(name)
 
     def history(self, table: VersionedTable) -> DataFrame:
-        return self.table(table.history)
+        if not self.store.has(table.history):
+            return self.source(table.history)
+        if not self.store.segments(table.closings):
+            return self.store.read(table.history)
+        closed = [name for name in self.store.segments(table.history) if name != CURRENT]
+        return stack([self.current_segment(table), self.store.read(table.history, closed)])
+
+    def current_segment(self, table: VersionedTable) -> DataFrame:
+        """The rows that were stored as open, with the ends that some of them have been given since."""
+        rows = self.store.read(table.history, [CURRENT])
+        return with_ends(rows, self.store.read(table.closings)) if self.store.segments(table.closings) else rows
 
     @property
     def users(self) -> DataFrame:
@@ -51,6 +71,9 @@ class Shop:
     def products(self) -> DataFrame:
         return self.table("products")
 
+    def sales(self) -> Sales:
+        return Sales(self.history)
+
     def product_values(self, *columns: str) -> DataFrame:
         """Catalogue columns under the key ``product_id``, ready to be joined to items."""
         return self.products.withColumnRenamed("id", "product_id").select("product_id", *columns)
@@ -63,11 +86,11 @@ class Shop:
         """Work on users, orders and items at the same time. Whatever the work writes is one commit."""
         return dict(zip(VERSIONED_TABLES, self.store.together(partial(work, table) for table in VERSIONED_TABLES)))
 
-    def rebuild(self, **builders: Callable[[Shop], DataFrame]) -> list[str]:
-        """Replace each named table by what its builder makes of this shop, all in one commit. Returns the names."""
+    def rebuild(self, builders: Mapping[str, Callable[..., DataFrame]], *shared: object) -> list[str]:
+        """Replace each named table by ``builder(shop, *shared)``, all in one commit. Returns the names."""
 
         def write(name: str) -> None:
-            self.store.replace(name, builders[name](self))
+            self.store.replace(name, builders[name](self, *shared))
 
         self.store.together(partial(write, name) for name in builders)
         return list(builders)

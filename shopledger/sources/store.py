@@ -42,13 +42,15 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._in_commit = False
+        commits = [name for name in self._list("commits") if _COMMIT_FILE.fullmatch(name)]
+        self.version = int(max(commits).removesuffix(".json")) if commits else 0
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the newest commit."""
-        commits = [name for name in self._list("commits") if _COMMIT_FILE.fullmatch(name)]
-        self.version = int(max(commits).removesuffix(".json")) if commits else 0
-        state = json.loads(files.read_text(self.spark, self._commit_file(self.version))) if commits else {}
+        while files.exists(self.spark, self._commit_file(self.version + 1)):
+            self.version += 1
+        state = json.loads(files.read_text(self.spark, self._commit_file(self.version))) if self.version else {}
         self._tables, self._marks = state.get("tables", {}), state.get("marks", {})
 
     def has(self, table: str) -> bool:
@@ -110,6 +112,12 @@ class Store:
         self._write(table, rows, segment, set(self.segments(table)), file_format)
         return self.read(table)
 
+    def clear(self, table: str) -> None:
+        """Leave the table, if there is one, without rows."""
+        if self.segments(table):
+            with self.commit():
+                self._tables[table] = self._tables[table] | {"segments": {}}
+
     def gather(self, table: str, segment: str) -> None:
         """Write one segment anew, unchanged, as a single folder."""
         self._write(table, self.read(table, [segment]), F.lit(segment), {segment}, self._tables[table]["format"])

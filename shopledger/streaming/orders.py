@@ -53,7 +53,8 @@ def stream_order_totals(
         return feed.where((F.col("op") == "create") & in_time()).select("change_id", "chg_at", *columns)
 
     def update(batch: DataFrame) -> None:
-        events = _remember(shop.store, "order_total_events", with_captured_prices(batch, shop.products))
+        priced = with_captured_prices(batch.distinct(), shop.products, hot_keys(batch, "product_id"))
+        events = _remember(shop.store, "order_total_events", priced)
         if shop.store.has(TOTALS.name):
             earliest = batch.agg(F.min("chg_at")).first()[0]
             if earliest is None:
@@ -86,7 +87,7 @@ def stream_pending_alerts(
         before = store.mark(_FEED_CLOCK)
         now = max(str(latest), before or "")
         relevant = batch.where((F.col("op") == "create") | _settles())
-        events, touched = _remember(store, "pending_order_events", relevant), None
+        events, touched = _remember(store, "pending_order_events", relevant.distinct()), None
         if before:
             fell_due = events.where(F.col("chg_at").between(instant(before) - patience, instant(now) - patience))
             touched = materialize(stack([relevant, fell_due]).select("order_id").distinct())
@@ -113,12 +114,13 @@ def stream_cascade_items(
     of_items = F.col("table_name") == ITEMS.name
 
     def update(batch: DataFrame) -> None:
-        events = _remember(shop.store, "cascade_events", batch)
-        item_events, order_drops = events.where(of_items), events.where(~of_items)
-        known = stack(rows.select("entity_id", "order_id") for rows in (open_rows(history), item_events))
-        newly_dropped = having_key_in(known.dropna(), batch.where(~of_items), "order_id")
-        touched = materialize(stack([newly_dropped, batch.where(of_items)]).select("entity_id").distinct())
-        stored, item_events = (rows.join(touched, "entity_id", "left_semi") for rows in (history, item_events))
+        events = _remember(shop.store, "cascade_events", batch.distinct())
+        stored, item_events, order_drops, touched = history, events.where(of_items), events.where(~of_items), None
+        if shop.store.has(CASCADED.name):
+            known = stack([open_rows(history), item_events]).select("entity_id", "order_id", "id", "change_id")
+            newly_dropped = having_key_in(known, batch.where(~of_items), "order_id")
+            touched = materialize(stack([newly_dropped, batch.where(of_items)]).select("entity_id").distinct())
+            stored, item_events = (rows.join(touched, "entity_id", "left_semi") for rows in (stored, item_events))
         CASCADED.upsert(shop.store, closed_with_order(stored, item_events, order_drops), withdrawing=touched)
 
     items = read_stream(shop, ITEMS.feed, pace).where(F.col("op").isin("create", "drop"))

@@ -4,11 +4,13 @@ from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from shopledger.model import ITEMS, ORDERS, VERSIONED_TABLES
-from shopledger.plans import batches
-from shopledger.sources import feeds
-from shopledger.sources.histories import CLOSED, NextKeys, next_keys
-from shopledger.sources.shop import Shop
+from shopledger.plans import batches, housekeeping
+from shopledger.sources import feeds, histories
+from shopledger.sources.histories import NextKeys, next_keys
+from shopledger.sources.shop import CLOSED, CURRENT, Shop
 from tests.comparing import assert_same_rows, rows
 from tests.replaying import replay_shop
 from tests.shops import event, hour, land, version, write_shop
@@ -41,7 +43,7 @@ def assert_store_is_replay_of(shop, tables):
     for table, expected in replay_shop(tables).items():
         assert_same_rows(shop.history(table).collect(), expected.history)
         ignored = [verdict for verdict in expected.verdicts.items() if verdict[1] != "applied"]
-        quarantine = shop.store.read(feeds.quarantine_table(table))
+        quarantine = shop.store.read(table.quarantine)
         assert_same_rows(quarantine.select("change_id", "reason").collect(), ignored)
         assert next_keys(shop, table) == NextKeys.after(shop.history(table))
 
@@ -94,11 +96,14 @@ def test_a_stopped_backlog_resumes_to_the_result_of_one_event_after_another(spar
     assert Shop(spark, tangled_dir, store).store.version == finished.store.version
 
 
-def test_a_later_run_applies_only_new_events_and_leaves_closed_versions_alone(spark, source, store):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_later_run_applies_only_new_events_and_rewrites_little(is_small, spark, source, store, monkeypatch):
+    if not is_small:
+        monkeypatch.setattr(histories, "MAX_CLOSINGS_BYTES", 0)
     stored = [version(1, 1, 0, 1, user_id=1), version(2, 1, 1, user_id=1), version(3, 2, 0, 1, user_id=1)]
     change = event(1, "change", 1, 2, status="paid")
     batches.apply_batch_orders(spark, write_shop(source, order_versions=stored, order_feed=[change]), store)
-    (closed,) = Shop(spark, source, store).store.folders(ORDERS.history, [CLOSED])
+    closed, current = Shop(spark, source, store).store.folders(ORDERS.history, [CLOSED, CURRENT])
     content = {file: file.read_bytes() for file in Path(closed).iterdir()}
 
     land(source, ORDERS.feed, [change, event(2, "drop", 1, 3), event(3, "create", 2, 3), event(4, "create", 3, 3)])
@@ -106,5 +111,9 @@ def test_a_later_run_applies_only_new_events_and_leaves_closed_versions_alone(sp
 
     assert intervals(orders) == {1: [(0, 1), (1, 2), (2, 3)], 2: [(0, 1)], 3: [(3, None)]}
     assert sorted(row.id for row in orders.collect()) == [1, 2, 3, 4, 5]
-    assert closed in Shop(spark, source, store).store.folders(ORDERS.history)
+    folders = Shop(spark, source, store).store.folders(ORDERS.history)
+    assert closed in folders and (current in folders) == is_small
     assert {file: file.read_bytes() for file in Path(closed).iterdir()} == content
+
+    housekeeping.gather_folders(spark, source, store)
+    assert rows(Shop(spark, source, store).store.read(ORDERS.history)) == rows(orders)

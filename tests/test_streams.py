@@ -1,12 +1,14 @@
 """Streams give the same result however their input is cut into files, micro-batches and runs."""
 
+from datetime import date, datetime
+
 import pytest
 
 from shopledger.definitions import definitions
 from shopledger.jobs import JOBS, THEMES
 from shopledger.model import ORDERS, VERSIONED_TABLES
 from shopledger.sources.shop import Shop
-from shopledger.streaming import monitoring
+from shopledger.streaming import monitoring, products
 from shopledger.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from tests.replaying import replay_shop
@@ -57,3 +59,15 @@ def test_a_micro_batch_that_was_stopped_counts_once(published, spark, source, st
     land(source, ORDERS.feed, [event(2, "create", 2, 1), event(3, "create", 3, 1, landed=30)])
     counts = monitoring.stream_feed_counts(spark, source, store)
     assert rows(counts.select("event_count", "redeliveries", "late_events")) == [(3, 1, 1)]
+
+
+def test_the_watermark_loses_nothing_to_stamps_far_in_the_past_or_future(spark, source, store):
+    unset_clock = dict.fromkeys(["chg_at", "landed_at"], datetime(1970, 1, 1))
+    ancient = event(1, "create", 1, 0, product_id=1, quantity=1) | unset_clock
+    premature = event(2, "create", 2, 9000, landed=0, product_id=2, quantity=1)
+    products.stream_trending_products(spark, write_shop(source, item_feed=[ancient, premature]), store)
+    for number in (3, 4):
+        land(source, "item_feed", [event(number, "create", number, number, product_id=number, quantity=1)])
+    trending = products.stream_trending_products(spark, source, store, pace=Pace(files_per_batch=1))
+    assert rows(trending.groupBy("product_id").count()) == [(product, 7) for product in (1, 2, 3, 4)]
+    assert min(row.window_start for row in trending.collect()) == date(1969, 12, 26)
