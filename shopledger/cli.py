@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import textwrap
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from shopledger.streaming.runner import Pace
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(arguments.master, dict(arguments.conf)) as spark:
         run(spark, arguments)
 

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-START_OF_TIME = "0000-12-31 00:00:00"
-
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _STAMP = rf"\A{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
 
 
+def as_utc(value: str | datetime) -> datetime:
+    """A datetime or its ISO text in UTC. Without an offset it is taken to be UTC already."""
+    moment = datetime.fromisoformat(str(value))
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(value: str | datetime) -> Column:
     """A UTC stamp as a literal."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(str(as_utc(value))).cast("timestamp_ntz")
 
 
 def day(value: str | date) -> Column:
     """A date as a literal."""
-    return F.lit(str(value)).cast("date")
+    return F.lit(str(as_utc(str(value)).date())).cast("date")
+
+
+def start_of_time() -> Column:
+    """A midnight before every stamp."""
+    return instant(datetime.min) - duration(days=1)
 
 
 def duration(**parts: int) -> Column:
@@ -62,17 +71,17 @@ def event_time(stamp: Column) -> Column:
 
     A stream's first watermark is time zero and drops whatever is older, so zero is moved to before year 1.
     """
-    return F.timestamp_micros(microseconds_between(instant(START_OF_TIME), stamp))
+    return F.timestamp_micros(microseconds_between(start_of_time(), stamp))
 
 
 def event_date(time: Column) -> Column:
     """The UTC date that an ``event_time`` stands for."""
-    return utc_stamp(time, START_OF_TIME).cast("date")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), start_of_time()).cast("date")
 
 
-def utc_stamp(time: Column, zero: str = "1970-01-01") -> Column:
+def utc_stamp(time: Column) -> Column:
     """A zoned timestamp as a UTC stamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant(zero))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant("1970-01-01"))
 
 
 def whole_second(stamp: Column) -> Column:

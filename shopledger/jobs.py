@@ -45,6 +45,7 @@ THEMES: dict[str, list[Job]] = {
         batches.apply_batch_orders,
         batches.apply_batch_items,
         batches.feed_quarantine,
+        batches.feed_verdicts,
         batches.price_capture,
         batches.untouched_items,
         batches.build_history_users,

@@ -118,10 +118,13 @@ def ends_entity() -> Column:
     return _applied() & F.col("op").isin("drop", CASCADE_OP)
 
 
-def judge_events(table: VersionedTable, feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def judge_events(
+    table: VersionedTable, feed: DataFrame, state: DataFrame | None = None, cascades: DataFrame | None = None
+) -> DataFrame:
     """Each distinct event with its number of ``deliveries`` and the ``verdict`` that applying would give it."""
-    judged = _ended(_screened(_lined_up(table, feed, state, BY_EVENT_TIME)))
-    return judged.where(~_is(_STORED)).select(*feed.columns, "deliveries", "verdict")
+    rows = _lined_up(table, feed, state, BY_EVENT_TIME, cascades)
+    judged = _ended(_screened(rows, None if cascades is None else table.parent_key))
+    return judged.where(~_is(_STORED, _CASCADE)).select(*feed.columns, "deliveries", "verdict")
 
 
 def effective_drops(
@@ -174,7 +177,7 @@ def _lined_up(
     """The distinct events of each entity, behind its stored state, whose null stamps sort first."""
     phase = F.coalesce(*(F.when(F.col("op") == op, _PHASE_OF_OP[op]) for op in table.ops), F.lit(_BAD_OP))
     events = feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")).withColumn("_phase", phase)
-    if table.captured:
+    if products is not None:
         events = with_captured_prices(events, products, hot_keys(feed, "product_id"))
     if cascades is not None:
         events = stack([events, cascades.withColumns({"op": F.lit(CASCADE_OP), "_phase": F.lit(_CASCADE)})])

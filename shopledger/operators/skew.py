@@ -7,6 +7,7 @@ is not so when one side is an aggregate, as most are here. So hot keys are salte
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from shopledger.files import input_bytes
 from shopledger.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 HOT_ROWS_SETTING = "spark.shopledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -47,7 +50,10 @@ def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     large = sample.rollup("key").count().where(F.col("count") > limit * fraction)
     sizes = dict(large.orderBy(F.desc("count")).limit(partitions + 1).collect())
     total = sizes.pop(None, 0)
-    return {key: size / total for key, size in sizes.items() if size * partitions > total}
+    hot = {key: size / total for key, size in sizes.items() if size * partitions > total}
+    if hot:
+        _log.info("%d hot values of %s hold %.0f%% of the rows", len(hot), ", ".join(keys), 100 * sum(hot.values()))
+    return hot
 
 
 def hot_owners(hot: HotKeys, owners: DataFrame, key: str, owner: str) -> HotKeys:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.bits import bit_length, is_odd, shifted_right
-from shopledger.functions.times import START_OF_TIME, instant, microseconds_between
+from shopledger.functions.times import instant, microseconds_between, start_of_time
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, following, last_known, running_max, running_sum
 from shopledger.operators.skew import HotKeys, either_hot, having_key_in, hot_keys, lookup
@@ -122,7 +122,7 @@ def _highest_in_force(instants: DataFrame, versions: DataFrame, hot: HotKeys) ->
         )
 
     def ticks(stamp: str) -> Column:
-        return F.coalesce(microseconds_between(instant(START_OF_TIME), F.col(stamp)), F.lit(1 << _TIME_BITS))
+        return F.coalesce(microseconds_between(start_of_time(), F.col(stamp)), F.lit(1 << _TIME_BITS))
 
     first, last = ticks("valid_from"), ticks("valid_until") - 1
     cut = bit_length(first.bitwiseXOR(last)) - 1

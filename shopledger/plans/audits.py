@@ -58,20 +58,7 @@ def interval_audit(spark: SparkSession, source_dir: str, store_dir: str | None =
 
 def fixed_column_audit(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find the entities in which a column that a change must copy differs from the first version's."""
-    shop = Shop(spark, source_dir, store_dir)
-
-    def altered(table: VersionedTable) -> DataFrame:
-        history = shop.history(table).select("id", "entity_id", *table.fixed)
-        firsts = {f"first_{name}": group_first(name) for name in table.fixed}
-        rows = Ordered.of(history, ["entity_id"], ["id"]).scan(**firsts).rows()
-        differs = {name: ~F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in table.fixed}
-        return (
-            rows.select("id", "entity_id", _each_that_holds(differs).alias("column_name"))
-            .groupBy("entity_id", "column_name")
-            .agg(F.count("*").alias("differing_rows"), F.min("id").alias("first_bad_id"))
-        )
-
-    return by_table(shop.for_each_table(altered))
+    return altered_fixed_columns(Shop(spark, source_dir, store_dir))
 
 
 def domain_rules(last_day: str) -> dict[VersionedTable, dict[str, Column]]:
@@ -98,6 +85,7 @@ def domain_rules(last_day: str) -> dict[VersionedTable, dict[str, Column]]:
 
 
 def domain_failures(shop: Shop, last_day: str) -> DataFrame:
+    """One row per version and rule that its value breaks."""
     rules = domain_rules(last_day)
 
     def failures(table: VersionedTable, history: DataFrame) -> DataFrame:
@@ -111,6 +99,8 @@ def domain_failures(shop: Shop, last_day: str) -> DataFrame:
 
 
 def orphan_counts(shop: Shop) -> DataFrame:
+    """One row per foreign key, with its open children counted by what is wrong with their parent."""
+
     def entities(history: DataFrame) -> DataFrame:
         return history.groupBy(F.col("entity_id").alias("key")).agg(F.bool_or(is_open()).alias("live"))
 
@@ -137,6 +127,7 @@ def orphan_counts(shop: Shop) -> DataFrame:
 
 
 def interval_faults(shop: Shop) -> DataFrame:
+    """One row per version and rule that its validity breaks."""
     end, next_start = F.col("valid_until"), F.col("next_start")
     rules = {
         "negative_length": end < F.col("valid_from"),
@@ -157,6 +148,23 @@ def interval_faults(shop: Shop) -> DataFrame:
     return by_table(shop.for_each_table(faults))
 
 
+def altered_fixed_columns(shop: Shop) -> DataFrame:
+    """One row per entity and fixed column in which some version differs from the first."""
+
+    def altered(table: VersionedTable) -> DataFrame:
+        history = shop.history(table).select("id", "entity_id", *table.fixed)
+        firsts = {f"first_{name}": group_first(name) for name in table.fixed}
+        rows = Ordered.of(history, ["entity_id"], ["id"]).scan(**firsts).rows()
+        differs = {name: ~F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in table.fixed}
+        return (
+            rows.select("id", "entity_id", _each_that_holds(differs).alias("column_name"))
+            .groupBy("entity_id", "column_name")
+            .agg(F.count("*").alias("differing_rows"), F.min("id").alias("first_bad_id"))
+        )
+
+    return by_table(shop.for_each_table(altered))
+
+
 def _each_that_holds(conditions: dict[str, Column]) -> Column:
     """A row for the name of each condition that is true."""
     return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.measures import MONEY, amount, whole_number
 from shopledger.functions.times import instant
-from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES
+from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES, VersionedTable
 from shopledger.operators import events
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, remaining_sum
@@ -18,7 +18,7 @@ from shopledger.operators.skew import hot_keys, lookup
 from shopledger.operators.versions import current_versions, open_rows, size_columns
 from shopledger.scratch import materialize
 from shopledger.sources import feeds
-from shopledger.sources.shop import Shop
+from shopledger.sources.shop import Shop, by_table
 
 
 def apply_batch_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,6 +79,27 @@ def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None
     return stack(written).select("change_id", "entity_id", "deliveries", "verdict")
 
 
+def feed_verdicts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count the pending events of all three feeds by operation and verdict: a dry run of ``run_batches``."""
+    shop = Shop(spark, source_dir, store_dir)
+    pending = shop.for_each_table(lambda table: feeds.pending_events(shop, table))
+
+    def judged(table: VersionedTable) -> DataFrame:
+        cascades = None
+        if table is ITEMS:
+            order_drops = feeds.all_drops(shop, ORDERS, pending[ORDERS])
+            cascades = events.cascade_events(ITEMS, order_drops, pending[ITEMS], shop.items)
+        return events.judge_events(table, pending[table], feeds.entity_state(shop, table), cascades)
+
+    verdicts = by_table(shop.for_each_table(judged))
+    return verdicts.groupBy("table_name", "op", "verdict").agg(
+        F.count("*").alias("event_count"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("chg_at").alias("first_at"),
+        F.max("chg_at").alias("last_at"),
+    )
+
+
 def price_capture(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Preview the price that each pending item event captures, to find gaps in the catalogue before they are stored.
 

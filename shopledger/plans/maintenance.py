@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import instant, month_text
+from shopledger.functions.times import as_utc, instant, month_text
 from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, VALIDITY, VersionedTable
 from shopledger.operators.edits import open_under_dropped_parents
 from shopledger.operators.events import APPLIED
@@ -128,7 +126,7 @@ def rollback_history(
 
     with shop.store.commit():
         if last_batch := shop.store.mark(feeds.LAST_BATCH):
-            shop.store.set_mark(feeds.LAST_BATCH, min(last_batch, str(datetime.fromisoformat(to))))
+            shop.store.set_mark(feeds.LAST_BATCH, min(last_batch, str(as_utc(to))))
         return by_table(shop.for_each_table(restore))
 
 

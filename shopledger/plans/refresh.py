@@ -66,6 +66,7 @@ def audit_histories(shop: Shop) -> list[str]:
         "domain_failures": partial(audits.domain_failures, last_day=last_day),
         "orphan_counts": audits.orphan_counts,
         "interval_faults": audits.interval_faults,
+        "altered_fixed_columns": audits.altered_fixed_columns,
     }
     return shop.rebuild(findings)
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.bits import power_of_two
 from shopledger.functions.measures import MONEY, amount, money, units_and_revenue
-from shopledger.functions.times import day, instant, month_number
+from shopledger.functions.times import as_utc, day, instant, month_number
 from shopledger.model import CLOSING_TIME, FIRST_DAY, LAST_DAY
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, remaining_bits
@@ -88,7 +88,7 @@ def incremental_sales_mart(
             store.replace(MART, sales_cells(shop.orders, shop.items, instant(built_at)), _year())
             store.set_mark(MART_REACHED, built_at)
     reached = store.mark(MART_REACHED)
-    if datetime.fromisoformat(reached) != datetime.fromisoformat(to) or not store.has(MART_CHANGES):
+    if as_utc(reached) != as_utc(to) or not store.has(MART_CHANGES):
         with temporary_steps(spark), store.commit():
             _refresh(shop, instant(reached), instant(to))
             store.set_mark(MART_REACHED, to)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import MONEY, amount, money, ratio, summed_units_and_revenue, units_and_revenue
 from shopledger.functions.times import day, month_number, month_start
 from shopledger.model import FIRST_DAY, LAST_DAY
+from shopledger.operators.ordered import Ordered, previous
 from shopledger.operators.sales import Sales
 from shopledger.operators.skew import lookup
 from shopledger.operators.temporal import asof_join
@@ -19,6 +20,7 @@ from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
 
 _WEEKDAY_YEAR = 364
+_ROLLUP = ("category", "shipping_city", "status")
 
 
 def current_star(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -154,26 +156,21 @@ def monthly_report(shop: Shop, sales: Sales) -> DataFrame:
 
 
 def rollup_report(shop: Shop, sales: Sales) -> DataFrame:
-    # An order has one city and one status, so with a row per order and category, and one more per
-    # order for the grand total, plain counts are distinct counts on every level.
+    # An order has one city and one status. So with its first item marked, and its first of each
+    # category, distinct orders can be summed on every level and only the finest cells are rolled up.
     items = sales.with_product(sales.items, shop.product_values("category"))
-    parts = items.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
-        (F.grouping("category") == 1).alias("whole_order"), *units_and_revenue()
+    hot, category = sales.hot("order_id"), F.struct("category")
+    marked = Ordered.of(items, ["order_id"], ["category", "item_id"], hot, costly=True).scan(before=previous(category))
+    lines = lookup(marked.rows(), sales.orders, "order_id", "inner", hot, spread_by="item_id")
+    cells = lines.groupBy(*_ROLLUP).agg(
+        F.count_if(F.col("before").isNull()).alias("orders"),
+        F.count_if(~category.eqNullSafe(F.col("before"))).alias("orders_in_category"),
+        *units_and_revenue(),
     )
-    cells = (
-        lookup(parts, sales.orders, "order_id", "inner", sales.hot("order_id"), spread_by="category")
-        .groupBy("whole_order", "category", "shipping_city", "status")
-        .agg(F.count("*").alias("order_count"), *summed_units_and_revenue())
-    )
-    level = F.col("subtotal_level")
-    levels = F.when(F.col("whole_order"), F.lit([3])).otherwise(F.lit([0, 1, 2]))
-    return (
-        cells.withColumn("subtotal_level", F.explode(levels))
-        .groupBy(
-            level,
-            "category",
-            F.when(level < 2, F.col("shipping_city")).alias("shipping_city"),
-            F.when(level < 1, F.col("status")).alias("status"),
-        )
-        .agg(F.sum("order_count").alias("order_count"), *summed_units_and_revenue())
+    order_count = F.when(F.grouping("category") == 1, F.sum("orders")).otherwise(F.sum("orders_in_category"))
+    levels = cells.rollup(*_ROLLUP).agg(
+        F.bit_count(F.grouping_id()).alias("subtotal_level"),
+        order_count.alias("order_count"),
+        *summed_units_and_revenue(),
     )
+    return levels.select("subtotal_level", *_ROLLUP, "order_count", "units", "revenue")

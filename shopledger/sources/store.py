@@ -9,6 +9,7 @@ stopped job leaves only folders that nobody reads. Nothing is ever overwritten o
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from shopledger import files
 from shopledger.session import Result, side_by_side
 
+_log = logging.getLogger(__name__)
+
 _SEGMENT = "segment"
 _WHOLE = "all"
 _COMMIT_FILE = re.compile(r"\d{12}\.json")
@@ -174,4 +177,5 @@ class Store:
                     self._state()[kind][name] = value
             else:
                 self.version += 1
+                _log.info("commit %d in %s: %s", self.version, self.root, ", ".join(name for _, name in changes))
                 return

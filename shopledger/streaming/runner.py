@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger import files
 from shopledger.functions.times import duration, event_time
 from shopledger.model import TABLES, ddl
 from shopledger.scratch import materialize, temporary_steps
@@ -67,6 +68,9 @@ def run_stream(
     stop, and the number tells whether the store already has it. The checkpoint lies in the store.
     """
     spark, store, mark = shop.spark, shop.store, f"streams/{name}"
+    checkpoint = f"{store.root}/checkpoints/{name}"
+    if store.mark(mark) is not None and not files.exists(spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new micro-batches would be taken for repeated ones")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with temporary_steps(spark):
@@ -82,7 +86,7 @@ def run_stream(
     writer = rows.writeStream.foreachBatch(commit_batch).outputMode(mode).trigger(**trigger)
     # No result here waits for the watermark, so a batch without input would only write an empty commit.
     with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        query = writer.start(checkpointLocation=f"{store.root}/checkpoints/{name}")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

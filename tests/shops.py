@@ -66,10 +66,11 @@ def land(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     parts = Path(folder, f"{table}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
-    path = parts / f"part-{number:03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    draft = parts / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
     landed = hour(number).timestamp()
-    os.utime(path, (landed, landed))
+    os.utime(draft, (landed, landed))
+    draft.rename(parts / f"part-{number:03d}.parquet")
 
 
 def write_shop(folder: Path | str, **tables: Sequence[dict]) -> str:

@@ -79,6 +79,15 @@ def test_order_drop_cascades_between_item_creates_and_item_changes(spark, source
     assert prices == [9, 9, Decimal("2.50"), None]
 
 
+def test_the_dry_run_counts_the_verdicts_of_one_event_after_another(hot_spark, tangled, tangled_dir):
+    groups = defaultdict(list)
+    for table, replayed in replay_shop(tangled).items():
+        for row in tangled[table.feed]:
+            groups[table.name, row["op"], replayed.verdicts[row["change_id"]]].append((row["chg_at"], row["change_id"]))
+    expected = [(*group, len(set(seen)), len(seen), min(seen)[0], max(seen)[0]) for group, seen in groups.items()]
+    assert_same_rows(batches.feed_verdicts(hot_spark, tangled_dir).collect(), expected)
+
+
 def test_a_stopped_backlog_resumes_to_the_result_of_one_event_after_another(spark, tangled, tangled_dir, store):
     with stopped_at_commit(2):
         batches.run_batches(spark, tangled_dir, store, batches_per_commit=14)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopledger.functions import times
@@ -50,6 +51,12 @@ def test_stamps_become_utc_whatever_the_time_zone(hot_spark):
     assert_maps(hot_spark, times.stamp_text(F.col("text").cast("timestamp_ntz")), written)
 
 
+def test_instants_in_options_are_converted_to_utc_or_refused(hot_spark):
+    assert_maps(hot_spark, times.instant("2025-03-09T04:30+02:00"), {"": datetime(2025, 3, 9, 2, 30)})
+    with pytest.raises(ValueError):
+        times.instant("yesterday")
+
+
 def test_dates_are_strict(spark):
     unfit = dict.fromkeys(["2025-02-29", "2025-1-1", "2025-01", " 2025-01-01", "2025-01-01T00:00:00Z", ""])
     assert_maps(spark, times.parse_date(F.col("text")), {"2024-02-29": date(2024, 2, 29)} | unfit)

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut into files, micro-batches and runs."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -8,6 +10,7 @@ from shopledger.definitions import definitions
 from shopledger.jobs import JOBS, THEMES
 from shopledger.model import ORDERS, VERSIONED_TABLES
 from shopledger.sources.shop import Shop
+from shopledger.sources.store import Store
 from shopledger.streaming import monitoring, products
 from shopledger.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
@@ -71,3 +74,32 @@ def test_the_watermark_loses_nothing_to_stamps_far_in_the_past_or_future(spark,
     trending = products.stream_trending_products(spark, source, store, pace=Pace(files_per_batch=1))
     assert rows(trending.groupBy("product_id").count()) == [(product, 7) for product in (1, 2, 3, 4)]
     assert min(row.window_start for row in trending.collect()) == date(1969, 12, 26)
+
+
+def test_a_running_stream_takes_up_new_files(spark, source, store):
+    session = spark.newSession()
+    write_shop(source, order_feed=[event(1, "create", 1, 1)])
+
+    def wait_for(count):
+        deadline = time.monotonic() + 120
+        while rows(monitoring.FEED_COUNTS.read(Store(spark, store)).select("event_count")) != [(count,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_feed_counts, session, source, store, pace=Pace(every="1 second"))
+        try:
+            wait_for(1)
+            land(source, ORDERS.feed, [event(2, "create", 2, 1)])
+            wait_for(2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 1
+
+
+def test_a_stream_does_not_start_over_without_its_checkpoint(spark, empty_dir, store):
+    Store(spark, store).set_mark(f"streams/{monitoring.FEED_COUNTS.name}", 3)
+    with pytest.raises(FileNotFoundError):
+        monitoring.stream_feed_counts(spark, empty_dir, store)
