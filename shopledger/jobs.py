@@ -23,6 +23,7 @@ from shopledger.plans import (
     inspection,
     loading,
     maintenance,
+    mart,
     products,
     refresh,
     restatements,
@@ -106,7 +107,7 @@ THEMES: dict[str, list[Job]] = {
         sales.sales_by_buyer_profile,
         sales.dropped_revenue,
         restatements.revenue_restatement,
-        restatements.incremental_sales_mart,
+        mart.incremental_sales_mart,
     ],
     "Customers": [
         customers.customer_behaviour,

@@ -26,7 +26,7 @@ from shopledger.operators.ordered import (
     running_count,
     running_max,
 )
-from shopledger.operators.skew import HotKeys, having_key_in, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, hot_keys, lookup
 from shopledger.operators.versions import closed_rows, open_rows
 from shopledger.scratch import materialize
 
@@ -130,14 +130,12 @@ def judge_events(
 def effective_drops(
     table: VersionedTable, feed: DataFrame, state: DataFrame | None = None, order: Sequence[str] = BY_EVENT_TIME
 ) -> DataFrame:
-    """The ``applied_drops`` that running ``feed`` would give, from only the events that can bear on them."""
+    """The ``applied_drops`` that running ``feed`` would give. By event time, no change can make a drop late."""
     headers = feed.select(*EVENT_HEADER)
     if order == BY_EVENT_TIME:
         headers = headers.where(F.col("op") != "change")
-    drops = headers.where(F.col("op") == "drop")
-    relevant = materialize(having_key_in(headers.distinct(), drops, "entity_id", hot_keys(headers, "entity_id")))
     starts = None if state is None else state.select("entity_id", "id", "valid_from")
-    return applied_drops(_ended(_screened(_lined_up(table, relevant, starts, order))))
+    return applied_drops(_ended(_screened(_lined_up(table, headers, starts, order))))
 
 
 def apply_events(

@@ -160,6 +160,11 @@ def _window(keys: Sequence[str], order: Sequence[str], step: Step) -> WindowSpec
     return Window.partitionBy(*keys).orderBy(*(F.desc(name) if step.backward else name for name in order))
 
 
+def _written_slices(materialized: DataFrame) -> int:
+    """How many range slices adaptive execution has left. Each was written as a file."""
+    return max(1, len(materialized.inputFiles()))
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows grouped by ``keys`` and sorted by ``order``. Chained scans share one shuffle of the ordinary groups."""
@@ -199,8 +204,7 @@ class Ordered:
         """Add a column per step."""
         plain = sliced = None
         if self.plain is not None:
-            values = {name: step.local(_window(self.keys, self.order, step)) for name, step in steps.items()}
-            plain = self.plain.withColumns(values)
+            plain = self._scan_groups(self.plain, self.keys, steps)
         if self.sliced is not None:
             sliced = self._scan_slices(steps)
         return replace(self, plain=plain, sliced=sliced)
@@ -218,10 +222,15 @@ class Ordered:
         plain, sliced = (None if rows is None else change(rows) for rows in (self.plain, self.sliced))
         return replace(self, plain=plain, sliced=sliced)
 
+    def _scan_groups(self, rows: DataFrame, keys: Sequence[str], steps: dict[str, Step]) -> DataFrame:
+        return rows.withColumns({name: step.local(_window(keys, self.order, step)) for name, step in steps.items()})
+
     def _scan_slices(self, steps: dict[str, Step]) -> DataFrame:
         # Range bounds are sampled anew on each evaluation, so the slices are fixed before they are used twice.
         rows = materialize(self.sliced)
-        piece = [*self.keys, _SLICE]
+        piece, slices = [*self.keys, _SLICE], _written_slices(rows)
+        if slices == 1:
+            return self._scan_groups(rows, piece, steps)
         summaries = rows.groupBy(*piece).agg(
             *(step.summary(F.struct(*self.order)).alias(f"_carry_{name}") for name, step in steps.items())
         )
@@ -232,8 +241,8 @@ class Ordered:
                 for name, step in steps.items()
             ),
         )
-        # Each slice was written as a file. Hashing would put some in the same task, so they are placed by number.
-        placed = rows.repartitionById(max(1, len(rows.inputFiles())), _SLICE)
+        # Hashing would put some slices in the same task, so they are placed by their number.
+        placed = rows.repartitionById(slices, _SLICE)
         # Keys lie in consecutive slices, so there are at most as many carries as slices and hot keys together.
         joined = placed.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"))
         values = {}
@@ -250,7 +259,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    sizes = dict(placed.groupBy(_SLICE).count().collect())
+    sizes = dict(placed.groupBy(_SLICE).count().collect()) if _written_slices(placed) > 1 else {}
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.col(_SLICE)]
     return placed.withColumn(name, start + F.col(name) % _ROWS_PER_PARTITION).drop(_SLICE)

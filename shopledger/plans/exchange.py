@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.json_values import json_type, members, with_parsed_json
 from shopledger.model import ORDERS, VERSIONED_TABLES, VersionedTable
+from shopledger.operators.deliveries import unseen
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, following, running_count
 from shopledger.operators.versions import is_open
@@ -17,11 +18,14 @@ from shopledger.sources.exports import as_export_rows, read_exports
 from shopledger.sources.histories import next_keys, record_next_keys, update_history
 from shopledger.sources.shop import Shop
 
+EXPORT_LOG = "version_exports_log"
+EXPORT_QUARANTINE = "version_exports_quarantine"
+
 
 def parse_order_exports(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Turn exported order rows into typed rows with UTC stamps, naming the ``problem`` of each unfit one."""
     exports = Shop(spark, source_dir, store_dir).source("version_exports")
-    parsed = read_exports(exports.where(F.col("table_name") == ORDERS.name), [ORDERS])
+    parsed = read_exports(exports.where(F.col("table_name") == ORDERS.name).distinct(), [ORDERS])
     return parsed.select("export_id", *ORDERS.columns, "problem")
 
 
@@ -30,19 +34,19 @@ def store_version_exports(spark: SparkSession, source_dir: str, store_dir: str |
 
     The first valid export of a version gives its values and the first with an end closes it; a
     closed version never reopens or closes again. Returns every version's keys and validity with
-    an ``outcome``: appended, closed or kept. Invalid exports are quarantined.
+    an ``outcome``: appended, closed or kept. Invalid exports are quarantined, and exports that the
+    store has seen are skipped.
     """
     shop = Shop(spark, source_dir, store_dir)
+    new = unseen(shop.source("version_exports"), shop.store.read_if_any(EXPORT_LOG), "export_id")
     invalid = F.col("problem").isNotNull()
-    parsed = read_exports(shop.source("version_exports"), VERSIONED_TABLES)
-    exports = materialize(parsed.withColumn("payload", F.when(invalid, F.col("payload"))))
-    quarantine = exports.where(invalid).select(
-        "export_id", "exported_at", "table_name", "payload", F.col("problem").alias("reason")
-    )
-    *merged, _ = shop.store.together(
+    exports = materialize(read_exports(new, VERSIONED_TABLES).withColumn("payload", F.when(invalid, F.col("payload"))))
+    quarantined = exports.where(invalid).select(*new.columns, F.col("problem").alias("reason"))
+    *merged, _, _ = shop.store.together(
         [
             *(partial(_merge_exports, shop, table, exports.where(~invalid)) for table in VERSIONED_TABLES),
-            lambda: shop.store.replace("version_exports_quarantine", quarantine),
+            lambda: shop.store.append(EXPORT_QUARANTINE, quarantined),
+            lambda: shop.store.append(EXPORT_LOG, exports.select("export_id", "problem")),
         ]
     )
     return stack(merged)
@@ -53,7 +57,7 @@ def payload_schema_drift(spark: SparkSession, source_dir: str, store_dir: str |
 
     A payload that is no JSON object counts under the empty key and the type ``invalid``.
     """
-    exports = Shop(spark, source_dir, store_dir).source("version_exports").dropDuplicates(["export_id"])
+    exports = Shop(spark, source_dir, store_dir).source("version_exports").distinct()
     fields = F.coalesce(members(F.col("row")), F.create_map(F.lit(""), F.lit(None).cast("variant")))
     keys = with_parsed_json(exports, "payload", "row").select(
         "table_name", "exported_at", F.explode(fields).alias("json_key", "value")

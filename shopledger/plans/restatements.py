@@ -1,4 +1,4 @@
-"""Sales as they stood at one instant, compared with or carried forward to a later one."""
+"""Revenue as it stood at each month's end, compared with what later changes and drops made of it."""
 
 from __future__ import annotations
 
@@ -9,24 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.bits import power_of_two
-from shopledger.functions.measures import MONEY, amount, money, units_and_revenue
-from shopledger.functions.times import as_utc, day, instant, month_number
-from shopledger.model import CLOSING_TIME, FIRST_DAY, LAST_DAY
-from shopledger.operators.frames import labelled, stack
+from shopledger.functions.measures import MONEY, amount, money
+from shopledger.functions.times import day, month_number
+from shopledger.model import FIRST_DAY, LAST_DAY
+from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, remaining_bits
-from shopledger.operators.skew import having_key_in, hot_keys, lookup
-from shopledger.operators.versions import in_force, versions_at
-from shopledger.scratch import materialize, temporary_steps
+from shopledger.operators.skew import hot_keys, lookup
 from shopledger.sources.shop import Shop
 
-MART = "daily_sales"
-MART_CHANGES = "daily_sales_refresh"
-MART_REACHED = "daily_sales/reached"
+# A month end is one bit of a signed 64-bit number.
 MAX_MONTHS = 62
 
-_CELL = ("order_date", "shipping_city")
-_FIGURES = ("line_count", "units", "revenue")
-
 
 def revenue_restatement(
     spark: SparkSession,
@@ -67,98 +60,6 @@ def revenue_restatement(
     return report.withColumn("difference", (F.col("restated") - F.col("reported")).cast(MONEY))
 
 
-def incremental_sales_mart(
-    spark: SparkSession,
-    source_dir: str,
-    store_dir: str | None = None,
-    *,
-    built_at: str = "2025-12-01 00:00:00",
-    to: str = CLOSING_TIME,
-) -> DataFrame:
-    """Bring table ``daily_sales`` (units and revenue per order date and city) forward to the instant ``to``.
-
-    A store without the table first builds it as of ``built_at``. A refresh recounts only the
-    orders that a change or drop has touched since, and rewrites only the years in which a cell
-    differs. Returns every cell with its old and new figures and its ``outcome``.
-    """
-    shop = Shop(spark, source_dir, store_dir)
-    store = shop.store
-    if not store.has(MART):
-        with store.commit():
-            store.replace(MART, sales_cells(shop.orders, shop.items, instant(built_at)), _year())
-            store.set_mark(MART_REACHED, built_at)
-    reached = store.mark(MART_REACHED)
-    if as_utc(reached) != as_utc(to) or not store.has(MART_CHANGES):
-        with temporary_steps(spark), store.commit():
-            _refresh(shop, instant(reached), instant(to))
-            store.set_mark(MART_REACHED, to)
-    return store.read(MART_CHANGES).select(*_CELL, "old_units", "old_revenue", "units", "revenue", "outcome")
-
-
-def sales_cells(orders: DataFrame, items: DataFrame, at: Column) -> DataFrame:
-    """The mart's cells at an instant, computed in full."""
-    orders_then = versions_at(orders, at).select(F.col("entity_id").alias("order_id"), *_CELL)
-    hot = hot_keys(items.where(in_force(at)), "order_id")
-    lines = lookup(versions_at(items, at), orders_then, "order_id", "inner", hot, spread_by="entity_id")
-    return lines.groupBy(*_CELL).agg(F.count("*").alias("line_count"), *units_and_revenue())
-
-
-def _refresh(shop: Shop, since: Column, until: Column) -> None:
-    orders, items = _touched_orders(shop, since, until)
-    parts = {
-        "stored": shop.store.read(MART),
-        "before": sales_cells(orders, items, since),
-        "after": sales_cells(orders, items, until),
-    }
-
-    def total(figure: str, part: str) -> Column:
-        return F.sum(F.when(F.col("part") == part, F.col(figure)))
-
-    def refreshed(figure: str) -> Column:
-        stored, before, after = (F.zeroifnull(total(figure, part)) for part in parts)
-        return stored - before + after
-
-    cells = (
-        stack(labelled(rows, part=part) for part, rows in parts.items())
-        .groupBy(*_CELL)
-        .agg(
-            *(total(figure, "stored").alias(f"old_{figure}") for figure in _FIGURES),
-            *(F.when(refreshed("line_count") > 0, refreshed(figure)).alias(figure) for figure in _FIGURES),
-        )
-    )
-    differs = {figure: ~F.col(figure).eqNullSafe(F.col(f"old_{figure}")) for figure in _FIGURES}
-    outcome = (
-        F.when(F.col("old_units").isNull(), "inserted")
-        .when(F.col("units").isNull(), "deleted")
-        .when(differs["units"] | differs["revenue"], "updated")
-        .otherwise("kept")
-    )
-    changes = shop.store.replace(MART_CHANGES, cells.withColumn("outcome", outcome))
-    changed = changes.where((F.col("outcome") != "kept") | differs["line_count"])
-    years = [row[0] for row in changed.select(_year()).distinct().collect()]
-    merged = changes.where(_year().isin(years)).dropna(subset="line_count").select(*_CELL, *_FIGURES)
-    shop.store.append(MART, merged, _year(), replacing=years)
-
-
-def _touched_orders(shop: Shop, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
-    """The order and item versions needed to recount every order whose share of the mart may differ.
-
-    Whole items are taken, since a faulty history can move an item from one order to another.
-    """
-    orders, items = (rows.where(in_force(since) | in_force(until)) for rows in (shop.orders, shop.items))
-    moved = in_force(since) != in_force(until)
-    hot_items = hot_keys(items, "entity_id")
-    through_items = having_key_in(items, items.where(moved), "entity_id", hot_items).select("order_id")
-    touched = materialize(through_items.union(orders.where(moved).select("entity_id")).distinct())
-    their_orders = having_key_in(orders, touched.withColumnRenamed("order_id", "entity_id"), "entity_id")
-    their_items = having_key_in(items, having_key_in(items, touched, "order_id"), "entity_id", hot_items)
-    return materialize(their_orders), materialize(their_items)
-
-
-def _year() -> Column:
-    return F.coalesce(F.year("order_date").cast("string"), F.lit("undated"))
-
-
 def _at_month_ends(history: DataFrame, values: Sequence[str], first: date, months: int) -> DataFrame:
     """The versions that count at some month end. Bit k of ``ends`` stands for the end of month k, from 0."""
 

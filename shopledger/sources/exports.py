@@ -25,7 +25,7 @@ def read_exports(exports: DataFrame, tables: Sequence[VersionedTable]) -> DataFr
     for table in tables:
         columns |= table.attributes
     parsers = {name: _PARSERS[kind] for name, kind in columns.items() if kind in _PARSERS}
-    objects = with_parsed_json(exports.dropDuplicates(["export_id"]), "payload", "row")
+    objects = with_parsed_json(exports, "payload", "row")
     parsed = (
         with_members(objects, "row", {name: name for name in columns})
         .withColumns({f"blank_{stamp}": is_blank(F.col(stamp)) for stamp in VALIDITY})

@@ -11,7 +11,7 @@ import pytest
 from shopledger.jobs import JOBS
 from shopledger.model import ORDERS, TABLES, VERSIONED_TABLES
 from shopledger.operators.versions import open_rows
-from shopledger.plans import audits, catalogue, loading, maintenance, refresh, restatements
+from shopledger.plans import audits, catalogue, loading, maintenance, mart, refresh
 from shopledger.sources.histories import NextKeys, next_keys
 from shopledger.sources.shop import Shop
 from tests.comparing import assert_same_rows, rows, sql_rows
@@ -96,8 +96,8 @@ def assert_one_row_per_dimension_key(shop, result):
 def assert_mart_is_result(shop, result):
     columns = ["order_date", "shipping_city", "units", "revenue"]
     remaining = result.where("outcome <> 'deleted'")
-    assert rows(shop.store.read(restatements.MART).select(columns)) == rows(remaining.select(columns))
-    assert shop.store.mark(restatements.MART_REACHED) == str(hour(0))
+    assert rows(shop.store.read(mart.MART).select(columns)) == rows(remaining.select(columns))
+    assert shop.store.mark(mart.MART_REACHED) == str(hour(0))
 
 
 STORE_CHECKS = {
@@ -177,6 +177,16 @@ def test_events_that_were_rolled_back_can_be_applied_again(spark, source, store)
     assert rows(JOBS["apply_batch_orders"](spark, source, store)) == applied
 
 
+def test_the_mart_notices_events_dated_before_the_instant_it_has_reached(spark, source, store):
+    orders = [version(key, key, 0, shipping_city=city) for key, city in enumerate(["Narva", "Tartu"])]
+    items = [version(key, key, 0, order_id=key, quantity=2) for key in range(2)]
+    write_shop(source, order_versions=orders, item_versions=items, order_feed=[event(1, "drop", 0, 1, landed=9)])
+    mart.incremental_sales_mart(spark, source, store, to=str(hour(5)))
+    JOBS["apply_batch_orders"](spark, source, store)
+    cells = mart.incremental_sales_mart(spark, source, store, to=str(hour(10)))
+    assert rows(cells.select("shipping_city", "units", "outcome")) == [("Narva", None, "deleted"), ("Tartu", 2, "kept")]
+
+
 def test_a_stopped_refresh_goes_on_with_its_next_step(spark, tangled, tangled_dir, store):
     with stopped_at_commit(2, published=True):
         refresh.end_to_end_refresh(spark, tangled_dir, store)
