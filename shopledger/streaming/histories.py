@@ -32,7 +32,7 @@ def stream_apply_orders(
 def stream_apply_all_tables(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep all three histories up to date, in one commit per micro-batch; returns every version's keys and validity.
+    """Keep all three histories up to date, in one commit per micro-batch; returns them stacked in one table.
 
     Items capture catalogue prices, and an order's drop closes its items, also those that land after the drop.
     """
@@ -47,4 +47,4 @@ def stream_apply_all_tables(
 
     events = by_table({table: read_stream(shop, table.feed, pace) for table in VERSIONED_TABLES})
     run_stream(shop, "apply_all_tables", events, apply, pace)
-    return shop.across_histories(lambda table, history: history.select("id", "entity_id", "valid_from", "valid_until"))
+    return shop.across_histories(lambda table, history: history)

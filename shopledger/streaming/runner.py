@@ -56,7 +56,10 @@ def timely_events(feed: DataFrame) -> DataFrame:
     # An event dated after its own landing counts, but must not push the watermark past events still to come.
     ahead = F.col("chg_at") > F.col("landed_at")
     watermarked = events.where(~ahead).withWatermark("event_time", _WATERMARK).unionByName(events.where(ahead))
-    return watermarked.dropDuplicates(["change_id", "event_time"])
+    # Copies are first merged per input split, so that a flood of one event does not meet in one task.
+    event = ["change_id", "event_time"]
+    per_split = watermarked.withColumn("_split", F.spark_partition_id()).dropDuplicates([*event, "_split"])
+    return per_split.drop("_split").dropDuplicates(event)
 
 
 def run_stream(

@@ -12,10 +12,10 @@ from shopledger.operators.deliveries import unseen
 from shopledger.operators.events import stored_state
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, last_known, running_max
-from shopledger.operators.skew import having_key_in, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, hot_keys, lookup
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
-from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, timely_events
+from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
 from shopledger.streaming.tables import LiveTable
 
 # Per user: the version or create that it starts from, and the newest change of each contact column.
@@ -34,6 +34,7 @@ SESSIONS = LiveTable(
 
 _SEEN_EVENTS = "user_contact_events"
 _WAITING = "user_contact_changes_waiting"
+_SEEN_CHANGES = "profile_change_events"
 
 
 def stream_current_users(
@@ -54,7 +55,9 @@ def stream_current_users(
         users = materialize(_merged_contacts(known))
         new = unseen(batch.where(F.col("op") == "change"), store.read_if_any(_SEEN_EVENTS), "change_id")
         starts = users.select("entity_id", "origin.start")
-        changes = lookup(stack([new, store.read_if_any(_WAITING)]), starts, "entity_id", spread_by="change_id")
+        waiting = store.read_if_any(_WAITING)
+        hot = hot_keys(stack([batch, waiting]), "entity_id")
+        changes = lookup(stack([new, waiting]), starts, "entity_id", hot=hot, spread_by="change_id")
         counts = (F.col("chg_at") >= F.col("start")).eqNullSafe(True)
         store.together(
             [
@@ -81,17 +84,27 @@ def stream_change_bursts(
     """Detect bursts: two or more profile changes of one account, each at most ``gap_hours`` after the one before.
 
     Sessions are kept in a table and merged with each micro-batch, so a burst shows while it is
-    still going on, and a late change that bridges two sessions joins them.
+    still going on, and a late change that bridges two sessions joins them. Changes that land more
+    than a week after their stamp do not count.
     """
     shop = Shop(spark, source_dir, store_dir)
+    store = shop.store
 
     def update(batch: DataFrame) -> None:
-        earlier = None
-        if shop.store.has(SESSIONS.name):
-            earlier = materialize(having_key_in(SESSIONS.read(shop.store), batch, "entity_id"))
-        SESSIONS.upsert(shop.store, merged_sessions(stack([batch, earlier]), gap_hours), withdrawing=earlier)
+        new = unseen(batch, store.read_if_any(_SEEN_CHANGES), "change_id")
+        earlier = SESSIONS.rows_of(store, batch, "entity_id")
+        earlier = None if earlier is None else materialize(earlier)
+        sessions = merged_sessions(stack([new, earlier]), gap_hours, hot_keys(stack([batch, earlier]), "entity_id"))
+        store.together(
+            [
+                lambda: SESSIONS.upsert(store, sessions, withdrawing=earlier),
+                lambda: store.append(_SEEN_CHANGES, batch.select("change_id")),
+            ]
+        )
 
-    changes = timely_events(read_stream(shop, USERS.feed, pace).where(F.col("op") == "change")).select(
+    feed = read_stream(shop, USERS.feed, pace)
+    changes = feed.where((F.col("op") == "change") & in_time()).select(
+        "change_id",
         "entity_id",
         F.col("chg_at").alias("first_at"),
         F.col("chg_at").alias("last_at"),
@@ -99,16 +112,16 @@ def stream_change_bursts(
         F.col("email").isNotNull().cast("int").alias("email_changes"),
     )
     run_stream(shop, SESSIONS.name, changes, update, pace)
-    return SESSIONS.read(shop.store).where(F.col("changes") > 1)
+    return SESSIONS.read(store).where(F.col("changes") > 1)
 
 
-def merged_sessions(sessions: DataFrame, gap_hours: int) -> DataFrame:
+def merged_sessions(sessions: DataFrame, gap_hours: int, hot: HotKeys) -> DataFrame:
     """Join the sessions of an account that overlap or lie at most ``gap_hours`` apart."""
     totals = [F.max("last_at").alias("last_at"), *(F.sum(name).alias(name) for name in ("changes", "email_changes"))]
     distinct = sessions.groupBy("entity_id", "first_at").agg(*totals)
     continues = F.col("first_at") <= F.col("reached") + duration(hours=gap_hours)
     chained = (
-        Ordered.of(distinct, ["entity_id"], ["first_at"], hot_keys(sessions, "entity_id"))
+        Ordered.of(distinct, ["entity_id"], ["first_at"], hot, costly=True)
         .scan(reached=running_max("last_at", before=True))
         .scan(start=last_known(F.when(continues, None).otherwise(F.col("first_at"))))
     )
