@@ -31,21 +31,19 @@ def compacted(table: VersionedTable, history: DataFrame) -> DataFrame:
     Versions that are never in force are left out. ``merged_rows`` is the length of the run.
     """
     starts_as, ends_as = (F.struct(F.col(end).alias("at"), *table.attributes) for end in ("valid_from", "valid_until"))
-    runs = (
+    starts_run, ends_run = F.col("starts_run"), F.col("ends_run")
+    edge = F.struct("id", "valid_from", "number")
+    # With the inner rows of each run left out, a run's last row follows its first, or is its first.
+    edges = (
         Ordered.of(history.where(has_length()), ["entity_id"], ["id"])
-        .scan(before=previous(ends_as))
-        .scan(run=last_known(F.when(~starts_as.eqNullSafe(F.col("before")), F.col("id"))))
+        .scan(before=previous(ends_as), after=following(starts_as), number=running_count())
+        .with_columns(starts_run=~starts_as.eqNullSafe(F.col("before")), ends_run=~ends_as.eqNullSafe(F.col("after")))
+        .where(starts_run | ends_run)
+        .scan(edge_before=previous(edge))
     )
-    merged = (
-        runs.rows()
-        .groupBy("run", "entity_id", *table.attributes)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_until", "id").alias("valid_until"),
-            F.count("*").alias("merged_rows"),
-        )
-    )
-    return merged.withColumnRenamed("run", "id")
+    first = F.when(starts_run, edge).otherwise(F.col("edge_before"))
+    whole = {"id": first["id"], "valid_from": first["valid_from"], "merged_rows": F.col("number") - first["number"] + 1}
+    return edges.rows().where(ends_run).withColumns(whole).select(*table.columns, "merged_rows")
 
 
 def rolled_back(history: DataFrame, to: Column) -> DataFrame:

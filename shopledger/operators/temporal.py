@@ -22,7 +22,8 @@ from shopledger.scratch import materialize
 
 CROWDED_VERSIONS = 256
 
-_TIME_BITS = 60
+# Microseconds to a time after every stamp.
+_END_OF_TICKS = 1 << 60
 
 
 def validity_edges(versions: DataFrame) -> DataFrame:
@@ -114,30 +115,27 @@ def _highest_in_force(instants: DataFrame, versions: DataFrame, hot: HotKeys) ->
     running maximum towards the edge finds the best part over an instant (a centred interval tree).
     """
 
-    def place(level: Column, time: Column) -> Column:
-        block = shifted_right(time, level)
-        return F.struct(
-            F.struct(level.alias("level"), block.alias("number")).alias("block"),
-            F.when(is_odd(block), -time).otherwise(time).alias("position"),
-        )
+    def place(time: Column) -> Column:
+        block = shifted_right(time, F.col("level"))
+        return F.struct(block.alias("block"), F.when(is_odd(block), -time).otherwise(time).alias("position"))
 
     def ticks(stamp: str) -> Column:
-        return F.coalesce(microseconds_between(start_of_time(), F.col(stamp)), F.lit(1 << _TIME_BITS))
-
-    first, last = ticks("valid_from"), ticks("valid_until") - 1
-    cut = bit_length(first.bitwiseXOR(last)) - 1
-    intervals = versions.select("entity_id", "valid_from", "valid_until", "version")
-    wanted = having_key_in(intervals, instants, "entity_id", hot)
-    parts = wanted.select("entity_id", "version", F.inline(F.array(place(cut, first), place(cut, last))))
-    probes = instants.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)))).select(
-        *instants.columns, F.inline(F.array(place(F.col("level"), ticks("at"))))
+        return F.coalesce(microseconds_between(start_of_time(), F.col(stamp)), F.lit(_END_OF_TICKS))
+
+    first, last = F.col("first"), F.col("last")
+    parts = materialize(
+        having_key_in(versions.select("entity_id", "valid_from", "valid_until", "version"), instants, "entity_id", hot)
+        .withColumns({"first": ticks("valid_from"), "last": ticks("valid_until") - 1})
+        .withColumn("level", bit_length(first.bitwiseXOR(last)) - 1)
+        .select("entity_id", "version", "version.id", "level", F.inline(F.array(place(first), place(last))))
     )
-    rows = stack([parts.withColumn("id", F.col("version.id")), probes])
-    swept = Ordered.of(rows, ["entity_id"], ["block", "position", "at", "id"], hot).scan(
-        best=running_max(F.when(F.col("at").isNull(), F.struct("block", "version")))
+    levels = parts.select("entity_id", "level").distinct()
+    probes = lookup(instants.withColumn("tick", ticks("at")), levels, "entity_id", "inner", hot).select(
+        *instants.columns, "level", F.inline(F.array(place(F.col("tick"))))
     )
-    hits = swept.rows().where(F.col("at").isNotNull() & (F.col("best.block") == F.col("block")))
-    return hits.groupBy(*instants.columns).agg(F.max("best.version").alias("version"))
+    block, order = ["entity_id", "level", "block"], ["position", "at", "id"]
+    swept = Ordered.of(stack([parts, probes]), block, order, None if hot else {}).scan(best=running_max("version"))
+    return swept.rows().dropna(subset="at").groupBy(*instants.columns).agg(F.max("best").alias("version"))
 
 
 def _crowded_keys(left: DataFrame, right: DataFrame, key: str, limit: int) -> DataFrame | None:
@@ -160,15 +158,24 @@ def _block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def starts_within(points: DataFrame, intervals: DataFrame, point: str, interval: str) -> DataFrame:
         # An interval is the union of at most two aligned blocks per power of two, and a point lies in one of each size.
-        level = F.explode(F.sequence(F.lit(0), F.lit(span.bit_length())))
-        low = -shifted_right(-second(f"_{interval}_from"), F.col("_level"))
-        high = shifted_right(second(f"_{interval}_until") + 1, F.col("_level"))
-        own = F.array_compact(F.array(F.when(is_odd(low), low), F.when(is_odd(high), high - 1)))
-        blocks = intervals.withColumn("_level", level).where(low < high).withColumn("_block", F.explode(own))
-        probes = points.withColumn("_level", level).withColumn(
-            "_block", shifted_right(second(f"_{point}_from"), F.col("_level"))
+        start, end, level = F.col("_start"), F.col("_end"), F.col("_level")
+        low, high = -shifted_right(-start, level), shifted_right(end, level)
+        blocks = (
+            intervals.withColumns({"_start": second(f"_{interval}_from"), "_end": second(f"_{interval}_until") + 1})
+            .withColumn("_level", F.explode(F.sequence(F.lit(0), bit_length(end - start) - 1)))
+            .where(low < high)
+            .withColumn("_block", F.explode(F.array(F.when(is_odd(low), low), F.when(is_odd(high), high - 1))))
+            .dropna(subset="_block")
+            .drop("_start", "_end")
+        )
+        probes = (
+            points.withColumn("_start", second(f"_{point}_from"))
+            .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(span.bit_length()))))
+            .withColumn("_block", shifted_right(start, level))
         )
-        return lookup(probes, blocks, [key, "_level", "_block"], "inner").drop("_level", "_block")
+        # Spark's size estimate overlooks the fan-out, and would have it broadcast one of the sides.
+        pairs = lookup(probes, blocks.hint("shuffle_merge"), [key, "_level", "_block"], "inner")
+        return pairs.drop("_start", "_level", "_block")
 
     left_is_later = F.col("_left_from") >= F.col("_right_from")
     return stack(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.bits import power_of_two
 from shopledger.functions.measures import MONEY, amount, money
-from shopledger.functions.times import day, month_number
+from shopledger.functions.times import day, first_midnight, month_number
 from shopledger.model import FIRST_DAY, LAST_DAY
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, remaining_bits
@@ -64,7 +64,7 @@ def _at_month_ends(history: DataFrame, values: Sequence[str], first: date, month
     """The versions that count at some month end. Bit k of ``ends`` stands for the end of month k, from 0."""
 
     def ends_before(stamp: str) -> Column:
-        just_before = F.col(stamp) - F.expr("INTERVAL 1 MICROSECOND")
+        just_before = F.date_sub(first_midnight(F.col(stamp)), 1)
         passed = F.coalesce(month_number(just_before) - month_number(day(first)), F.lit(months))
         return power_of_two(F.greatest(F.least(passed, F.lit(months)), F.lit(0))) - 1
 

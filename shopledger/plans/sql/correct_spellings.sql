@@ -1,4 +1,5 @@
-WITH cities AS (SELECT unnest(['Tallinn', 'Tartu', 'Narva', 'Pärnu', 'Viljandi', 'Võru', 'Kuressaare', 'Jõhvi']) AS name),
+WITH
+cities AS (SELECT unnest(['Tallinn', 'Tartu', 'Narva', 'Pärnu', 'Viljandi', 'Võru', 'Kuressaare', 'Jõhvi']) AS name),
 shipping_cities AS (SELECT unnest(['Tallinn', 'Tartu', 'Narva', 'Pärnu', 'Jõhvi']) AS name),
 statuses AS (SELECT unnest(['pending', 'paid', 'shipped', 'delivered', 'cancelled']) AS name)
 SELECT 'users' AS table_name, (SELECT max(id) FROM user_versions) + row_number() OVER (ORDER BY entity_id) AS id,

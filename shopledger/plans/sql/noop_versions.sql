@@ -1,5 +1,6 @@
 SELECT 'users' AS table_name, id, entity_id, lag(id) OVER chain AS previous_id, valid_from
-FROM (SELECT *, (first_name, last_name, email, telephone, age, gender, city, registration_date) AS content FROM user_versions)
+FROM (SELECT *, (first_name, last_name, email, telephone, age, gender, city, registration_date) AS content
+      FROM user_versions)
 WINDOW chain AS (PARTITION BY entity_id ORDER BY id)
 QUALIFY content IS NOT DISTINCT FROM lag(content) OVER chain
 UNION ALL

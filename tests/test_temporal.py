@@ -51,3 +51,10 @@ def test_overlap_join_finds_each_pair_once(spark, crowded_versions):
     expected = [(a, b, start, None if end == NEVER else end) for a, b, start, end in pairs if start < end]
     joined = overlap_join(frame(spark, left, "key", "a"), frame(spark, right, "key", "b"), "key", crowded_versions)
     assert_same_rows(joined.select("a", "b", "valid_from", "valid_until").collect(), expected)
+
+
+def test_blocks_of_time_are_never_broadcast(spark, capsys):
+    left, right = (frame(spark, random_versions(5, 30), "key", name) for name in "ab")
+    overlap_join(left, right, "key", crowded_versions=3).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
