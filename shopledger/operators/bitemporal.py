@@ -27,6 +27,9 @@ from shopledger.operators.ordered import (
 from shopledger.operators.skew import HotKeys
 from shopledger.scratch import materialize
 
+# An event of a very large entity passes through about this many times more block sizes than a usual one.
+LARGE_ENTITY_WEIGHT = 10
+
 
 def belief_periods(events: DataFrame, order: Sequence[str], values: Sequence[str], hot: HotKeys) -> DataFrame:
     """One row per event and longest period, ``known_from`` to ``known_until``, with one believed ``valid_until``.

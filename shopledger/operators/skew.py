@@ -33,24 +33,25 @@ _SALT = "_salt"
 HotKeys = dict[int, float]
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> HotKeys:
     """The keys that have too many rows for one task, estimated from a sample of the key columns.
 
     A key is hot if it has more rows than the setting allows and more than a task's even share, so
     there are fewer hot keys than shuffle partitions. The answer only steers how work is spread and
     never affects a result. To avoid computing a costly input twice, ask about the table it comes from.
+    Where a row of a large key costs ``weight`` times as much as others, the even share is that much smaller.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     if input_bytes(rows) < limit * _TABLE_BYTES_PER_HOT_ROW:
         return {}
-    partitions = shuffle_partitions(spark)
+    most = shuffle_partitions(spark) * weight
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     large = sample.rollup("key").count().where(F.col("count") > limit * fraction)
-    sizes = dict(large.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    sizes = dict(large.orderBy(F.desc("count")).limit(most + 1).collect())
     total = sizes.pop(None, 0)
-    hot = {key: size / total for key, size in sizes.items() if size * partitions > total}
+    hot = {key: size / total for key, size in sizes.items() if size * most > total}
     if hot:
         _log.info("%d hot values of %s hold %.0f%% of the rows", len(hot), ", ".join(keys), 100 * sum(hot.values()))
     return hot

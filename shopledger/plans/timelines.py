@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import amount, money, ratio
 from shopledger.functions.times import day, first_midnight, month_start, seconds_between
 from shopledger.model import CLOSING_DAY, FIRST_DAY, ORDERS, VALIDITY
-from shopledger.operators.bitemporal import belief_periods
+from shopledger.operators.bitemporal import LARGE_ENTITY_WEIGHT, belief_periods
 from shopledger.operators.ordered import Ordered, following, previous, running_sum
 from shopledger.operators.quantiles import quantile, with_positions
 from shopledger.operators.skew import hot_keys
@@ -155,8 +155,7 @@ def bitemporal_status_history(spark: SparkSession, source_dir: str, store_dir: s
         F.array_position(F.lit(list(ORDERS.ops)), F.col("op")).alias("phase"),
         F.when(F.col("op") != "drop", F.col("status")).alias("status"),
     ).distinct()
-    periods = belief_periods(
-        events, ["chg_at", "phase", "change_id"], ["change_id", "status", "chg_at"], hot_keys(about_status, "entity_id")
-    )
+    hot = hot_keys(about_status, "entity_id", weight=LARGE_ENTITY_WEIGHT)
+    periods = belief_periods(events, ["chg_at", "phase", "change_id"], ["change_id", "status", "chg_at"], hot)
     statuses = periods.dropna(subset="status").withColumnRenamed("chg_at", "valid_from")
     return statuses.select("change_id", "known_from", "known_until", "entity_id", "status", *VALIDITY)
