@@ -1,9 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from shopledger import cli
 from shopledger.jobs import JOBS
+from shopledger.scratch import SHARED_FOLDER_SETTING
 from tests.shops import event, version, write_shop
 
 
@@ -34,3 +37,10 @@ def test_help_names_and_describes_every_job():
 def test_wrong_arguments_are_refused(words):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(words)
+
+
+def test_a_run_leaves_no_intermediate_tables(spark, tangled_dir, store):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.glob("*/*"))
+    run(spark, "product_abc", tangled_dir, store)
+    assert set(shared.glob("*/*")) == before

@@ -61,8 +61,9 @@ def test_page_rank_with_large_baskets(spark, members):
     assert_exact_page_rank(page_rank(stored, large=5), members)
 
 
-def test_product_centrality(spark, data_dir):
-    source = str(data_dir / "sf0.001")
+@pytest.mark.parametrize("is_faulty", [False, True])
+def test_product_centrality(is_faulty, spark, data_dir, tangled_dir):
+    source = tangled_dir if is_faulty else str(data_dir / "sf0.001")
     assert_exact_page_rank(product_centrality(spark, source), sql_rows(source, "FROM members"))
 
 
