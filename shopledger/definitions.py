@@ -19,4 +19,5 @@ def with_terms(statement: str) -> str:
 
 def definitions() -> dict[str, str]:
     """The complete statement of each job that has one, by job name."""
-    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = [path for jobs in ("plans", "streaming") for path in sorted(_PACKAGE.glob(f"{jobs}/sql/*.sql"))]
+    return {path.stem: with_terms(path.read_text(encoding="utf-8")) for path in paths}

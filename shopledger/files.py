@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_FOOTERS = 48
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,11 +21,41 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def input_rows(rows: DataFrame) -> int | None:
+    """How many rows the files hold that ``rows`` reads; None unless a few Parquet footers tell it."""
+    paths = rows.inputFiles()
+    if len(paths) > _MAX_FOOTERS or not all(path.endswith(".parquet") for path in paths):
+        return None
+    return sum(_footer_rows(rows.sparkSession, path) for path in paths)
+
+
+@lru_cache(maxsize=4096)
+def _footer_rows(spark: SparkSession, uri: str) -> int:
+    java = spark._jvm
+    location = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
+    files = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(files.fromPath(location, spark._jsc.hadoopConfiguration()))
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its full URI."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -61,3 +94,9 @@ class OwnFolder:
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

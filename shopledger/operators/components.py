@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and any chain length.
 
 Edges always point from a ``node`` to a lower ``parent``. Each pass lets every edge jump to its
-parent's lowest parent, which shortens chains geometrically, and then merges within each partition
+parent's lowest parent, which shortens chains geometrically, and then merges within each chunk of edges
 whatever is connected there. It ends when every component is a star around its lowest node. This
 follows the large-star and small-star method of Kiveris et al. (2014).
 """
@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.frames import stack
 from shopledger.operators.skew import lookup
-from shopledger.scratch import materialize
+from shopledger.scratch import Passes
 
+CHUNK_EDGES = 1_000_000
 
-def lowest_connected(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that is not the lowest of its component, that lowest node as ``parent``."""
-    forest = materialize(_merged_locally(edges))
+
+def lowest_connected(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """For each ``node`` that is not the lowest of its component, that lowest node as ``parent``.
+
+    A task holds about ``chunk_edges`` edges at a time, however large its partition is.
+    """
+    passes = Passes(edges.sparkSession)
+    forest = passes.materialize(_merged_locally(edges, chunk_edges))
     while not _only_stars(forest):
         grandparents = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         target = F.coalesce("grandparent", "parent").alias("parent")
         jumped = lookup(forest, grandparents, "parent").select("node", target)
-        # A local merge leaves a node one edge per partition, so no node is hot in this shuffle.
-        forest = materialize(_merged_locally(jumped.repartition("node")))
+        # A local merge leaves a node one edge per chunk, so no node is hot in this shuffle.
+        by_node = jumped.repartition("node").sortWithinPartitions("node")
+        forest = passes.materialize(_merged_locally(by_node, chunk_edges))
     return forest
 
 
@@ -39,22 +46,35 @@ def _only_stars(forest: DataFrame) -> bool:
     return roles.where("unfinished").isEmpty()
 
 
-def _merged_locally(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by stars that connect the same nodes."""
+def _merged_locally(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Replace each chunk of edges by stars that connect the same nodes.
 
-    # Defined here so that it is sent to the executors by value.
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    The edge of a chunk's last node moves on to the next chunk, so a node's adjacent edges always merge.
+    """
+
+    # Defined here so that they are sent to the executors by value.
+    def stars(pairs: np.ndarray) -> np.ndarray:
+        nodes, ends = np.unique(pairs, return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
-        is_child = root != np.arange(len(nodes))
-        yield pa.record_batch([nodes[is_child], nodes[root[is_child]]], names=["node", "parent"])
+        return np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), chunk_edges):
+                parts.append(np.stack([column.to_numpy() for column in batch.slice(start, chunk_edges).columns]))
+                held += parts[-1].shape[1]
+                if held >= chunk_edges:
+                    merged = stars(np.concatenate(parts, axis=1))
+                    moves_on = merged[0] == parts[-1][0, -1]
+                    yield pa.record_batch(list(merged[:, ~moves_on]), names=["node", "parent"])
+                    parts, held = [merged[:, moves_on]], 0
+        if parts:
+            yield pa.record_batch(list(stars(np.concatenate(parts, axis=1))), names=["node", "parent"])
 
     return edges.select("node", "parent").mapInArrow(merge, "node bigint, parent bigint")

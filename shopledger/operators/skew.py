@@ -15,15 +15,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.files import input_bytes
+from shopledger.files import input_bytes, input_rows
 from shopledger.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
 HOT_ROWS_SETTING = "spark.shopledger.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 400_000
 
-# A key with a third of the rows, at about 13 stored bytes each: smaller inputs are not worth sampling.
+# Inputs with more bytes for each allowed row are sampled without a look at their footers.
 _TABLE_BYTES_PER_HOT_ROW = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
@@ -43,7 +43,7 @@ def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> HotKeys:
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if input_bytes(rows) < limit * _TABLE_BYTES_PER_HOT_ROW:
+    if _reads_at_most(rows, limit):
         return {}
     most = shuffle_partitions(spark) * weight
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
@@ -107,6 +107,14 @@ def having_key_in(facts: DataFrame, wanted: DataFrame, key: str, hot: HotKeys |
     return lookup(facts, wanted.select(key).distinct(), key, "left_semi", hot)
 
 
+def _reads_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether the input is known to have at most ``limit`` rows. Few bytes do not show that: repeats compress well."""
+    if input_bytes(rows) >= limit * _TABLE_BYTES_PER_HOT_ROW:
+        return False
+    count = input_rows(rows)
+    return count is not None and count <= limit
+
+
 def _parts(keys: Sequence[str], hot: HotKeys, partitions: int) -> Column:
     """Into how many parts a row's key is split: a power of two in line with its share, so the total stays small."""
     tiers = defaultdict(list)

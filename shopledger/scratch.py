@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,17 +34,42 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/shopledger-{spark.sparkContext.applicationId}", purpose)
 
 
+def step_folder(spark: SparkSession) -> OwnFolder:
+    """A new place that is removed at the end of the enclosing ``temporary_steps``, or else of the application."""
+    return OwnFolder(spark, (_temporary.get() or _steps_until_exit(spark)).path, "step")
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table, and continue from that table (in session ``reader``, if given).
 
     This cuts the lineage. Unlike a checkpoint, the table lets later steps prune columns and shows
-    Spark its true size when a join strategy is chosen.
+    Spark its true size when a join strategy is chosen. It lies in a ``step_folder``.
     """
     spark = reader or rows.sparkSession
-    temporary = _temporary.get()
-    folder = OwnFolder(spark, temporary.path, "step") if temporary else new_folder(spark, "step")
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _written(rows, step_folder(spark), spark)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    folder = step_folder(spark)
+    with temporary_steps(spark):
+        return _written(compute(), folder, spark)
+
+
+class Passes:
+    """The tables of a loop in which each pass needs only the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[OwnFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next pass. Its predecessor stays readable; older ones are removed."""
+        self._folders.append(step_folder(self._spark))
+        table = _written(rows, self._folders[-1], self._spark)
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
+        return table
 
 
 @contextmanager
@@ -56,3 +82,15 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(token)
         folder.remove()
+
+
+@lru_cache(maxsize=16)
+def _steps_until_exit(spark: SparkSession) -> OwnFolder:
+    folder = new_folder(spark, "steps")
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnFolder, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return reader.read.schema(rows.schema).parquet(folder.path)
