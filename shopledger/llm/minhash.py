@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import (
@@ -29,6 +29,7 @@ from shopledger.llm.arrays import (
     binary_column,
     bounds_of,
     joined_bytes,
+    list_column,
     matrix_column,
     mix,
     ranges,
@@ -43,10 +44,10 @@ from shopledger.operators.frames import stack
 from shopledger.scratch import materialize
 
 _SKETCHES = (
-    "row struct<doc_id: bigint, text_hash: bigint>, n_bytes bigint, n_shingles bigint, "
+    "row struct<doc_id: bigint, text_hash: bigint>, load bigint, n_shingles bigint, "
     "set_hash binary, signature binary, buckets array<bigint>"
 )
-# Towards the size of a block, a short text counts as this long.
+# In a block, a text has the load of one document for each started stretch of this length.
 _DOCUMENT_BYTES = 4096
 _SMALL_BUCKET = 8
 _STANDARD_ERRORS = 5
@@ -185,11 +186,11 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame:
     """Edges that connect the same documents as all confirmed candidate pairs would."""
     members = _bucket_members(originals, method)
-    blocks = members.where(F.col("rank") == 1).select("node", "block")
-    signed = materialize(attach(originals.select("node", "row", "signature"), blocks, "node", "inner").distinct())
-    wanted_texts = documents_by_key(texts.select("row.doc_id", "text"), signed.select("row"), "left_semi")
-    distinct_texts = wanted_texts.select(row_key().alias("row"), "text").dropDuplicates(["row"])
-    candidates = materialize(distinct_texts.join(signed, "row").drop("row"))
+    homes = members.where(F.col("rank") == 1).select("node", "home")
+    signed = attach(originals.select("node", "row", "load", "signature"), homes, "node", "inner")
+    signed = materialize(signed.distinct())
+    wanted_texts = attach(texts, signed.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    candidates = materialize(wanted_texts.join(signed, "row").select("node", "signature", "text"))
 
     def confirmed(meetings: DataFrame) -> DataFrame:
         cells = attach(candidates, meetings, "node", "inner")
@@ -197,52 +198,73 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
 
     chosen = (F.col("rank") == 1) | (F.col("rank") == 2) & (F.col("size") > _SMALL_BUCKET)
     forest = lowest_connected(confirmed(members.where(chosen).select("node", "cell", F.col("node").alias("component"))))
-    labelled = attach(members.select("bucket", "node", "block"), forest, "node")
-    labelled = labelled.select("bucket", "node", "block", F.coalesce("parent", "node").alias("component"))
-    tiles = _open_tiles(labelled, signed.select("node", "signature"), method)
-    meetings = map_groups(tiles, "tile", partial(_screen, method), "node bigint, cell bigint, component bigint")
-    return stack([forest, confirmed(materialize(meetings.distinct()))])
+    unsettled = _unsettled_members(members, forest, method)
+    if unsettled.isEmpty():
+        return forest
+    tiles = _tiles(attach(unsettled, _blocks(unsettled, signed, method), "node", "inner"))
+    screened = map_groups(tiles, "tile", partial(_screen, method), "node bigint, component bigint, cells array<bigint>")
+    lists = screened.groupBy("node", "component").agg(F.flatten(F.collect_set("cells")).alias("cells"))
+    meetings = lists.select("node", "component", F.explode(F.array_distinct("cells")).alias("cell"))
+    return stack([forest, confirmed(materialize(meetings))])
 
 
 def _bucket_members(originals: DataFrame, method: MinHash) -> DataFrame:
     """The members of the buckets that have several.
 
-    A bucket is cut into cells of bounded size. A node's buckets are ranked from the largest, and its cell in
-    that one is its ``block``. Similar documents mostly share blocks, so their texts can travel together.
+    A bucket is cut into cells of bounded load. A node's buckets are ranked from the largest, and its cell in
+    that one is its ``home``.
     """
-    load = F.greatest(F.lit(1), F.ceil(F.col("n_bytes") / _DOCUMENT_BYTES)).alias("load")
-    placed = originals.select("node", load, F.explode("buckets").alias("bucket"))
+    placed = originals.select("node", "load", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
     shared = attach(placed.drop("load"), materialize(buckets.where(F.col("size") > 1)), "bucket", "inner")
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("load") / method.block_size)))
-    cells = shared.select("bucket", "node", "size", cell.alias("cell")).distinct()
+    cells = shared.select("bucket", "node", "size", _part_of("bucket", method).alias("cell")).distinct()
     largest_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
-    ranks = {"rank": F.row_number().over(largest_first), "block": F.first("cell").over(largest_first)}
+    ranks = {"rank": F.row_number().over(largest_first), "home": F.first("cell").over(largest_first)}
     return materialize(cells.withColumns(ranks))
 
 
-def _open_tiles(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
-    """Deal the members of unsettled buckets to tiles, so that any two of different components share a tile.
+def _part_of(group: str, method: MinHash) -> Column:
+    """A name for the node's part of a group, which is cut by its total ``load``."""
+    return F.xxhash64(group, F.pmod(F.xxhash64(group, "node"), F.ceil(F.col("load") / method.block_size)))
 
-    The largest component of a large bucket gets parts of its own, which are not paired with each other.
+
+def _unsettled_members(members: DataFrame, forest: DataFrame, method: MinHash) -> DataFrame:
+    """The members of the buckets that hold unconnected nodes which have not met at home, with their ``component``.
+
+    In a large bucket, the ``main`` component is cut into ``main_parts`` and all others into ``parts``.
     """
-    components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min("block").alias("lowest"), F.max("block").alias("highest")
+    labelled = attach(members.select("bucket", "node", "rank", "home"), forest, "node")
+    labelled = labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+    components = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min("home").alias("lowest"), F.max("home").alias("highest")
     )
     is_large = F.sum("size") > method.block_size
     buckets = components.groupBy("bucket").agg(
         ((F.count("*") > 1) & (F.min("lowest") < F.max("highest"))).alias("unsettled"),
-        F.when(is_large, F.max_by("component", "size")).alias("main"),
+        F.max_by("component", F.struct("size", "component")).alias("main"),
         F.when(is_large, F.ceil(F.max("size") / method.block_size)).otherwise(0).alias("main_parts"),
         F.when(is_large, F.ceil((F.sum("size") - F.max("size")) / method.block_size)).otherwise(1).alias("parts"),
     )
-    unsettled = attach(members, materialize(buckets.where("unsettled")), "bucket", "inner")
-    in_main, spread = F.col("component") == F.col("main"), F.xxhash64("node")
+    unsettled = materialize(buckets.where("unsettled").drop("unsettled"))
+    return materialize(attach(labelled, unsettled, "bucket", "inner"))
+
+
+def _blocks(unsettled: DataFrame, signed: DataFrame, method: MinHash) -> DataFrame:
+    """Each node's ``signature`` and ``block``. The nodes around one component share blocks, and travel together."""
+    families = signed.join(unsettled.groupBy("node").agg(F.min_by("main", "rank").alias("family")), "node")
+    families = materialize(families.select("node", "signature", "family", "load"))
+    loads = materialize(families.groupBy("family").agg(F.sum("load").alias("load")))
+    sized = attach(families.drop("load"), loads, "family", "inner")
+    return materialize(sized.select("node", "signature", _part_of("family", method).alias("block")))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each bucket's members to tiles of two parts. The main component's parts need not meet each other."""
+    in_main, spread = (F.col("component") == F.col("main")) & (F.col("main_parts") > 0), F.xxhash64("node")
     part = F.when(in_main, F.col("parts") + F.pmod(spread, "main_parts")).otherwise(F.pmod(spread, "parts"))
     partners = F.sequence(F.lit(0), F.col("parts") - 1 + F.when(in_main, 0).otherwise(F.col("main_parts")))
     tiles = F.transform(partners, lambda other: F.xxhash64("bucket", F.least(part, other), F.greatest(part, other)))
-    signed = attach(unsettled, signatures, "node", "inner", hot={})
-    return signed.select(F.explode(tiles).alias("tile"), "node", "block", "component", "signature")
+    return members.select(F.explode(tiles).alias("tile"), "node", "home", "block", "component", "signature")
 
 
 def _sketch(method: MinHash, chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -251,7 +273,7 @@ def _sketch(method: MinHash, chunk: pa.RecordBatch) -> Iterator[Columns]:
     sums = [np.diff(np.insert(np.cumsum(values), 0, 0)[bounds]) for values in (shingles, mix(shingles))]
     yield [
         chunk["row"],
-        np.diff(joined_bytes(chunk["text"])[1]),
+        np.diff(joined_bytes(chunk["text"])[1]) // _DOCUMENT_BYTES + 1,
         np.diff(bounds),
         _packed(np.stack(sums, axis=1)),
         _packed(method.signatures_of(minima)),
@@ -260,12 +282,12 @@ def _sketch(method: MinHash, chunk: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _screen(method: MinHash, chunk: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Columns]:
-    """Send each node to the cell of its block and each other block in which it has a plausible, unconnected partner."""
-    nodes, blocks, components = (chunk[name].to_numpy() for name in ("node", "block", "component"))
+    """List, for each node, the cells in which it must meet a plausible partner. A cell is a pair of blocks."""
+    nodes, homes, blocks, components = (chunk[name].to_numpy() for name in ("node", "home", "block", "component"))
     signatures, rows, other_blocks = _unpacked(chunk["signature"]), [], []
     for start, end in pairwise(tiles):
         tile = start + np.argsort(blocks[start:end])
-        apart = (components[tile, None] != components[tile]) & (blocks[tile, None] != blocks[tile])
+        apart = (components[tile, None] != components[tile]) & (homes[tile, None] != homes[tile])
         plausible = method.plausible(signatures[tile], signatures[tile]) & apart
         firsts = run_bounds(blocks[tile])[:-1]
         row, block = np.nonzero(np.logical_or.reduceat(plausible, firsts, axis=1))
@@ -273,8 +295,9 @@ def _screen(method: MinHash, chunk: pa.RecordBatch, tiles: np.ndarray) -> Iterat
         other_blocks.append(blocks[tile[firsts[block]]])
     rows, other_blocks = np.concatenate(rows), np.concatenate(other_blocks)
     lower, higher = np.sort([blocks[rows], other_blocks], axis=0).view(np.uint64)
-    cells = mix(lower * GOLDEN + higher).view(np.int64)
-    yield list(np.unique([nodes[rows], cells, components[rows]], axis=1))
+    bounds = run_bounds(rows)
+    cells = list_column(mix(lower * GOLDEN + higher).view(np.int64), bounds)
+    yield [nodes[rows[bounds[:-1]]], components[rows[bounds[:-1]]], cells]
 
 
 def _confirm(method: MinHash, chunk: pa.RecordBatch, cells: np.ndarray) -> Iterator[Columns]:
