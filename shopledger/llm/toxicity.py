@@ -1,11 +1,12 @@
 """A toxicity classifier regularised by counterfactual logit pairing (Garg et al., 2019).
 
 Abuse often names a group, so a plain classifier learns that the name itself is toxic. Here each labelled
-sentence that names a group is also scored with other groups in its place, and the squared change of the
-logit is added to the loss.
+sentence that names a group is also scored with other groups in its place, and the squared change of its
+raw score is added to the loss.
 
-The model is a logistic regression on the presence of words and word beginnings. Its weights are sparse
-and never negative, so that no amount of harmless text can hide a toxic passage.
+The model is a noisy or over words and word beginnings: a text's raw score z adds up the weights of those
+it has, and it is toxic with probability 1 - exp(-z). Weights are sparse and never negative, so one insult
+is enough, and no amount of harmless text can hide it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _ROW_BITS = 18
 _COUNTED_BYTES = 2 << 20
 _SIEVE = (1 << 18) - 1
 _MAX_SWEEPS = 200
+_NEGLIGIBLE = 1e-3
+_PRIOR_BIAS = 0.1
 
 
 @dataclass(frozen=True)
@@ -42,21 +45,22 @@ class Training:
     """How a model is fitted.
 
     About ``max_examples`` labelled documents at most are drawn, and the ``max_features`` features that point
-    most clearly to toxicity are offered to the model. One bit for each example and feature is collected.
-    ``sparsity`` weighs the sum of the weights, and ``fairness`` the mean squared change of a sentence's logit
-    when one of ``identity_terms`` replaces another; both against the summed log loss.
+    most clearly to toxicity are offered to the model. One bit for each toxic example and feature is collected.
+    The summed log loss gets two penalties. ``sparsity`` weighs each weight, divided by the evidence for its
+    feature, so that rare words cannot memorise wrong labels. ``fairness`` weighs the mean squared change of a
+    sentence's raw score when one of ``identity_terms`` replaces another.
     """
 
     max_examples: int = 100_000
     max_features: int = 4096
-    sparsity: float = 0.5
+    sparsity: float = 15.0
     fairness: float = 5.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted ``features``, their ``weights``, and the logit of a text that has none of them."""
+    """Sorted ``features``, their ``weights``, and the raw score of a text that has none of them."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -67,12 +71,12 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = [self._logits(chunk[0]) for chunk in chunks(pa.record_batch([texts], names=["text"]))]
-            return pa.array(_sigmoid(np.concatenate([[], *logits])))
+            raw = [self._raw_scores(chunk[0]) for chunk in chunks(pa.record_batch([texts], names=["text"]))]
+            return pa.array(-np.expm1(-np.concatenate([[], *raw])))
 
         return toxicity(F.make_valid_utf8(text))
 
-    def _logits(self, texts: pa.Array) -> np.ndarray:
+    def _raw_scores(self, texts: pa.Array) -> np.ndarray:
         rows, columns = _occurrences(texts, self.features)
         return self.bias + np.bincount(rows, self.weights[columns], len(texts))
 
@@ -86,11 +90,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     with temporary_steps(documents.sparkSession):
         examples = _examples(documents, labels, training.max_examples)
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        features = _telling_features(examples, n_examples, n_toxic, training.max_features)
-        design = map_chunks(examples, partial(_presence_bits, features), "toxic boolean, bits binary").toArrow()
+        telling = _telling_features(examples, n_examples, n_toxic, training.max_features)
+        features, clean, evidence = (column.to_numpy() for column in telling.columns)
+        toxic = map_chunks(examples.where("toxic"), partial(_presence_bits, features), "bits binary").toArrow()
         penalty = _counterfactual_penalty(examples, features, training)
-    bits = joined_bytes(design["bits"].combine_chunks())[0].reshape(len(design), math.ceil(len(features) / 8))
-    weights, bias = _fit(bits, design["toxic"].to_numpy(), penalty, len(features), training.sparsity)
+    bits = joined_bytes(toxic["bits"].combine_chunks())[0].reshape(n_toxic, math.ceil(len(features) / 8))
+    weights, bias = _fit(bits, n_examples - n_toxic, clean + training.sparsity / evidence, penalty)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -134,7 +139,7 @@ def _presence(texts: pa.Array, features: np.ndarray) -> np.ndarray:
 
 
 def _presence_bits(features: np.ndarray, chunk: pa.RecordBatch) -> Iterator[Columns]:
-    yield [chunk["toxic"], [row.tobytes() for row in np.packbits(_presence(chunk["text"], features), axis=1)]]
+    yield [[row.tobytes() for row in np.packbits(_presence(chunk["text"], features), axis=1)]]
 
 
 def _count_features(chunk: pa.RecordBatch) -> Iterator[Columns]:
@@ -146,15 +151,19 @@ def _count_features(chunk: pa.RecordBatch) -> Iterator[Columns]:
     yield [hashes[bounds[:-1]], np.diff(bounds), toxic]
 
 
-def _telling_features(examples: DataFrame, n_examples: int, n_toxic: int, count: int) -> np.ndarray:
-    """The features whose examples are most surely more toxic than all examples, by likelihood ratio."""
+def _telling_features(examples: DataFrame, n_examples: int, n_toxic: int, count: int) -> pa.Table:
+    """The sorted features whose examples are most surely more toxic than usual.
+
+    Each comes with its number of ``clean`` examples, and the log likelihood ratio as ``evidence``.
+    """
     parts = map_chunks(examples, _count_features, "feature bigint, examples bigint, toxic bigint", _COUNTED_BYTES)
     totals = parts.groupBy("feature").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
     usual, toxic, clean = (n_toxic + 0.5) / (n_examples + 1), F.col("toxic"), F.col("examples") - F.col("toxic")
     rate = (toxic + usual) / (F.col("examples") + 1)
     evidence = toxic * F.log(rate / usual) + clean * F.log((1 - rate) / (1 - usual))
-    best = totals.where((rate > usual) & (toxic > 1)).orderBy(evidence.desc(), "feature").limit(count)
-    return np.sort(np.array([row["feature"] for row in best.collect()], np.int64))
+    telling = totals.where((rate > usual) & (toxic > 1) & (evidence > 0))
+    ranked = telling.select("feature", clean.alias("clean"), evidence.alias("evidence"))
+    return ranked.orderBy(F.desc("evidence"), "feature").limit(count).toArrow().sort_by("feature")
 
 
 def _counterfactual_penalty(examples: DataFrame, features: np.ndarray, training: Training) -> dict[int, Counter]:
@@ -183,43 +192,38 @@ def _counterfactual_penalty(examples: DataFrame, features: np.ndarray, training:
     return penalty
 
 
-def _fit(
-    bits: np.ndarray, toxic: np.ndarray, penalty: dict[int, Counter], n_features: int, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """Minimise the penalised log loss by Newton steps on one weight at a time, the most telling first.
+def _fit(bits: np.ndarray, n_clean: int, costs: np.ndarray, penalty: dict[int, Counter]) -> tuple[np.ndarray, float]:
+    """Minimise the penalised log loss, which is convex, by Newton steps on one weight at a time.
 
-    One harmless empty text is added to the examples, which keeps the bias finite.
+    ``bits`` has the features of each toxic example. The loss of a clean example is just its raw score, so
+    the clean examples are part of each weight's linear ``costs``. Most sweeps skip the weights that are zero.
     """
-    columns, toxic = np.ascontiguousarray(bits.T), np.append(toxic, False).astype(float)
-    weights, bias = np.zeros(n_features), math.log((toxic.sum() + 0.1) / (len(toxic) - toxic.sum()))
-    logits = np.full(len(toxic), bias)
+    columns = np.ascontiguousarray(bits.T)
+    weights, bias = np.zeros(len(costs)), _PRIOR_BIAS
+    raw = np.full(len(bits), bias)
 
-    def rows_with(feature: int) -> np.ndarray:
-        return np.flatnonzero(columns[feature >> 3] & 0x80 >> (feature & 7) != 0)
+    def clean_odds(rows: np.ndarray | slice) -> np.ndarray:
+        return np.exp(-raw[rows]) / -np.expm1(-raw[rows])
 
     def improve(feature: int) -> float:
-        rows, paired = rows_with(feature), penalty.get(feature, Counter())
-        scores = _sigmoid(logits[rows])
-        pull = 2 * sum(value * weights[other] for other, value in paired.items())
-        slope = (scores - toxic[rows]).sum() + sparsity + pull
-        curvature = scores @ (1 - scores) + 2 * paired[feature] + 1e-9
-        step = max(-weights[feature], -1.0, min(1.0, -slope / curvature))
+        rows = np.flatnonzero(columns[feature >> 3] & (0x80 >> (feature & 7)) != 0)
+        odds, paired = clean_odds(rows), penalty.get(feature, Counter())
+        slope = costs[feature] - odds.sum() + 2 * sum(value * weights[other] for other, value in paired.items())
+        step = max(-weights[feature], -slope / (odds @ (1 + odds) + 2 * paired[feature] + 1e-12))
+        if weights[feature] > _NEGLIGIBLE:
+            # The loss is steep towards zero, so a step down overshoots.
+            step = max(step, -weights[feature] / 2)
         weights[feature] += step
-        logits[rows] += step
+        raw[rows] += step
         return abs(step)
 
-    ranked = sorted(range(n_features), key=lambda feature: (0.5 - toxic[rows_with(feature)]).sum())
+    cheapest_first = np.argsort(costs, kind="stable").tolist()
     for sweep in range(_MAX_SWEEPS):
         is_full = sweep % 20 == 0
-        moved = max((improve(feature) for feature in ranked if is_full or weights[feature]), default=0)
-        scores = _sigmoid(logits)
-        step = float(np.clip((toxic.sum() + 0.1 - scores.sum()) / (scores @ (1 - scores)), -1, 1))
+        moved = max((improve(feature) for feature in cheapest_first if is_full or weights[feature]), default=0)
+        step = (bias * clean_odds(slice(None)).sum() + _PRIOR_BIAS) / (n_clean + 1) - bias
         bias += step
-        logits += step
-        if is_full and max(moved, abs(step)) < 1e-3:
+        raw += step
+        if is_full and max(moved, abs(step)) < _NEGLIGIBLE:
             break
-    return weights, bias
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+    return weights, float(bias)
