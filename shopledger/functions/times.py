@@ -66,19 +66,6 @@ def microseconds_between(start: Column, end: Column) -> Column:
     return (seconds_between(start, end) * 1_000_000).cast("bigint")
 
 
-def event_time(stamp: Column) -> Column:
-    """A UTC stamp as the zoned timestamp that watermarks and time windows need.
-
-    A stream's first watermark is time zero and drops whatever is older, so zero is moved to before year 1.
-    """
-    return F.timestamp_micros(microseconds_between(start_of_time(), stamp))
-
-
-def event_date(time: Column) -> Column:
-    """The UTC date that an ``event_time`` stands for."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), start_of_time()).cast("date")
-
-
 def utc_stamp(time: Column) -> Column:
     """A zoned timestamp as a UTC stamp."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant("1970-01-01"))

@@ -45,9 +45,9 @@ class VersionedTable:
         return EVENT_HEADER | {name: kind for name, kind in self.attributes.items() if name not in self.captured}
 
     @property
-    def closings(self) -> str:
-        """The table of the ends that have not been written into the history's open rows yet."""
-        return f"{self.history}_closings"
+    def dropped_keys(self) -> str:
+        """The table that holds the ``entity_id`` of every stored entity without an open row."""
+        return f"{self.history}_dropped_keys"
 
     @property
     def log(self) -> str:

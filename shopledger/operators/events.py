@@ -26,7 +26,7 @@ from shopledger.operators.ordered import (
     running_count,
     running_max,
 )
-from shopledger.operators.skew import HotKeys, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, having_key_in, hot_keys, lookup
 from shopledger.operators.versions import closed_rows, open_rows
 from shopledger.scratch import materialize
 
@@ -54,8 +54,8 @@ class Outcome:
         return self.rows.where(~_is(_STORED)).select(*self.table.feed_columns, "verdict")
 
     def closings(self) -> DataFrame:
-        """``id`` and ``valid_until`` of the stored rows that end."""
-        return closed_rows(self.rows.where(_is(_STORED))).select("id", "valid_until")
+        """The keys and ``valid_until`` of the stored rows that end."""
+        return closed_rows(self.rows.where(_is(_STORED))).select("id", "entity_id", "valid_until")
 
     def openings(self) -> DataFrame:
         """The new versions before they have ids."""
@@ -67,20 +67,31 @@ class Outcome:
         return number_rows(openings, self.order, "id", first_id).select(*self.table.columns)
 
 
-def stored_state(history: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
-    """One row per stored entity: its current version, with a null ``id`` if it has none.
+def stored_state(history: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """One row per entity of a history: its current version, with a null ``id`` if it has none.
 
-    Only the key of closed rows is read. The entities in ``dropped`` have no current version even
-    if an older row of theirs was left open by mistake.
+    Only the key of closed rows is read. With ``touched``, only the entities that occur there are looked at.
     """
-    values = [name for name in history.columns if name not in ("id", "entity_id", "valid_until")]
+    return entity_states(open_rows(history), closed_rows(history), None, touched)
+
+
+def entity_states(
+    open_versions: DataFrame, known: DataFrame, dropped: DataFrame | None, touched: DataFrame | None
+) -> DataFrame:
+    """The ``stored_state`` from the open rows and the keys of other ``known`` entities.
+
+    The entities in ``dropped`` have no current version even if an older row of theirs was left open by mistake.
+    """
+    values = [name for name in open_versions.columns if name not in ("id", "entity_id", "valid_until")]
     rows = stack(
         [
-            open_rows(history).withColumn("_live", F.lit(True)),
-            closed_rows(history).select("entity_id"),
+            open_versions.withColumn("_live", F.lit(True)),
+            known.select("entity_id").distinct(),
             None if dropped is None else dropped.select("entity_id", F.lit(False).alias("_live")),
         ]
     )
+    if touched is not None:
+        rows = having_key_in(rows, touched, "entity_id", hot_keys(open_versions, "entity_id"))
     return rows.groupBy("entity_id").agg(
         F.when(F.bool_and("_live"), F.max("id")).alias("id"), *(F.max_by(name, "id").alias(name) for name in values)
     )
@@ -93,20 +104,26 @@ def with_captured_prices(items: DataFrame, products: DataFrame, hot: HotKeys | N
 
 
 def cascade_events(
-    table: VersionedTable, parent_drops: DataFrame, feed: DataFrame, history: DataFrame | None = None
+    table: VersionedTable,
+    parent_drops: DataFrame,
+    feed: DataFrame,
+    open_versions: DataFrame | None = None,
+    earlier_drops: DataFrame | None = None,
 ) -> DataFrame:
-    """A drop for every child that is stored or created under a dropped parent. The result is materialized.
+    """A drop for every child that is open or created under a dropped parent. The result is materialized.
 
-    Whether it takes effect is decided along with the child's other events. It counts as landed
-    once both the parent's drop and the child's create have.
+    ``earlier_drops`` have closed their open children already, and only meet the creates. Whether a cascade
+    takes effect is decided along with the child's other events. It counts as landed once both the parent's
+    drop and the child's create have.
     """
     key = table.parent_key
     created = feed.where(F.col("op") == "create").select("entity_id", key, F.col("landed_at").alias("_created"))
-    stored = None if history is None else open_rows(history).select("entity_id", key, "id")
-    drops = parent_drops.select(F.col("entity_id").alias(key), "chg_at", "landed_at")
+    stored = None if open_versions is None else open_versions.select("entity_id", key, "id")
+    drops = stack([parent_drops.withColumn("_is_new", F.lit(True)), earlier_drops]).withColumnRenamed("entity_id", key)
     matched = lookup(stack([created.distinct(), stored]), drops, key, "inner", hot_keys(stack([created, stored]), key))
+    due = matched.where(F.col("_is_new") | F.col("_created").isNotNull())
     landed_at = F.greatest("landed_at", "_created").alias("landed_at")
-    return materialize(matched.select("entity_id", key, "chg_at", landed_at).distinct())
+    return materialize(due.select("entity_id", key, "chg_at", landed_at).distinct())
 
 
 def applied_drops(verdicts: DataFrame) -> DataFrame:
@@ -146,7 +163,7 @@ def apply_events(
     cascades: DataFrame | None = None,
     products: DataFrame | None = None,
 ) -> Outcome:
-    """Run ``feed`` and ``cascades`` in ``order`` on a ``stored_state``, or on an empty table.
+    """Run ``feed`` and ``cascades`` in ``order`` on the ``stored_state`` of their entities, or on an empty table.
 
     Items need the ``products`` whose prices they capture.
     """
@@ -182,8 +199,7 @@ def _lined_up(
     rows = events.withColumns({"valid_from": F.col("chg_at"), "id": F.lit(None).cast("bigint")})
     touched = stack([feed, cascades]).select("entity_id")
     if state is not None:
-        starts = state.join(touched.distinct(), "entity_id", "left_semi")
-        rows = stack([rows, starts.withColumn("_phase", F.lit(_STORED))])
+        rows = stack([rows, state.withColumn("_phase", F.lit(_STORED))])
     return Ordered.of(rows, ["entity_id"], order, hot_keys(touched, "entity_id"), costly=True)
 
 

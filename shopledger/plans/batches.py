@@ -15,7 +15,7 @@ from shopledger.operators import events
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, remaining_sum
 from shopledger.operators.skew import hot_keys, lookup
-from shopledger.operators.versions import current_versions, open_rows, size_columns
+from shopledger.operators.versions import current_versions, size_columns
 from shopledger.scratch import materialize
 from shopledger.sources import feeds
 from shopledger.sources.shop import Shop, by_table
@@ -24,14 +24,14 @@ from shopledger.sources.shop import Shop, by_table
 def apply_batch_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending user creates and profile changes, and return the whole new user history."""
     shop = Shop(spark, source_dir, store_dir)
-    feeds.apply_feed(shop, USERS, feeds.pending_events(shop, USERS))
+    feeds.apply_feeds(shop, {USERS: feeds.pending_events(shop, USERS)})
     return shop.users
 
 
 def apply_batch_orders(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending order creates, changes and soft drops, and return the whole new order history."""
     shop = Shop(spark, source_dir, store_dir)
-    feeds.apply_feed(shop, ORDERS, feeds.pending_events(shop, ORDERS))
+    feeds.apply_feeds(shop, {ORDERS: feeds.pending_events(shop, ORDERS)})
     return shop.orders
 
 
@@ -42,8 +42,7 @@ def apply_batch_items(spark: SparkSession, source_dir: str, store_dir: str | Non
     job and ``apply_batch_orders`` can run in either order.
     """
     shop = Shop(spark, source_dir, store_dir)
-    order_drops = feeds.all_drops(shop, ORDERS, feeds.pending_events(shop, ORDERS))
-    feeds.apply_feed(shop, ITEMS, feeds.pending_events(shop, ITEMS), order_drops)
+    feeds.apply_feeds(shop, {ITEMS: feeds.pending_events(shop, ITEMS)})
     return shop.items
 
 
@@ -68,7 +67,7 @@ def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None
     """
     shop = Shop(spark, source_dir, store_dir)
     pending = feeds.pending_events(shop, ORDERS)
-    verdicts = materialize(events.judge_events(ORDERS, pending, feeds.entity_state(shop, ORDERS)))
+    verdicts = materialize(events.judge_events(ORDERS, pending, feeds.entity_state(shop, ORDERS, pending)))
     accepted = F.col("verdict") == events.APPLIED
     written = shop.store.together(
         [
@@ -82,14 +81,12 @@ def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None
 def feed_verdicts(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the pending events of all three feeds by operation and verdict: a dry run of ``run_batches``."""
     shop = Shop(spark, source_dir, store_dir)
-    pending = shop.for_each_table(lambda table: feeds.pending_events(shop, table))
 
     def judged(table: VersionedTable) -> DataFrame:
-        cascades = None
-        if table is ITEMS:
-            order_drops = feeds.all_drops(shop, ORDERS, pending[ORDERS])
-            cascades = events.cascade_events(ITEMS, order_drops, pending[ITEMS], shop.items)
-        return events.judge_events(table, pending[table], feeds.entity_state(shop, table), cascades)
+        pending = feeds.pending_events(shop, table)
+        cascades = feeds.item_cascades(shop, pending, feeds.coming_order_drops(shop)) if table is ITEMS else None
+        state = feeds.entity_state(shop, table, stack([pending, cascades]))
+        return events.judge_events(table, pending, state, cascades)
 
     verdicts = by_table(shop.for_each_table(judged))
     return verdicts.groupBy("table_name", "op", "verdict").agg(
@@ -120,10 +117,10 @@ def price_capture(spark: SparkSession, source_dir: str, store_dir: str | None =
 def untouched_items(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the current items whose order no feed event drops. Only these stay open to item changes and drops."""
     shop = Shop(spark, source_dir, store_dir)
-    dropped = feeds.all_drops(shop, ORDERS, feeds.pending_events(shop, ORDERS))
+    dropped = stack([feeds.coming_order_drops(shop), feeds.logged_drops(shop, ORDERS)])
     orders = dropped.select(F.col("entity_id").alias("order_id"))
-    hot = hot_keys(open_rows(shop.items), "order_id")
-    kept = lookup(current_versions(shop.items), orders, "order_id", "left_anti", hot, spread_by="entity_id")
+    items = shop.open_versions(ITEMS)
+    kept = lookup(current_versions(items), orders, "order_id", "left_anti", hot_keys(items, "order_id"), "entity_id")
     return kept.select(*ITEMS.columns)
 
 
@@ -154,7 +151,7 @@ def apply_pending_batches(shop: Shop, batches_per_commit: int = 0) -> None:
     for last in _commit_ends(stack(feed.select("chg_at") for feed in backlog.values()), batches_per_commit):
         due = F.col("chg_at") <= instant(last)
         with shop.store.commit():
-            feeds.apply_all_feeds(shop, {table: feed.where(due) for table, feed in pending.items()})
+            feeds.apply_feeds(shop, {table: feed.where(due) for table, feed in pending.items()})
             shop.store.set_mark(feeds.LAST_BATCH, max(str(last), shop.store.mark(feeds.LAST_BATCH, "")))
         pending = {table: feed.where(~due) for table, feed in backlog.items()}
 

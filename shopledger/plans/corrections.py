@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger import model
 from shopledger.functions.spelling import standard_spelling
-from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, USERS, VersionedTable
+from shopledger.model import ITEMS, ORDERS, USERS, VersionedTable
 from shopledger.operators.versions import current_versions
 from shopledger.sources import entities
+from shopledger.sources.histories import present
 from shopledger.sources.shop import Shop, by_table
 
 _SPELLINGS = {
@@ -21,16 +20,13 @@ _SPELLINGS = {
 
 
 def reprice_open_orders(
-    spark: SparkSession,
-    source_dir: str,
-    store_dir: str | None = None,
-    *,
-    at: str = CLOSING_TIME,
-    status: str = "pending",
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = "", status: str = "pending"
 ) -> DataFrame:
     """Bring the items of unpaid orders to today's list prices, and return their new versions.
 
     A product without a list price above zero keeps its captured price. A second run changes nothing.
+    ``at`` defaults to the store's newest stamp. Items that an earlier one cannot reach are listed in
+    ``item_versions_skipped_changes``.
     """
     shop = Shop(spark, source_dir, store_dir)
     sales = shop.sales()
@@ -41,21 +37,22 @@ def reprice_open_orders(
     return entities.change(shop, ITEMS, changes, at).select(*ITEMS.columns, "replaced_id")
 
 
-def correct_spellings(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = CLOSING_TIME
-) -> DataFrame:
+def correct_spellings(spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = "") -> DataFrame:
     """Give current users and orders the standard spelling of their city and status, and return their new versions.
 
     Reports compare text exactly, so a stray space or capital splits their groups. Values that
     differ from all allowed ones by more than case, surrounding spaces or Unicode form stay as they are.
+    ``at`` defaults to the store's newest stamp. Entities that an earlier one cannot reach are listed in
+    ``<history>_skipped_changes``.
     """
     shop = Shop(spark, source_dir, store_dir)
+    at = at or present(shop, *_SPELLINGS)
 
     def correct(table: VersionedTable) -> DataFrame:
         columns = _SPELLINGS[table]
         spelt = [standard_spelling(F.col(name), allowed).alias(name) for name, allowed in columns.items()]
-        misspelt = current_versions(shop.history(table)).where(F.struct(*spelt) != F.struct(*columns))
+        misspelt = current_versions(shop.open_versions(table)).where(F.struct(*spelt) != F.struct(*columns))
         versions = entities.change(shop, table, misspelt.select("entity_id", *spelt), at)
         return versions.select("id", "entity_id", "replaced_id", *columns)
 
-    return by_table(dict(zip(_SPELLINGS, shop.store.together(partial(correct, table) for table in _SPELLINGS))))
+    return by_table(shop.for_each_table(correct, _SPELLINGS))

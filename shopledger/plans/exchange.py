@@ -16,6 +16,7 @@ from shopledger.operators.versions import is_open
 from shopledger.scratch import materialize
 from shopledger.sources.exports import as_export_rows, read_exports
 from shopledger.sources.histories import next_keys, record_next_keys, update_history
+from shopledger.sources.seeding import is_seeded
 from shopledger.sources.shop import Shop
 
 EXPORT_LOG = "version_exports_log"
@@ -35,9 +36,11 @@ def store_version_exports(spark: SparkSession, source_dir: str, store_dir: str |
     The first valid export of a version gives its values and the first with an end closes it; a
     closed version never reopens or closes again. Returns every version's keys and validity with
     an ``outcome``: appended, closed or kept. Invalid exports are quarantined, and exports that the
-    store has seen are skipped.
+    store has seen are skipped. A seeded store is refused, because exports name the source's version ids.
     """
     shop = Shop(spark, source_dir, store_dir)
+    if is_seeded(shop):
+        raise ValueError(f"{shop.store.root} was seeded with new ids, which the exports do not know")
     new = unseen(shop.source("version_exports"), shop.store.read_if_any(EXPORT_LOG), "export_id")
     invalid = F.col("problem").isNotNull()
     exports = materialize(read_exports(new, VERSIONED_TABLES).withColumn("payload", F.when(invalid, F.col("payload"))))
@@ -79,6 +82,12 @@ def history_to_feed(spark: SparkSession, source_dir: str, store_dir: str | None
     return change_feed(ORDERS, Shop(spark, source_dir, store_dir).orders)
 
 
+def forget_stored_exports(shop: Shop) -> None:
+    """Make all valid exports pending again. Storing one that still has its effect changes nothing."""
+    if shop.store.has(EXPORT_LOG):
+        shop.store.replace(EXPORT_LOG, shop.store.read(EXPORT_LOG).dropna(subset="problem"))
+
+
 def change_feed(table: VersionedTable, history: DataFrame) -> DataFrame:
     """A create for each entity's first row, a change for each later one, and a drop if the last is closed."""
     rows = Ordered.of(history, ["entity_id"], ["id"]).scan(number=running_count(), next_id=following("id")).rows()
@@ -110,11 +119,12 @@ def _merge_exports(shop: Shop, table: VersionedTable, valid: DataFrame) -> DataF
             F.min_by("valid_until", F.when(~is_open(), F.col("export_id"))).alias("valid_until"),
         )
     )
-    stored = shop.history(table).select("id", is_open().alias("stored_open"))
+    stored = shop.history(table).select("id", is_open().alias("stored_open"), F.col("entity_id").alias("stored_entity"))
     outcome = F.when(F.col("stored_open").isNull(), "appended").when(F.col("stored_open") & ~is_open(), "closed")
     changes = materialize(versions.join(stored, "id", "left").withColumn("outcome", outcome).dropna(subset="outcome"))
     appended = changes.where(F.col("outcome") == "appended")
     record_next_keys(shop, table, next_keys(shop, table).beyond(appended))
-    update_history(shop, table, changes.where(F.col("outcome") == "closed"), appended)
+    closings = changes.where(F.col("outcome") == "closed").withColumn("entity_id", F.col("stored_entity"))
+    update_history(shop, table, closings, appended)
     merged = shop.history(table).join(changes.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
     return labelled(merged.select("id", "entity_id", "valid_from", "valid_until", "outcome"), table_name=table.name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.sources.histories import settle_closings
 from shopledger.sources.shop import Shop
 
 
@@ -37,12 +36,9 @@ def gather_folders(
 ) -> DataFrame:
     """Rewrite each segment that has more than ``max_folders`` folders as one, and list the store's folders.
 
-    Every batch appends a folder to the logs, quarantines and closed versions. The ends that small
-    batches have only noted are written into their rows as well. No result changes.
+    Every batch appends a folder to the logs, quarantines and closed versions. No result changes.
     """
-    shop = Shop(spark, source_dir, store_dir)
-    shop.for_each_table(lambda table: settle_closings(shop, table))
-    store = shop.store
+    store = Shop(spark, source_dir, store_dir).store
     for table in store.tables():
         for segment in store.segments(table):
             if len(store.folders(table, [segment])) > max_folders:

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import instant
+from shopledger.functions.times import as_utc, instant
 from shopledger.model import CLOSING_TIME, VERSIONED_TABLES, VersionedTable
 from shopledger.operators.edits import created_versions
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.skew import lookup
 from shopledger.operators.versions import current_versions
 from shopledger.scratch import temporary_steps
-from shopledger.sources.histories import NextKeys, next_keys, record_next_keys, write_history
+from shopledger.sources.histories import NextKeys, next_keys, record_newest_stamp, record_next_keys, write_history
+from shopledger.sources.seeding import SEED_KEYS, is_seeded, record_seed_keys
 from shopledger.sources.shop import Shop, by_table
 
-SEED_KEYS = "seed_keys"
-
 
 def seed_load(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = CLOSING_TIME
@@ -27,10 +24,11 @@ def seed_load(
 
     Keys run from 1 in the order of the old entity ids, and foreign keys are translated; one whose
     parent is not loaded becomes null. Returns each new version's keys beside its old entity id.
-    A store that has been seeded is left as it is.
+    A store that has been seeded is left as it is. Feeds may go on using the old ids: they are
+    translated as they are applied.
     """
     shop = Shop(spark, source_dir, store_dir)
-    if not shop.store.has(SEED_KEYS):
+    if not is_seeded(shop):
         if any(shop.store.has(table.history) for table in VERSIONED_TABLES):
             raise ValueError(f"{shop.store.root} already holds histories and cannot be seeded")
         with temporary_steps(spark):
@@ -71,14 +69,10 @@ def _seed(shop: Shop, at: str) -> None:
             parents = numbered[table.parent].select(F.col("source_entity_id").alias(key), F.col("id").alias("parent"))
             rows = lookup(rows, parents, key, spread_by="id").withColumn(key, F.col("parent"))
         write_history(shop, table, rows)
-        free = numbered[table].count() + 1
-        record_next_keys(shop, table, NextKeys(free, free))
 
     numbered = shop.for_each_table(renumber)
-    keys = by_table({table: rows.select("id", "source_entity_id") for table, rows in numbered.items()})
-    shop.store.together(
-        [
-            *(partial(load, table) for table in VERSIONED_TABLES),
-            lambda: shop.store.replace(SEED_KEYS, keys, F.col("table_name")),
-        ]
-    )
+    with shop.store.commit():
+        _, sizes = shop.store.together([lambda: shop.for_each_table(load), lambda: record_seed_keys(shop, numbered)])
+        for table in VERSIONED_TABLES:
+            record_next_keys(shop, table, NextKeys(sizes[table.name] + 1, sizes[table.name] + 1))
+            record_newest_stamp(shop, table, as_utc(at))

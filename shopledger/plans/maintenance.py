@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import as_utc, instant, month_text
-from shopledger.model import CLOSING_TIME, ITEMS, ORDERS, VALIDITY, VersionedTable
+from shopledger.model import ITEMS, ORDERS, VALIDITY, VersionedTable
 from shopledger.operators.edits import open_under_dropped_parents
 from shopledger.operators.events import APPLIED
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.rewrites import compacted, cut_at_changes, interval_repairs, rolled_back
-from shopledger.operators.versions import current_versions, with_ends
+from shopledger.operators.versions import current_versions, is_open, with_ends
+from shopledger.plans.exchange import forget_stored_exports
 from shopledger.scratch import materialize
 from shopledger.session import side_by_side
 from shopledger.sources import entities, feeds
 from shopledger.sources.histories import (
     NextKeys,
     next_keys,
+    present,
+    record_newest_stamp,
     record_next_keys,
-    segment_name,
     update_history,
     write_history,
 )
+from shopledger.sources.seeding import in_store_keys
 from shopledger.sources.shop import Shop, by_table
 
 SPLICED_CHANGES = "spliced_order_changes"
@@ -33,20 +36,17 @@ class RowCountError(RuntimeError):
 
 
 def soft_drop(
-    spark: SparkSession,
-    source_dir: str,
-    store_dir: str | None = None,
-    *,
-    at: str = CLOSING_TIME,
-    status: str = "cancelled",
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = "", status: str = "cancelled"
 ) -> DataFrame:
-    """Drop all orders of a status at one instant, with their open items. Returns the rows that this closes.
+    """Drop all orders that have a status at one instant, with their open items. Returns the rows that this closes.
 
-    Nothing is deleted or appended: a drop only ends the open versions.
+    Nothing is deleted or appended: a drop only ends the open versions. ``at`` defaults to the newest stamp
+    that a job has written to the store, and is 2026-01-01 at the earliest.
     """
     shop = Shop(spark, source_dir, store_dir)
+    at = at or present(shop)
     due = (F.col("status") == status) & (F.col("valid_from") <= instant(at))
-    closed = entities.drop(shop, ORDERS, current_versions(shop.orders).where(due), at)
+    closed = entities.drop(shop, ORDERS, current_versions(shop.open_versions(ORDERS)).where(due), at)
     order_id = F.coalesce("order_id", "entity_id").alias("order_id")
     return by_table(closed).select("table_name", "id", "entity_id", order_id, "valid_from", "valid_until")
 
@@ -89,7 +89,7 @@ def splice_late_changes(spark: SparkSession, source_dir: str, store_dir: str | N
     has already applied or spliced is not used again.
     """
     shop = Shop(spark, source_dir, store_dir)
-    changes = shop.source(ORDERS.feed).where(F.col("op") == "change")
+    changes = in_store_keys(shop, ORDERS, shop.source(ORDERS.feed).where(F.col("op") == "change"))
     changes = changes.join(feeds.event_log(shop, ORDERS).where(F.col("verdict") == APPLIED), "change_id", "left_anti")
     if shop.store.has(SPLICED_CHANGES):
         changes = changes.join(shop.store.read(SPLICED_CHANGES), "change_id", "left_anti")
@@ -114,19 +114,25 @@ def rollback_history(
 ) -> DataFrame:
     """Restore the three histories to their state at an instant. Returns the remaining rows, marking reopened ones.
 
-    The feed events after that instant become pending again, and the keys that they took become free.
+    The feed events, exports and spliced changes that this undoes become pending again, and their keys free.
     """
     shop = Shop(spark, source_dir, store_dir)
 
     def restore(table: VersionedTable) -> DataFrame:
         restored = rolled_back(shop.history(table), instant(to))
-        record_next_keys(shop, table, NextKeys.after(write_history(shop, table, restored)))
+        stored = write_history(shop, table, restored)
+        record_next_keys(shop, table, NextKeys.after(stored))
+        record_newest_stamp(shop, table, as_utc(to))
         feeds.forget_events_after(shop, table, instant(to))
+        if table is ORDERS and shop.store.has(SPLICED_CHANGES):
+            spliced = shop.store.read(SPLICED_CHANGES)
+            shop.store.replace(SPLICED_CHANGES, spliced.join(stored, "id", "left_semi").select(spliced.columns))
         return restored.select("id", "entity_id", "valid_from", "valid_until", "reopened")
 
     with shop.store.commit():
         if last_batch := shop.store.mark(feeds.LAST_BATCH):
             shop.store.set_mark(feeds.LAST_BATCH, min(last_batch, str(as_utc(to))))
+        forget_stored_exports(shop)
         return by_table(shop.for_each_table(restore))
 
 
@@ -144,7 +150,7 @@ def archive_closed_versions(spark: SparkSession, source_dir: str, store_dir: str
         written = write_history(shop, table, history, closed=month)
         if (found := written.count()) != (expected := history.count()):
             raise RowCountError(f"{table.history}: {found} rows were archived instead of {expected}")
-        return written.groupBy(segment_name(closed=month).alias("segment")).agg(
+        return written.groupBy(F.when(is_open(), "current").otherwise(month).alias("segment")).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("entity_id").alias("entities"),
             F.min("id").alias("min_id"),

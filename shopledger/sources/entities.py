@@ -1,10 +1,12 @@
 """Creating, changing and dropping stored entities directly, for callers that have rows instead of a feed.
 
 Each call is one commit. Calls inside ``with shop.store.commit():`` see each other and make one batch.
+Without ``at``, a call takes effect at the store's ``present``, so that it comes after all it could meet.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -17,19 +19,21 @@ from shopledger.model import ITEMS, ORDERS, VersionedTable
 from shopledger.operators.edits import changed_versions, closed_by_drop, created_versions
 from shopledger.operators.events import with_captured_prices
 from shopledger.scratch import materialize
-from shopledger.sources.histories import next_keys, record_next_keys, update_history
+from shopledger.sources.histories import next_keys, present, record_next_keys, update_history
 from shopledger.sources.shop import Shop
 
+_log = logging.getLogger(__name__)
+
 
 def create(
-    shop: Shop, table: VersionedTable, rows: DataFrame, at: str | datetime, order: Sequence[str] | None = None
+    shop: Shop, table: VersionedTable, rows: DataFrame, at: str | datetime = "", order: Sequence[str] | None = None
 ) -> DataFrame:
     """Store each row of attributes as a new entity, and return the rows with their keys and validity.
 
     Keys continue the table's and rise in ``order``, by default that of all columns. Missing
     attributes are null, except that items without a ``unit_price`` take the catalogue's.
     """
-    keys = next_keys(shop, table)
+    keys, at = next_keys(shop, table), at or present(shop, table)
     versions = created_versions(_completed(shop, table, rows), order or rows.columns, instant(at), *keys)
     with shop.store.commit():
         update_history(shop, table, added=versions)
@@ -37,41 +41,51 @@ def create(
     return versions
 
 
-def change(shop: Shop, table: VersionedTable, changes: DataFrame, at: str | datetime) -> DataFrame:
+def change(shop: Shop, table: VersionedTable, changes: DataFrame, at: str | datetime = "") -> DataFrame:
     """Close the current version of each ``entity_id`` and open one with the given values; returns the new versions.
 
     Every column of ``changes`` is set, so unlike in a feed a null clears a value. An item that
-    gets a ``product_id`` without a ``unit_price`` takes the catalogue's.
+    gets a ``product_id`` without a ``unit_price`` takes the catalogue's. Entities without a version
+    that is current by ``at`` are logged and listed in table ``<history>_skipped_changes``.
     """
     if forbidden := set(changes.columns) - {"entity_id", *table.tracked, *table.captured}:
         raise ValueError(f"a change of {table.name} cannot set {', '.join(sorted(forbidden))}")
     changes = materialize(_completed(shop, table, changes))
     if repeated := changes.groupBy("entity_id").count().where(F.col("count") > 1).first():
         raise ValueError(f"entity {repeated.entity_id} is changed more than once")
-    keys = next_keys(shop, table)
-    versions = changed_versions(shop.history(table), changes, instant(at), keys.id)
-    closings = versions.select(F.col("replaced_id").alias("id"), instant(at).alias("valid_until"))
+    keys, at = next_keys(shop, table), instant(at or present(shop, table))
+    versions = changed_versions(shop.open_versions(table), changes, at, keys.id)
+    closings = versions.select(F.col("replaced_id").alias("id"), "entity_id", at.alias("valid_until"))
+
+    def report_skipped() -> None:
+        skipped = changes.join(versions, "entity_id", "left_anti").select("entity_id", at.alias("chg_at"))
+        if count := skipped.count():
+            _log.warning("%d changes of %s found no current version and were skipped", count, table.name)
+            shop.store.append(f"{table.history}_skipped_changes", skipped)
+
     shop.store.together(
         [
             lambda: update_history(shop, table, closings, versions),
             lambda: record_next_keys(shop, table, keys.beyond(versions)),
+            report_skipped,
         ]
     )
     return versions
 
 
 def drop(
-    shop: Shop, table: VersionedTable, entities: DataFrame, at: str | datetime
+    shop: Shop, table: VersionedTable, entities: DataFrame, at: str | datetime = ""
 ) -> dict[VersionedTable, DataFrame]:
     """End the open rows of each ``entity_id``, and with an order those of its items; returns the rows that ended."""
     dropped = materialize(entities.select("entity_id").distinct())
+    reached = {table: "entity_id", ITEMS: ITEMS.parent_key} if table is ORDERS else {table: "entity_id"}
+    at = at or present(shop, *reached)
 
     def close(closing: VersionedTable, key: str) -> DataFrame:
-        closed = materialize(closed_by_drop(shop.history(closing), key, dropped, instant(at)))
+        closed = materialize(closed_by_drop(shop.open_versions(closing), key, dropped, instant(at)))
         update_history(shop, closing, closed)
         return closed
 
-    reached = {table: "entity_id", ITEMS: ITEMS.parent_key} if table is ORDERS else {table: "entity_id"}
     return dict(zip(reached, shop.store.together(partial(close, *target) for target in reached.items())))
 
 

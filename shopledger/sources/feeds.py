@@ -3,27 +3,35 @@
 Beside each history the store keeps a log of the events it has dealt with and a quarantine of
 those it ignored. All three change in one commit, and an event whose ``change_id`` is in the log
 is not pending any more, so a job can be repeated or resumed at any point.
+
+A batch reads the open rows and dropped keys in the ranges of its own entities, and no closed row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.model import EVENT_HEADER, ITEMS, ORDERS, VersionedTable
+from shopledger.model import EVENT_HEADER, ITEMS, ORDERS, USERS, VersionedTable
 from shopledger.operators import events
 from shopledger.operators.deliveries import seen_before
 from shopledger.operators.frames import stack
+from shopledger.operators.ranges import Reach, key_range
 from shopledger.scratch import materialize, temporary_steps
 from shopledger.session import side_by_side
-from shopledger.sources.histories import next_keys, record_next_keys, update_history
+from shopledger.sources.histories import NextKeys, next_keys, record_next_keys, update_history
+from shopledger.sources.seeding import in_store_keys
 from shopledger.sources.shop import Shop
 
 LAST_BATCH = "last_batch"
 
-_DROPS = "drops"
+# The log keeps the events that ended an entity in one segment per range of entity ids.
+_DROPS = "drops-"
+# The applied order drops that no batch of items has seen yet.
+_TO_CASCADE = "order_drops_to_cascade"
 
 
 def event_log(shop: Shop, table: VersionedTable) -> DataFrame:
@@ -34,77 +42,102 @@ def event_log(shop: Shop, table: VersionedTable) -> DataFrame:
 
 
 def pending_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = None) -> DataFrame:
-    """The rows of ``feed``, by default of the whole landed feed, that the store has not dealt with."""
+    """The rows of ``feed``, by default of the whole landed feed, that the store has not dealt with, in its keys."""
     feed = shop.source(table.feed) if feed is None else feed
-    if not shop.store.has(table.log):
-        return feed
-    seen = seen_before(feed, shop.store.read(table.log), "change_id")
-    return materialize(feed.join(materialize(seen), "change_id", "left_anti"))
+    if shop.store.has(table.log):
+        seen = seen_before(feed, shop.store.read(table.log), "change_id")
+        feed = materialize(feed.join(materialize(seen), "change_id", "left_anti"))
+    return in_store_keys(shop, table, feed)
 
 
-def logged_drops(shop: Shop, table: VersionedTable) -> DataFrame | None:
-    """The drops that have been applied to the store, if it has seen the table's feed at all."""
+def logged_drops(shop: Shop, table: VersionedTable, reach: Reach | None = None) -> DataFrame | None:
+    """The drops that have been applied to the store, or those within ``reach``; None before the first batch."""
     if not shop.store.has(table.log):
         return None
-    return events.applied_drops(shop.store.read(table.log, [_DROPS]))
+    segments = shop.store.segments(table.log) if reach is None else [f"{_DROPS}{name}" for name in reach.ranges]
+    return events.applied_drops(shop.store.read(table.log, [name for name in segments if name.startswith(_DROPS)]))
 
 
-def entity_state(shop: Shop, table: VersionedTable) -> DataFrame:
-    return events.stored_state(shop.history(table), logged_drops(shop, table))
+def entity_state(shop: Shop, table: VersionedTable, touched: DataFrame) -> DataFrame:
+    """The ``stored_state`` of the entities that occur in ``touched``."""
+    if not shop.store.has(table.history):
+        return events.stored_state(shop.history(table), touched)
+    reach = Reach.of(touched, "entity_id")
+    open_versions, known = shop.open_versions(table, reach.ranges), shop.store.read(table.dropped_keys, reach.ranges)
+    return events.entity_states(open_versions, known, logged_drops(shop, table, reach), touched)
 
 
-def all_drops(
-    shop: Shop, table: VersionedTable, pending: DataFrame, order: Sequence[str] = events.BY_EVENT_TIME
-) -> DataFrame:
-    """The drops that have been applied and those that ``pending`` will apply, so that children need not wait."""
-    return stack([events.effective_drops(table, pending, entity_state(shop, table), order), logged_drops(shop, table)])
+def coming_order_drops(shop: Shop) -> DataFrame:
+    """The drops that the pending order events will apply, so that items need not wait for them."""
+    pending = pending_events(shop, ORDERS)
+    return events.effective_drops(ORDERS, pending, entity_state(shop, ORDERS, pending.where(F.col("op") == "drop")))
 
 
-def apply_feed(
-    shop: Shop,
-    table: VersionedTable,
-    pending: DataFrame,
-    parent_drops: DataFrame | None = None,
-    order: Sequence[str] = events.BY_EVENT_TIME,
-) -> None:
-    """Apply pending events to one table; ``parent_drops`` cascade to its rows."""
+def item_cascades(shop: Shop, pending: DataFrame, order_drops: DataFrame) -> DataFrame:
+    """The cascades of new ``order_drops`` to open and pending items, and those of all earlier ones to pending items."""
+    new_drops, open_items = stack([order_drops, shop.store.read_if_any(_TO_CASCADE)]), shop.open_versions(ITEMS)
+    if shop.store.has(ITEMS.history):
+        new_drops = materialize(new_drops)
+        open_items = open_items.where(Reach.of(new_drops, "entity_id").covers("order_id"))
+    earlier = logged_drops(shop, ORDERS, Reach.of(pending, "order_id")) if shop.store.has(ORDERS.log) else None
+    return events.cascade_events(ITEMS, new_drops, pending, open_items, earlier)
 
-    def run() -> events.Outcome:
-        cascades = None
-        if parent_drops is not None:
-            cascades = events.cascade_events(table, parent_drops, pending, shop.history(table))
-        products = shop.products if table.captured else None
-        return events.apply_events(table, pending, entity_state(shop, table), order, cascades, products)
 
-    with temporary_steps(shop.spark):
-        outcome, keys = side_by_side(shop.spark, [run, lambda: next_keys(shop, table)])
-        verdicts = outcome.verdicts()
-        ignored = verdicts.where(F.col("verdict") != events.APPLIED).withColumnRenamed("verdict", "reason")
-        shop.store.together(
-            [
-                lambda: update_history(shop, table, outcome.closings(), outcome.versions(keys.id)),
-                lambda: record_next_keys(shop, table, keys.after_numbering(outcome.openings())),
-                lambda: shop.store.append(table.quarantine, ignored),
-                lambda: shop.store.append(table.log, verdicts.select(*EVENT_HEADER, "verdict"), _log_segment()),
-            ]
-        )
-
-
-def apply_all_feeds(
+def apply_feeds(
     shop: Shop, pending: Mapping[VersionedTable, DataFrame], order: Sequence[str] = events.BY_EVENT_TIME
 ) -> None:
-    """Apply the pending events of users, orders and items in one commit, with order drops cascading to items."""
+    """Apply the pending events of any of users, orders and items in one commit. Order drops cascade to items."""
+    store = shop.store
+
+    def run(table: VersionedTable, cascades: DataFrame | None = None) -> list:
+        def outcome() -> events.Outcome:
+            state = entity_state(shop, table, stack([pending[table], cascades]))
+            products = shop.products if table.captured else None
+            return events.apply_events(table, pending[table], state, order, cascades, products)
+
+        return side_by_side(shop.spark, [outcome, partial(next_keys, shop, table)])
+
+    def apply_users() -> None:
+        if USERS in pending:
+            _store_outcome(shop, *run(USERS))
+
+    def apply_orders_then_items() -> None:
+        if ORDERS in pending:
+            outcome, keys = run(ORDERS)
+            drops = events.applied_drops(outcome.verdicts())
+            hand_on = apply_items if ITEMS in pending else partial(store.append, _TO_CASCADE)
+            store.together([partial(_store_outcome, shop, outcome, keys), partial(hand_on, drops)])
+        elif ITEMS in pending:
+            apply_items(coming_order_drops(shop))
+
+    def apply_items(order_drops: DataFrame) -> None:
+        _store_outcome(shop, *run(ITEMS, item_cascades(shop, pending[ITEMS], order_drops)))
+        store.clear(_TO_CASCADE)
+
     with temporary_steps(shop.spark):
-        parent_drops = {ITEMS: all_drops(shop, ORDERS, pending[ORDERS], order)}
-        shop.for_each_table(lambda table: apply_feed(shop, table, pending[table], parent_drops.get(table), order))
+        store.together([apply_users, apply_orders_then_items])
 
 
 def forget_events_after(shop: Shop, table: VersionedTable, at: Column) -> None:
     """Make the events stamped after an instant pending again."""
-    for name, segment in ((table.log, _log_segment()), (table.quarantine, None)):
+    segments = {table.log: _log_segment(), table.quarantine: None} | ({_TO_CASCADE: None} if table is ORDERS else {})
+    for name, segment in segments.items():
         if shop.store.has(name):
             shop.store.replace(name, shop.store.read(name).where(F.col("chg_at") <= at), segment)
 
 
+def _store_outcome(shop: Shop, outcome: events.Outcome, keys: NextKeys) -> None:
+    table, verdicts = outcome.table, outcome.verdicts()
+    ignored = verdicts.where(F.col("verdict") != events.APPLIED).withColumnRenamed("verdict", "reason")
+    shop.store.together(
+        [
+            lambda: update_history(shop, table, outcome.closings(), outcome.versions(keys.id)),
+            lambda: record_next_keys(shop, table, keys.after_numbering(outcome.openings())),
+            lambda: shop.store.append(table.quarantine, ignored),
+            lambda: shop.store.append(table.log, verdicts.select(*EVENT_HEADER, "verdict"), _log_segment()),
+        ]
+    )
+
+
 def _log_segment() -> Column:
-    return F.when(events.ends_entity(), _DROPS).otherwise("others")
+    return F.when(events.ends_entity(), F.concat(F.lit(_DROPS), key_range("entity_id"))).otherwise("others")

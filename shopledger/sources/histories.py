@@ -1,26 +1,23 @@
 """Writing version tables to the store.
 
-Closed rows are appended and not written again. Open rows lie in a segment of their own, and a
-small update does not rewrite that either: it appends its new rows and notes which ones it ends.
-Readers join those notes in. Once they stop being small, they are written into the open rows.
+Closed rows are appended and not written again. Open rows lie in one segment per range of entity
+ids, and an update rewrites the ranges that it touches. So the listed files are the history, for
+any reader. A narrow table of dropped keys saves batches from reading closed rows at all.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.files import input_bytes
-from shopledger.model import VersionedTable
+from shopledger.model import CLOSING_TIME, VERSIONED_TABLES, VersionedTable
 from shopledger.operators.frames import stack
-from shopledger.operators.versions import closed_rows, is_open, next_key_columns, open_rows, with_ends
-from shopledger.sources.shop import CLOSED, CURRENT, Shop
-
-# Noted ends stay below the size up to which Spark joins without a shuffle, and in a few folders.
-MAX_CLOSINGS_BYTES = 8 << 20
-MAX_CLOSINGS_FOLDERS = 32
+from shopledger.operators.ranges import Reach, key_range
+from shopledger.operators.versions import closed_rows, dropped_entities, is_open, next_key_columns, with_ends
+from shopledger.sources.shop import CLOSED, CURRENT, Shop, current_segments
 
 
 class NextKeys(NamedTuple):
@@ -54,43 +51,76 @@ def record_next_keys(shop: Shop, table: VersionedTable, keys: NextKeys) -> None:
     shop.store.set_mark(f"next_keys/{table.name}", keys._asdict())
 
 
-def segment_name(closed: Column | str = CLOSED) -> Column:
-    return F.when(is_open(), CURRENT).otherwise(closed)
+def present(shop: Shop, *tables: VersionedTable) -> str:
+    """The stamp for an edit that is given none. The clock plays no part.
+
+    It lies no earlier than any stamp that a job has written, nor than the start of any open row of ``tables``.
+    """
+    written = [shop.store.mark(f"newest_stamp/{table.name}") for table in VERSIONED_TABLES]
+    starts = [shop.open_versions(table).agg(F.max("valid_from")).first()[0] for table in tables]
+    return max(str(stamp) for stamp in (CLOSING_TIME, *written, *starts) if stamp)
+
+
+def earliest_change(shop: Shop, table: VersionedTable) -> datetime:
+    """The first instant at which the history differs from what it was at the last ``acknowledge_changes``."""
+    return datetime.fromisoformat(shop.store.mark(f"earliest_change/{table.name}") or str(datetime.max))
+
+
+def acknowledge_changes(shop: Shop, table: VersionedTable) -> None:
+    shop.store.set_mark(f"earliest_change/{table.name}", None)
 
 
 def write_history(shop: Shop, table: VersionedTable, versions: DataFrame, closed: Column | str = CLOSED) -> DataFrame:
     """Replace a whole history and return it as stored. ``closed`` names the segment of a closed row."""
     with shop.store.commit():
-        shop.store.clear(table.closings)
-        return shop.store.replace(table.history, versions.select(*table.columns), segment_name(closed))
+        stored = shop.store.replace(table.history, versions.select(*table.columns), _segment(closed))
+        shop.store.clear(table.dropped_keys)
+        _add_dropped_keys(shop, table, stored)
+        shop.store.set_mark(f"earliest_change/{table.name}", str(datetime.min))
+    return stored
 
 
 def update_history(
     shop: Shop, table: VersionedTable, closings: DataFrame | None = None, added: DataFrame | None = None
 ) -> None:
-    """End the open rows named in ``closings`` (``id``, ``valid_until``) and append ``added``.
+    """End the open rows named in ``closings`` (``id``, ``entity_id``, ``valid_until``) and append ``added``.
 
     The first update brings the source's rows into the store.
     """
     store, history = shop.store, shop.history(table)
-    if not store.has(table.history):
-        if closings is not None:
-            history = stack([with_ends(open_rows(history), closings), closed_rows(history)])
-        write_history(shop, table, stack([history, added]))
-        return
-    with store.commit():
-        if added is not None and not added.isEmpty():
-            store.append(table.history, stack([added, history.limit(0)]).select(*table.columns), segment_name())
-        if closings is not None and not closings.isEmpty():
-            store.append(table.closings, closings.select("id", "valid_until"))
-            too_large = input_bytes(store.read(table.closings)) > MAX_CLOSINGS_BYTES
-            if too_large or len(store.folders(table.closings)) > MAX_CLOSINGS_FOLDERS:
-                settle_closings(shop, table)
-
-
-def settle_closings(shop: Shop, table: VersionedTable) -> None:
-    """Write the noted ends into the open rows, and move the rows that they close to the closed segment."""
-    if shop.store.segments(table.closings):
-        with shop.store.commit():
-            shop.store.append(table.history, shop.current_segment(table), segment_name(), replacing=[CURRENT])
-            shop.store.clear(table.closings)
+    ends = None if closings is None else closings.select("id", "entity_id", "valid_until")
+    changes = stack([ends, added, history.limit(0)])
+    ranges, imported = [], closed_rows(history)
+    if store.has(table.history):
+        ranges, imported = Reach.of(changes, "entity_id").ranges, None
+        if not ranges:
+            return
+    reached = shop.open_versions(table, ranges)
+    rows = stack([reached if ends is None else with_ends(reached, ends), imported, added]).select(*table.columns)
+    store.together(
+        [
+            lambda: store.append(table.history, rows, _segment(), replacing=current_segments(ranges)),
+            lambda: _add_dropped_keys(shop, table, changes if imported is None else rows),
+            lambda: _record_stamps(shop, table, changes),
+        ]
+    )
+
+
+def record_newest_stamp(shop: Shop, table: VersionedTable, stamp: datetime | str) -> None:
+    shop.store.set_mark(f"newest_stamp/{table.name}", str(stamp))
+
+
+def _segment(closed: Column | str = CLOSED) -> Column:
+    return F.when(is_open(), F.concat(F.lit(CURRENT), key_range("entity_id"))).otherwise(closed)
+
+
+def _add_dropped_keys(shop: Shop, table: VersionedTable, versions: DataFrame) -> None:
+    shop.store.append(table.dropped_keys, dropped_entities(versions).select("entity_id"), key_range("entity_id"))
+
+
+def _record_stamps(shop: Shop, table: VersionedTable, changes: DataFrame) -> None:
+    stamps = "valid_from", "valid_until"
+    earliest, newest = changes.agg(F.min(F.least(*stamps)), F.max(F.greatest(*stamps))).first()
+    if earliest is not None:
+        shop.store.set_mark(f"earliest_change/{table.name}", str(min(earliest, earliest_change(shop, table))))
+        record_newest_stamp(shop, table, max(str(newest), shop.store.mark(f"newest_stamp/{table.name}", "")))

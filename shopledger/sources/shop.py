@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.model import ITEMS, ORDERS, TABLES, USERS, VERSIONED_TABLES, VersionedTable, ddl
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.sales import Sales
-from shopledger.operators.versions import with_ends
+from shopledger.operators.versions import open_rows
 from shopledger.scratch import new_folder
 from shopledger.session import Result
 from shopledger.sources.store import Store
 
-# The segments of a stored history.
-CURRENT = "current"
+# A stored history has a segment of closed rows, and one of open rows for each range of entity ids.
+CURRENT = "current-"
 CLOSED = "closed"
 
-_HISTORIES = {table.history: table for table in VERSIONED_TABLES}
-
 
 class Shop:
     """Tables come from the store once a job has written them there, and until then from the source folder.
@@ -38,22 +36,17 @@ class Shop:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.source_dir}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        if name in _HISTORIES:
-            return self.history(_HISTORIES[name])
         return self.store.read(name) if self.store.has(name) else self.source(name)
 
     def history(self, table: VersionedTable) -> DataFrame:
-        if not self.store.has(table.history):
-            return self.source(table.history)
-        if not self.store.segments(table.closings):
-            return self.store.read(table.history)
-        closed = [name for name in self.store.segments(table.history) if name != CURRENT]
-        return stack([self.current_segment(table), self.store.read(table.history, closed)])
+        return self.table(table.history)
 
-    def current_segment(self, table: VersionedTable) -> DataFrame:
-        """The rows that were stored as open, with the ends that some of them have been given since."""
-        rows = self.store.read(table.history, [CURRENT])
-        return with_ends(rows, self.store.read(table.closings)) if self.store.segments(table.closings) else rows
+    def open_versions(self, table: VersionedTable, ranges: Iterable[str] | None = None) -> DataFrame:
+        """The open rows of a history, or at least those in some key ``ranges``. No stored closed row is read."""
+        if not self.store.has(table.history):
+            return open_rows(self.source(table.history))
+        segments = self.store.segments(table.history) if ranges is None else current_segments(ranges)
+        return self.store.read(table.history, [name for name in segments if name.startswith(CURRENT)])
 
     @property
     def users(self) -> DataFrame:
@@ -82,9 +75,11 @@ class Shop:
         """Build a result from each of the three histories and stack them under a leading ``table_name``."""
         return by_table({table: build(table, self.history(table)) for table in VERSIONED_TABLES})
 
-    def for_each_table(self, work: Callable[[VersionedTable], Result]) -> dict[VersionedTable, Result]:
+    def for_each_table(
+        self, work: Callable[[VersionedTable], Result], tables: Collection[VersionedTable] = VERSIONED_TABLES
+    ) -> dict[VersionedTable, Result]:
         """Work on users, orders and items at the same time. Whatever the work writes is one commit."""
-        return dict(zip(VERSIONED_TABLES, self.store.together(partial(work, table) for table in VERSIONED_TABLES)))
+        return dict(zip(tables, self.store.together(partial(work, table) for table in tables)))
 
     def rebuild(self, builders: Mapping[str, Callable[..., DataFrame]], *shared: object) -> list[str]:
         """Replace each named table by ``builder(shop, *shared)``, all in one commit. Returns the names."""
@@ -96,6 +91,10 @@ class Shop:
         return list(builders)
 
 
+def current_segments(ranges: Iterable[str]) -> list[str]:
+    return [f"{CURRENT}{name}" for name in ranges]
+
+
 def by_table(results: Mapping[VersionedTable, DataFrame]) -> DataFrame:
     """Stack results of several tables under a leading ``table_name``."""
     return stack(labelled(rows, table_name=table.name) for table, rows in results.items())

@@ -137,7 +137,10 @@ class Store:
 
     def _write(self, table: str, rows: DataFrame, segment: Column | None, emptied: set[str], file_format: str) -> None:
         folder = f"data/{table}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        writer = rows.write if segment is None else rows.withColumn(_SEGMENT, segment).write.partitionBy(_SEGMENT)
+        writer = rows.write
+        if segment is not None:
+            # Without the rebalancing, every task would write a small file to every segment.
+            writer = rows.withColumn(_SEGMENT, segment).hint("rebalance", _SEGMENT).write.partitionBy(_SEGMENT)
         writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(f"{self.root}/{folder}")
         if segment is None:
             written = {_WHOLE: folder}

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.model import ORDERS, VERSIONED_TABLES, VersionedTable
+from shopledger.functions.times import instant
+from shopledger.model import ITEMS, ORDERS, VERSIONED_TABLES, VersionedTable
 from shopledger.operators.events import BY_ARRIVAL
+from shopledger.operators.frames import stack
+from shopledger.scratch import temporary_steps
 from shopledger.sources import feeds
 from shopledger.sources.shop import Shop, by_table
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+_log = logging.getLogger(__name__)
+
 
 def stream_apply_orders(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the order history up to date from the order feed; returns the history.
 
-    Events run in landing order, however they are cut into micro-batches. One that is dated before
-    its order's current version is quarantined as late; ``splice_late_changes`` can work it in afterwards.
+    Events run in landing order, however they are cut into micro-batches: those of the newest landing
+    time wait until a later one arrives or the catch-up ends. An event that is dated before its order's
+    current version is quarantined as late; ``splice_late_changes`` can work it in afterwards. The events
+    of a file that goes back in landing time run when they come, and are listed in ``order_feed_out_of_turn``.
     """
     shop = Shop(spark, source_dir, store_dir)
-
-    def apply(batch: DataFrame) -> None:
-        feeds.apply_feed(shop, ORDERS, feeds.pending_events(shop, ORDERS, batch), order=BY_ARRIVAL)
-
-    run_stream(shop, "apply_orders", read_stream(shop, ORDERS.feed, pace), apply, pace)
+    _apply_in_landing_order(shop, "apply_orders", [ORDERS], pace)
     return shop.orders
 
 
@@ -35,16 +41,71 @@ def stream_apply_all_tables(
     """Keep all three histories up to date, in one commit per micro-batch; returns them stacked in one table.
 
     Items capture catalogue prices, and an order's drop closes its items, also those that land after the drop.
+    Events wait as in ``stream_apply_orders``, and those of orders and items until both feeds have passed them.
     """
     shop = Shop(spark, source_dir, store_dir)
+    _apply_in_landing_order(shop, "apply_all_tables", VERSIONED_TABLES, pace)
+    return shop.across_histories(lambda table, history: history)
 
-    def apply(batch: DataFrame) -> None:
-        def pending(table: VersionedTable) -> DataFrame:
-            own = batch.where(F.col("table_name") == table.name).select(*table.feed_columns)
-            return feeds.pending_events(shop, table, own)
 
-        feeds.apply_all_feeds(shop, shop.for_each_table(pending), BY_ARRIVAL)
+def _apply_in_landing_order(shop: Shop, name: str, tables: Sequence[VersionedTable], pace: Pace) -> None:
+    store, waiting, newest_mark = shop.store, f"{name}_waiting", f"{name}/newest_landings"
 
-    events = by_table({table: read_stream(shop, table.feed, pace) for table in VERSIONED_TABLES})
-    run_stream(shop, "apply_all_tables", events, apply, pace)
-    return shop.across_histories(lambda table, history: history)
+    def take(batch: DataFrame) -> None:
+        arrived = stack([batch, store.read_if_any(waiting)])
+        if pace == CATCH_UP:
+            # This micro-batch has all that has landed, so nothing can still come between its events.
+            _apply(shop, tables, arrived)
+            store.clear(waiting)
+            return
+        newest = dict(store.mark(newest_mark, {}))
+        for table_name, landed_at in batch.groupBy("table_name").agg(F.max("landed_at")).collect():
+            newest[table_name] = max(str(landed_at), newest.get(table_name, ""))
+        store.set_mark(newest_mark, newest)
+        is_due = _is_due(tables, newest)
+        if arrived.where(is_due).isEmpty():
+            store.append(waiting, batch)
+        else:
+            _apply(shop, tables, arrived.where(is_due))
+            store.replace(waiting, arrived.where(~is_due))
+
+    run_stream(shop, name, by_table({table: read_stream(shop, table.feed, pace) for table in tables}), take, pace)
+    if store.segments(waiting) and not pace.every:
+        with temporary_steps(shop.spark), store.commit():
+            _apply(shop, tables, store.read(waiting))
+            store.clear(waiting)
+
+
+def _is_due(tables: Sequence[VersionedTable], newest: Mapping[str, str]) -> Column:
+    """Whether all feeds that bear on an event have delivered something that landed after it."""
+    is_due, linked = F.lit(False), {ORDERS, ITEMS}.intersection(tables)
+    for table in tables:
+        if passed := min(newest.get(other.name, "") for other in (linked if table in linked else [table])):
+            is_due |= (F.col("table_name") == table.name) & (F.col("landed_at") < instant(passed))
+    return is_due
+
+
+def _apply(shop: Shop, tables: Sequence[VersionedTable], events: DataFrame) -> None:
+    def pending_of(table: VersionedTable) -> DataFrame:
+        own = events.where(F.col("table_name") == table.name).select(*table.feed_columns)
+        return feeds.pending_events(shop, table, own)
+
+    pending = shop.for_each_table(pending_of, tables)
+    shop.store.together(
+        [
+            lambda: feeds.apply_feeds(shop, pending, BY_ARRIVAL),
+            lambda: shop.for_each_table(lambda table: _report_out_of_turn(shop, table, pending[table]), tables),
+        ]
+    )
+
+
+def _report_out_of_turn(shop: Shop, table: VersionedTable, pending: DataFrame) -> None:
+    """List the new events that landed no later than some that have already run."""
+    store, mark, listing = shop.store, f"{table.feed}/landings_applied", f"{table.feed}_out_of_turn"
+    (first, last), applied = pending.agg(F.min("landed_at"), F.max("landed_at")).first(), store.mark(mark, "")
+    if first is None:
+        return
+    if str(first) <= applied:
+        _log.warning("%s went back to %s after %s had been applied; see table %s", table.feed, first, applied, listing)
+        store.append(listing, pending.where(F.col("landed_at") <= instant(applied)).distinct())
+    store.set_mark(mark, max(str(last), applied))

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.times import seconds_between
 from shopledger.model import VERSIONED_TABLES
-from shopledger.operators.deliveries import seen_before
 from shopledger.operators.frames import labelled, stack
 from shopledger.sources.shop import Shop
 from shopledger.sources.store import Store
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from shopledger.streaming.tables import LiveTable
+from shopledger.streaming.tables import LiveTable, note_deliveries
 
 FEED_COUNTS = LiveTable(
     "feed_counts",
-    ["feed_name", "event_date", "op"],
+    "event_date",
     "feed_name string, event_date date, op string, "
     "event_count bigint, redeliveries bigint, late_events bigint, max_delay_seconds bigint",
 )
 
 _SEEN = "feed_count_events"
 _EVENT = ["feed_name", "change_id"]
+_GROUP = ["feed_name", "event_date", "op"]
 
 
 def stream_feed_counts(
@@ -38,8 +38,8 @@ def stream_feed_counts(
 
     def update(batch: DataFrame) -> None:
         added = _counts_of(_with_first_sightings(store, batch), late_hours)
-        counts = _summed(stack([added, FEED_COUNTS.rows_of(store, batch, "event_date")]))
-        store.together([lambda: FEED_COUNTS.upsert(store, counts), lambda: store.append(_SEEN, batch.select(_EVENT))])
+        days = FEED_COUNTS.part(store, batch)
+        days.replace(_summed(stack([added, days.rows])))
 
     feeds = stack(labelled(read_stream(shop, table.feed, pace), feed_name=table.name) for table in VERSIONED_TABLES)
     delay = seconds_between(F.col("chg_at"), F.col("landed_at"))
@@ -51,16 +51,14 @@ def stream_feed_counts(
 def _with_first_sightings(store: Store, batch: DataFrame) -> DataFrame:
     """Each event of a micro-batch with its ``count`` of deliveries, and whether it ``is_new`` to the store."""
     events = batch.groupBy(*batch.columns).count()
-    if not store.has(_SEEN):
-        return events.withColumn("is_new", F.lit(True))
-    repeats = seen_before(batch, store.read(_SEEN), "change_id", ["feed_name"]).withColumn("is_new", F.lit(False))
+    repeats = note_deliveries(store, _SEEN, batch, "change_id", ["feed_name"]).withColumn("is_new", F.lit(False))
     return events.join(repeats, _EVENT, "left").fillna({"is_new": True})
 
 
 def _counts_of(events: DataFrame, late_hours: int) -> DataFrame:
     new = F.col("is_new").cast("int")
     return events.select(
-        *FEED_COUNTS.keys,
+        *_GROUP,
         new.alias("event_count"),
         (F.col("count") - new).alias("redeliveries"),
         F.when(F.col("delay") > late_hours * 3600, new).otherwise(0).alias("late_events"),
@@ -69,7 +67,7 @@ def _counts_of(events: DataFrame, late_hours: int) -> DataFrame:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*FEED_COUNTS.keys).agg(
+    return counts.groupBy(*_GROUP).agg(
         *(F.sum(name).alias(name) for name in ("event_count", "redeliveries", "late_events")),
         F.max("max_delay_seconds").alias("max_delay_seconds"),
     )

@@ -1,7 +1,7 @@
 """Following orders and their items as they land: totals, alerts and cascades.
 
-A late event can overturn these results. So their events are kept in a narrow table instead of in
-executor state, and each micro-batch works out again only the orders or items that it touches.
+A late event can overturn these results. So whatever may still matter about an order or item is kept in
+narrow tables instead of in executor state, and each micro-batch works out again only those that it touches.
 """
 
 from __future__ import annotations
@@ -14,29 +14,51 @@ from shopledger.functions.times import duration, instant
 from shopledger.model import ITEMS, ORDERS, VersionedTable
 from shopledger.operators.events import stored_state, with_captured_prices
 from shopledger.operators.frames import stack
-from shopledger.operators.ordered import Ordered, next_known, running_count, running_sum
+from shopledger.operators.ordered import Ordered, running_count, running_sum
 from shopledger.operators.skew import having_key_in, hot_keys, lookup
-from shopledger.operators.versions import open_rows
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop, by_table
-from shopledger.sources.store import Store
 from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
 from shopledger.streaming.tables import LiveTable
 
 TOTALS = LiveTable(
     "order_totals",
-    ["change_id"],
+    "order_id",
     "change_id bigint, order_id bigint, user_id bigint, placed_at timestamp_ntz, "
     "item_count bigint, units bigint, order_value decimal(38,2)",
 )
 ALERTS = LiveTable(
     "pending_order_alerts",
-    ["order_id"],
+    "order_id",
     "order_id bigint, user_id bigint, payment_method string, created_at timestamp_ntz, deadline timestamp_ntz",
 )
-CASCADED = LiveTable("cascaded_items", ["entity_id"], "entity_id bigint, order_id bigint, closed_at timestamp_ntz")
+CASCADED = LiveTable("cascaded_items", "entity_id", "entity_id bigint, order_id bigint, closed_at timestamp_ntz")
 
+_CREATES = LiveTable(
+    "order_total_events",
+    "order_id",
+    "table_name string, change_id bigint, chg_at timestamp_ntz, order_id bigint, user_id bigint, "
+    "quantity int, unit_price decimal(18,2)",
+)
+# Per order: its first create, and the stamps at which it was settled, up to the deadline.
+_ORDER_FATES = LiveTable(
+    "pending_order_events",
+    "order_id",
+    "order_id bigint, is_create boolean, chg_at timestamp_ntz, change_id bigint, status string, user_id bigint, "
+    "payment_method string",
+)
+# The unsettled orders whose deadline is still to come.
+_WATCHED = "pending_orders_watched"
 _FEED_CLOCK = f"{ALERTS.name}/clock"
+# Per item: one row with the version or create that it starts from, and one for each stamp of a drop of its own.
+_ITEM_FATES = LiveTable(
+    "cascade_item_events",
+    "entity_id",
+    "entity_id bigint, dropped_at timestamp_ntz, "
+    "origin struct<from_feed: boolean, start: timestamp_ntz, change_id: bigint, order_id: bigint>",
+)
+_ORDER_ITEMS = LiveTable("cascade_order_items", "order_id", "order_id bigint, entity_id bigint")
+_FIRST_DROPS = LiveTable("cascade_order_drops", "order_id", "order_id bigint, closed_at timestamp_ntz")
 
 
 def stream_order_totals(
@@ -45,6 +67,7 @@ def stream_order_totals(
     """Keep a priced total for each new order, over the items created in its first ``hours`` hours.
 
     Either side may land first. An order shows at once, and its total grows as its items arrive.
+    An item keeps the price that the catalogue had at its first delivery.
     """
     shop = Shop(spark, source_dir, store_dir)
 
@@ -53,18 +76,16 @@ def stream_order_totals(
         return feed.where((F.col("op") == "create") & in_time()).select("change_id", "chg_at", *columns)
 
     def update(batch: DataFrame) -> None:
-        priced = with_captured_prices(batch.distinct(), shop.products, hot_keys(batch, "product_id"))
-        events = _remember(shop.store, "order_total_events", priced)
-        if shop.store.has(TOTALS.name):
-            earliest = batch.agg(F.min("chg_at")).first()[0]
-            if earliest is None:
-                return
-            recent = events.where(F.col("chg_at") >= instant(earliest) - duration(hours=hours))
-            events = materialize(having_key_in(recent, batch, "order_id"))
-        TOTALS.upsert(shop.store, placed_totals(events, hours))
+        kept, totals = _CREATES.part(shop.store, batch), TOTALS.part(shop.store, batch)
+        new = batch.distinct()
+        if kept.rows is not None:
+            new = new.join(kept.rows, ["table_name", "change_id"], "left_anti")
+        priced = with_captured_prices(new, shop.products, hot_keys(batch, "product_id")).drop("product_id")
+        events = materialize(stack([priced, kept.rows]))
+        shop.store.together([lambda: kept.replace(events), lambda: totals.replace(placed_totals(events, hours))])
 
     orders = creates(ORDERS, F.col("entity_id").alias("order_id"), "user_id")
-    items = creates(ITEMS, "order_id", "product_id", "quantity")
+    items = creates(ITEMS, "order_id", "product_id", "quantity").dropna(subset="order_id")
     run_stream(shop, TOTALS.name, by_table({ORDERS: orders, ITEMS: items}), update, pace)
     return TOTALS.read(shop.store)
 
@@ -78,22 +99,29 @@ def stream_pending_alerts(
     withdraws the alert, however late it lands.
     """
     shop = Shop(spark, source_dir, store_dir)
-    store, patience = shop.store, duration(hours=hours)
+    store = shop.store
 
     def update(batch: DataFrame) -> None:
         latest = batch.agg(F.max("chg_at")).first()[0]
         if latest is None:
             return
-        before = store.mark(_FEED_CLOCK)
-        now = max(str(latest), before or "")
-        relevant = batch.where((F.col("op") == "create") | _settles())
-        events, touched = _remember(store, "pending_order_events", relevant.distinct()), None
-        if before:
-            fell_due = events.where(F.col("chg_at").between(instant(before) - patience, instant(now) - patience))
-            touched = materialize(stack([relevant, fell_due]).select("order_id").distinct())
-            events = materialize(having_key_in(events, touched, "order_id"))
-        ALERTS.upsert(store, unsettled_orders(events, hours).where(F.col("deadline") < instant(now)), touched)
+        now = max(str(latest), store.mark(_FEED_CLOCK, ""))
         store.set_mark(_FEED_CLOCK, now)
+        is_create = F.col("op") == "create"
+        settles = (F.col("op") == "drop") | ((F.col("op") == "change") & (F.col("status") != "pending"))
+        relevant = batch.where(is_create | settles).withColumn("is_create", is_create)
+        known, watched = _ORDER_FATES.part(store, relevant), store.read_if_any(_WATCHED)
+        fates = materialize(order_fates(stack([relevant, known.rows]), hours))
+        untouched = watched and watched.join(relevant.select("order_id").distinct(), "order_id", "left_anti")
+        unsettled = materialize(stack([unsettled_orders(fates, hours), untouched]))
+        is_due = F.col("deadline") < instant(now)
+        store.together(
+            [
+                lambda: known.replace(fates),
+                lambda: store.replace(_WATCHED, unsettled.where(~is_due)),
+                lambda: ALERTS.part(store, stack([relevant, unsettled.where(is_due)])).replace(unsettled.where(is_due)),
+            ]
+        )
 
     feed = read_stream(shop, ORDERS.feed, pace).withColumnRenamed("entity_id", "order_id")
     events = feed.select("order_id", "op", "chg_at", "change_id", "status", "user_id", "payment_method")
@@ -110,18 +138,35 @@ def stream_cascade_items(
     own before its order is not listed.
     """
     shop = Shop(spark, source_dir, store_dir)
-    history = shop.source(ITEMS.history)
-    of_items = F.col("table_name") == ITEMS.name
+    store, stored = shop.store, stored_state(shop.source(ITEMS.history))
+    store.together(
+        [
+            lambda: _ITEM_FATES.start_with(store, stored.withColumn("origin", _origin(False, "valid_from", "id"))),
+            lambda: _ORDER_ITEMS.start_with(store, stored.dropna(subset="order_id")),
+        ]
+    )
 
     def update(batch: DataFrame) -> None:
-        events = _remember(shop.store, "cascade_events", batch.distinct())
-        stored, item_events, order_drops, touched = history, events.where(of_items), events.where(~of_items), None
-        if shop.store.has(CASCADED.name):
-            known = stack([open_rows(history), item_events]).select("entity_id", "order_id", "id", "change_id")
-            newly_dropped = having_key_in(known, batch.where(~of_items), "order_id")
-            touched = materialize(stack([newly_dropped, batch.where(of_items)]).select("entity_id").distinct())
-            stored, item_events = (rows.join(touched, "entity_id", "left_semi") for rows in (stored, item_events))
-        CASCADED.upsert(shop.store, closed_with_order(stored, item_events, order_drops), withdrawing=touched)
+        of_items, is_create = F.col("table_name") == ITEMS.name, F.col("op") == "create"
+        drops = batch.where(~of_items).withColumnRenamed("chg_at", "closed_at")
+        links = batch.where(is_create).select("order_id", "entity_id").dropna()
+        first_drops, order_items = _FIRST_DROPS.part(store, drops), _ORDER_ITEMS.part(store, stack([links, drops]))
+        under_drops = order_items.rows and having_key_in(order_items.rows, drops, "order_id")
+        touched = materialize(stack([batch.where(of_items), under_drops]).select("entity_id").distinct())
+        known = _ITEM_FATES.part(store, touched)
+        origin = F.when(is_create, _origin(True, "chg_at", "change_id"))
+        new = batch.where(of_items).withColumns({"origin": origin, "dropped_at": F.when(~is_create, F.col("chg_at"))})
+        fates = stack([new, known.rows]).groupBy("entity_id", "dropped_at").agg(F.min("origin").alias("origin"))
+        fates, earliest = materialize(fates), F.min("closed_at").alias("closed_at")
+        store.together(
+            [
+                lambda: first_drops.replace(stack([drops, first_drops.rows]).groupBy("order_id").agg(earliest)),
+                lambda: order_items.replace(stack([links, order_items.rows]).distinct()),
+                lambda: known.replace(fates),
+            ]
+        )
+        their_drops = _FIRST_DROPS.part(store, fates.select("origin.order_id")).rows or _FIRST_DROPS.empty(store)
+        CASCADED.part(store, touched).replace(closed_with_order(fates, their_drops))
 
     items = read_stream(shop, ITEMS.feed, pace).where(F.col("op").isin("create", "drop"))
     orders = read_stream(shop, ORDERS.feed, pace).where(F.col("op") == "drop")
@@ -141,11 +186,8 @@ def placed_totals(events: DataFrame, hours: int) -> DataFrame:
     """
     is_item = F.col("table_name") == ITEMS.name
     side = F.col("side")
-    marks = (
-        events.distinct()
-        .withColumn("side", F.explode(F.when(is_item, F.lit([0])).otherwise(F.lit([-1, 1]))))
-        .withColumn("at", F.when(side == 1, F.col("chg_at") + duration(hours=hours)).otherwise(F.col("chg_at")))
-    )
+    sided = events.withColumn("side", F.explode(F.when(is_item, F.lit([0])).otherwise(F.lit([-1, 1]))))
+    marks = sided.withColumn("at", F.col("chg_at") + F.when(side == 1, duration(hours=hours)).otherwise(duration()))
     summed = Ordered.of(marks, ["order_id"], ["at", "side", "change_id"], hot_keys(events, "order_id")).scan(
         item_count=running_count(is_item), units=running_sum("quantity"), order_value=running_sum(amount())
     )
@@ -156,44 +198,39 @@ def placed_totals(events: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def unsettled_orders(events: DataFrame, hours: int) -> DataFrame:
-    """The orders whose first create is pending and that nothing settles in the ``hours`` hours from then on."""
-    is_create = F.col("op") == "create"
-    phased = events.withColumn("after_creates", ~is_create).distinct()
-    orders = Ordered.of(phased, ["order_id"], ["chg_at", "after_creates", "change_id"], hot_keys(events, "order_id"))
-    followed = orders.scan(creates=running_count(is_create), settled_at=next_known(F.when(_settles(), F.col("chg_at"))))
+def order_fates(events: DataFrame, hours: int) -> DataFrame:
+    """Reduce creates and settling events to each order's first create and the stamps that can still settle it.
+
+    A create that lands later can only move the deadline back, so stamps after the present one never matter again.
+    """
+    first = F.min(F.struct("chg_at", "change_id", "status", "user_id", "payment_method")).alias("first")
+    creates = events.where("is_create").groupBy("order_id", "is_create").agg(first).select("*", "first.*").drop("first")
+    deadlines = creates.select("order_id", (F.col("chg_at") + duration(hours=hours)).alias("deadline"))
+    stamps = events.where("NOT is_create").select("order_id", "is_create", "chg_at").distinct()
+    compared = lookup(stamps, deadlines, "order_id", hot=hot_keys(events, "order_id"))
+    return stack([creates, compared.where(F.col("chg_at") <= F.coalesce("deadline", "chg_at")).drop("deadline")])
+
+
+def unsettled_orders(fates: DataFrame, hours: int) -> DataFrame:
+    """The orders among ``order_fates`` whose first create is pending and that nothing settles from then on."""
+    settled = fates.where("NOT is_create").groupBy("order_id").agg(F.max("chg_at").alias("settled_at"))
+    watched = fates.where(F.col("is_create") & (F.col("status") == "pending")).join(settled, "order_id", "left")
     deadline = F.col("chg_at") + duration(hours=hours)
-    watched = followed.rows().where(is_create & (F.col("creates") == 1) & (F.col("status") == "pending"))
-    return watched.where(F.col("settled_at").isNull() | (F.col("settled_at") > deadline)).select(
+    return watched.where(F.col("settled_at").isNull() | (F.col("settled_at") < F.col("chg_at"))).select(
         "order_id", "user_id", "payment_method", F.col("chg_at").alias("created_at"), deadline.alias("deadline")
     )
 
 
-def closed_with_order(history: DataFrame, item_events: DataFrame, order_drops: DataFrame) -> DataFrame:
+def closed_with_order(item_fates: DataFrame, first_drops: DataFrame) -> DataFrame:
     """The items that exist at their order's first drop and have not been dropped themselves before."""
-    first_drops = order_drops.groupBy("order_id").agg(F.min("chg_at").alias("closed_at"))
-    items = materialize(_item_starts(history, item_events))
+    items = item_fates.select("entity_id", "origin.start", "origin.order_id").dropna()
     reached = lookup(items, first_drops, "order_id", "inner").where(F.col("closed_at") >= F.col("start"))
-    own_drops = item_events.where(F.col("op") == "drop").select("entity_id", "chg_at", "change_id")
-    compared = lookup(own_drops.distinct(), reached, "entity_id", "inner", hot_keys(own_drops, "entity_id"))
-    dropped_before = compared.where((F.col("chg_at") >= F.col("start")) & (F.col("chg_at") < F.col("closed_at")))
-    return reached.join(dropped_before.select("entity_id").distinct(), "entity_id", "left_anti")
-
-
-def _item_starts(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Each item's ``start`` and ``order_id``: from its current version if it is stored, else its first create."""
-    stored = stored_state(history).select("entity_id", F.col("valid_from").alias("start"), "order_id")
-    creates = events.where(F.col("op") == "create").withColumns({"start": F.col("chg_at"), "from_feed": F.lit(True)})
-    first = F.min(F.struct("from_feed", "start", "change_id", "order_id")).alias("first")
-    starts = stack([stored.withColumn("from_feed", F.lit(False)), creates]).groupBy("entity_id").agg(first)
-    return starts.select("entity_id", "first.start", "first.order_id").dropna()
-
-
-def _remember(store: Store, table: str, batch: DataFrame) -> DataFrame:
-    """Add a micro-batch to the kept events; returns all of them."""
-    store.append(table, batch)
-    return store.read(table)
+    compared = lookup(item_fates.select("entity_id", "dropped_at").dropna(), reached, "entity_id", "inner")
+    is_earlier = (F.col("dropped_at") >= F.col("start")) & (F.col("dropped_at") < F.col("closed_at"))
+    return reached.join(compared.where(is_earlier).select("entity_id").distinct(), "entity_id", "left_anti")
 
 
-def _settles() -> Column:
-    return (F.col("op") == "drop") | ((F.col("op") == "change") & (F.col("status") != "pending"))
+def _origin(from_feed: bool, start: str, number: str) -> Column:
+    """Of an item's origins the least counts: a stored one before any create, and the first create before later ones."""
+    rank = F.lit(from_feed).alias("from_feed"), F.col(start).alias("start"), F.col(number).alias("change_id")
+    return F.struct(*rank, "order_id")

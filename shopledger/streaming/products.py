@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.times import event_date
 from shopledger.model import ITEMS
-from shopledger.operators.deliveries import unseen
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import top_per_group
 from shopledger.scratch import materialize
 from shopledger.sources.responses import good_documents, read_responses, recency, rejected
 from shopledger.sources.shop import Shop
-from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, timely_events
-from shopledger.streaming.tables import LiveTable
+from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
+from shopledger.streaming.tables import LiveTable, first_deliveries
 
 PRICES = LiveTable(
     "product_prices",
-    ["product_id"],
+    "product_id",
     "product_id bigint, price decimal(18,2), min_price decimal(18,2), max_price decimal(18,2), documents bigint, "
     "first_seen timestamp_ntz, recency struct<fetched_at: timestamp_ntz, fetch_id: bigint, place: int>",
 )
 PRICE_QUARANTINE = "product_prices_quarantine"
 TRENDING = LiveTable(
     "trending_products",
-    ["window_start", "place"],
+    "window_start",
     "window_start date, place int, product_id bigint, units bigint, item_count bigint",
 )
 
+_DAILY_UNITS = LiveTable("trending_daily_units", "day", "day date, product_id bigint, units bigint, item_count bigint")
 _SEEN_FETCHES = "product_price_fetches"
+_SEEN_ITEMS = "trending_item_events"
 
 
 def stream_product_prices(
@@ -44,14 +44,13 @@ def stream_product_prices(
     store = shop.store
 
     def update(batch: DataFrame) -> None:
-        responses = materialize(read_responses(unseen(batch, store.read_if_any(_SEEN_FETCHES), "fetch_id")))
+        responses = materialize(read_responses(first_deliveries(store, _SEEN_FETCHES, batch, "fetch_id")))
         observed = _observed_prices(good_documents(responses))
-        prices = _merged_prices(stack([observed, PRICES.rows_of(store, observed, "product_id")]))
+        prices = PRICES.part(store, observed)
         store.together(
             [
-                lambda: PRICES.upsert(store, prices),
+                lambda: prices.replace(_merged_prices(stack([observed, prices.rows]))),
                 lambda: store.append(PRICE_QUARANTINE, rejected(responses)),
-                lambda: store.append(_SEEN_FETCHES, batch.select("fetch_id")),
             ]
         )
 
@@ -68,29 +67,33 @@ def stream_trending_products(
     places: int = 10,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the most ordered products of every sliding window of ``days`` days, by the units of new items."""
+    """Keep the most ordered products of every sliding window of ``days`` days, by the units of new items.
+
+    Items that land more than a week after their stamp do not count; the order of the files plays no part.
+    Units are kept per day and product, and a micro-batch ranks only the windows over its own days again.
+    """
     shop = Shop(spark, source_dir, store_dir)
+    store, totals = shop.store, [F.sum(name).alias(name) for name in ("units", "item_count")]
 
-    def update(counts: DataFrame) -> None:
-        # Counts only grow, so a window's new leaders are among its old ones and the products just counted.
-        leaders = TRENDING.rows_of(shop.store, counts, "window_start")
-        contenders = (
-            stack([counts, leaders])
-            .groupBy("window_start", "product_id")
-            .agg(F.max("units").alias("units"), F.max("item_count").alias("item_count"))
-        )
-        ranking = [F.desc("units"), F.col("product_id")]
-        TRENDING.upsert(shop.store, top_per_group(contenders, ["window_start"], ranking, places))
-
-    ordered = (F.col("op") == "create") & F.col("product_id").isNotNull() & (F.col("quantity") > 0)
-    windows = (
-        timely_events(read_stream(shop, ITEMS.feed, pace).where(ordered))
-        .groupBy(F.window("event_time", f"{days} days", "1 day"), "product_id")
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("item_count"))
-        .select(event_date(F.col("window.start")).alias("window_start"), "product_id", "units", "item_count")
-    )
-    run_stream(shop, TRENDING.name, windows, update, pace, mode="update")
-    return TRENDING.read(shop.store)
+    def each_day_from(first: Column) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda later: F.date_add(first, later)))
+
+    def update(batch: DataFrame) -> None:
+        new, touched_days = first_deliveries(store, _SEEN_ITEMS, batch, "change_id"), _DAILY_UNITS.part(store, batch)
+        touched_days.replace(stack([new, touched_days.rows]).groupBy("day", "product_id").agg(*totals))
+        window_start = each_day_from(F.date_sub("day", days - 1))
+        windows = batch.select("day").distinct().select(window_start.alias("window_start")).distinct()
+        covered = _DAILY_UNITS.part(store, windows.select(each_day_from(F.col("window_start")).alias("day"))).rows
+        if covered is not None:
+            sums = covered.withColumn("window_start", window_start).groupBy("window_start", "product_id").agg(*totals)
+            leaders = top_per_group(sums, ["window_start"], [F.desc("units"), F.col("product_id")], places)
+            TRENDING.part(store, windows).replace(leaders.join(windows, "window_start", "left_semi"))
+
+    ordered = (F.col("op") == "create") & F.col("product_id").isNotNull() & (F.col("quantity") > 0) & in_time()
+    figures = F.col("chg_at").cast("date").alias("day"), F.col("quantity").alias("units"), F.lit(1).alias("item_count")
+    items = read_stream(shop, ITEMS.feed, pace).where(ordered).select("change_id", "product_id", *figures)
+    run_stream(shop, TRENDING.name, items, update, pace)
+    return TRENDING.read(store)
 
 
 def _observed_prices(documents: DataFrame) -> DataFrame:

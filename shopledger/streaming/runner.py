@@ -9,17 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger import files
-from shopledger.functions.times import duration, event_time
+from shopledger.functions.times import duration
 from shopledger.model import TABLES, ddl
 from shopledger.scratch import materialize, temporary_steps
-from shopledger.session import session_setting
 from shopledger.sources.shop import Shop
 
 MAX_DELAY_DAYS = 7
 
-# One day more than an event may be late, for files that are picked up out of their landing order.
-_WATERMARK = f"{MAX_DELAY_DAYS + 1} days"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,21 +46,7 @@ def in_time() -> Column:
     return F.col("landed_at") <= F.col("chg_at") + duration(days=MAX_DELAY_DAYS)
 
 
-def timely_events(feed: DataFrame) -> DataFrame:
-    """The events that landed ``in_time``, each once, with a watermark on ``event_time`` that bounds all state."""
-    events = feed.where(in_time()).withColumn("event_time", event_time(F.col("chg_at")))
-    # An event dated after its own landing counts, but must not push the watermark past events still to come.
-    ahead = F.col("chg_at") > F.col("landed_at")
-    watermarked = events.where(~ahead).withWatermark("event_time", _WATERMARK).unionByName(events.where(ahead))
-    # Copies are first merged per input split, so that a flood of one event does not meet in one task.
-    event = ["change_id", "event_time"]
-    per_split = watermarked.withColumn("_split", F.spark_partition_id()).dropDuplicates([*event, "_split"])
-    return per_split.drop("_split").dropDuplicates(event)
-
-
-def run_stream(
-    shop: Shop, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(shop: Shop, name: str, rows: DataFrame, handle: Callable[[DataFrame], None], pace: Pace) -> None:
     """Give each micro-batch of ``rows`` to ``handle`` inside a commit, until the stream ends.
 
     The commit records the batch's number. Spark repeats a batch that it had not finished before a
@@ -76,20 +58,14 @@ def run_stream(
         raise FileNotFoundError(f"{checkpoint} is gone, so new micro-batches would be taken for repeated ones")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with temporary_steps(spark):
-            # Even a repeated batch is computed, once, because Spark saves the stream's state only then.
-            landed = materialize(batch, reader=spark)
-            store.refresh()
-            if number > store.mark(mark, -1):
-                with store.commit():
-                    handle(landed)
-                    store.set_mark(mark, number)
+        store.refresh()
+        if number > store.mark(mark, -1):
+            with temporary_steps(spark), store.commit():
+                handle(materialize(batch, reader=spark))
+                store.set_mark(mark, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(commit_batch).outputMode(mode).trigger(**trigger)
-    # No result here waits for the watermark, so a batch without input would only write an empty commit.
-    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        query = writer.start(checkpointLocation=checkpoint)
+    query = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

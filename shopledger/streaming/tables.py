@@ -1,62 +1,82 @@
-"""Tables that a stream keeps up to date while writing only what each micro-batch changes."""
+"""Tables that a stream keeps up to date. They are stored by key range, and a micro-batch touches only its own."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.operators.frames import stack
+from shopledger.operators.ranges import RANGE_BITS, Reach, key_range
+from shopledger.operators.skew import hot_keys, lookup
 from shopledger.sources.store import Store
 
-MAX_REVISIONS = 16
+# A range of dates has eight days.
+_DAY_RANGE_BITS = 3
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per key. Upserts are appended, and a read takes each key's newest row.
-
-    After ``MAX_REVISIONS`` upserts the table is written anew, so reads stay cheap.
-    """
+    """A table whose rows are read and replaced by ``key``, a whole number or a date that is never null."""
 
     name: str
-    keys: Sequence[str]
+    key: str
     schema: str
 
     def read(self, store: Store) -> DataFrame:
-        if not store.has(self.name):
-            return self._empty(store)
-        rows = store.read(self.name)
-        if store.mark(self._revisions) > 1:
-            newest = F.max_by(F.struct(*rows.columns), F.struct("_revision", "_present"))
-            rows = rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-        return rows.where("_present").drop("_revision", "_present")
-
-    def rows_of(self, store: Store, batch: DataFrame, key: str) -> DataFrame | None:
-        """The rows whose ``key`` occurs in ``batch``; None while nothing has been written."""
-        return self.read(store).join(batch.select(key).distinct(), key, "left_semi") if store.has(self.name) else None
-
-    def upsert(self, store: Store, rows: DataFrame, withdrawing: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, null in columns they lack. Keys in ``withdrawing`` without a new row leave."""
-        revision = F.lit(store.version + 1).cast("bigint")
-        marks = {"_revision": revision, "_present": F.lit(True)}
-        empty = self._empty(store)
-        changes = stack([rows, empty]).select(empty.columns).withColumns(marks)
-        if withdrawing is not None and store.has(self.name):
-            gone = withdrawing.select(*self.keys).distinct().withColumns({**marks, "_present": F.lit(False)})
-            changes = stack([changes, gone])
-        with store.commit():
-            store.append(self.name, changes)
-            store.set_mark(self._revisions, store.mark(self._revisions, 0) + 1)
-            if store.mark(self._revisions) > MAX_REVISIONS:
-                store.replace(self.name, self.read(store).withColumns(marks))
-                store.set_mark(self._revisions, 1)
-
-    def _empty(self, store: Store) -> DataFrame:
+        return store.read(self.name) if store.has(self.name) else self.empty(store)
+
+    def empty(self, store: Store) -> DataFrame:
         return store.spark.read.schema(self.schema).parquet()
 
-    @property
-    def _revisions(self) -> str:
-        return f"{self.name}/revisions"
+    def part(self, store: Store, touched: DataFrame) -> Part:
+        """The part of the table whose keys occur in ``touched``."""
+        return Part(self, store, touched.select(self.key).distinct())
+
+    def start_with(self, store: Store, rows: DataFrame) -> None:
+        """Fill the table, unless that has been done before."""
+        if not store.has(self.name):
+            self.part(store, rows).replace(rows)
+
+
+class Part:
+    """Some keys of a ``LiveTable``. ``rows`` are their stored rows, or None if their ranges hold nothing."""
+
+    def __init__(self, table: LiveTable, store: Store, keys: DataFrame):
+        self._table, self._store = table, store
+        is_date = keys.dtypes == [(table.key, "date")]
+        self._number: Column = F.unix_date(table.key) if is_date else F.col(table.key)
+        self._bits = _DAY_RANGE_BITS if is_date else RANGE_BITS
+        self._ranges = set(store.segments(table.name))
+        if self._ranges:
+            self._ranges &= set(Reach.of(keys, self._number, self._bits).ranges)
+        self.rows = self._neighbours = None
+        if self._ranges:
+            nearby = store.read(table.name, self._ranges)
+            hot = hot_keys(nearby, table.key)
+            self.rows = lookup(nearby, keys, table.key, "left_semi", hot)
+            self._neighbours = lookup(nearby, keys, table.key, "left_anti", hot)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table has for these keys. Columns that they lack are null."""
+        empty = self._table.empty(self._store)
+        content = stack([rows, self._neighbours, empty]).select(empty.columns)
+        self._store.append(self._table.name, content, key_range(self._number, self._bits), replacing=self._ranges)
+
+
+def note_deliveries(store: Store, table: str, batch: DataFrame, number: str, within: Sequence[str] = ()) -> DataFrame:
+    """Record a micro-batch's keys in ``table``, and return those that it had already, however long ago they came.
+
+    A key is a sender's ``number``, ``within`` some columns.
+    """
+    keys = batch.select(*within, number)
+    seen = LiveTable(table, number, keys.schema.toDDL()).part(store, keys)
+    seen.replace(stack([keys, seen.rows]).distinct())
+    return keys.limit(0) if seen.rows is None else seen.rows
+
+
+def first_deliveries(store: Store, table: str, batch: DataFrame, number: str) -> DataFrame:
+    """Each row of a micro-batch whose ``number`` is new to ``table``, once. Rows of equal number must be copies."""
+    return batch.distinct().join(note_deliveries(store, table, batch, number), number, "left_anti")

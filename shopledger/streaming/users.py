@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import whole_number
 from shopledger.functions.times import duration
 from shopledger.model import USERS
-from shopledger.operators.deliveries import unseen
 from shopledger.operators.events import stored_state
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, last_known, running_max
@@ -16,24 +15,28 @@ from shopledger.operators.skew import HotKeys, hot_keys, lookup
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
 from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
-from shopledger.streaming.tables import LiveTable
+from shopledger.streaming.tables import LiveTable, first_deliveries
 
 # Per user: the version or create that it starts from, and the newest change of each contact column.
 CONTACTS = LiveTable(
     "user_contacts",
-    ["entity_id"],
+    "entity_id",
     "entity_id bigint, changes bigint, changed_at timestamp_ntz, origin struct<from_feed: boolean, "
     "start: timestamp_ntz, change_id: bigint, email: string, telephone: string, city: string>, "
     + ", ".join(f"{name} struct<chg_at: timestamp_ntz, change_id: bigint, value: string>" for name in USERS.tracked),
 )
 SESSIONS = LiveTable(
     "profile_change_sessions",
-    ["entity_id", "first_at"],
+    "entity_id",
     "entity_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint, email_changes bigint",
 )
 
+_WAITING = LiveTable(
+    "user_contact_changes_waiting",
+    "entity_id",
+    "entity_id bigint, chg_at timestamp_ntz, change_id bigint, email string, telephone string, city string",
+)
 _SEEN_EVENTS = "user_contact_events"
-_WAITING = "user_contact_changes_waiting"
 _SEEN_CHANGES = "profile_change_events"
 
 
@@ -43,27 +46,26 @@ def stream_current_users(
     """Keep each user's newest email, telephone and city. A change that lands late never overwrites a newer value.
 
     Users start from the source's user history or else from their first create. Changes are folded
-    into the table as they land. One that has no start before it waits, since that may still land.
+    into the table as they land. One that has no start before it waits if an earlier create may still
+    land, and is discarded if the user was stored.
     """
     shop = Shop(spark, source_dir, store_dir)
     store = shop.store
-    if not store.has(CONTACTS.name):
-        CONTACTS.upsert(store, _stored_origins(shop.source(USERS.history)))
+    CONTACTS.start_with(store, _stored_origins(shop.source(USERS.history)))
 
     def update(batch: DataFrame) -> None:
-        known = stack([CONTACTS.rows_of(store, batch, "entity_id"), _created_origins(batch)])
-        users = materialize(_merged_contacts(known))
-        new = unseen(batch.where(F.col("op") == "change"), store.read_if_any(_SEEN_EVENTS), "change_id")
-        starts = users.select("entity_id", "origin.start")
-        waiting = store.read_if_any(_WAITING)
-        hot = hot_keys(stack([batch, waiting]), "entity_id")
-        changes = lookup(stack([new, waiting]), starts, "entity_id", hot=hot, spread_by="change_id")
+        new = first_deliveries(store, _SEEN_EVENTS, batch.where(F.col("op") == "change"), "change_id")
+        contacts, waiting = CONTACTS.part(store, batch), _WAITING.part(store, batch)
+        users = materialize(_merged_contacts(stack([contacts.rows, _created_origins(batch), CONTACTS.empty(store)])))
+        starts = users.select("entity_id", "origin.start", "origin.from_feed")
+        hot = hot_keys(stack([batch, waiting.rows]), "entity_id")
+        changes = lookup(stack([new, waiting.rows]), starts, "entity_id", hot=hot, spread_by="change_id")
         counts = (F.col("chg_at") >= F.col("start")).eqNullSafe(True)
+        may_count_later = ~counts & ~F.col("from_feed").eqNullSafe(False)
         store.together(
             [
-                lambda: CONTACTS.upsert(store, _merged_contacts(stack([users, _as_contacts(changes.where(counts))]))),
-                lambda: store.replace(_WAITING, changes.where(~counts).drop("start")),
-                lambda: store.append(_SEEN_EVENTS, batch.select("change_id")),
+                lambda: contacts.replace(_merged_contacts(stack([users, _as_contacts(changes.where(counts))]))),
+                lambda: waiting.replace(changes.where(may_count_later)),
             ]
         )
 
@@ -91,16 +93,9 @@ def stream_change_bursts(
     store = shop.store
 
     def update(batch: DataFrame) -> None:
-        new = unseen(batch, store.read_if_any(_SEEN_CHANGES), "change_id")
-        earlier = SESSIONS.rows_of(store, batch, "entity_id")
-        earlier = None if earlier is None else materialize(earlier)
-        sessions = merged_sessions(stack([new, earlier]), gap_hours, hot_keys(stack([batch, earlier]), "entity_id"))
-        store.together(
-            [
-                lambda: SESSIONS.upsert(store, sessions, withdrawing=earlier),
-                lambda: store.append(_SEEN_CHANGES, batch.select("change_id")),
-            ]
-        )
+        new, earlier = first_deliveries(store, _SEEN_CHANGES, batch, "change_id"), SESSIONS.part(store, batch)
+        hot = hot_keys(stack([batch, earlier.rows]), "entity_id")
+        earlier.replace(merged_sessions(stack([new, earlier.rows]), gap_hours, hot))
 
     feed = read_stream(shop, USERS.feed, pace)
     changes = feed.where((F.col("op") == "change") & in_time()).select(

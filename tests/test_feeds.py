@@ -3,15 +3,17 @@
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
-
-import pytest
+from unittest import mock
 
 from shopledger.model import ITEMS, ORDERS, VERSIONED_TABLES
-from shopledger.plans import batches, housekeeping
-from shopledger.sources import feeds, histories
+from shopledger.operators import events
+from shopledger.operators.ranges import RANGE_BITS
+from shopledger.plans import batches
+from shopledger.sources import feeds
 from shopledger.sources.histories import NextKeys, next_keys
 from shopledger.sources.shop import CLOSED, CURRENT, Shop
 from tests.comparing import assert_same_rows, rows
+from tests.reading import unreadable
 from tests.replaying import replay_shop
 from tests.shops import event, hour, land, version, write_shop
 from tests.stopping import stopped_at_commit
@@ -105,14 +107,11 @@ def test_a_stopped_backlog_resumes_to_the_result_of_one_event_after_another(spar
     assert Shop(spark, tangled_dir, store).store.version == finished.store.version
 
 
-@pytest.mark.parametrize("is_small", [True, False])
-def test_a_later_run_applies_only_new_events_and_rewrites_little(is_small, spark, source, store, monkeypatch):
-    if not is_small:
-        monkeypatch.setattr(histories, "MAX_CLOSINGS_BYTES", 0)
+def test_a_later_run_applies_only_new_events_and_any_reader_sees_them(spark, source, store):
     stored = [version(1, 1, 0, 1, user_id=1), version(2, 1, 1, user_id=1), version(3, 2, 0, 1, user_id=1)]
     change = event(1, "change", 1, 2, status="paid")
     batches.apply_batch_orders(spark, write_shop(source, order_versions=stored, order_feed=[change]), store)
-    closed, current = Shop(spark, source, store).store.folders(ORDERS.history, [CLOSED, CURRENT])
+    (closed,) = Shop(spark, source, store).store.folders(ORDERS.history, [CLOSED])
     content = {file: file.read_bytes() for file in Path(closed).iterdir()}
 
     land(source, ORDERS.feed, [change, event(2, "drop", 1, 3), event(3, "create", 2, 3), event(4, "create", 3, 3)])
@@ -121,8 +120,24 @@ def test_a_later_run_applies_only_new_events_and_rewrites_little(is_small, spark
     assert intervals(orders) == {1: [(0, 1), (1, 2), (2, 3)], 2: [(0, 1)], 3: [(3, None)]}
     assert sorted(row.id for row in orders.collect()) == [1, 2, 3, 4, 5]
     folders = Shop(spark, source, store).store.folders(ORDERS.history)
-    assert closed in folders and (current in folders) == is_small
-    assert {file: file.read_bytes() for file in Path(closed).iterdir()} == content
-
-    housekeeping.gather_folders(spark, source, store)
-    assert rows(Shop(spark, source, store).store.read(ORDERS.history)) == rows(orders)
+    assert closed in folders and {file: file.read_bytes() for file in Path(closed).iterdir()} == content
+    assert rows(spark.read.parquet(*folders)) == rows(orders)
+
+
+def test_a_later_batch_judges_orders_once_and_reads_no_closed_rows_and_no_distant_keys(spark, source, store):
+    far = 5 << RANGE_BITS
+    orders = [version(1, 1, 0), version(2, 2, 0, 1), version(3, 3, 0), version(4, far, 0)]
+    items = [version(1, 1, 0, order_id=1), version(2, 2, 0, 1, order_id=1)]
+    write_shop(source, order_versions=orders, item_versions=items, order_feed=[event(1, "drop", 3, 4)])
+    batches.run_batches(spark, source, store)
+    land(source, ORDERS.feed, [event(2, "drop", 1, 5), event(3, "create", 2, 5)])
+    land(source, ITEMS.feed, [event(1, "create", 2, 5, order_id=9), event(2, "create", 3, 2, landed=5, order_id=3)])
+
+    shop = Shop(spark, source, store)
+    unneeded = shop.store.folders(ORDERS.history, [CLOSED, f"{CURRENT}5"]) + shop.store.folders(ITEMS.history, [CLOSED])
+    with unreadable(unneeded), mock.patch.object(events, "effective_drops", side_effect=AssertionError):
+        batches.apply_pending_batches(shop)
+
+    assert len(unneeded) == 3
+    assert intervals(shop.orders) == {1: [(0, 5)], 2: [(0, 1)], 3: [(0, 4)], far: [(0, None)]}
+    assert intervals(shop.items) == {1: [(0, 5)], 2: [(0, 1)], 3: [(2, 4)]}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopledger import scratch
+from shopledger.operators.ranges import Reach
 from shopledger.plans import housekeeping
 from shopledger.sources.store import ConcurrentCommitError, Store
 from shopledger.streaming import tables
@@ -53,25 +54,40 @@ def test_segments_are_replaced_and_gathered_on_their_own(spark, empty_dir, store
     assert writer.read("numbers", ["missing"]).isEmpty()
 
 
-def test_a_live_table_shows_the_newest_row_of_each_key(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_REVISIONS", 2)
-    table, writer = tables.LiveTable("live", ["key"], "key int, value string"), Store(spark, store)
+def test_a_live_table_rewrites_only_the_ranges_of_the_touched_keys(spark, store):
+    table, writer = tables.LiveTable("live", "key", "key int, value string"), Store(spark, store)
 
     def frame(*pairs):
         return spark.createDataFrame(list(pairs), table.schema)
 
-    table.upsert(writer, frame((1, "a"), (2, "a"), (3, "a")))
-    table.upsert(writer, frame((1, "b")), withdrawing=frame((1, None), (2, None)))
-    assert rows(table.read(writer)) == [(1, "b"), (3, "a")]
-    table.upsert(writer, frame((2, None)))
-    assert rows(table.read(writer)) == [(1, "b"), (2, None), (3, "a")]
-    assert len(writer.folders("live")) == 1
+    table.start_with(writer, frame((1, "a"), (2, "a"), (3, "a"), (-1, "a")))
+    before = writer.folders("live")
+    part = table.part(writer, frame((1, None), (2, None), (4, None)))
+    assert rows(part.rows) == [(1, "a"), (2, "a")]
+    part.replace(frame((1, "b"), (1, "c"), (4, None)))
+    assert rows(table.read(writer)) == [(-1, "a"), (1, "b"), (1, "c"), (3, "a"), (4, None)]
+    assert sorted(folder in before for folder in writer.folders("live")) == [False, True]
 
 
-def test_temporary_steps_remove_only_their_own_tables(spark):
-    def only_file(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://"))
+def test_a_reach_covers_its_keys_and_leaves_out_the_widest_gaps(spark):
+    keys = spark.range(-100, 100).select((F.col("id") * F.col("id") * F.col("id") * 30).alias("key"))
+    covers = Reach.of(keys, "key").covers("key")
+    assert keys.where(~covers).isEmpty()
+    assert spark.range(1).select(F.lit(29_000_000).alias("key")).where(covers).isEmpty()
+    assert keys.where(Reach.of(keys.limit(0), "key").covers("key")).isEmpty()
+
+
+def only_file(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://"))
+
 
+def test_a_loop_keeps_only_its_last_two_passes(spark):
+    passes = scratch.Passes(spark)
+    files = [only_file(passes.materialize(spark.range(1))) for _ in range(4)]
+    assert [file.exists() for file in files] == [False, False, True, True]
+
+
+def test_temporary_steps_remove_only_their_own_tables(spark):
     kept = only_file(scratch.materialize(spark.range(1)))
     with scratch.temporary_steps(spark):
         passing = only_file(scratch.materialize(spark.range(1)))

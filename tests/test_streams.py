@@ -3,42 +3,56 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from shopledger.definitions import definitions
 from shopledger.jobs import JOBS, THEMES
 from shopledger.model import ORDERS, VERSIONED_TABLES
+from shopledger.operators.ranges import RANGE_BITS
 from shopledger.sources.shop import Shop
 from shopledger.sources.store import Store
 from shopledger.streaming import monitoring, products
 from shopledger.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from tests.reading import unreadable
 from tests.replaying import replay_shop
-from tests.shops import event, land, write_shop
+from tests.shops import event, hour, land, write_shop
 from tests.stopping import stopped_at_commit
 
 ARRIVAL = {"product_fetches": "fetched_at"} | {table.feed: "landed_at" for table in VERSIONED_TABLES}
 STREAMS = [job.__name__ for job in THEMES["Streams"]]
 
 
-def deliveries(tables):
-    """The streamed tables as three files each, in landing order. The last also repeats some of the first."""
+def in_landing_order(tables):
+    """The streamed tables as three files each. The last also repeats some rows of the first.
+
+    The second and third cut one landing instant in two, and each table reaches another instant in the second.
+    """
     stamps = sorted(row["landed_at"] for row in tables[ORDERS.feed])
-    cuts = stamps[len(stamps) // 4], stamps[len(stamps) // 2]
-    files = [{table: [] for table in ARRIVAL} for _ in range(3)]
-    for table, arrival in ARRIVAL.items():
-        for row in tables[table]:
-            files[sum(row[arrival] > cut for cut in cuts)][table].append(row)
-        files[2][table] += files[0][table][:9]
+    files = [{}, {}, {}]
+    for share, (table, arrival) in enumerate(ARRIVAL.items(), start=2):
+        ordered = sorted(tables[table], key=lambda row: row[arrival])
+        early = sum(row[arrival] <= stamps[len(stamps) // 4] for row in ordered)
+        later = range(early + (len(ordered) - early) // share, len(ordered))
+        cut = next(place for place in later if ordered[place - 2][arrival] == ordered[place + 1][arrival])
+        for file, landed in zip(files, (ordered[:early], ordered[early:cut], ordered[cut:] + ordered[:9])):
+            file[table] = landed
     return files
 
 
+def in_any_order(tables):
+    """The streamed tables dealt at random to three files each, so that copies of a row part too."""
+    return [{table: tables[table][start::3] for table in ARRIVAL} for start in range(3)]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_three_micro_batches_over_two_runs(job, spark, tangled, tmp_path, with_other_cases):
     def check(job):
         source, store = str(tmp_path / job / "source"), str(tmp_path / job / "store")
-        first, *later = deliveries(tangled)
+        first, *later = (in_landing_order if job.startswith("stream_apply") else in_any_order)(tangled)
         JOBS[job](spark, write_shop(source, **tangled | first), store)
         for files in later:
             for table, landed in files.items():
@@ -64,18 +78,66 @@ def test_a_micro_batch_that_was_stopped_counts_once(published, spark, source, st
     assert rows(counts.select("event_count", "redeliveries", "late_events")) == [(3, 1, 1)]
 
 
-def test_the_watermark_loses_nothing_to_stamps_far_in_the_past_or_future(spark, source, store):
+def test_trends_lose_nothing_to_the_order_of_files_or_to_stamps_far_away(spark, source, store):
     unset_clock = dict.fromkeys(["chg_at", "landed_at"], datetime(1970, 1, 1))
     ancient = event(1, "create", 1, 0, product_id=1, quantity=1) | unset_clock
     premature = event(2, "create", 2, 9000, landed=0, product_id=2, quantity=1)
-    products.stream_trending_products(spark, write_shop(source, item_feed=[ancient, premature]), store)
-    for number in (3, 4):
-        land(source, "item_feed", [event(number, "create", number, number, product_id=number, quantity=1)])
+    future = event(5, "create", 5, 900_000, product_id=5, quantity=1)
+    write_shop(source, item_feed=[ancient, premature, future])
+    for number, day in ((3, 31), (4, 5)):
+        land(source, "item_feed", [event(number, "create", number, 24 * day, product_id=number, quantity=1)])
     trending = products.stream_trending_products(spark, source, store, pace=Pace(files_per_batch=1))
-    assert rows(trending.groupBy("product_id").count()) == [(product, 7) for product in (1, 2, 3, 4)]
+    assert rows(trending.groupBy("product_id").count()) == [(product, 7) for product in (1, 2, 3, 4, 5)]
     assert min(row.window_start for row in trending.collect()) == date(1969, 12, 26)
 
 
+def test_an_item_that_comes_again_after_a_change_of_price_counts_once(spark, source, store):
+    item = event(1, "create", 1, 1, order_id=1, product_id=7, quantity=2)
+    fetch = {"fetch_id": 1, "fetched_at": hour(2), "http_status": 200, "body": '[{"id": 7, "price": 11}]'}
+    landed = {"order_feed": [event(1, "create", 1, 1)], "item_feed": [item], "product_fetches": [fetch]}
+    write_shop(source, products=[{"id": 7, "price": Decimal(10)}], **landed)
+    JOBS["stream_order_totals"](spark, source, store)
+    JOBS["upsert_products"](spark, source, store)
+    land(source, "item_feed", [item])
+    totals = JOBS["stream_order_totals"](spark, source, store)
+    assert rows(totals.select("item_count", "units", "order_value")) == [(1, 2, 20)]
+
+
+def test_one_landing_instant_runs_together_and_a_file_that_goes_back_is_reported(spark, source, store, caplog):
+    change = event(2, "change", 1, 5, status="paid")
+    write_shop(source, order_feed=[change])
+    land(source, ORDERS.feed, [event(1, "create", 1, 5, status="pending")])
+    orders = JOBS["stream_apply_orders"](spark, source, store, pace=Pace(files_per_batch=1))
+    assert rows(orders.select("id", "status", "valid_until")) == [(1, "pending", hour(5)), (2, "paid", None)]
+
+    land(source, ORDERS.feed, [change, event(3, "create", 2, 4), event(4, "create", 3, 6)])
+    assert JOBS["stream_apply_orders"](spark, source, store).count() == 4
+    assert rows(Store(spark, store).read("order_feed_out_of_turn").select("change_id")) == [(3,)]
+    assert "order_feed went back" in caplog.text
+
+
+@pytest.mark.parametrize("job", ["stream_cascade_items", "stream_pending_alerts", "stream_current_users"])
+def test_a_micro_batch_reads_nothing_about_distant_keys(job, spark, tmp_path, with_other_cases):
+    def feeds_at(key, at):
+        return {
+            "user_feed": [event(key, "create", key, at), *(event(key + n, "change", key, at + 3 - n) for n in (1, 4))],
+            "order_feed": [event(key, "create", key, at, status="pending"), event(key + 1, "drop", key, at + 50)],
+            "item_feed": [event(key, "create", key, at, order_id=key)],
+        }
+
+    def check(job):
+        source, store = str(tmp_path / job / "source"), str(tmp_path / job / "store")
+        JOBS[job](spark, write_shop(source, **feeds_at(1, 0)), store)
+        for table, landed in feeds_at(1 << RANGE_BITS, 100).items():
+            land(source, table, landed)
+        with unreadable([*Path(store).glob("data/*/*/segment=*"), *Path(source).glob("*_versions.parquet")]):
+            result = JOBS[job](spark, source, store)
+        assert result.count() == 2
+        assert_matches_sql(result, source, definitions()[job])
+
+    with_other_cases(check)
+
+
 def test_a_running_stream_takes_up_new_files(spark, source, store):
     session = spark.newSession()
     write_shop(source, order_feed=[event(1, "create", 1, 1)])
