@@ -9,16 +9,17 @@ from shopledger.functions.measures import units_and_revenue
 from shopledger.functions.times import as_utc, instant
 from shopledger.model import CLOSING_TIME, ITEMS, ORDERS
 from shopledger.operators.frames import labelled, stack
+from shopledger.operators.ranges import Reach
 from shopledger.operators.skew import having_key_in, hot_keys, lookup
 from shopledger.operators.versions import in_force, versions_at
 from shopledger.scratch import materialize, temporary_steps
 from shopledger.session import side_by_side
-from shopledger.sources.shop import Shop, by_table
+from shopledger.sources.histories import acknowledge_changes, earliest_change
+from shopledger.sources.shop import Shop
 
 MART = "daily_sales"
 MART_CHANGES = "daily_sales_refresh"
 MART_REACHED = "daily_sales/reached"
-MART_BASIS = "daily_sales/basis"
 
 _CELL = ("order_date", "shipping_city")
 _FIGURES = ("line_count", "units", "revenue")
@@ -35,26 +36,25 @@ def incremental_sales_mart(
     """Bring table ``daily_sales`` (units and revenue per order date and city) forward to the instant ``to``.
 
     A store without the table first builds it as of ``built_at``. A refresh recounts only the
-    orders that a change or drop has touched since, and rewrites only the years in which a cell
+    items that a change or drop has touched since, and rewrites only the years in which a cell
     differs. If late events or repairs have altered what was in force at the instant the table had
-    reached, all orders are recounted. Returns every cell with its old and new figures and its ``outcome``.
+    reached, all items are recounted. Returns every cell with its old and new figures and its ``outcome``.
     """
     shop = Shop(spark, source_dir, store_dir)
     store = shop.store
     reached = store.mark(MART_REACHED, built_at)
     since, until = instant(reached), instant(to)
-    basis_then, basis_now = _fingerprints(shop, since, until)
     if not store.has(MART):
         with store.commit():
             store.replace(MART, sales_cells(shop.orders, shop.items, since), _year())
-            _record_progress(shop, reached, basis_then)
-    past_stands = store.mark(MART_BASIS) == basis_then
+            _record_progress(shop, reached)
+    past_stands = all(earliest_change(shop, table) > as_utc(reached) for table in (ORDERS, ITEMS))
     if not (past_stands and as_utc(reached) == as_utc(to) and store.has(MART_CHANGES)):
         with temporary_steps(spark), store.commit():
-            orders, items = _touched_orders(shop, since, until) if past_stands else (shop.orders, shop.items)
+            orders, items = _affected_versions(shop, since, until) if past_stands else (shop.orders, shop.items)
             before = sales_cells(orders, items, since) if past_stands else store.read(MART)
             _merge(shop, before, after=sales_cells(orders, items, until))
-            _record_progress(shop, to, basis_now)
+            _record_progress(shop, to)
     return store.read(MART_CHANGES).select(*_CELL, "old_units", "old_revenue", "units", "revenue", "outcome")
 
 
@@ -66,20 +66,14 @@ def sales_cells(orders: DataFrame, items: DataFrame, at: Column) -> DataFrame:
     return lines.groupBy(*_CELL).agg(F.count("*").alias("line_count"), *units_and_revenue())
 
 
-def _fingerprints(shop: Shop, *instants: Column) -> list[int | None]:
-    """For each instant, a checksum of which order and item versions were in force."""
-    versions = by_table({ORDERS: shop.orders, ITEMS: shop.items})
-    identity = F.xxhash64("table_name", "id", "entity_id", "valid_from")
-    return list(versions.agg(*(F.bit_xor(F.when(in_force(at), identity)) for at in instants)).first())
-
-
-def _record_progress(shop: Shop, reached: str, basis: int | None) -> None:
+def _record_progress(shop: Shop, reached: str) -> None:
     shop.store.set_mark(MART_REACHED, reached)
-    shop.store.set_mark(MART_BASIS, basis)
+    for table in (ORDERS, ITEMS):
+        acknowledge_changes(shop, table)
 
 
 def _merge(shop: Shop, before: DataFrame, after: DataFrame) -> None:
-    """Exchange some orders' share of the stored cells: take out ``before`` and put in ``after``."""
+    """Exchange some items' share of the stored cells: take out ``before`` and put in ``after``."""
     parts = {"stored": shop.store.read(MART), "before": before, "after": after}
 
     def total(figure: str, part: str) -> Column:
@@ -111,19 +105,25 @@ def _merge(shop: Shop, before: DataFrame, after: DataFrame) -> None:
     shop.store.append(MART, merged, _year(), replacing=years)
 
 
-def _touched_orders(shop: Shop, since: Column, until: Column) -> list[DataFrame]:
-    """The order and item versions needed to recount every order whose share of the mart may differ.
+def _affected_versions(shop: Shop, since: Column, until: Column) -> tuple[DataFrame, DataFrame]:
+    """The order and item versions needed to recount every item whose share of the mart may differ.
 
+    One pass over keys and stamps finds what has moved. All other columns are read only near those keys.
     Whole items are taken, since a faulty history can move an item from one order to another.
     """
-    orders, items = (rows.where(in_force(since) | in_force(until)) for rows in (shop.orders, shop.items))
-    moved = in_force(since) != in_force(until)
-    hot_items = hot_keys(items, "entity_id")
-    through_items = having_key_in(items, items.where(moved), "entity_id", hot_items).select("order_id")
-    touched = materialize(through_items.union(orders.where(moved).select("entity_id")).distinct())
-    their_orders = having_key_in(orders, touched.withColumnRenamed("order_id", "entity_id"), "entity_id")
-    their_items = having_key_in(items, having_key_in(items, touched, "order_id"), "entity_id", hot_items)
-    return side_by_side(shop.spark, [lambda: materialize(their_orders), lambda: materialize(their_items)])
+
+    def moved(history: DataFrame) -> DataFrame:
+        return materialize(history.where(in_force(since) != in_force(until)).select("entity_id").distinct())
+
+    def versions_with(history: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+        wanted = wanted.toDF(key)
+        nearby = history.where(Reach.of(wanted, key).covers(key) & (in_force(since) | in_force(until)))
+        return having_key_in(nearby, wanted, key)
+
+    moved_orders, moved_items = side_by_side(shop.spark, [lambda: moved(shop.orders), lambda: moved(shop.items)])
+    under_moved_orders = materialize(versions_with(shop.items, "order_id", moved_orders).select("entity_id"))
+    items = materialize(versions_with(shop.items, "entity_id", moved_items.union(under_moved_orders)))
+    return materialize(versions_with(shop.orders, "entity_id", items.select("order_id"))), items
 
 
 def _year() -> Column:
