@@ -10,10 +10,6 @@ def shifted_right(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 
 
-def power_of_two(exponent: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent)
-
-
 def bit_length(value: Column) -> Column:
     """The number of binary digits of a value that is not negative; 1 for 0."""
     return F.length(F.bin(value))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.session import side_by_side
+from shopledger.operators.skew import hot_keys, lookup
+from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop
 
 _HELD_OUT_EVERY = 5
@@ -18,29 +17,39 @@ def predict_product_category(spark: SparkSession, source_dir: str, store_dir: st
 
     Predictions are made for the products without a category, and for one in five of the others
     (by id), which is kept out of the training so that the accuracy can be read from the result.
+    A product gets the best of the categories that share a word with it, or else the most common one.
     """
     products = Shop(spark, source_dir, store_dir).products
-    # A word says more in the title than in the description, so it is another feature there. The
-    # empty word gives every product at least one.
+    # A word says more in the title than in the description, so it is another feature there.
     in_title = F.transform(_words("title"), lambda word: F.concat(F.lit("title:"), word))
-    words = F.concat(in_title, _words("description"), F.array(F.lit("")))
-    texts = products.select("id", "category", words.alias("words"))
+    words = F.array_distinct(F.concat(in_title, _words("description")))
+    texts = materialize(products.select("id", "category", words.alias("words")))
     trains = F.col("category").isNotNull() & (F.col("id") % _HELD_OUT_EVERY != 0)
     examples, cases = texts.where(trains), texts.where(~trains)
-    if examples.isEmpty():
-        return cases.select("id", "category", F.lit(None).cast("string").alias("predicted_category"))
-
-    labels, vocabulary = side_by_side(
-        spark,
-        [
-            lambda: StringIndexer(inputCol="category", outputCol="label").fit(examples),
-            lambda: CountVectorizer(inputCol="words", outputCol="features", binary=True).fit(examples),
-        ],
-    )
-    model = NaiveBayes().fit(vocabulary.transform(labels.transform(examples)))
-    spelling = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    predicted = spelling.transform(model.transform(vocabulary.transform(cases)))
-    return predicted.select("id", "category", "predicted_category")
+    sizes = F.count("*").alias("products"), F.sum(F.size("words")).alias("all_words")
+    categories = materialize(examples.groupBy("category").agg(*sizes))
+    most_common = categories.agg(F.max_by("category", F.struct("products", "category"))).first()[0]
+    predicted = cases.join(_likeliest_categories(examples, categories, cases), "id", "left")
+    return predicted.select("id", "category", F.coalesce("likeliest", F.lit(most_common)).alias("predicted_category"))
+
+
+def _likeliest_categories(examples: DataFrame, categories: DataFrame, cases: DataFrame) -> DataFrame:
+    """The model is a table of counts by word and category, so it may have any size, and cases are scored by a join.
+
+    With add-one smoothing, a word that a category lacks adds nothing but its share of the normalising term.
+    """
+    word = F.explode("words").alias("word")
+    counts = materialize(examples.select("category", word).groupBy("word", "category").count())
+    vocabulary = counts.select("word").distinct()
+    asked = cases.select("id", word)
+    hot = hot_keys(asked, "word")
+    known_words = lookup(asked, vocabulary, "word", "left_semi", hot).groupBy("id").agg(F.count("*").alias("known"))
+    shared = lookup(asked, counts, "word", "inner", hot).groupBy("id", "category")
+    support = materialize(shared.agg(F.sum(F.log1p("count")).alias("support")).join(known_words, "id"))
+    score = F.log("products") + F.col("support") - F.col("known") * F.log(F.col("all_words") + vocabulary.count())
+    # Rounding keeps the order of summing from breaking ties.
+    likeliest = F.max_by("category", F.struct(F.round(score, 9), "category")).alias("likeliest")
+    return lookup(support, categories, "category", "inner", spread_by="id").groupBy("id").agg(likeliest)
 
 
 def _words(text: str) -> Column:

@@ -79,11 +79,6 @@ def running_min(value: Column | str, before: bool = False) -> Step:
     return _fold(value, F.min, F.least, before)
 
 
-def remaining_bits(value: Column | str) -> Step:
-    """The bitwise or of the rows after this one; null if they have no value."""
-    return replace(_fold(value, F.bit_or, lambda local, carry: local.bitwiseOR(carry), before=True), backward=True)
-
-
 def group_sum(value: Column | str) -> Step:
     """The sum over the row's whole group."""
     return Step(

@@ -5,23 +5,21 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import month_start, month_text
 from shopledger.operators.ordered import Ordered
 from shopledger.operators.quantiles import value_at, with_positions
 from shopledger.operators.versions import open_rows
-from shopledger.scratch import materialize
+from shopledger.session import shuffle_partitions
 from shopledger.sources.shop import Shop
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the ranks.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 500
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A double holds 15 decimal digits, two of which are cents.
-_CENTS_EXACT_BELOW = 10**13
 
 
 def approx_buyers(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -50,22 +48,17 @@ def approx_buyers(spark: SparkSession, source_dir: str, store_dir: str | None =
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order value per month and payment method.
 
-    Each estimate is the value of a real order. The sketch holds doubles, so if one is too large
-    for its cents to survive that, the quantiles are found by sorting instead.
+    Each estimate is the value of a real order, to the cent. A group is dealt to as many parts as there are
+    shuffle partitions, each part is summed up by a fixed number of evenly spaced values, and those are merged.
     """
     orders = Shop(spark, source_dir, store_dir).sales().order_totals().dropna(subset="order_date")
-    orders = orders.withColumn("order_month", month_start(F.col("order_date")))
+    part = F.pmod(F.xxhash64("order_id"), F.lit(shuffle_partitions(spark)))
+    dealt = orders.withColumns({"order_month": month_start(F.col("order_date")), "part": part})
     group = ["order_month", "payment_method"]
-    estimates = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    sketched = materialize(
-        orders.groupBy(*group).agg(
-            F.count("*").alias("order_count"), *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES))
-        )
-    )
-    if sketched.where(F.greatest(*map(F.abs, _QUANTILES)) >= _CENTS_EXACT_BELOW).isEmpty():
-        return sketched
-    counts = orders.groupBy(*group, "revenue").count()
-    placed = with_positions(Ordered.of(materialize(counts), group, ["revenue"]), "count")
+    step = F.ntile(_QUANTILE_ACCURACY).over(Window.partitionBy(*group, "part").orderBy("revenue"))
+    steps = dealt.withColumn("step", step).groupBy(*group, "part", "step")
+    sketches = steps.agg(F.max("revenue").alias("revenue"), F.count("*").alias("count"))
+    placed = with_positions(Ordered.of(sketches, group, ["revenue", "part", "step"], hot={}), "count")
     return placed.groupBy(*group).agg(
         F.sum("count").alias("order_count"),
         *(value_at("revenue", F.floor(F.col("positions") * share)).alias(name) for name, share in _QUANTILES.items()),

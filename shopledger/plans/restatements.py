@@ -8,18 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.bits import power_of_two
 from shopledger.functions.measures import MONEY, amount, money
-from shopledger.functions.times import day, first_midnight, month_number
+from shopledger.functions.times import day, first_midnight, month_start
 from shopledger.model import FIRST_DAY, LAST_DAY
 from shopledger.operators.frames import stack
-from shopledger.operators.ordered import Ordered, remaining_bits
 from shopledger.operators.skew import hot_keys, lookup
+from shopledger.operators.temporal import timeline
+from shopledger.operators.versions import in_force
+from shopledger.session import side_by_side
 from shopledger.sources.shop import Shop
 
-# A month end is one bit of a signed 64-bit number.
-MAX_MONTHS = 62
-
 
 def revenue_restatement(
     spark: SparkSession,
@@ -31,46 +29,47 @@ def revenue_restatement(
 ) -> DataFrame:
     """Compare each month's revenue as it stood when the month closed with its revenue when the last month closed.
 
-    The months are those from ``first_day`` to ``last_day``. Each version carries one bit per
-    month end at which it counted, so all month ends are answered by one pass over each history.
+    The months are those from ``first_day`` to ``last_day``, however many. Each version is reduced to the
+    ranges of month ends at which it counts, so all of them are answered by one pass over each history.
     """
-    first, last = date.fromisoformat(first_day).replace(day=1), date.fromisoformat(last_day)
-    months = (last.year - first.year) * 12 + last.month - first.month + 1
-    if not 0 < months <= MAX_MONTHS:
-        raise ValueError(f"one restatement covers 1 to {MAX_MONTHS} months, not {months}")
+    first, last = (date.fromisoformat(text).replace(day=1) for text in (first_day, last_day))
+    if last < first:
+        raise ValueError(f"{last_day} lies before {first_day}")
     shop = Shop(spark, source_dir, store_dir)
-    month = month_number(F.col("order_date")) - month_number(day(first))
-    orders = _at_month_ends(shop.orders, ["order_date"], first, months).select(
-        F.col("entity_id").alias("order_id"), month.alias("month"), F.col("ends").alias("order_ends")
+    orders, items = side_by_side(
+        spark,
+        [
+            lambda: _at_month_ends(shop.orders, ["order_date"]),
+            lambda: _at_month_ends(shop.items, ["order_id", "quantity", "unit_price"]),
+        ],
     )
-    items = _at_month_ends(shop.items, ["order_id", "quantity", "unit_price"], first, months)
-    hot = hot_keys(shop.items, "order_id")
-    lines = lookup(items, orders.where(F.col("month").between(0, months - 1)), "order_id", "inner", hot, spread_by="id")
-
-    def revenue_at(end: Column) -> Column:
-        counted = F.col("ends").bitwiseAND(F.col("order_ends")).bitwiseAND(power_of_two(end)) != 0
-        return money(F.sum(F.when(counted, amount())))
-
-    every_month = spark.range(months, numPartitions=1).select(F.col("id").cast("int").alias("month"))
-    report = (
-        stack([lines, every_month])
-        .groupBy(F.add_months(day(first), "month").alias("order_month"))
-        .agg(revenue_at(F.col("month")).alias("reported"), revenue_at(F.lit(months - 1)).alias("restated"))
+    month = month_start(F.col("order_date"))
+    ends = {"reported": _end_of(month), "restated": _end_of(day(last))}
+    counting = orders.where(month.between(day(first), day(last))).select(
+        F.col("entity_id").alias("order_id"),
+        month.alias("order_month"),
+        *(F.when(in_force(end), end).alias(name) for name, end in ends.items()),
     )
+    hot = hot_keys(items, "order_id")
+    lines = lookup(items, counting.dropna("all", subset=list(ends)), "order_id", "inner", hot, spread_by="entity_id")
+    months = (last.year - first.year) * 12 + last.month - first.month + 1
+    every_month = spark.range(months, numPartitions=1).select(F.add_months(day(first), F.col("id").cast("int")))
+    figures = (money(F.sum(F.when(in_force(F.col(name)), amount()))).alias(name) for name in ends)
+    report = stack([lines, every_month.toDF("order_month")]).groupBy("order_month").agg(*figures)
     return report.withColumn("difference", (F.col("restated") - F.col("reported")).cast(MONEY))
 
 
-def _at_month_ends(history: DataFrame, values: Sequence[str], first: date, months: int) -> DataFrame:
-    """The versions that count at some month end. Bit k of ``ends`` stands for the end of month k, from 0."""
+def _end_of(month: Column) -> Column:
+    return F.add_months(month, 1).cast("timestamp_ntz")
+
+
+def _at_month_ends(history: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Versions that do not overlap, and that are in force at the same month ends as those which count."""
 
-    def ends_before(stamp: str) -> Column:
-        just_before = F.date_sub(first_midnight(F.col(stamp)), 1)
-        passed = F.coalesce(month_number(just_before) - month_number(day(first)), F.lit(months))
-        return power_of_two(F.greatest(F.least(passed, F.lit(months)), F.lit(0))) - 1
+    def next_month_end(stamp: str) -> Column:
+        return _end_of(month_start(F.date_sub(first_midnight(F.col(stamp)), 1)))
 
-    spanned = ends_before("valid_until").bitwiseAND(F.bitwise_not(ends_before("valid_from")))
-    versions = history.select("id", "entity_id", *values, spanned.alias("ends")).where(F.col("ends") != 0)
-    hot = hot_keys(history, "entity_id")
-    ranked = Ordered.of(versions, ["entity_id"], ["id"], hot).scan(taken=remaining_bits("ends"))
-    own = F.col("ends").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
-    return ranked.rows().withColumn("ends", own).where(F.col("ends") != 0).drop("taken")
+    rounded = history.withColumns({stamp: next_month_end(stamp) for stamp in ("valid_from", "valid_until")})
+    periods = timeline(rounded, values).dropna(subset="version")
+    validity = F.col("at").alias("valid_from"), F.col("next_at").alias("valid_until")
+    return periods.select("entity_id", *validity, *(f"version.{name}" for name in values))

@@ -23,6 +23,13 @@ def test_on_faulty_tables_with_hot_keys(job, hot_spark, tangled_dir, with_other_
     with_other_cases(comparison(hot_spark, tangled_dir))
 
 
+def test_a_restatement_over_six_years(spark, data_dir):
+    source, statement = str(data_dir / "sf0.001"), DEFINITIONS["revenue_restatement"]
+    restated = JOBS["revenue_restatement"](spark, source, first_day="2020-01-01")
+    assert restated.count() == 72
+    assert_matches_sql(restated, source, statement.replace("TIMESTAMP '2024-02-01'", "TIMESTAMP '2020-02-01'"))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_on_empty_tables(job, spark, empty_dir, with_other_cases):
     def check(job):

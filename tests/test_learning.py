@@ -1,8 +1,9 @@
 """Models are judged on what they were not trained on, and must not see the future."""
 
+import string
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -134,6 +135,15 @@ def test_rows_and_held_out_accuracy(job, is_large, spark, hot_spark, data_dir, t
     with_other_cases(check)
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_decides_a_category(spark, source):
+    common = " ".join(map("".join, islice(permutations(string.ascii_lowercase, 4), 270_000)))
+    categories = {1: "rakes", 2: "lamps"}
+    known = [{"id": key, "category": name, "description": f"{common} {name}"} for key, name in categories.items()]
+    asked = [{"id": 5, "description": "LAMPS"}, {"id": 10, "description": "rakes"}]
+    predicted = JOBS["predict_product_category"](spark, write_shop(source, products=known + asked))
+    assert_same_rows(predicted.collect(), [(5, None, "lamps"), (10, None, "rakes")])
+
+
 @pytest.fixture(scope="module")
 def then_and_today(tangled, tmp_path_factory):
     """One shop on 1 October and at the end. Its ids rise with time, and no item is older than its order."""
