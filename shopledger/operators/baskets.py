@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import top_per_group
-from shopledger.operators.skew import lookup
+from shopledger.operators.skew import hot_counted_keys, lookup
 from shopledger.scratch import materialize
 
 LARGE_BASKET = 64
@@ -55,15 +55,17 @@ def frequent_sets(
     """The sets of 2, then 3, ... up to ``max_size`` products that lie together in at least ``min_baskets`` baskets.
 
     A set is its ``stem`` (text that lists all but its two highest ids, each followed by a comma),
-    its ``product_id`` and its higher ``partner_id``. ``baskets`` is how often it occurs.
+    its ``product_id`` and its higher ``partner_id``. ``baskets`` is how often it occurs. Products that
+    are too rare on their own are removed before any pairing.
     """
-    members = members.withColumn("stem", F.lit(""))
+    common = members.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    members = materialize(lookup(members, common, "product_id", "left_semi")).withColumn("stem", F.lit(""))
     for size in range(2, max_size + 1):
         occurrences = _pair_occurrences(members, min_baskets, large)
         counts = occurrences.groupBy(*_PAIR).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
         if size < max_size:
             counts = materialize(counts)
-            frequent = occurrences.join(counts, _PAIR, "left_semi")
+            frequent = lookup(occurrences, counts, _PAIR, "left_semi", hot_counted_keys(counts, _PAIR, "baskets"))
             extended = frequent.select(_longer_stem(), "order_id", "partner_id")
             members = materialize(extended.toDF("stem", "order_id", "product_id"))
         yield counts.withColumn("set_size", F.lit(size))

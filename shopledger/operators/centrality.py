@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.baskets import LARGE_BASKET, small_basket_partners, split_by_size, tiled_partners
 from shopledger.operators.frames import stack
-from shopledger.operators.skew import HotKeys, hot_keys, lookup
-from shopledger.scratch import materialize
+from shopledger.operators.skew import SALT, HotKeys, hot_keys, lookup, with_each_salt, with_salt
+from shopledger.scratch import Passes, materialize
+from shopledger.session import shuffle_partitions
 
 _MAX_PASSES = 200
+_PARTNER_PART = ["partner_id", SALT]
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """``edges`` in both directions with their number of small baskets, and the members of large baskets."""
+    """``edges`` in both directions with their number of small baskets, and the members of large baskets.
+
+    The edges stay cached by partner, those of best sellers in parts, so that a pass shuffles only the nodes' values.
+    """
 
     edges: DataFrame
+    hot_products: HotKeys
     in_large: DataFrame | None
     hot_baskets: HotKeys
 
@@ -39,8 +45,8 @@ class _Graph:
 
     def inflows(self, values: DataFrame) -> DataFrame:
         """Rows whose ``inflow`` adds up, per product, to the weighted sum of its neighbours' ``value``."""
-        by_edge = self.edges.join(values.withColumnRenamed("product_id", "partner_id"), "partner_id")
-        by_edge = by_edge.select("product_id", (F.col("weight") * F.col("value")).alias("inflow"))
+        of_partners = with_each_salt(values.toDF("partner_id", "value"), ["partner_id"], self.hot_products)
+        by_edge = self.edges.join(of_partners, _PARTNER_PART).selectExpr("product_id", "weight * value AS inflow")
         if self.in_large is None:
             return by_edge
         members = self.in_large.join(values, "product_id")
@@ -61,7 +67,8 @@ class _Graph:
         seen = materialize(tiled_partners(scouting, self.in_large, ["order_id"], tile_size).drop("order_id").distinct())
         met = materialize(lookup(seen, scouts, "product_id").drop("product_id"))
         all_met = lookup(kinds, met.groupBy("kind").agg((F.count("*") - 1).alias("neighbours")), "kind")
-        also_by_edge = self.edges.join(kinds, "product_id").join(met, ["kind", "partner_id"], "left_semi")
+        of_kinds = lookup(self.edges.drop(SALT), kinds, "product_id", "inner", self.hot_products, "partner_id")
+        also_by_edge = of_kinds.join(met, ["kind", "partner_id"], "left_semi")
         return stack([all_met.drop("kind"), also_by_edge.select("product_id", F.lit(-1).alias("neighbours"))])
 
 
@@ -74,15 +81,22 @@ def page_rank(
     is proven to lie within ``tolerance`` of the exact one, relative to its size.
     """
     in_small, in_large = split_by_size(members, ["order_id"], large)
-    edges = small_basket_partners(in_small, ["order_id"]).groupBy("product_id", "partner_id")
-    hot_baskets = {} if in_large is None else hot_keys(in_large, "order_id")
-    graph = _Graph(materialize(edges.agg(F.count("*").alias("weight"))), in_large, hot_baskets)
-    nodes = materialize(graph.nodes(large))
-    count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
-    if not count:
-        return nodes.select("product_id", "neighbours", F.lit(0.0).alias("score"))
-    solved = _solve(graph, nodes, count, total_weight, damping, tolerance)
-    return solved.select("product_id", "neighbours", (F.col("x") * F.col("weight")).alias("score"))
+    pairs = small_basket_partners(in_small, ["order_id"]).groupBy("product_id", "partner_id")
+    edges = materialize(pairs.agg(F.count("*").alias("weight")))
+    hot_products = hot_keys(edges, "partner_id")
+    salted = with_salt(edges, ["partner_id"], hot_products, "product_id")
+    placed = salted.repartition(shuffle_partitions(members.sparkSession), *_PARTNER_PART)
+    cached = placed.sortWithinPartitions(*_PARTNER_PART).persist()
+    try:
+        graph = _Graph(cached, hot_products, in_large, {} if in_large is None else hot_keys(in_large, "order_id"))
+        nodes = materialize(graph.nodes(large))
+        count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
+        if not count:
+            return nodes.select("product_id", "neighbours", F.lit(0.0).alias("score"))
+        solved = _solve(graph, nodes, count, total_weight, damping, tolerance)
+        return solved.select("product_id", "neighbours", (F.col("x") * F.col("weight")).alias("score"))
+    finally:
+        cached.unpersist()
 
 
 def _solve(
@@ -104,14 +118,15 @@ def _solve(
             "direction_image": F.lit(0.0),
         }
     )
-    kept = [name for name in state.columns if name != "product_id"]
+    kept = [F.max(name).alias(name) for name in state.columns if name != "product_id"]
     # Either term bounds the relative error of every score, since the step from x to its inflow per weight is a mean.
     error = F.least(F.max(F.abs(residual)) * count, F.try_divide(F.max(F.abs(scaled)), F.greatest(F.min(x), F.lit(0))))
     last_norm = last_step = None
+    passes = Passes(nodes.sparkSession)
     for _ in range(_MAX_PASSES):
         inflows = graph.inflows(state.select("product_id", scaled.alias("value")))
         merged = stack([state, inflows]).groupBy("product_id")
-        state = materialize(merged.agg(*(F.max(name).alias(name) for name in kept), F.sum("inflow").alias("inflow")))
+        state = passes.materialize(merged.agg(*kept, F.sum("inflow").alias("inflow")))
         norm, curvature, bound = state.agg(F.sum(residual * scaled), F.sum(image * scaled), error).first()
         if bound <= tolerance * (1 - damping):
             return state

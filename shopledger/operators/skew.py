@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.files import input_bytes, input_rows
@@ -22,12 +22,12 @@ _log = logging.getLogger(__name__)
 
 HOT_ROWS_SETTING = "spark.shopledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 400_000
+SALT = "_salt"
 
 # Inputs with more bytes for each allowed row are sampled without a look at their footers.
 _TABLE_BYTES_PER_HOT_ROW = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
 
 # The hash of each hot key, with its estimated share of the rows.
 HotKeys = dict[int, float]
@@ -42,7 +42,7 @@ def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> HotKeys:
     Where a row of a large key costs ``weight`` times as much as others, the even share is that much smaller.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    limit = _hot_rows(spark)
     if _reads_at_most(rows, limit):
         return {}
     most = shuffle_partitions(spark) * weight
@@ -57,6 +57,14 @@ def hot_keys(rows: DataFrame, *keys: str, weight: int = 1) -> HotKeys:
     return hot
 
 
+def hot_counted_keys(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """What ``hot_keys`` estimates, from a table that already has the ``count`` of rows of each key."""
+    spark = counts.sparkSession
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    large = counts.where(F.col(count) > max(_hot_rows(spark), total / shuffle_partitions(spark)))
+    return dict(large.select(F.xxhash64(*keys), F.col(count) / total).collect())
+
+
 def hot_owners(hot: HotKeys, owners: DataFrame, key: str, owner: str) -> HotKeys:
     """The values of ``owner`` that a join makes hot. ``owners`` has one row per ``key``, of which ``hot`` are hot."""
     shares: HotKeys = {}
@@ -92,14 +100,22 @@ def lookup(
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(table, keys, how)
-    parts = _parts(keys, hot, shuffle_partitions(facts.sparkSession))
-    spread = F.hash(spread_by) if spread_by else F.hash(*facts.columns)
-    salt = F.when(is_hot(keys, hot), F.pmod(spread, parts)).otherwise(0)
-    copies = F.sequence(F.lit(0), parts - 1)
     # Equal keys hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    salted = facts.withColumn(_SALT, salt).join(table.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
-    return salted.drop(_SALT)
+    return with_salt(facts, keys, hot, spread_by).join(with_each_salt(table, keys, hot), [*keys, SALT], how).drop(SALT)
+
+
+def with_salt(facts: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: str | None = None) -> DataFrame:
+    """Add ``SALT``: which part of its key a row belongs to. Only hot keys have several."""
+    parts = _parts(keys, hot, shuffle_partitions(facts.sparkSession))
+    spread = F.hash(spread_by) if spread_by else F.hash(*facts.columns)
+    return facts.withColumn(SALT, F.when(is_hot(keys, hot), F.pmod(spread, parts)).otherwise(0))
+
+
+def with_each_salt(table: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Copy each row to every part that ``with_salt`` gives its key."""
+    parts = _parts(keys, hot, shuffle_partitions(table.sparkSession))
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def having_key_in(facts: DataFrame, wanted: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
@@ -107,6 +123,10 @@ def having_key_in(facts: DataFrame, wanted: DataFrame, key: str, hot: HotKeys |
     return lookup(facts, wanted.select(key).distinct(), key, "left_semi", hot)
 
 
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def _reads_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether the input is known to have at most ``limit`` rows. Few bytes do not show that: repeats compress well."""
     if input_bytes(rows) >= limit * _TABLE_BYTES_PER_HOT_ROW:

@@ -9,7 +9,7 @@ import pytest
 
 from shopledger.operators.baskets import frequent_sets, set_text
 from shopledger.operators.centrality import page_rank
-from shopledger.operators.components import lowest_connected
+from shopledger.operators.components import CHUNK_EDGES, lowest_connected
 from shopledger.operators.frames import stack
 from shopledger.plans.products import product_centrality
 from shopledger.scratch import materialize
@@ -67,9 +67,10 @@ def test_product_centrality(is_faulty, spark, data_dir, tangled_dir):
     assert_exact_page_rank(product_centrality(spark, source), sql_rows(source, "FROM members"))
 
 
-def test_components_of_a_long_chain_and_a_large_star(hot_spark):
+@pytest.mark.parametrize("chunk_edges", [CHUNK_EDGES, 40])
+def test_components_of_a_long_chain_and_a_large_star(chunk_edges, hot_spark):
     chain = random.Random(6).sample(range(-300, 300), 600)
     links = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(1000, 1400)), (7001, 7000)]
     edges = hot_spark.createDataFrame([(max(link), min(link)) for link in links], ["node", "parent"]).repartition(7)
     expected = [(node, -300) for node in range(-299, 300)] + [(node, 1000) for node in (*range(1001, 1400), 5000)]
-    assert_same_rows(lowest_connected(edges).collect(), [*expected, (7001, 7000)])
+    assert_same_rows(lowest_connected(edges, chunk_edges).collect(), [*expected, (7001, 7000)])

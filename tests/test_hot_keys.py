@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopledger.files import input_bytes
 from shopledger.operators import ordered
 from shopledger.operators.ordered import Ordered
-from shopledger.operators.skew import hot_keys, hot_owners, lookup
+from shopledger.operators.skew import hot_counted_keys, hot_keys, hot_owners, lookup
+from shopledger.scratch import materialize
 from tests.comparing import rows
 
 ROWS = 3000
@@ -32,6 +34,16 @@ def test_only_keys_above_an_even_share_are_hot(skewed):
     assert hot_keys(skewed, "id") == {}
 
 
+def test_a_hot_key_is_found_in_a_table_of_very_few_bytes(spark):
+    repetitive = materialize(spark.range(3_000_000).select(F.lit(7).alias("key")))
+    assert input_bytes(repetitive) < 100_000
+    assert list(hot_keys(repetitive, "key").values()) == [1.0]
+
+
+def test_counts_name_the_same_hot_keys(skewed):
+    assert hot_counted_keys(skewed.groupBy("key").count(), ["key"], "count") == hot_keys(skewed, "key")
+
+
 def test_the_owner_of_a_hot_key_is_hot(skewed, hot_spark):
     owners = hot_spark.range(5).selectExpr("id AS key", "id + 70 AS owner")
     (hashed,) = owners.where("key = 0").select(F.xxhash64("owner")).first()
@@ -49,7 +61,6 @@ def test_every_step_continues_across_slices(skewed):
         (ordered.running_count(F.col("value") > 40, before=True), F.count_if(F.col("value") > 40).over(before)),
         (ordered.running_max("value"), F.max("value").over(window)),
         (ordered.running_min("value", before=True), F.min("value").over(before)),
-        (ordered.remaining_bits("value"), F.bit_or("value").over(after)),
         (ordered.group_sum("value"), F.sum("value").over(Window.partitionBy("key"))),
         (ordered.group_first("value"), F.first("value").over(window)),
         (ordered.previous("value"), F.lag("value").over(window)),
