@@ -25,6 +25,10 @@ def test_only_one_whole_value_is_json(spark):
     assert_maps(spark, json_type(F.col("json")), whole | dict.fromkeys(broken, "null"))
 
 
+def test_the_last_of_two_equal_keys_counts(spark):
+    assert_maps(spark, F.try_variant_get("json", "$.a", "int"), {'{"a": 1, "a": 2}': 2})
+
+
 def test_json_values_keep_their_type(spark):
     value = F.col("json")
     unfit = dict.fromkeys(["true", "null", "[1]", "{}"])
