@@ -4,6 +4,9 @@ Each window of a benchmark item is a set of shingles with their offsets, ordered
 corpus to the most common. A document must hold all n of them, so the prefix that any match must share
 is n - n + 1 = 1 shingle long: the rarest. Only that one is joined. Its offset says where the window would
 start, which the document's length must allow, and the words there are then compared exactly.
+
+The corpus is split into shingles once. A Bloom filter of fixed size discards nearly all that the benchmark
+lacks before anything is written or shuffled, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from shopledger.scratch import materialize
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SHINGLE_WORDS = 4
+# With five million benchmark shingles, a filter of this many 64-bit words lets about 1% of the others pass.
+_FILTER_WORDS = 1 << 20
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
@@ -50,7 +55,7 @@ def _measured(documents: DataFrame, benchmark: DataFrame, window_words: int, per
         windows = materialize(item_windows.select("window", "passage", "length").distinct())
         tokens = materialize(_tokens(windows))
         scanned = materialize(_scan(texts, tokens))
-        occurrences = scanned.where("in_benchmark")
+        occurrences = scanned.where("passes")
         hits = materialize(_verified(texts, _candidates(occurrences, tokens), windows))
         found = attach(hits.select("row", "window").distinct(), item_windows.select("window", "item_id"), "window")
         items = found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -102,17 +107,25 @@ def _tokens(windows: DataFrame) -> DataFrame:
 
 
 def _scan(texts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """One pass over the corpus. It keeps every shingle that is ``in_benchmark``, and each row's first as its record."""
+    """One pass over the corpus. It keeps each shingle that ``passes`` the filter, and each row's first."""
     widths = sorted(width for (width,) in tokens.select("width").distinct().collect()) or [1]
     worded = texts.select(row_key().alias("row"), _words("text").alias("words"))
     shingles = F.posexplode_outer(_shingles(F.col("words"), widths[-1])).alias("position", "shingle")
     spread = worded.select("row", F.size("words").cast("bigint").alias("n_words"), shingles)
     by_width = [part for width in widths for part in (F.lit(width), _token(F.col("shingle"), width))]
     hashed = spread.select("row", "n_words", "position", F.stack(F.lit(len(widths)), *by_width).alias("width", "token"))
-    known = materialize(tokens.select("token", F.lit(True).alias("in_benchmark")).distinct())
     is_first = (F.coalesce("position", F.lit(0)) == 0) & (F.col("width") == widths[0])
-    marked = attach(hashed, known, "token").withColumn("is_first", is_first).drop("width")
-    return marked.where(F.col("in_benchmark") | F.col("is_first"))
+    marked = _filtered_by(hashed, tokens).withColumn("is_first", is_first).drop("width")
+    return marked.where(F.col("passes") | F.col("is_first"))
+
+
+def _filtered_by(shingles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add whether a shingle ``passes`` a Bloom filter of the tokens: a table of words, with four bits per token."""
+    word = F.pmod("token", F.lit(_FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(token, {shift}) & 63))" for shift in (34, 40, 46, 52)))
+    words = tokens.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = shingles.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    return probed.withColumn("passes", F.col("bits").bitwiseAND(mask) == mask).drop("word", "bits")
 
 
 def _candidates(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
