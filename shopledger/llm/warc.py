@@ -7,6 +7,7 @@ in the range. Tasks reach the files through Arrow's file systems (local, HDFS, S
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -31,6 +32,8 @@ _RECORDS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
+_MIN_RANGE_BYTES = 256 << 10
+_RANGES_PER_TASK = 4
 
 
 def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> int:
@@ -55,7 +58,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
         members = (_member(page, date) for batch in batches for chunk in chunks(batch) for page in chunk.to_pylist())
         if (first := next(members, None)) is None:
             return
-        system, path = FileSystem.from_uri(uri)
+        system, path = _locate(uri)
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         with system.open_output_stream(draft, buffer_size=_BATCH_BYTES) as stream:
             count = sum(stream.write(member) > 0 for member in chain([first], members))
@@ -66,21 +69,24 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     return counts.agg(F.sum("records")).first()[0] or 0
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> DataFrame:
-    """Read the records of all ``.warc.gz`` files at ``path``, in ranges of ``split_bytes``.
+def read_warc(spark: SparkSession, path: str, max_range_bytes: int = 64 << 20) -> DataFrame:
+    """Read the records of all ``.warc.gz`` files at ``path``, in enough byte ranges to occupy all tasks.
 
     A row has the record's archive and offset, type, id, url, date and payload. ``payload_bytes`` and
     ``payload_digest`` (base32 SHA-1) are measured, except for a revisit, which has no payload and states those
     of the page it ``refers_to``. Page ids are null in the archives of other writers. A damaged archive is an
     error that names the file and offset. A task holds one record at a time, and one batch of results.
     """
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    even_share = (files.agg(F.sum("length")).first()[0] or 0) // (_RANGES_PER_TASK * shuffle_partitions(spark))
+    range_bytes = min(max_range_bytes, max(_MIN_RANGE_BYTES, even_share))
 
     def read_ranges(ranges: pa.RecordBatch) -> Iterator[Columns]:
         for uri, size, start in zip(*ranges.to_pydict().values()):
-            system, file = FileSystem.from_uri(uri)
+            system, file = _locate(uri)
             with system.open_input_file(file) as stream:
                 rows, held = [], 0
-                for record in Archive(stream, size, uri).records(start, start + split_bytes):
+                for record in Archive(stream, size, uri).records(start, start + range_bytes):
                     rows.append(_row(uri, record))
                     held += len(record.block)
                     if held >= _BATCH_BYTES:
@@ -89,12 +95,16 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
                 if rows:
                     yield list(zip(*rows))
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where(F.col("length") > 0).select("_metadata.file_path", "length", F.explode(starts).alias("start"))
     return map_chunks(ranges.repartition(shuffle_partitions(spark), "file_path", "start"), read_ranges, _RECORDS)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a URI of Hadoop's, which has another name for S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _member(page: dict, date: str) -> bytes:
     payload, digest = page["payload"], base32_sha1(page["payload"])
     is_revisit = page["first"] not in (None, page["page_id"])
