@@ -146,9 +146,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``documents`` whose text is in one of ``languages`` (by default, any known one), with all columns.
 
-    Texts without letters go, and so do those below ``min_score``. Its default is the cosine that a text in
-    an unknown script rarely reaches by chance.
+    Texts without letters go, and so do those below ``min_score``. Its default is the cosine that a text in an
+    unknown script rarely reaches by chance. A model that knows no language has no other ground to reject a text.
     """
+    if languages is None and not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(documents, "language")
     found, wanted = F.col(name), list(model.languages if languages is None else languages)
     identified = documents.withColumn(name, model.identify("text"))

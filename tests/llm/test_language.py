@@ -54,6 +54,11 @@ def test_unknown_scripts_and_unwanted_languages_go(model, session):
     assert southern.columns == documents.columns and has_its_extra_columns(southern)
 
 
+def test_without_any_labels_only_texts_without_letters_go(session):
+    documents = table(session(), [(1, "words", None), (2, "123", None), (3, None, None)], SCHEMA)
+    assert rows(keep_identified(documents, learn_languages(documents)).select("doc_id")) == [(1,)]
+
+
 def test_the_model_does_not_depend_on_partitions(model, session):
     documents = table(session(), examples(), SCHEMA)
     assert np.array_equal(learn_languages(documents.repartition(5)).prototypes, model.prototypes)
