@@ -3,10 +3,14 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and returns the
 documents that go on, with all their columns. Nulls, repeated rows and empty tables are handled as the
 operators describe.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT`` to write one folder per shard.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.llm.decontamination import drop_contaminated
@@ -15,7 +19,8 @@ from shopledger.llm.minhash import drop_near_duplicates
 from shopledger.llm.mixing import mix_sources
 from shopledger.llm.queries import cyclic_weights, read_table
 from shopledger.llm.sharding import assign_shards
-from shopledger.scratch import Passes
+from shopledger.scratch import Passes, temporary_steps
+from shopledger.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args()
+    with build_session() as spark, temporary_steps(spark):
+        run(spark, arguments.tables).write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
