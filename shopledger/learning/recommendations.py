@@ -85,5 +85,6 @@ def _walk_ranking(bought: DataFrame, scope: Sequence[str], ranking: DataFrame, p
     )
     last = F.col("number") + places
     depths = F.explode(F.sequence(F.when(F.col("number") == 1, 1).otherwise(last), last))
-    # Every user asks for the first places. Both sides come straight from a shuffle, so Spark splits those keys.
-    return counted.rows().select("user_id", *scope, "purchases", depths.alias("depth")).join(ranking, [*scope, "depth"])
+    asked = counted.rows().select("user_id", *scope, "purchases", depths.alias("depth"))
+    # Every user asks for the first places, which makes them hot keys.
+    return lookup(asked, ranking, [*scope, "depth"], "inner", spread_by="user_id")

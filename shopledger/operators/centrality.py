@@ -62,14 +62,15 @@ class _Graph:
         """
         halves = [F.bit_xor(F.xxhash64("order_id", F.lit(half))).alias(half) for half in ("high", "low")]
         kinds = materialize(self.in_large.groupBy("product_id").agg(F.struct(*halves).alias("kind")))
-        scouts = kinds.groupBy("kind").agg(F.min("product_id").alias("product_id"))
-        scouting = self.in_large.join(scouts, "product_id", "left_semi")
-        seen = materialize(tiled_partners(scouting, self.in_large, ["order_id"], tile_size).drop("order_id").distinct())
-        met = materialize(lookup(seen, scouts, "product_id").drop("product_id"))
-        all_met = lookup(kinds, met.groupBy("kind").agg((F.count("*") - 1).alias("neighbours")), "kind")
-        of_kinds = lookup(self.edges.drop(SALT), kinds, "product_id", "inner", self.hot_products, "partner_id")
-        also_by_edge = of_kinds.join(met, ["kind", "partner_id"], "left_semi")
-        return stack([all_met.drop("kind"), also_by_edge.select("product_id", F.lit(-1).alias("neighbours"))])
+        scouts = kinds.groupBy("kind").agg(F.min("product_id").alias("scout"))
+        scouted = materialize(lookup(kinds, scouts, "kind").drop("kind"))
+        scouting = self.in_large.join(scouted.where("product_id = scout"), "product_id", "left_semi")
+        seen = tiled_partners(scouting, self.in_large, ["order_id"], tile_size)
+        met = materialize(seen.select(F.col("product_id").alias("scout"), "partner_id").distinct())
+        all_met = lookup(scouted, met.groupBy("scout").agg((F.count("*") - 1).alias("neighbours")), "scout")
+        edges = lookup(self.edges.drop(SALT), scouted, "product_id", "inner", self.hot_products, "partner_id")
+        also_by_edge = edges.join(met, ["scout", "partner_id"], "left_semi")
+        return stack([all_met.drop("scout"), also_by_edge.select("product_id", F.lit(-1).alias("neighbours"))])
 
 
 def page_rank(

@@ -86,12 +86,12 @@ def entity_states(
     rows = stack(
         [
             open_versions.withColumn("_live", F.lit(True)),
-            known.select("entity_id").distinct(),
+            known.select("entity_id"),
             None if dropped is None else dropped.select("entity_id", F.lit(False).alias("_live")),
         ]
     )
     if touched is not None:
-        rows = having_key_in(rows, touched, "entity_id", hot_keys(open_versions, "entity_id"))
+        rows = having_key_in(rows, touched, "entity_id")
     return rows.groupBy("entity_id").agg(
         F.when(F.bool_and("_live"), F.max("id")).alias("id"), *(F.max_by(name, "id").alias(name) for name in values)
     )

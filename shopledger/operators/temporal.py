@@ -16,7 +16,7 @@ from shopledger.functions.bits import bit_length, is_odd, shifted_right
 from shopledger.functions.times import instant, microseconds_between, start_of_time
 from shopledger.operators.frames import stack
 from shopledger.operators.ordered import Ordered, following, last_known, running_max, running_sum
-from shopledger.operators.skew import HotKeys, either_hot, having_key_in, hot_keys, lookup
+from shopledger.operators.skew import HotKeys, either_hot, having_key_in, hot_keys, is_hot, lookup
 from shopledger.operators.versions import has_length, is_open
 from shopledger.scratch import materialize
 
@@ -88,19 +88,23 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str, crowded_versions:
     """Pair the versions of equal ``key`` that hold together for some time, which becomes the pair's validity.
 
     The two sides share no column names but ``key``, ``valid_from`` and ``valid_until``. A key with
-    few versions on either side takes a plain join, which adaptive execution splits if the other
-    side is large. Keys with more than ``crowded_versions`` on both sides are joined by blocks of time.
+    few versions on either side takes an equi-join, which is salted if the other side has very many.
+    Keys with more than ``crowded_versions`` on both sides are joined by blocks of time.
     """
     left, right = (
         side.where(has_length()).withColumnsRenamed({"valid_from": f"_{name}_from", "valid_until": f"_{name}_until"})
         for name, side in (("left", left), ("right", right))
     )
     crowded = _crowded_keys(left, right, key, crowded_versions)
+    hot = [hot_keys(side, key) for side in (left, right)]
     if crowded is None:
-        pairs = left.join(right, key)
+        pairs = _lopsided_join(left, right, key, *hot)
     else:
-        few, many = ([side.join(crowded, key, how) for side in (left, right)] for how in ("left_anti", "left_semi"))
-        pairs = stack([few[0].join(few[1], key), _block_join(*map(materialize, many), key)])
+        few, many = (
+            [lookup(side, crowded, key, how, own) for side, own in zip((left, right), hot)]
+            for how in ("left_anti", "left_semi")
+        )
+        pairs = stack([_lopsided_join(*few, key, *hot), _block_join(*map(materialize, many), key)])
     shared = pairs.withColumns(
         {"valid_from": F.greatest("_left_from", "_right_from"), "valid_until": F.least("_left_until", "_right_until")}
     )
@@ -147,6 +151,19 @@ def _crowded_keys(left: DataFrame, right: DataFrame, key: str, limit: int) -> Da
     return None if crowded.isEmpty() else crowded
 
 
+def _lopsided_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """An equi-join in which a key may be hot on either side, but then has few rows on the other."""
+    if not hot_right:
+        return lookup(left, right, key, "inner", hot_left)
+    turned = is_hot([key], hot_right)
+    return stack(
+        [
+            lookup(left, right.where(~turned), key, "inner", hot_left),
+            lookup(right.where(turned), left.where(turned), key, "inner", hot_right),
+        ]
+    )
+
+
 def _block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Two intervals overlap if one holds the start of the other, and each such pair is found exactly once."""
     starts = stack(side.select(F.col(f"_{name}_from").alias("at")) for name, side in (("left", left), ("right", right)))

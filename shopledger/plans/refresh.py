@@ -55,8 +55,8 @@ def merge_products(shop: Shop) -> list[str]:
 
 def apply_feeds(shop: Shop) -> list[str]:
     batches.apply_pending_batches(shop)
-    tables = (name for table in VERSIONED_TABLES for name in (table.history, table.log, table.quarantine))
-    return [name for name in tables if shop.store.has(name)]
+    written = ((table.history, table.dropped_keys, table.log, table.quarantine) for table in VERSIONED_TABLES)
+    return [name for names in written for name in names if shop.store.has(name)]
 
 
 def audit_histories(shop: Shop) -> list[str]:
