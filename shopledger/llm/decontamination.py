@@ -33,7 +33,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     and ``contaminated`` (some words are hit, and at least ``percent`` of all).
 
     A null text has no words. An item without id makes hits but is not listed, and a repeated one is listed
-    once. Each row is judged by its own text, whatever its doc_id. Other columns are ignored.
+    once. Each row is judged by its own text, whatever its doc_id. Other columns are ignored. Long texts are
+    used whole. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     measured = _measured(documents, benchmark, window_words, percent)
     return measured.select("row.doc_id", "n_words", "n_hit", "item_ids", "contaminated")

@@ -47,8 +47,8 @@ def similar_embeddings(
     lowest vec_id reachable by links, and that vector is kept. Vectors that are null, empty or zero, or hold a
     null or non-finite value, link with nothing; so do rows without vec_id, which have no component and are kept.
     Vectors of different lengths never link. Repeated rows are one vector, and different vectors under one vec_id
-    share a component. Other columns are ignored. The rotation is fitted to at most ``sample_size`` vectors;
-    like ``block_size``, it affects the speed and not the result.
+    share a component. Other columns are ignored, and an empty table gives no rows. The rotation is fitted to at
+    most ``sample_size`` vectors; like ``block_size``, it affects the speed and not the result.
     """
     content = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)

@@ -91,6 +91,7 @@ class LanguageModel:
         """A struct of the nearest language, ``lang_pred``, and its cosine, raised to at least 0, as ``score``.
 
         A null text, a text without letters, and any text for a model without languages get ``und`` and 0.
+        Long texts are used whole, and of equally near languages the first by name wins.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -116,6 +117,7 @@ def learn_languages(
 
     About ``max_examples`` of each language at most are drawn, by a hash of id and text. ``dimensions`` is a
     multiple of 64. More than ``max_languages`` values of lang are an error, as every task holds all prototypes.
+    Repeated rows count each time, other columns are ignored, and an empty table gives a model without languages.
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,8 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
     Lines end at a line feed and are compared without surrounding ASCII white space, with A-Z in lower case.
     A repeated line stays only in the highest doc_id that holds it, however often it occurs there. A null or
     empty text is one empty line. Rows that share a doc_id count as one document. Rows without doc_id do not
-    count, and lose their repeated lines. Other columns are ignored.
+    count, and lose their repeated lines. Other columns are ignored. Long texts are used whole, and an empty
+    table gives no rows.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary")

@@ -42,7 +42,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, budget: Budget = Budget()
 
     A null source is a source like any other. A source without a positive weight gets nothing, and repeated
     weights add up. Texts without words, null included, are never taken. Every row counts, also with a null or
-    repeated doc_id. Other columns are ignored.
+    repeated doc_id. Other columns are ignored. Equal finish times go by source, and an empty table gives no rows.
     """
     return _plan(documents, weights, budget).select("row.doc_id", "size", "source_size", "target", "taken", "positions")
 

@@ -31,6 +31,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) ->
     A document weighs the UTF-8 bytes of its text, and nothing if that is null. No shard has more than
     ``max_bytes``, except that a larger document gets a shard to itself. The address is a hash of doc_id and
     text, so null and repeated ids are spread like others. Repeated rows stay together if they fit in a shard.
+    All other columns pass through, whatever their names, and an empty table gives no shards.
     """
     address, bucket = unused_name(documents, "address"), unused_name(documents, "bucket")
     slot, entry = unused_name(documents, "slot"), unused_name(documents, "entry")

@@ -84,8 +84,8 @@ class ToxicityModel:
 def learn_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    Labels with a null are ignored, and a document with several is toxic if one says so. Without any
-    example the model calls nothing toxic. Other columns are ignored.
+    Labels with a null are ignored, and a document with several is toxic if one says so. Repeated documents
+    count each time. Without any example the model calls nothing toxic. Other columns are ignored.
     """
     with temporary_steps(documents.sparkSession):
         examples = _examples(documents, labels, training.max_examples)

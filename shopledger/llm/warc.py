@@ -42,7 +42,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     The payload is the html in UTF-8; null is empty. Of equal payloads with at least ``min_revisit_bytes``,
     the lowest page_id is a response (in each of its rows, if it is repeated) and the others are revisits
     without payload. A page without id comes last, and equal pages that all lack one are responses. A null
-    url becomes ``about:blank``. Other columns are ignored. ``date`` is the capture time of all records.
+    url becomes ``about:blank``. Other columns are ignored. Long pages are written whole, and an empty table
+    leaves the folder empty. ``date`` is the capture time of all records.
 
     Each task publishes one archive by renaming it, so a retry replaces the file of an earlier attempt.
     """
