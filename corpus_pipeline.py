@@ -1,8 +1,8 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shard.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and returns the
-documents that go on, with all their columns. Nulls, repeated rows and empty tables are handled as the
-operators describe.
+documents that go on, with all their columns, whatever those are called. Texts are used whole, and an
+empty table stays empty.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT`` to write one folder per shard.
 """
@@ -24,27 +24,42 @@ from shopledger.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of column ``lang``, and drop the texts that have no letters or resemble none of them."""
+    """Learn the languages of column ``lang``, and drop the texts that have no letters or resemble none of them.
+
+    Null and empty texts go. A row with a null id or lang is judged by its text, and so is each repeat of a row.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Texts without words, null included, and rows without id are in no group and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 5% of their words in passages of the benchmark."""
+    """Drop the documents that have 5% of their words in passages of the benchmark.
+
+    Each row is judged by its own text, also with a null or repeated id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to cyclic weights at the same total size. A document comes out up to three times."""
+    """Bring the sources to cyclic weights at the same total size. A document comes out up to three times.
+
+    Null is a source, and each repeat of a row is a document. Texts without words, null included, go.
+    """
     return mix_sources(docs, cyclic_weights(docs), position=None)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard, and put the documents of a shard together."""
+    """Add each document's shard, and put the documents of a shard together.
+
+    Every row stays; a null text weighs nothing. The shard columns replace any of the same names.
+    """
     return assign_shards(docs).repartition("shard").sortWithinPartitions("shard")
 
 
