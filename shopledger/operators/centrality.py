@@ -20,7 +20,11 @@ from shopledger.scratch import Passes, materialize
 from shopledger.session import shuffle_partitions
 
 _MAX_PASSES = 200
-_PARTNER_PART = ["partner_id", SALT]
+
+
+def _partner_part(hot_products: HotKeys) -> list[str]:
+    """The columns that edges are placed by. Spark would fold a constant salt away, and not see the placing."""
+    return ["partner_id", SALT] if hot_products else ["partner_id"]
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class _Graph:
     def inflows(self, values: DataFrame) -> DataFrame:
         """Rows whose ``inflow`` adds up, per product, to the weighted sum of its neighbours' ``value``."""
         of_partners = with_each_salt(values.toDF("partner_id", "value"), ["partner_id"], self.hot_products)
-        by_edge = self.edges.join(of_partners, _PARTNER_PART).selectExpr("product_id", "weight * value AS inflow")
+        by_edge = self.edges.join(of_partners, _partner_part(self.hot_products))
+        by_edge = by_edge.select("product_id", (F.col("weight") * F.col("value")).alias("inflow"))
         if self.in_large is None:
             return by_edge
         members = self.in_large.join(values, "product_id")
@@ -86,8 +91,8 @@ def page_rank(
     edges = materialize(pairs.agg(F.count("*").alias("weight")))
     hot_products = hot_keys(edges, "partner_id")
     salted = with_salt(edges, ["partner_id"], hot_products, "product_id")
-    placed = salted.repartition(shuffle_partitions(members.sparkSession), *_PARTNER_PART)
-    cached = placed.sortWithinPartitions(*_PARTNER_PART).persist()
+    part = _partner_part(hot_products)
+    cached = salted.repartition(shuffle_partitions(members.sparkSession), *part).sortWithinPartitions(*part).persist()
     try:
         graph = _Graph(cached, hot_products, in_large, {} if in_large is None else hot_keys(in_large, "order_id"))
         nodes = materialize(graph.nodes(large))

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shopledger.operators import centrality
 from shopledger.operators.baskets import frequent_sets, set_text
 from shopledger.operators.centrality import page_rank
 from shopledger.operators.components import CHUNK_EDGES, lowest_connected
@@ -61,6 +62,19 @@ def test_page_rank_with_large_baskets(spark, members):
     assert_exact_page_rank(page_rank(stored, large=5), members)
 
 
+@pytest.mark.parametrize("has_best_seller", [False, True])
+def test_a_pass_of_page_rank_does_not_shuffle_the_edges(has_best_seller, hot_spark, monkeypatch, capsys):
+    def explain_a_pass(graph, nodes, *_):
+        graph.inflows(nodes.select("product_id", "weight")).explain()
+        return nodes.withColumn("x", nodes.weight)
+
+    monkeypatch.setattr(centrality, "_solve", explain_a_pass)
+    pair = f"explode(array(id, {-1 if has_best_seller else 'id + 1'})) AS product_id"
+    page_rank(materialize(hot_spark.range(40).selectExpr("id AS order_id", pair)))
+    above_the_cache, found, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_the_cache
+
+
 @pytest.mark.parametrize("is_faulty", [False, True])
 def test_product_centrality(is_faulty, spark, data_dir, tangled_dir):
     source = tangled_dir if is_faulty else str(data_dir / "sf0.001")
