@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +28,23 @@ def input_rows(rows: DataFrame) -> int | None:
     paths = rows.inputFiles()
     if len(paths) > _MAX_FOOTERS or not all(path.endswith(".parquet") for path in paths):
         return None
-    return sum(_footer_rows(rows.sparkSession, path) for path in paths)
+    return sum(map(_row_counter(rows.sparkSession), paths))
 
 
-@lru_cache(maxsize=4096)
-def _footer_rows(spark: SparkSession, uri: str) -> int:
-    java = spark._jvm
-    location = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
-    files = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
-    reader = readers.open(files.fromPath(location, spark._jsc.hadoopConfiguration()))
-    try:
-        return reader.getRecordCount()
-    finally:
-        reader.close()
+@lru_cache(maxsize=16)
+def _row_counter(spark: SparkSession) -> Callable[[str], int]:
+    """A function from the URI of a Parquet file to its number of rows."""
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    as_uri, as_path, parquet = java.java.net.URI, java.org.apache.hadoop.fs.Path, java.org.apache.parquet
+    as_input, open_reader = parquet.hadoop.util.HadoopInputFile.fromPath, parquet.hadoop.ParquetFileReader.open
+    options = parquet.HadoopReadOptions.builder(settings).build()
+
+    @lru_cache(maxsize=4096)
+    def count(uri: str) -> int:
+        with closing(open_reader(as_input(as_path(as_uri(uri)), settings), options)) as reader:
+            return reader.getRecordCount()
+
+    return count
 
 
 def exists(spark: SparkSession, path: str) -> bool:
