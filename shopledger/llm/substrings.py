@@ -5,14 +5,15 @@ grams inside it, so equal windows have equal anchors. Neighbouring windows mostl
 travel together as one piece of text. Spark brings the pieces of an anchor together, and a task sorts
 their suffixes by bucket-pointer refinement. Hashes only route the pieces; their bytes decide.
 
-Pieces whose anchor occurs nowhere else are never shipped. Where an anchor is too common for one task,
-equal pieces are reduced to their first, and the others are cut again with longer grams.
+Pieces whose anchor occurs nowhere else are never shipped. An anchor that is too common for one task is
+sorted in parts. The windows that come first in their part are then cut with longer grams and meet again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,14 @@ from shopledger.scratch import materialize
 # Documents come in the order of these two columns: the doc_id, then a hash that tells its texts apart.
 _DOCUMENT = ["turn", "text_hash"]
 _PIECES = "anchor bigint, turn bigint, text_hash bigint, start bigint, bytes binary"
-_REPEATS = "turn bigint, text_hash bigint, start bigint, end bigint"
+_RANGES = "turn bigint, text_hash bigint, start bigint, end bigint, bytes binary"
 _CLEANED = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 _LAST_TURN = (1 << 63) - 1
-# The lengths of the grams of successive cuts, as shares of the window.
-_GRAM_SHARES = (0.32, 0.8, 1.0)
+# The lengths of the grams of the first cuts, as shares of the window. Later cuts take all of it.
+_GRAM_SHARES = (0.32, 0.8)
 _PIECE_WINDOWS = 512
 _CACHED_BYTES = 1 << 16
-_COMBINED_BYTES = 16 << 20
+_COMBINED_BYTES = 4 << 20
 
 
 def drop_repeated_substrings(documents: DataFrame, min_length: int = 100, anchor_bytes: int = 1 << 18) -> DataFrame:
@@ -59,7 +60,8 @@ def drop_repeated_substrings(documents: DataFrame, min_length: int = 100, anchor
     means a lower doc_id, or a lower offset in the same text. Strings may overlap, never cross documents, and
     are judged on the input. A null text is empty. Rows without doc_id come last, different texts under one
     doc_id in the order of their hashes, and repeated rows are one document. Other columns are ignored.
-    One sort takes at most ``anchor_bytes`` of one anchor's pieces; the result does not depend on that.
+    Long texts are used whole, and an empty table gives no rows. One sort takes about ``anchor_bytes`` of one
+    anchor's pieces at most; the result does not depend on that.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint"),
@@ -71,7 +73,7 @@ def drop_repeated_substrings(documents: DataFrame, min_length: int = 100, anchor
 
     def repeats_by_document() -> DataFrame:
         pieces = _shared_pieces(texts, min_length, grams[0])
-        repeats = stack(_repeats(pieces, min_length, grams[1:], anchor_bytes))
+        repeats = stack(_repeats(pieces, min_length, grams[1:], max(anchor_bytes, 4 * min_length)))
         return repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
 
     marked = texts.join(computed(documents.sparkSession, repeats_by_document), _DOCUMENT, "left")
@@ -131,7 +133,8 @@ def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
     owned = texts.withColumn("owner", F.coalesce("doc_id", "text_hash"))
     listed = "anchor bigint, owner bigint, number int, shared boolean"
     anchors = map_chunks(owned.select("owner", "bytes"), partial(_list_anchors, length, gram), listed, _COMBINED_BYTES)
-    shared = map_groups(anchors, "anchor", _keep_shared, "owner bigint, number int")
+    in_order = anchors.repartition("anchor").sortWithinPartitions("anchor")
+    shared = map_chunks(in_order, _keep_shared, "owner bigint, number int", _COMBINED_BYTES)
     wanted = materialize(shared.groupBy("owner").agg(F.sort_array(F.collect_set("number")).alias("wanted")))
     return _pieces(owned.join(wanted, "owner").withColumn("start", F.lit(0)), length, gram)
 
@@ -150,9 +153,11 @@ def _list_anchors(length: int, gram: int, batch: pa.RecordBatch) -> Iterator[Col
     yield [anchors ^ salts, owners, numbers, shared | periodic]
 
 
-def _keep_shared(chunk: pa.RecordBatch, anchors: np.ndarray) -> Iterator[Columns]:
-    sizes = np.diff(anchors)
-    shared = chunk.filter(np.repeat(sizes > 1, sizes) | np.asarray(chunk["shared"]))
+def _keep_shared(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """Keep the sorted anchors that equal a neighbour. A chunk's first and last may do so, and a spare does no harm."""
+    anchors = chunk["anchor"].to_numpy()
+    equal = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
+    shared = chunk.filter(equal[:-1] | equal[1:] | np.asarray(chunk["shared"]))
     yield [shared["owner"], shared["number"]]
 
 
@@ -172,47 +177,58 @@ def _pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _repeats(pieces: DataFrame, length: int, longer_grams: list[int], anchor_bytes: int) -> Iterator[DataFrame]:
-    """Tables of the byte ranges that repeated windows cover. Ranges may overlap."""
-
-    def sorted_out(rows: DataFrame) -> DataFrame:
-        return materialize(map_groups(rows, "anchor", partial(_find_repeats, length), _REPEATS))
-
-    loads = pieces.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("load"))
-    crowded = materialize(loads.where(F.col("load") > anchor_bytes).select("anchor"))
-    yield sorted_out(attach(pieces, crowded, "anchor", "left_anti"))
-    if crowded.isEmpty():
-        return
-    place, end = F.struct(*_DOCUMENT, "start"), (F.col("start") + F.octet_length("bytes")).alias("end")
-    common = attach(pieces, crowded, "anchor", "left_semi")
-    distinct = materialize(common.groupBy("anchor", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    copied = attach(common, distinct.where(F.col("n") > 1), ["anchor", "bytes"], "inner")
-    yield copied.where(place != F.col("first")).select(*_DOCUMENT, "start", end).distinct()
-    firsts = distinct.select("anchor", "first.*", "bytes")
-    if longer_grams:
-        finer = _pieces(firsts.withColumn("wanted", F.lit(None).cast("array<int>")), length, longer_grams[0])
-        yield from _repeats(finer, length, longer_grams[1:], anchor_bytes)
-    else:
-        # The anchor is now the whole window, so its distinct pieces differ in length alone and are few.
-        yield sorted_out(firsts)
-
-
-def _find_repeats(length: int, chunk: pa.RecordBatch, _anchors: np.ndarray) -> Iterator[Columns]:
-    """Sort the suffixes of the distinct pieces; in each bucket of equal windows, all but the earliest are repeats."""
+    """Tables of the byte ranges that repeated windows cover. Ranges may overlap.
+
+    The loop ends: once the anchor is the whole window, each part leaves a single one.
+    """
+    for gram in chain(longer_grams, repeat(length)):
+        loads = pieces.groupBy("anchor").agg(F.ceil(F.sum(F.octet_length("bytes")) / anchor_bytes).alias("parts"))
+        crowded = materialize(loads.where(F.col("parts") > 1))
+        # The file's name also spreads the repeats of one row.
+        salt = F.hash(*_DOCUMENT, "start", "_metadata.file_name")
+        salted = attach(pieces.withColumn("salt", salt), crowded, "anchor")
+        group = F.xxhash64("anchor", F.pmod("salt", "parts")).alias("group")
+        dealt = salted.select(group, F.col("parts").isNotNull().alias("is_part"), *_DOCUMENT, "start", "bytes")
+        judged = materialize(map_groups(dealt, "group", partial(_find_repeats, length), _RANGES))
+        yield judged.where(F.col("bytes").isNull()).drop("bytes")
+        if crowded.isEmpty():
+            return
+        undecided = judged.dropna(subset="bytes").withColumn("wanted", F.lit(None).cast("array<int>"))
+        pieces = _pieces(undecided, length, gram)
+
+
+def _find_repeats(length: int, chunk: pa.RecordBatch, _groups: np.ndarray) -> Iterator[Columns]:
+    """Sort the suffixes of the distinct pieces; in each bucket of equal windows, all but the earliest are repeats.
+
+    Yields their ranges without bytes. In a part of an anchor, the earliest are undecided and come with bytes.
+    """
     pieces = chunk["bytes"].dictionary_encode()
     data, bounds = joined_bytes(pieces.dictionary)
     n_windows = np.diff(bounds)[pieces.indices] - length + 1
-    buckets = bucket_pointers(data, bounds, length)[ranges(bounds[pieces.indices], n_windows)]
+    suffixes, window_bounds = ranges(bounds[pieces.indices], n_windows), bounds_of(n_windows)
+    buckets = bucket_pointers(data, bounds, length)[suffixes]
     turns, hashes, starts = (chunk[name].to_numpy() for name in (*_DOCUMENT, "start"))
     order = np.lexsort((hashes, turns))
     ranks = np.zeros(len(chunk), np.int64)
     ranks[order[1:]] = np.cumsum((np.diff(turns[order]) != 0) | (np.diff(hashes[order]) != 0))
-    places, window_bounds = ranges(ranks << 32 | starts, n_windows), bounds_of(n_windows)
+    places = ranges(ranks << 32 | starts, n_windows)
     earliest = np.full(len(data), _LAST_TURN)
     np.minimum.at(earliest, buckets, places)
-    first, beyond = true_spans(places > earliest[buckets], window_bounds)
-    rows = np.searchsorted(window_bounds, first, side="right") - 1
-    offsets = starts[rows] - window_bounds[rows]
-    yield [turns[rows], hashes[rows], offsets + first, offsets + beyond + length - 1]
+    is_repeat = places > earliest[buckets]
+
+    def ranges_of(windows: np.ndarray, with_bytes: bool) -> Columns:
+        first, beyond = true_spans(windows, window_bounds)
+        rows, sizes = np.searchsorted(window_bounds, first, side="right") - 1, beyond - first + length - 1
+        offsets = starts[rows] + first - window_bounds[rows]
+        content = binary_column(data[ranges(suffixes[first], sizes)], bounds_of(sizes)) if with_bytes else None
+        return [turns[rows], hashes[rows], offsets, offsets + sizes, content or pa.nulls(len(rows))]
+
+    yield ranges_of(is_repeat, with_bytes=False)
+    if chunk["is_part"].true_count:
+        contenders = np.flatnonzero(~is_repeat & np.repeat(np.asarray(chunk["is_part"]), n_windows))
+        goes_on = np.zeros(len(places), bool)
+        goes_on[contenders[np.unique(buckets[contenders], return_index=True)[1]]] = True
+        yield ranges_of(goes_on, with_bytes=True)
 
 
 def _remove(chunk: pa.RecordBatch) -> Iterator[Columns]:
