@@ -51,6 +51,7 @@ _SKETCHES = (
 _DOCUMENT_BYTES = 4096
 _SMALL_BUCKET = 8
 _STANDARD_ERRORS = 5
+_COMPARED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -120,10 +121,13 @@ class MinHash:
     def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Estimate the similarity of each left signature to each right one, corrected for chance agreement."""
         lowest_bits = np.uint64(sum(1 << shift for shift in range(0, 64, self.bits)))
-        unequal = left.T[:, :, None] ^ right.T[:, None, :]
-        for step in range(self.bits.bit_length() - 1):
-            unequal |= unequal >> (1 << step)
-        disagreements = np.bitwise_count(unequal & lowest_bits).sum(axis=0, dtype=np.uint32)
+        disagreements = np.empty((len(left), len(right)), np.float32)
+        for start in range(0, len(left), _COMPARED_AT_ONCE):
+            strip = slice(start, start + _COMPARED_AT_ONCE)
+            unequal = left.T[:, strip, None] ^ right.T[:, None, :]
+            for step in range(self.bits.bit_length() - 1):
+                unequal |= unequal >> (1 << step)
+            disagreements[strip] = np.bitwise_count(unequal & lowest_bits).sum(axis=0, dtype=np.uint32)
         return 1 - disagreements / (self.minima * (1 - 0.5**self.bits))
 
     def plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -15,7 +15,6 @@ from shopledger.session import session_setting
 BROADCAST_BYTES_SETTING = "spark.shopledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 4 << 20
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 1 << 52
 
 
@@ -34,7 +33,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def computed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run an operator's steps and keep only their result. A step's shuffle files go as soon as its table is written."""
     with (
-        session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"),
+        session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
         session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
     ):
         return materialize_result(spark, compute)
