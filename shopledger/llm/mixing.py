@@ -57,8 +57,9 @@ def mix_sources(
     """
     key, place = unused_name(documents, "key"), unused_name(documents, "place")
     plan = _plan(documents, weights, budget)
-    copies = plan.select(F.struct("row", "queue").alias(key), F.explode("positions").alias(place))
-    keyed = documents.withColumn(key, F.struct(row_key().alias("row"), F.struct("source").alias("queue")))
+    # As text, the key has exactly the same type on both sides, so the join reuses the shuffle that drops repeats.
+    copies = plan.select(F.to_json(F.struct("row", "queue.source")).alias(key), F.explode("positions").alias(place))
+    keyed = documents.withColumn(key, F.to_json(F.struct(row_key().alias("row"), F.col("source").alias("source"))))
     mixed = keyed.dropDuplicates([key]).join(copies, key)
     return (mixed.withColumn(position, F.col(place)) if position else mixed).drop(*{key, place} - {position})
 
