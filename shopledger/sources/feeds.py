@@ -89,21 +89,13 @@ def apply_feeds(
     """Apply the pending events of any of users, orders and items in one commit. Order drops cascade to items."""
     store = shop.store
 
-    def run(table: VersionedTable, cascades: DataFrame | None = None) -> list:
-        def outcome() -> events.Outcome:
-            state = entity_state(shop, table, stack([pending[table], cascades]))
-            products = shop.products if table.captured else None
-            return events.apply_events(table, pending[table], state, order, cascades, products)
-
-        return side_by_side(shop.spark, [outcome, partial(next_keys, shop, table)])
-
     def apply_users() -> None:
         if USERS in pending:
-            _store_outcome(shop, *run(USERS))
+            _store_outcome(shop, *_outcome(shop, USERS, pending[USERS], order))
 
     def apply_orders_then_items() -> None:
         if ORDERS in pending:
-            outcome, keys = run(ORDERS)
+            outcome, keys = _outcome(shop, ORDERS, pending[ORDERS], order)
             drops = events.applied_drops(outcome.verdicts())
             hand_on = apply_items if ITEMS in pending else partial(store.append, _TO_CASCADE)
             store.together([partial(_store_outcome, shop, outcome, keys), partial(hand_on, drops)])
@@ -111,7 +103,8 @@ def apply_feeds(
             apply_items(coming_order_drops(shop))
 
     def apply_items(order_drops: DataFrame) -> None:
-        _store_outcome(shop, *run(ITEMS, item_cascades(shop, pending[ITEMS], order_drops)))
+        cascades = item_cascades(shop, pending[ITEMS], order_drops)
+        _store_outcome(shop, *_outcome(shop, ITEMS, pending[ITEMS], order, cascades))
         store.clear(_TO_CASCADE)
 
     with temporary_steps(shop.spark):
@@ -126,6 +119,18 @@ def forget_events_after(shop: Shop, table: VersionedTable, at: Column) -> None:
             shop.store.replace(name, shop.store.read(name).where(F.col("chg_at") <= at), segment)
 
 
+def _outcome(
+    shop: Shop, table: VersionedTable, pending: DataFrame, order: Sequence[str], cascades: DataFrame | None = None
+) -> tuple[events.Outcome, NextKeys]:
+    """What the events do to the table, and the keys from which their versions are numbered."""
+
+    def run() -> events.Outcome:
+        state = entity_state(shop, table, stack([pending, cascades]))
+        return events.apply_events(table, pending, state, order, cascades, shop.products if table.captured else None)
+
+    return tuple(side_by_side(shop.spark, [run, partial(next_keys, shop, table)]))
+
+
 def _store_outcome(shop: Shop, outcome: events.Outcome, keys: NextKeys) -> None:
     table, verdicts = outcome.table, outcome.verdicts()
     ignored = verdicts.where(F.col("verdict") != events.APPLIED).withColumnRenamed("verdict", "reason")

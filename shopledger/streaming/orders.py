@@ -18,6 +18,7 @@ from shopledger.operators.ordered import Ordered, running_count, running_sum
 from shopledger.operators.skew import having_key_in, hot_keys, lookup
 from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop, by_table
+from shopledger.sources.store import Store
 from shopledger.streaming.runner import CATCH_UP, Pace, in_time, read_stream, run_stream
 from shopledger.streaming.tables import LiveTable
 
@@ -112,8 +113,9 @@ def stream_pending_alerts(
         relevant = batch.where(is_create | settles).withColumn("is_create", is_create)
         known, watched = _ORDER_FATES.part(store, relevant), store.read_if_any(_WATCHED)
         fates = materialize(order_fates(stack([relevant, known.rows]), hours))
-        untouched = watched and watched.join(relevant.select("order_id").distinct(), "order_id", "left_anti")
-        unsettled = materialize(stack([unsettled_orders(fates, hours), untouched]))
+        if watched is not None:
+            watched = watched.join(relevant.select("order_id").distinct(), "order_id", "left_anti")
+        unsettled = materialize(stack([unsettled_orders(fates, hours), watched]))
         is_due = F.col("deadline") < instant(now)
         store.together(
             [
@@ -147,25 +149,11 @@ def stream_cascade_items(
     )
 
     def update(batch: DataFrame) -> None:
-        of_items, is_create = F.col("table_name") == ITEMS.name, F.col("op") == "create"
-        drops = batch.where(~of_items).withColumnRenamed("chg_at", "closed_at")
-        links = batch.where(is_create).select("order_id", "entity_id").dropna()
-        first_drops, order_items = _FIRST_DROPS.part(store, drops), _ORDER_ITEMS.part(store, stack([links, drops]))
-        under_drops = order_items.rows and having_key_in(order_items.rows, drops, "order_id")
-        touched = materialize(stack([batch.where(of_items), under_drops]).select("entity_id").distinct())
-        known = _ITEM_FATES.part(store, touched)
-        origin = F.when(is_create, _origin(True, "chg_at", "change_id"))
-        new = batch.where(of_items).withColumns({"origin": origin, "dropped_at": F.when(~is_create, F.col("chg_at"))})
-        fates = stack([new, known.rows]).groupBy("entity_id", "dropped_at").agg(F.min("origin").alias("origin"))
-        fates, earliest = materialize(fates), F.min("closed_at").alias("closed_at")
-        store.together(
-            [
-                lambda: first_drops.replace(stack([drops, first_drops.rows]).groupBy("order_id").agg(earliest)),
-                lambda: order_items.replace(stack([links, order_items.rows]).distinct()),
-                lambda: known.replace(fates),
-            ]
-        )
-        their_drops = _FIRST_DROPS.part(store, fates.select("origin.order_id")).rows or _FIRST_DROPS.empty(store)
+        item_events, order_drops = (batch.where(F.col("table_name") == table.name) for table in (ITEMS, ORDERS))
+        under_drops = _note_orders(store, item_events, order_drops)
+        touched = materialize(stack([item_events, under_drops]).select("entity_id").distinct())
+        fates = _note_items(store, item_events, touched)
+        their_drops = stack([_FIRST_DROPS.part(store, fates.select("origin.order_id")).rows, _FIRST_DROPS.empty(store)])
         CASCADED.part(store, touched).replace(closed_with_order(fates, their_drops))
 
     items = read_stream(shop, ITEMS.feed, pace).where(F.col("op").isin("create", "drop"))
@@ -230,6 +218,31 @@ def closed_with_order(item_fates: DataFrame, first_drops: DataFrame) -> DataFram
     return reached.join(compared.where(is_earlier).select("entity_id").distinct(), "entity_id", "left_anti")
 
 
+def _note_orders(store: Store, item_events: DataFrame, order_drops: DataFrame) -> DataFrame | None:
+    """Keep each order's first drop and its items. Returns the items that the dropped orders had before."""
+    links = item_events.where(F.col("op") == "create").select("order_id", "entity_id").dropna()
+    first_drops, items = _FIRST_DROPS.part(store, order_drops), _ORDER_ITEMS.part(store, stack([links, order_drops]))
+    drops = stack([order_drops.withColumnRenamed("chg_at", "closed_at"), first_drops.rows])
+    store.together(
+        [
+            lambda: first_drops.replace(drops.groupBy("order_id").agg(F.min("closed_at").alias("closed_at"))),
+            lambda: items.replace(stack([links, items.rows]).distinct()),
+        ]
+    )
+    return None if items.rows is None else having_key_in(items.rows, order_drops, "order_id")
+
+
+def _note_items(store: Store, item_events: DataFrame, touched: DataFrame) -> DataFrame:
+    """Keep each item's origin and own drops. Returns those of the ``touched`` items."""
+    known, is_create = _ITEM_FATES.part(store, touched), F.col("op") == "create"
+    origin = F.when(is_create, _origin(True, "chg_at", "change_id"))
+    new = item_events.withColumns({"origin": origin, "dropped_at": F.when(~is_create, F.col("chg_at"))})
+    merged = stack([new, known.rows]).groupBy("entity_id", "dropped_at").agg(F.min("origin").alias("origin"))
+    fates = materialize(merged)
+    known.replace(fates)
+    return fates
+
+
 def _origin(from_feed: bool, start: str, number: str) -> Column:
     """Of an item's origins the least counts: a stored one before any create, and the first create before later ones."""
     rank = F.lit(from_feed).alias("from_feed"), F.col(start).alias("start"), F.col(number).alias("change_id")
