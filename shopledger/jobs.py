@@ -14,6 +14,7 @@ from shopledger.learning import orders as order_models
 from shopledger.plans import (
     audits,
     batches,
+    bridge,
     catalogue,
     corrections,
     customers,
@@ -107,6 +108,7 @@ THEMES: dict[str, list[Job]] = {
         sales.sales_by_buyer_profile,
         sales.dropped_revenue,
         restatements.revenue_restatement,
+        bridge.revenue_bridge,
         mart.incremental_sales_mart,
     ],
     "Customers": [
