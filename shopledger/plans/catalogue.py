@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from shopledger.sources.shop import Shop
 DOCUMENTS = "product_documents"
 QUARANTINE = "product_quarantine"
 
+# Once the catalogue has been merged: each product's newest document by then, and the documents that came since.
+_NEWEST = "product_documents_newest"
+_UNMERGED = "product_documents_unmerged"
 _VALUES = [name for name, _, _ in PRODUCT_FIELDS if name != "id"]
 
 
@@ -46,7 +51,8 @@ def upsert_products(
     """
     shop = Shop(spark, source_dir, store_dir)
     with shop.store.commit():
-        return merge_into_catalogue(shop, ingest_responses(shop, json_files))
+        ingest_responses(shop, json_files)
+        return merge_into_catalogue(shop)
 
 
 def product_price_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -81,18 +87,19 @@ def ingest_responses(shop: Shop, json_files: str = "") -> DataFrame:
     seen = stack(map(shop.store.read, (DOCUMENTS, QUARANTINE))) if shop.store.has(DOCUMENTS) else None
     with temporary_steps(shop.spark):
         responses = materialize(read_responses(unseen(fetches, seen, "fetch_id")))
-        shop.store.together(
-            [
-                lambda: shop.store.append(DOCUMENTS, good_documents(responses)),
-                lambda: shop.store.append(QUARANTINE, rejected(responses)),
-            ]
-        )
+        added = {DOCUMENTS: good_documents(responses), QUARANTINE: rejected(responses)}
+        if shop.store.has(_NEWEST):
+            added[_UNMERGED] = added[DOCUMENTS]
+        shop.store.together(partial(shop.store.append, name, rows) for name, rows in added.items())
     return shop.store.read(DOCUMENTS)
 
 
-def merge_into_catalogue(shop: Shop, documents: DataFrame) -> DataFrame:
-    """Replace the stored catalogue by its merge with ``documents``; returns the merge with each ``outcome``."""
-    merged = merge_documents(shop.products, documents)
+def merge_into_catalogue(shop: Shop) -> DataFrame:
+    """Replace the stored catalogue by its merge with the ingested documents; returns the merge with each ``outcome``.
+
+    Documents that an earlier merge has dealt with are not read again.
+    """
+    merged = merge_documents(shop.products, _newest_documents(shop))
     rate, count = F.col("rating_rate"), F.col("rating_count")
     rating = F.when(rate.isNotNull() | count.isNotNull(), F.struct(rate.alias("rate"), count.alias("count")))
     rating = F.when(F.col("outcome").isin("kept", "unchanged"), F.col("rating")).otherwise(rating)
@@ -100,11 +107,14 @@ def merge_into_catalogue(shop: Shop, documents: DataFrame) -> DataFrame:
     return merged.drop("rating")
 
 
-def merge_documents(products: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per stored or fetched product, with flat values, its ``outcome`` and its stored ``rating``."""
+def merge_documents(products: DataFrame, newest: DataFrame) -> DataFrame:
+    """One row per stored or fetched product, with flat values, its ``outcome`` and its stored ``rating``.
+
+    ``newest`` has one document per fetched product.
+    """
     flat = products.withColumns({"rating_rate": F.col("rating.rate"), "rating_count": F.col("rating.count")})
     stored = flat.select("id", "rating", F.struct(*_VALUES).alias("old"))
-    fetched = documents.groupBy("id").agg(F.max_by(F.struct(*_VALUES), recency()).alias("new"))
+    fetched = newest.select("id", F.struct(*_VALUES).alias("new"))
     old, new = F.col("old"), F.col("new")
     outcome = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged")
     return stored.join(fetched, "id", "full").select(
@@ -113,3 +123,13 @@ def merge_documents(products: DataFrame, documents: DataFrame) -> DataFrame:
         outcome.otherwise("updated").alias("outcome"),
         "rating",
     )
+
+
+def _newest_documents(shop: Shop) -> DataFrame:
+    """Bring the table of each product's newest document up to date, and return it."""
+    store = shop.store
+    documents = stack(map(store.read_if_any, (_NEWEST, _UNMERGED))) if store.has(_NEWEST) else store.read(DOCUMENTS)
+    newest = documents.groupBy("id").agg(F.max_by(F.struct(*documents.columns), recency()).alias("document"))
+    with store.commit():
+        store.clear(_UNMERGED)
+        return store.replace(_NEWEST, newest.select("document.*"))

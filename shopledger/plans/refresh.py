@@ -49,7 +49,8 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, store_dir: str | No
 
 
 def merge_products(shop: Shop) -> list[str]:
-    catalogue.merge_into_catalogue(shop, catalogue.ingest_responses(shop))
+    catalogue.ingest_responses(shop)
+    catalogue.merge_into_catalogue(shop)
     return [catalogue.DOCUMENTS, catalogue.QUARANTINE, "products"]
 
 
