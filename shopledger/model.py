@@ -49,6 +49,11 @@ class VersionedTable:
         """The table that holds the ``entity_id`` of every stored entity without an open row."""
         return f"{self.history}_dropped_keys"
 
+    @property
+    def source_keys(self) -> str:
+        """The table in which a seeded store finds the ``entity_id`` for a key of the source."""
+        return f"{self.history}_source_keys"
+
     @property
     def log(self) -> str:
         """The table of the feed events that have been dealt with."""
@@ -129,6 +134,9 @@ TABLES: dict[str, Columns] = {
     **{table.feed: table.feed_columns for table in VERSIONED_TABLES},
 }
 
+# The columns of a user that name or reach a person.
+PERSONAL_COLUMNS = ("first_name", "last_name", "email", "telephone")
+
 # The values and inclusive ranges that the shop allows in its columns.
 CITIES = ("Tallinn", "Tartu", "Narva", "Pärnu", "Viljandi", "Võru", "Kuressaare", "Jõhvi")
 SHIPPING_CITIES = ("Tallinn", "Tartu", "Narva", "Pärnu", "Jõhvi")

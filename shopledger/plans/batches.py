@@ -24,14 +24,14 @@ from shopledger.sources.shop import Shop, by_table
 def apply_batch_users(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending user creates and profile changes, and return the whole new user history."""
     shop = Shop(spark, source_dir, store_dir)
-    feeds.apply_feeds(shop, {USERS: feeds.pending_events(shop, USERS)})
+    feeds.apply_feeds(shop, {USERS: feeds.new_events(shop, USERS)})
     return shop.users
 
 
 def apply_batch_orders(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the pending order creates, changes and soft drops, and return the whole new order history."""
     shop = Shop(spark, source_dir, store_dir)
-    feeds.apply_feeds(shop, {ORDERS: feeds.pending_events(shop, ORDERS)})
+    feeds.apply_feeds(shop, {ORDERS: feeds.new_events(shop, ORDERS)})
     return shop.orders
 
 
@@ -42,7 +42,7 @@ def apply_batch_items(spark: SparkSession, source_dir: str, store_dir: str | Non
     job and ``apply_batch_orders`` can run in either order.
     """
     shop = Shop(spark, source_dir, store_dir)
-    feeds.apply_feeds(shop, {ITEMS: feeds.pending_events(shop, ITEMS)})
+    feeds.apply_feeds(shop, {ITEMS: feeds.new_events(shop, ITEMS)})
     return shop.items
 
 
@@ -56,7 +56,7 @@ def run_batches(
     """
     shop = Shop(spark, source_dir, store_dir)
     apply_pending_batches(shop, batches_per_commit)
-    return _sizes_after_each_batch(shop)
+    return sizes_after_each_batch(shop)
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def build_history_items(spark: SparkSession, source_dir: str, store_dir: str | N
 
 def apply_pending_batches(shop: Shop, batches_per_commit: int = 0) -> None:
     """Commit the pending batches of all three feeds, oldest first, and record the last one."""
-    backlog = pending = shop.for_each_table(lambda table: feeds.pending_events(shop, table))
+    backlog = pending = shop.for_each_table(lambda table: feeds.new_events(shop, table))
     for last in _commit_ends(stack(feed.select("chg_at") for feed in backlog.values()), batches_per_commit):
         due = F.col("chg_at") <= instant(last)
         with shop.store.commit():
@@ -170,7 +170,7 @@ def _commit_ends(stamps: DataFrame, batches_per_commit: int) -> Iterator[datetim
         remaining = stamps.where(F.col("chg_at") > instant(last))
 
 
-def _sizes_after_each_batch(shop: Shop) -> DataFrame:
+def sizes_after_each_batch(shop: Shop) -> DataFrame:
     """Count back from today's table sizes through the event logs, which also cover the batches of earlier runs."""
     logs = stack(labelled(feeds.event_log(shop, table), feed_name=table.name) for table in VERSIONED_TABLES)
     applied_op = F.when(F.col("verdict") == events.APPLIED, F.col("op"))

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions.times import as_utc, instant
-from shopledger.model import CLOSING_TIME, VERSIONED_TABLES, VersionedTable
+from shopledger.model import CLOSING_TIME, KEYS, VALIDITY, VERSIONED_TABLES, VersionedTable
 from shopledger.operators.edits import created_versions
+from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.skew import lookup
 from shopledger.operators.versions import current_versions
+from shopledger.plans.batches import apply_pending_batches, sizes_after_each_batch
 from shopledger.scratch import temporary_steps
 from shopledger.sources.histories import NextKeys, next_keys, record_newest_stamp, record_next_keys, write_history
-from shopledger.sources.seeding import SEED_KEYS, is_seeded, record_seed_keys
+from shopledger.sources.seeding import from_seed, is_seeded, record_seed_keys, source_keys
 from shopledger.sources.shop import Shop, by_table
 
+TABLE_SIZES = "table_sizes"
+
+_SEEDED_AT = "seeded_at"
+
 
 def seed_load(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, at: str = CLOSING_TIME
@@ -28,20 +34,45 @@ def seed_load(
     translated as they are applied.
     """
     shop = Shop(spark, source_dir, store_dir)
-    if not is_seeded(shop):
-        if any(shop.store.has(table.history) for table in VERSIONED_TABLES):
-            raise ValueError(f"{shop.store.root} already holds histories and cannot be seeded")
-        with temporary_steps(spark):
-            _seed(shop, at)
+    _seed_once(shop, at)
 
     def seeded(table: VersionedTable, history: DataFrame) -> DataFrame:
         parent = F.col(table.parent_key) if table.parent else F.lit(None).cast("bigint")
-        rows = history.join(shop.store.read(SEED_KEYS, [table.name]), "id").withColumn("parent_id", parent)
+        keys = source_keys(shop, table).where(from_seed()).select(F.col("entity_id").alias("id"), "source_entity_id")
+        rows = history.join(keys, "id").withColumn("parent_id", parent)
         return rows.select("id", "entity_id", "source_entity_id", "parent_id", "valid_from", "valid_until")
 
     return shop.across_histories(seeded)
 
 
+def seed_then_batches(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    *,
+    at: str = CLOSING_TIME,
+    batches_per_commit: int = 0,
+) -> DataFrame:
+    """Seed the store unless that has been done, then apply the pending batches, which carry the source's keys.
+
+    A created entity takes its table's next entity id, without gaps. Its foreign key is null, for good, unless
+    the parent was seeded or created no later. Ignored events are quarantined, and table ``table_sizes`` gets the
+    total and current rows after the seed and each batch. Returns every version with its ``source_entity_id``.
+    """
+    shop = Shop(spark, source_dir, store_dir)
+    _seed_once(shop, at)
+    apply_pending_batches(shop, batches_per_commit)
+    sizes = [labelled(_sizes_after_seed(shop), step="seed"), labelled(sizes_after_each_batch(shop), step="batch")]
+    shop.store.replace(TABLE_SIZES, stack(sizes))
+
+    def with_source_key(table: VersionedTable, history: DataFrame) -> DataFrame:
+        return lookup(history, source_keys(shop, table), "entity_id", spread_by="id")
+
+    attributes = (name for table in VERSIONED_TABLES for name in table.attributes)
+    versions = shop.across_histories(with_source_key)
+    return versions.select("table_name", *KEYS, "source_entity_id", *attributes, *VALIDITY)
+
+
 def allocate_keys(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each create of the three feeds the next ``id`` and ``entity_id`` of its table, without gaps."""
     shop = Shop(spark, source_dir, store_dir)
@@ -56,6 +87,21 @@ def allocate_keys(spark: SparkSession, source_dir: str, store_dir: str | None =
     return by_table(shop.for_each_table(allocate))
 
 
+def _sizes_after_seed(shop: Shop) -> DataFrame:
+    counts = [F.count_if(from_seed()).alias(name) for name in ("total_rows", "current_rows")]
+    sizes = by_table({table: source_keys(shop, table).agg(*counts) for table in VERSIONED_TABLES})
+    return sizes.select(instant(shop.store.mark(_SEEDED_AT)).alias("batch_at"), "*")
+
+
+def _seed_once(shop: Shop, at: str) -> None:
+    if is_seeded(shop):
+        return
+    if any(shop.store.has(table.history) for table in VERSIONED_TABLES):
+        raise ValueError(f"{shop.store.root} already holds histories and cannot be seeded")
+    with temporary_steps(shop.spark):
+        _seed(shop, at)
+
+
 def _seed(shop: Shop, at: str) -> None:
     def renumber(table: VersionedTable) -> DataFrame:
         entities = current_versions(shop.source(table.history)).withColumnRenamed("entity_id", "source_entity_id")
@@ -70,9 +116,12 @@ def _seed(shop: Shop, at: str) -> None:
             rows = lookup(rows, parents, key, spread_by="id").withColumn(key, F.col("parent"))
         write_history(shop, table, rows)
 
+    def record_keys(table: VersionedTable) -> None:
+        size = record_seed_keys(shop, table, numbered[table])
+        record_next_keys(shop, table, NextKeys(size + 1, size + 1))
+        record_newest_stamp(shop, table, as_utc(at))
+
     numbered = shop.for_each_table(renumber)
     with shop.store.commit():
-        _, sizes = shop.store.together([lambda: shop.for_each_table(load), lambda: record_seed_keys(shop, numbered)])
-        for table in VERSIONED_TABLES:
-            record_next_keys(shop, table, NextKeys(sizes[table.name] + 1, sizes[table.name] + 1))
-            record_newest_stamp(shop, table, as_utc(at))
+        shop.store.together([lambda: shop.for_each_table(load), lambda: shop.for_each_table(record_keys)])
+        shop.store.set_mark(_SEEDED_AT, at)

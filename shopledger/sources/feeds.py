@@ -9,7 +9,7 @@ A batch reads the open rows and dropped keys in the ranges of its own entities,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from shopledger.operators.ranges import Reach, key_range
 from shopledger.scratch import materialize, temporary_steps
 from shopledger.session import side_by_side
 from shopledger.sources.histories import NextKeys, next_keys, record_next_keys, update_history
-from shopledger.sources.seeding import in_store_keys
+from shopledger.sources.seeding import Feeds, admit, forget_keys_after, in_store_keys
 from shopledger.sources.shop import Shop
 
 LAST_BATCH = "last_batch"
@@ -41,13 +41,18 @@ def event_log(shop: Shop, table: VersionedTable) -> DataFrame:
     return shop.source(table.feed).select(*EVENT_HEADER, F.lit(events.APPLIED).alias("verdict")).limit(0)
 
 
-def pending_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = None) -> DataFrame:
-    """The rows of ``feed``, by default of the whole landed feed, that the store has not dealt with, in its keys."""
+def new_events(shop: Shop, table: VersionedTable, feed: DataFrame | None = None) -> DataFrame:
+    """The rows of ``feed``, by default of the whole landed feed, that the store has not dealt with, as sent."""
     feed = shop.source(table.feed) if feed is None else feed
     if shop.store.has(table.log):
         seen = seen_before(feed, shop.store.read(table.log), "change_id")
         feed = materialize(feed.join(materialize(seen), "change_id", "left_anti"))
-    return in_store_keys(shop, table, feed)
+    return feed
+
+
+def pending_events(shop: Shop, table: VersionedTable) -> DataFrame:
+    """The ``new_events`` of the landed feed in the store's keys, for a look at what applying them would do."""
+    return in_store_keys(shop, table, new_events(shop, table))
 
 
 def logged_drops(shop: Shop, table: VersionedTable, reach: Reach | None = None) -> DataFrame | None:
@@ -83,10 +88,8 @@ def item_cascades(shop: Shop, pending: DataFrame, order_drops: DataFrame) -> Dat
     return events.cascade_events(ITEMS, new_drops, pending, open_items, earlier)
 
 
-def apply_feeds(
-    shop: Shop, pending: Mapping[VersionedTable, DataFrame], order: Sequence[str] = events.BY_EVENT_TIME
-) -> None:
-    """Apply the pending events of any of users, orders and items in one commit. Order drops cascade to items."""
+def apply_feeds(shop: Shop, sent: Feeds, order: Sequence[str] = events.BY_EVENT_TIME) -> None:
+    """Apply the ``new_events`` of any of users, orders and items in one commit. Order drops cascade to items."""
     store = shop.store
 
     def apply_users() -> None:
@@ -107,12 +110,14 @@ def apply_feeds(
         _store_outcome(shop, *_outcome(shop, ITEMS, pending[ITEMS], order, cascades))
         store.clear(_TO_CASCADE)
 
-    with temporary_steps(shop.spark):
+    with temporary_steps(shop.spark), store.commit():
+        pending = admit(shop, sent, order)
         store.together([apply_users, apply_orders_then_items])
 
 
 def forget_events_after(shop: Shop, table: VersionedTable, at: Column) -> None:
     """Make the events stamped after an instant pending again."""
+    forget_keys_after(shop, table, at)
     segments = {table.log: _log_segment(), table.quarantine: None} | ({_TO_CASCADE: None} if table is ORDERS else {})
     for name, segment in segments.items():
         if shop.store.has(name):

@@ -1,48 +1,119 @@
-"""The keys of a seeded store, which differ from those that the feeds' senders go on using."""
+"""The keys of a seeded store, which differ from those that the feeds' senders go on using.
+
+Beside each history lies a table that gives every ``source_entity_id`` its ``entity_id``. A created
+entity also has the stamps of its create there; a seeded one has none. In a store that was not
+seeded, both keys are the same and nothing is kept or translated.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.model import VersionedTable
+from shopledger.model import EVENT_HEADER, USERS, VersionedTable
+from shopledger.operators.events import BY_EVENT_TIME
+from shopledger.operators.frames import stack
+from shopledger.operators.ordered import number_rows
 from shopledger.operators.ranges import Reach
 from shopledger.operators.skew import hot_keys, lookup
 from shopledger.scratch import materialize
-from shopledger.sources.shop import Shop, by_table
+from shopledger.sources.histories import next_keys, record_next_keys
+from shopledger.sources.shop import Shop
 
-SEED_KEYS = "seed_keys"
+Feeds = Mapping[VersionedTable, DataFrame]
 
-_SEED_SIZES = "seed_sizes"
+_STAMPS = ("landed_at", "chg_at")
 
 
 def is_seeded(shop: Shop) -> bool:
-    return shop.store.has(SEED_KEYS)
+    return shop.store.has(USERS.source_keys)
+
+
+def source_keys(shop: Shop, table: VersionedTable) -> DataFrame:
+    return shop.store.read(table.source_keys)
 
 
-def record_seed_keys(shop: Shop, seeded: Mapping[VersionedTable, DataFrame]) -> dict[str, int]:
-    """Keep the ``id`` that each ``source_entity_id`` has got. Returns the number of entities by table name."""
-    keys = by_table({table: rows.select("id", "source_entity_id") for table, rows in seeded.items()})
-    stored = shop.store.replace(SEED_KEYS, keys, F.col("table_name"))
-    sizes = {table.name: 0 for table in seeded} | dict(stored.groupBy("table_name").count().collect())
-    shop.store.set_mark(_SEED_SIZES, sizes)
-    return sizes
+def from_seed() -> Column:
+    """Whether a row of ``source_keys`` belongs to a seeded entity."""
+    return F.col("chg_at").isNull()
 
 
-def in_store_keys(shop: Shop, table: VersionedTable, feed: DataFrame) -> DataFrame:
-    """A feed with its entity ids and foreign keys as the store has them.
+def record_seed_keys(shop: Shop, table: VersionedTable, seeded: DataFrame) -> int:
+    """Keep the ``entity_id`` that each ``source_entity_id`` has got. Returns the number of entities."""
+    no_stamps = (F.lit(None).cast(EVENT_HEADER[name]).alias(name) for name in _STAMPS)
+    return shop.store.replace(table.source_keys, seeded.select("source_entity_id", "entity_id", *no_stamps)).count()
 
-    A seeded entity has its new id. Any other positive id is moved up by the number of seeded entities, so it
-    meets none of theirs and is the same in every batch, even in one that names it before its create.
+
+def admit(shop: Shop, feeds: Feeds, order: Sequence[str]) -> Feeds:
+    """Record keys for the entities that the feeds create, and return the feeds in the store's keys.
+
+    A parent table that is not among them gets keys for all its landed creates, so its feed may be applied later.
     """
     if not is_seeded(shop):
-        return feed
-    translated, owners = feed, {"entity_id": table} | ({table.parent_key: table.parent} if table.parent else {})
-    for key, owner in owners.items():
-        seeded = shop.store.read(SEED_KEYS, [owner.name]).select(F.col("source_entity_id").alias(key), "id")
-        moved = F.col(key) + F.when(F.col(key) > 0, shop.store.mark(_SEED_SIZES)[owner.name]).otherwise(0)
-        found = lookup(translated, seeded.where(Reach.of(feed, key).covers(key)), key, hot=hot_keys(feed, key))
-        translated = found.withColumn(key, F.coalesce("id", moved)).select(feed.columns)
-    return materialize(translated)
+        return feeds
+    creating = {table.parent: shop.source(table.parent.feed) for table in feeds if table.parent} | dict(feeds)
+
+    def record(table: VersionedTable) -> None:
+        keys = _new_keys(shop, table, creating[table], order)
+        shop.store.append(table.source_keys, keys)
+        _mark_as_used(shop, table, keys)
+
+    shop.for_each_table(record, creating)
+    return shop.for_each_table(lambda table: _translated(table, feeds[table], partial(source_keys, shop), order), feeds)
+
+
+def in_store_keys(shop: Shop, table: VersionedTable, events: DataFrame) -> DataFrame:
+    """The events with the keys that they would get if all landed feeds were applied now. Nothing is recorded."""
+
+    def coming_keys(owner: VersionedTable) -> DataFrame:
+        return stack([source_keys(shop, owner), _new_keys(shop, owner, shop.source(owner.feed), BY_EVENT_TIME)])
+
+    return _translated(table, events, coming_keys, BY_EVENT_TIME) if is_seeded(shop) else events
+
+
+def forget_keys_after(shop: Shop, table: VersionedTable, at: Column) -> None:
+    """Free the keys of the entities created after an instant."""
+    if is_seeded(shop):
+        kept = source_keys(shop, table).where(from_seed() | (F.col("chg_at") <= at))
+        _mark_as_used(shop, table, shop.store.replace(table.source_keys, kept))
+
+
+def _new_keys(shop: Shop, table: VersionedTable, feed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The next entity ids, without gaps, for the source keys that have none, in the order of their first creates."""
+    turn = [name for name in order if name in EVENT_HEADER]
+    creates = feed.where(F.col("op") == "create").withColumnRenamed("entity_id", "source_entity_id")
+    firsts = creates.groupBy("source_entity_id").agg(F.min(F.struct(*dict.fromkeys([*turn, *_STAMPS]))).alias("first"))
+    known = source_keys(shop, table).where(Reach.of(creates, "source_entity_id").covers("source_entity_id"))
+    fresh = firsts.select("source_entity_id", "first.*").join(known, "source_entity_id", "left_anti")
+    return number_rows(fresh, turn, "entity_id", next_keys(shop, table).entity_id).select(known.columns)
+
+
+def _mark_as_used(shop: Shop, table: VersionedTable, keys: DataFrame) -> None:
+    free, highest = next_keys(shop, table), keys.agg(F.max("entity_id")).first()[0] or 0
+    record_next_keys(shop, table, free._replace(entity_id=max(free.entity_id, highest + 1)))
+
+
+def _translated(
+    table: VersionedTable, feed: DataFrame, keys_of: Callable[[VersionedTable], DataFrame], order: Sequence[str]
+) -> DataFrame:
+    """The feed in the store's keys, materialized.
+
+    An id that names no entity is made negative, so that it meets no stored one and can still be told in the
+    quarantine. A foreign key becomes null unless its parent was seeded, or created no later than the event.
+    """
+
+    def with_found(rows: DataFrame, key: str, owner: VersionedTable) -> DataFrame:
+        near = keys_of(owner).where(Reach.of(feed, key).covers("source_entity_id"))
+        keys = near.select(F.col("source_entity_id").alias(key), F.struct("entity_id", *_STAMPS).alias("found"))
+        return lookup(rows, keys, key, hot=hot_keys(feed, key))
+
+    unknown = F.when(F.col("entity_id") > 0, -F.col("entity_id")).otherwise(F.col("entity_id"))
+    rows = with_found(feed, "entity_id", table).withColumn("entity_id", F.coalesce("found.entity_id", unknown))
+    if table.parent:
+        comes_later = F.array(*(F.col("found")[name] > F.col(name) for name in _STAMPS if name in order))
+        parent = F.when(F.array_contains(comes_later, True), None).otherwise(F.col("found.entity_id"))
+        rows = with_found(rows.drop("found"), table.parent_key, table.parent).withColumn(table.parent_key, parent)
+    return materialize(rows.select(feed.columns))

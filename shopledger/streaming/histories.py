@@ -14,6 +14,7 @@ from shopledger.operators.events import BY_ARRIVAL
 from shopledger.operators.frames import stack
 from shopledger.scratch import temporary_steps
 from shopledger.sources import feeds
+from shopledger.sources.seeding import is_seeded
 from shopledger.sources.shop import Shop, by_table
 from shopledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -42,6 +43,7 @@ def stream_apply_all_tables(
 
     Items capture catalogue prices, and an order's drop closes its items, also those that land after the drop.
     Events wait as in ``stream_apply_orders``, and those of orders and items until both feeds have passed them.
+    In a seeded store they wait for all three feeds, and a parent whose create lands after its child's is unknown.
     """
     shop = Shop(spark, source_dir, store_dir)
     _apply_in_landing_order(shop, "apply_all_tables", VERSIONED_TABLES, pace)
@@ -62,7 +64,7 @@ def _apply_in_landing_order(shop: Shop, name: str, tables: Sequence[VersionedTab
         for table_name, landed_at in batch.groupBy("table_name").agg(F.max("landed_at")).collect():
             newest[table_name] = max(str(landed_at), newest.get(table_name, ""))
         store.set_mark(newest_mark, newest)
-        is_due = _is_due(tables, newest)
+        is_due = _is_due(tables, newest, VERSIONED_TABLES if is_seeded(shop) else (ORDERS, ITEMS))
         if arrived.where(is_due).isEmpty():
             store.append(waiting, batch)
         else:
@@ -76,9 +78,9 @@ def _apply_in_landing_order(shop: Shop, name: str, tables: Sequence[VersionedTab
             store.clear(waiting)
 
 
-def _is_due(tables: Sequence[VersionedTable], newest: Mapping[str, str]) -> Column:
+def _is_due(tables: Sequence[VersionedTable], newest: Mapping[str, str], related: Sequence[VersionedTable]) -> Column:
     """Whether all feeds that bear on an event have delivered something that landed after it."""
-    is_due, linked = F.lit(False), {ORDERS, ITEMS}.intersection(tables)
+    is_due, linked = F.lit(False), set(related).intersection(tables)
     for table in tables:
         if passed := min(newest.get(other.name, "") for other in (linked if table in linked else [table])):
             is_due |= (F.col("table_name") == table.name) & (F.col("landed_at") < instant(passed))
@@ -88,7 +90,7 @@ def _is_due(tables: Sequence[VersionedTable], newest: Mapping[str, str]) -> Colu
 def _apply(shop: Shop, tables: Sequence[VersionedTable], events: DataFrame) -> None:
     def pending_of(table: VersionedTable) -> DataFrame:
         own = events.where(F.col("table_name") == table.name).select(*table.feed_columns)
-        return feeds.pending_events(shop, table, own)
+        return feeds.new_events(shop, table, own)
 
     pending = shop.for_each_table(pending_of, tables)
     shop.store.together(

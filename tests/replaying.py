@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from shopledger.model import ITEMS, ORDERS, USERS, VersionedTable
-from tests.shops import Tables
+from shopledger.model import ITEMS, ORDERS, USERS, VERSIONED_TABLES, VersionedTable
+from tests.shops import Tables, version
 
 _TURNS = {"create": 0, "change": 2, "drop": 3}
 _CASCADE_TURN = 1
@@ -27,6 +27,29 @@ def replay_shop(tables: Tables, by_arrival: bool = False) -> dict[VersionedTable
     }
 
 
+def as_seeded(tables: Tables, by_arrival: bool = False) -> tuple[Tables, dict[VersionedTable, dict[int, int]]]:
+    """The histories that seeding makes of these tables with their feeds in the same keys, and the new keys."""
+    seeded, new_ids, creates = dict(tables), {}, {}
+    stamps = ["landed_at", "chg_at"] if by_arrival else ["chg_at"]
+    for table in VERSIONED_TABLES:
+        open_rows = sorted((row for row in tables[table.history] if not row["valid_until"]), key=lambda row: row["id"])
+        current, parent = {row["entity_id"]: row for row in open_rows}, table.parent_key
+        ids = new_ids[table] = {old: new for new, old in enumerate(sorted(current), start=1)}
+        seeded[table.history] = [current[old] | version(new, new, 0) for old, new in ids.items()]
+        for row in sorted(tables[table.feed], key=lambda row: [row[name] for name in (*stamps, "change_id")]):
+            if row["op"] == "create" and row["entity_id"] not in ids:
+                ids[row["entity_id"]], creates[table, row["entity_id"]] = len(ids) + 1, row
+        seeded[table.feed] = [row | {"entity_id": ids.get(row["entity_id"])} for row in tables[table.feed]]
+        if parent:
+            for row in seeded[table.history]:
+                row[parent] = None if (table.parent, row[parent]) in creates else new_ids[table.parent].get(row[parent])
+            for row in seeded[table.feed]:
+                create = creates.get((table.parent, row[parent]), row)
+                exists = all(create[name] <= row[name] for name in stamps)
+                row[parent] = new_ids[table.parent].get(row[parent]) if exists else None
+    return seeded, new_ids
+
+
 def _replay(tables: Tables, table: VersionedTable, parent_drops: list[dict], by_arrival: bool) -> Replayed:
     prices = {product["id"]: product["price"] for product in tables.get("products", [])}
     history = sorted((dict(row) for row in tables.get(table.history, [])), key=lambda row: row["id"])

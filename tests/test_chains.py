@@ -12,31 +12,10 @@ from shopledger.plans import mart
 from shopledger.sources.shop import Shop
 from tests.comparing import assert_same_rows, rows
 from tests.reading import bytes_read
-from tests.replaying import replay_shop
+from tests.replaying import as_seeded, replay_shop
 from tests.shops import event, hour, land, version, write_shop
 
 
-def as_seeded(tables):
-    """The histories that seeding makes of these tables, and their feeds in the same keys."""
-    seeded, new_ids = dict(tables), {}
-
-    def translated(table, key):
-        return None if key is None else new_ids[table].get(key, key + len(new_ids[table]))
-
-    for table in VERSIONED_TABLES:
-        open_rows = sorted((row for row in tables[table.history] if not row["valid_until"]), key=lambda row: row["id"])
-        current, parent = {row["entity_id"]: row for row in open_rows}, table.parent_key
-        new_ids[table] = {old: new for new, old in enumerate(sorted(current), start=1)}
-        seeded[table.history] = [current[old] | version(new, new, 0) for old, new in new_ids[table].items()]
-        seeded[table.feed] = [row | {"entity_id": translated(table, row["entity_id"])} for row in tables[table.feed]]
-        if parent:
-            for row in seeded[table.history]:
-                row[parent] = new_ids[table.parent].get(row[parent])
-            for row in seeded[table.feed]:
-                row[parent] = translated(table.parent, row[parent])
-    return seeded
-
-
 def test_seed_then_two_batches(spark, tangled, source, store):
     def feeds(is_early):
         return {t.feed: [e for e in tangled[t.feed] if (e["chg_at"] < hour(20)) == is_early] for t in VERSIONED_TABLES}
@@ -46,7 +25,7 @@ def test_seed_then_two_batches(spark, tangled, source, store):
     for table, landed in feeds(is_early=False).items():
         land(source, table, landed)
     JOBS["run_batches"](spark, source, store)
-    for table, expected in replay_shop(as_seeded(tangled)).items():
+    for table, expected in replay_shop(as_seeded(tangled)[0]).items():
         assert_same_rows(Shop(spark, source, store).history(table).collect(), expected.history)
     with pytest.raises(ValueError, match="seeded"):
         JOBS["store_version_exports"](spark, source, store)
