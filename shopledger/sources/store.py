@@ -125,6 +125,13 @@ class Store:
         """Write one segment anew, unchanged, as a single folder."""
         self._write(table, self.read(table, [segment]), F.lit(segment), {segment}, self._tables[table]["format"])
 
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass a table through ``change``, which must keep all columns. Each row stays in its segment."""
+        if self.segments(table):
+            folder = F.regexp_extract("_metadata.file_path", f"/{_SEGMENT}=([^/]+)/[^/]+$", 1)
+            changed = change(self.read(table).withColumn(_SEGMENT, F.when(folder == "", _WHOLE).otherwise(folder)))
+            self.replace(table, changed, F.col(_SEGMENT), self._tables[table]["format"])
+
     def set_mark(self, name: str, value: Any) -> None:
         with self.commit():
             self._marks[name] = value
@@ -152,7 +159,8 @@ class Store:
             segments = {name: folders for name, folders in stored.items() if name not in emptied}
             for name, added in written.items():
                 segments[name] = [*segments.get(name, []), added]
-            self._tables[table] = {"format": file_format, "schema": rows.schema.jsonValue(), "segments": segments}
+            schema = StructType([field for field in rows.schema if segment is None or field.name != _SEGMENT])
+            self._tables[table] = {"format": file_format, "schema": schema.jsonValue(), "segments": segments}
 
     def _list(self, folder: str) -> list[str]:
         return files.list_names(self.spark, f"{self.root}/{folder}")
