@@ -25,6 +25,7 @@ from shopledger.plans import (
     loading,
     maintenance,
     mart,
+    privacy,
     products,
     refresh,
     restatements,
@@ -40,7 +41,7 @@ from shopledger.streaming import users as user_streams
 Job = Callable[..., DataFrame]
 
 THEMES: dict[str, list[Job]] = {
-    "Whole runs": [refresh.end_to_end_refresh, batches.run_batches, loading.seed_load],
+    "Whole runs": [refresh.end_to_end_refresh, batches.run_batches, loading.seed_load, loading.seed_then_batches],
     "Product catalogue": [catalogue.ingest_products, catalogue.upsert_products, catalogue.product_price_history],
     "Feeds": [
         batches.apply_batch_users,
@@ -91,6 +92,7 @@ THEMES: dict[str, list[Job]] = {
         maintenance.archive_closed_versions,
         corrections.reprice_open_orders,
         corrections.correct_spellings,
+        privacy.erase_inactive_users,
     ],
     "Orders over time": [
         timelines.order_item_timeline,
