@@ -24,10 +24,10 @@ from shopledger.sources.shop import Shop
 
 DOCUMENTS = "product_documents"
 QUARANTINE = "product_quarantine"
-
 # Once the catalogue has been merged: each product's newest document by then, and the documents that came since.
-_NEWEST = "product_documents_newest"
-_UNMERGED = "product_documents_unmerged"
+NEWEST = "product_documents_newest"
+UNMERGED = "product_documents_unmerged"
+
 _VALUES = [name for name, _, _ in PRODUCT_FIELDS if name != "id"]
 
 
@@ -88,8 +88,8 @@ def ingest_responses(shop: Shop, json_files: str = "") -> DataFrame:
     with temporary_steps(shop.spark):
         responses = materialize(read_responses(unseen(fetches, seen, "fetch_id")))
         added = {DOCUMENTS: good_documents(responses), QUARANTINE: rejected(responses)}
-        if shop.store.has(_NEWEST):
-            added[_UNMERGED] = added[DOCUMENTS]
+        if shop.store.has(NEWEST):
+            added[UNMERGED] = added[DOCUMENTS]
         shop.store.together(partial(shop.store.append, name, rows) for name, rows in added.items())
     return shop.store.read(DOCUMENTS)
 
@@ -128,8 +128,8 @@ def merge_documents(products: DataFrame, newest: DataFrame) -> DataFrame:
 def _newest_documents(shop: Shop) -> DataFrame:
     """Bring the table of each product's newest document up to date, and return it."""
     store = shop.store
-    documents = stack(map(store.read_if_any, (_NEWEST, _UNMERGED))) if store.has(_NEWEST) else store.read(DOCUMENTS)
+    documents = stack(map(store.read, (NEWEST, UNMERGED))) if store.has(NEWEST) else store.read(DOCUMENTS)
     newest = documents.groupBy("id").agg(F.max_by(F.struct(*documents.columns), recency()).alias("document"))
     with store.commit():
-        store.clear(_UNMERGED)
-        return store.replace(_NEWEST, newest.select("document.*"))
+        store.replace(UNMERGED, documents.limit(0))
+        return store.replace(NEWEST, newest.select("document.*"))

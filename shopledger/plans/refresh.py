@@ -51,7 +51,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, store_dir: str | No
 def merge_products(shop: Shop) -> list[str]:
     catalogue.ingest_responses(shop)
     catalogue.merge_into_catalogue(shop)
-    return [catalogue.DOCUMENTS, catalogue.QUARANTINE, "products"]
+    return [catalogue.DOCUMENTS, catalogue.QUARANTINE, catalogue.NEWEST, catalogue.UNMERGED, "products"]
 
 
 def apply_feeds(shop: Shop) -> list[str]:
