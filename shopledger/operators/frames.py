@@ -18,3 +18,10 @@ def stack(parts: Iterable[DataFrame | None]) -> DataFrame:
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the caller's columns has."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.files import input_bytes, input_rows
+from shopledger.operators.frames import unused_name
 from shopledger.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -88,7 +89,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
-    spread_by: str | None = None,
+    spread_by: Column | str | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, whose keys may be hot, to a ``table`` that has few rows per key.
 
@@ -100,22 +101,26 @@ def lookup(
     hot = hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(table, keys, how)
-    # Equal keys hash alike only if they have the same type.
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    return with_salt(facts, keys, hot, spread_by).join(with_each_salt(table, keys, hot), [*keys, SALT], how).drop(SALT)
+    # Equal keys hash alike only if they have the same type. Its name, unlike the type, lets all fields be null.
+    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys})
+    salt = unused_name(facts.join(table, keys), SALT)
+    salted = with_salt(facts, keys, hot, spread_by, salt)
+    return salted.join(with_each_salt(table, keys, hot, salt), [*keys, salt], how).drop(salt)
 
 
-def with_salt(facts: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: str | None = None) -> DataFrame:
-    """Add ``SALT``: which part of its key a row belongs to. Only hot keys have several."""
+def with_salt(
+    facts: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Column | str | None = None, salt: str = SALT
+) -> DataFrame:
+    """Add column ``salt``: which part of its key a row belongs to. Only hot keys have several."""
     parts = _parts(keys, hot, shuffle_partitions(facts.sparkSession))
-    spread = F.hash(spread_by) if spread_by else F.hash(*facts.columns)
-    return facts.withColumn(SALT, F.when(is_hot(keys, hot), F.pmod(spread, parts)).otherwise(0))
+    spread = F.hash(*facts.columns) if spread_by is None else F.hash(spread_by)
+    return facts.withColumn(salt, F.when(is_hot(keys, hot), F.pmod(spread, parts)).otherwise(0))
 
 
-def with_each_salt(table: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+def with_each_salt(table: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str = SALT) -> DataFrame:
     """Copy each row to every part that ``with_salt`` gives its key."""
     parts = _parts(keys, hot, shuffle_partitions(table.sparkSession))
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def having_key_in(facts: DataFrame, wanted: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
