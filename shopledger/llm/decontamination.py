@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.steps import attach, computed, documents_by_key, row_key
+from shopledger.llm.steps import attach, computed, documents_by_key, row_key, salted_join
 from shopledger.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -61,7 +61,7 @@ def _measured(documents: DataFrame, benchmark: DataFrame, window_words: int, per
         found = attach(hits.select("row", "window").distinct(), item_windows.select("window", "item_id"), "window")
         items = found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         covered = hits.groupBy("row").agg(_covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"))
-        judged = scanned.where("is_first").join(covered.join(items, "row"), "row", "left")
+        judged = salted_join(scanned.where("is_first"), covered.join(items, "row"), "row")
         n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
         return judged.select(
             "row",

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.llm.arrays import GOLDEN, mix, run_bounds
-from shopledger.llm.steps import draw, unused_name
+from shopledger.llm.steps import draw
+from shopledger.operators.frames import unused_name
 from shopledger.scratch import materialize
 
 UNDETERMINED = "und"

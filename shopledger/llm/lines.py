@@ -164,7 +164,7 @@ def _probing_at_shards(texts: DataFrame, index: DataFrame, n_shards: int, rule:
         return answers.filter(_Shard(shard.to_pylist()[0]).drops(_keys_of(probes), doc_ids, rule))
 
     def losses() -> DataFrame:
-        probes = materialize(_occurrences(texts, rule).withColumn("shard", F.pmod("hash", F.lit(n_shards))))
+        probes = materialize(_occurrences(texts, rule).distinct().withColumn("shard", F.pmod("hash", F.lit(n_shards))))
         copies = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / rule.shard_keys).alias("copies")))
         dealt = attach(probes, copies, "shard", "inner").withColumn("copy", F.pmod("row", "copies"))
         copied = index.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

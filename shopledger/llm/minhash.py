@@ -37,10 +37,10 @@ from shopledger.llm.arrays import (
     span_hashes,
     true_spans,
 )
-from shopledger.llm.steps import attach, computed, documents_by_key, row_key, unused_name
+from shopledger.llm.steps import attach, computed, documents_by_key, row_key
 from shopledger.llm.tasks import Columns, map_chunks, map_groups
 from shopledger.operators.components import lowest_connected
-from shopledger.operators.frames import stack
+from shopledger.operators.frames import stack, unused_name
 from shopledger.scratch import materialize
 
 _SKETCHES = (

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.steps import attach, computed, row_key, unused_name
-from shopledger.operators.frames import stack
+from shopledger.llm.steps import attach, computed, row_key, salted_join
+from shopledger.operators.frames import stack, unused_name
 from shopledger.operators.ordered import Ordered, remaining_sum, running_count, running_sum
 from shopledger.scratch import materialize
 
@@ -60,7 +60,7 @@ def mix_sources(
     # As text, the key has exactly the same type on both sides, so the join reuses the shuffle that drops repeats.
     copies = plan.select(F.to_json(F.struct("row", "queue.source")).alias(key), F.explode("positions").alias(place))
     keyed = documents.withColumn(key, F.to_json(F.struct(row_key().alias("row"), F.col("source").alias("source"))))
-    mixed = keyed.dropDuplicates([key]).join(copies, key)
+    mixed = salted_join(copies, keyed.dropDuplicates([key]), key, "inner")
     return (mixed.withColumn(position, F.col(place)) if position else mixed).drop(*{key, place} - {position})
 
 

@@ -15,7 +15,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.steps import attach, unused_name
+from shopledger.llm.steps import attach
+from shopledger.operators.frames import unused_name
 from shopledger.scratch import materialize
 
 DEFAULT_SHARD_BYTES = 16 << 20

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DataType, NumericType, StringType, StructType
 
+from shopledger.operators.frames import unused_name
 from shopledger.operators.skew import HotKeys, lookup
 from shopledger.scratch import materialize, materialize_result
 from shopledger.session import session_setting
@@ -23,13 +24,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the caller's columns has."""
-    while name in map(str.lower, rows.columns):
-        name += "_"
-    return name
-
-
 def computed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run an operator's steps and keep only their result. A step's shuffle files go as soon as its table is written."""
     with (
@@ -45,11 +39,21 @@ def attach(
 ) -> DataFrame:
     """Join ``facts`` to a materialized ``table`` with few rows per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the join shuffles and salts hot keys.
+    The table is measured, and broadcast if it is small. Otherwise the join is a ``salted_join``.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(_bytes_in_memory(F.struct("*"), table.schema))).first()[0] or 0
-    return facts.join(F.broadcast(table), on, how) if size <= limit else lookup(facts, table, on, how, hot)
+    return facts.join(F.broadcast(table), on, how) if size <= limit else salted_join(facts, table, on, how, hot)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Shuffle ``facts`` to a ``table`` with few rows per key, and spread hot keys by the partitions they come from.
+
+    Unlike a hash of the columns, that also parts the repeats of one row. A retried task reads the same partition.
+    """
+    return lookup(facts, table, on, how, hot, spread_by=F.spark_partition_id())
 
 
 def documents_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:

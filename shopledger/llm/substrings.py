@@ -74,7 +74,7 @@ def drop_repeated_substrings(documents: DataFrame, min_length: int = 100, anchor
     def repeats_by_document() -> DataFrame:
         pieces = _shared_pieces(texts, min_length, grams[0])
         repeats = stack(_repeats(pieces, min_length, grams[1:], max(anchor_bytes, 4 * min_length)))
-        return repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
+        return repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("repeats"))
 
     marked = texts.join(computed(documents.sparkSession, repeats_by_document), _DOCUMENT, "left")
     return map_chunks(marked.drop(*_DOCUMENT), _remove, _CLEANED)

@@ -84,8 +84,9 @@ class ToxicityModel:
 def learn_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
-    Labels with a null are ignored, and a document with several is toxic if one says so. Repeated documents
-    count each time. Without any example the model calls nothing toxic. Other columns are ignored.
+    Labels with a null are ignored, and a document with several is toxic if one says so. Rows that share a
+    doc_id are one example, with the text that sorts last, so repeats cannot enlarge the sample. Without any
+    example the model calls nothing toxic. Other columns are ignored.
     """
     with temporary_steps(documents.sparkSession):
         examples = _examples(documents, labels, training.max_examples)
@@ -104,7 +105,17 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     share = max_examples / max(1, verdicts.count())
     drawn = verdicts.where(draw("doc_id") < share).groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     labelled = attach(documents.select("doc_id", "text"), materialize(drawn), "doc_id", "inner")
-    return materialize(labelled.select("toxic", F.make_valid_utf8("text").alias("text")))
+    labelled = materialize(labelled.select("doc_id", "toxic", F.make_valid_utf8("text").alias("text")))
+    return _one_per_id(labelled).drop("doc_id")
+
+
+def _one_per_id(labelled: DataFrame) -> DataFrame:
+    """Reduce each doc_id to one row. Only the texts of repeated ids are shuffled."""
+    repeated = materialize(labelled.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return labelled
+    reduced = attach(labelled, repeated, "doc_id", "left_semi").groupBy("doc_id", "toxic").agg(F.max("text"))
+    return materialize(attach(labelled, repeated, "doc_id", "left_anti").union(reduced))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
