@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopledger.llm.steps import attach, computed, documents_by_key, row_key, salted_join
 from shopledger.scratch import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SHINGLE_WORDS = 4
 # With five million benchmark shingles, a filter of this many 64-bit words lets about 1% of the others pass.
@@ -75,8 +75,10 @@ def _measured(documents: DataFrame, benchmark: DataFrame, window_words: int, per
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _CAPITALS.lower())
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    """One translation lowers A-Z and turns all separators into spaces, which spares a slow regular expression."""
+    replacements = _CAPITALS.lower() + " " * len(_SEPARATORS)
+    plain = F.translate(F.coalesce(text, F.lit("")), _CAPITALS + _SEPARATORS, replacements)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shingles(words: Column, width: int) -> Column:

@@ -60,3 +60,12 @@ def test_clean_rows_stay_with_their_columns(session):
     kept = drop_contaminated(table(spark, rows), table(spark, [(1, "the secret answer")], ITEMS))
     assert_same_rows(kept.select("doc_id", "text").collect(), rows[1::2])
     assert has_its_extra_columns(kept)
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(session):
+    spark, code_points = session(), [*range(0x100), 0x130, 0x2003, 0x212A, 0x1F6D2]
+    documents = table(spark, [(point, "{0}A{0}{0}b{0}".format(chr(point))) for point in code_points])
+    found = contamination(documents, table(spark, [(1, "a B")], "item_id bigint, text string"))
+    separators = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    expected = [(point, 2, 2) if point in separators else (point, 1, 0) for point in code_points]
+    assert sorted(found.select("doc_id", "n_words", "n_hit").collect()) == expected
