@@ -198,7 +198,8 @@ def _links(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame
 
     def confirmed(meetings: DataFrame) -> DataFrame:
         cells = attach(candidates, meetings, "node", "inner")
-        return map_groups(cells, "cell", partial(_confirm, method), "node bigint, parent bigint")
+        # Unless the edges are written first, each task needs a second Python process to connect them.
+        return materialize(map_groups(cells, "cell", partial(_confirm, method), "node bigint, parent bigint"))
 
     chosen = (F.col("rank") == 1) | (F.col("rank") == 2) & (F.col("size") > _SMALL_BUCKET)
     forest = lowest_connected(confirmed(members.where(chosen).select("node", "cell", F.col("node").alias("component"))))
