@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopledger.operators.ordered import number_rows
 from shopledger.operators.skew import lookup
 from shopledger.operators.versions import current_versions, dropped_entities, open_rows
+from shopledger.scratch import materialize
 
 
 def created_versions(
@@ -41,9 +42,11 @@ def closed_by_drop(history: DataFrame, key: str, dropped: DataFrame, at: Column)
     return ended.withColumn("valid_until", at)
 
 
-def open_under_dropped_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """The open rows of ``children`` whose parent has no open row, with the parent's ``dropped_at``."""
+def open_under_dropped_parents(children: DataFrame, key: str, parents: DataFrame, dated: bool = True) -> DataFrame:
+    """The open rows of ``children`` whose parent has no open row, with the parent's ``dropped_at`` if ``dated``."""
     dropped = dropped_entities(parents).withColumnRenamed("entity_id", key)
+    # Spark takes an aggregate to be as large as its input, and would shuffle all children even for a few drops.
+    dropped = materialize(dropped if dated else dropped.select(key))
     return lookup(open_rows(children), dropped, key, "inner", spread_by="id")
 
 

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.functions.measures import money, units_and_revenue
+from shopledger.functions.measures import amount, money, summed_units_and_revenue, units_and_revenue, whole_number
 from shopledger.functions.times import day
 from shopledger.model import ITEMS, ORDERS, USERS, VersionedTable
+from shopledger.operators.frames import stack
+from shopledger.operators.ordered import Ordered, group_first, group_sum, previous
 from shopledger.operators.skew import HotKeys, either_hot, hot_keys, hot_owners, lookup
-from shopledger.operators.versions import current_versions, open_rows
+from shopledger.operators.versions import current_versions, open_rows, whole_current_versions
 from shopledger.scratch import materialize
 from shopledger.session import side_by_side
 
+_KEYS = {USERS: "user_id", ORDERS: "order_id", ITEMS: "item_id"}
+_BUYER_PROFILE = ("city", "gender", "age")
+
 
 class Sales:
     """The current ``users``, ``orders`` and ``items``, and joins of them that spread hot keys.
@@ -29,22 +34,22 @@ class Sales:
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._current(USERS, "user_id")
+        return self._current(USERS)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._current(ORDERS, "order_id")
+        return self._current(ORDERS)
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._current(ITEMS, "item_id")
+        return self._current(ITEMS)
+
+    def materialized(self, products: DataFrame) -> Sales:
+        """The same sales with their joins made once, for several reports to share.
 
-    def materialized(self) -> Sales:
-        """The same sales with the current rows computed once, for several reports to share."""
-        shared = Sales(self._history)
-        writes = (partial(materialize, rows) for rows in (self.users, self.orders, self.items))
-        shared.users, shared.orders, shared.items = side_by_side(self.items.sparkSession, writes)
-        return shared
+        ``products`` holds ``category`` and every other catalogue column that the reports want on their lines.
+        """
+        return _JoinedSales(self._history, products)
 
     def hot(self, key: str) -> HotKeys:
         """The hot values of a foreign key: ``user_id`` of orders, or ``order_id`` or ``product_id`` of items."""
@@ -60,10 +65,28 @@ class Sales:
         """Join catalogue columns, keyed by ``product_id``, to lines or items."""
         return lookup(lines, products, "product_id", how, self.hot("product_id"), spread_by="item_id")
 
-    def with_user(self, lines: DataFrame) -> DataFrame:
-        """Join the current user, if any, to lines. A user is hot by very many orders, or by a very large one."""
+    def with_user(self, rows: DataFrame, spread_by: str = "item_id") -> DataFrame:
+        """Join the current user, if any, to lines or orders. A user is hot by very many orders, or a very large one."""
         hot = either_hot(self.hot("user_id"), hot_owners(self.hot("order_id"), self.orders, "order_id", "user_id"))
-        return lookup(lines, self.users, "user_id", hot=hot, spread_by="item_id")
+        return lookup(rows, self.users, "user_id", hot=hot, spread_by=spread_by)
+
+    def described_lines(self, products: DataFrame) -> DataFrame:
+        """The lines with their buyer's ``city``, ``gender`` and ``age``, and with the columns of ``products``.
+
+        Users meet orders and products meet items first, so the full-width rows are never shuffled.
+        """
+        items = self.with_product(self.items, products)
+        return lookup(items, self._orders_with_buyer(), "order_id", "inner", self.hot("order_id"), spread_by="item_id")
+
+    def marked_lines(self, categories: DataFrame) -> DataFrame:
+        """The lines with their ``category``, and with marks by which distinct orders can be summed.
+
+        One line of each order is ``first_in_order``, and one for each of the order's categories ``first_of_category``.
+        """
+        items, hot = self.with_product(self.items, categories), self.hot("order_id")
+        by_category = Ordered.of(items, ["order_id"], ["category", "item_id"], hot, costly=True)
+        marked = by_category.scan(_before=previous(F.struct("category"))).with_columns(**_marks("category"))
+        return lookup(marked.rows(), self.orders, "order_id", "inner", hot, spread_by="item_id")
 
     def item_totals(self) -> DataFrame:
         """``units`` and ``revenue`` of the current items per ``order_id``."""
@@ -76,6 +99,11 @@ class Sales:
         """
         return self.orders.join(self.item_totals(), "order_id", "left" if with_empty_orders else "inner")
 
+    def purchases(self) -> DataFrame:
+        """``units``, ``revenue`` and the number of ``orders`` per ``product_id`` and ``user_id``."""
+        per_order = self.lines().groupBy("product_id", "user_id", "order_id").agg(*units_and_revenue())
+        return per_order.groupBy("product_id", "user_id").agg(*summed_units_and_revenue(), F.count("*").alias("orders"))
+
     def buyer_figures(self, as_of: str) -> DataFrame:
         """``recency_days``, ``order_count`` and ``spend`` per ``user_id``, over the orders dated up to a day."""
         dated = self.order_totals(with_empty_orders=True).where(F.col("order_date") <= day(as_of))
@@ -89,5 +117,80 @@ class Sales:
         """The distinct ``order_id`` and ``product_id`` of all lines. The result is materialized."""
         return materialize(self.lines().select("order_id", "product_id").dropna().distinct())
 
-    def _current(self, table: VersionedTable, key: str) -> DataFrame:
-        return current_versions(self._history(table)).select(F.col("entity_id").alias(key), *table.attributes)
+    def _orders_with_buyer(self) -> DataFrame:
+        return self.with_user(self.orders, spread_by="order_id").select(*self.orders.columns, *_BUYER_PROFILE)
+
+    def _current(self, table: VersionedTable) -> DataFrame:
+        return _keyed(table, current_versions(self._history(table)))
+
+
+class _JoinedSales(Sales):
+    """Sales read from one materialized table, with a row for each line and for each order that has none.
+
+    What depends on a whole order is worked out while its rows are together, so no report shuffles by order again.
+    """
+
+    def __init__(self, history: Callable[[VersionedTable], DataFrame], products: DataFrame):
+        super().__init__(history)
+        reads = (partial(self._current, table) for table in (USERS, ORDERS, ITEMS))
+        self.users, self.orders, self.items = side_by_side(products.sparkSession, reads)
+        self._rows = materialize(self._joined(products))
+        self._lines = self._rows.where("_is_line")
+
+    def described_lines(self, products: DataFrame) -> DataFrame:
+        return self._lines
+
+    def marked_lines(self, categories: DataFrame) -> DataFrame:
+        return self._lines
+
+    def order_totals(self, with_empty_orders: bool = False) -> DataFrame:
+        rows = self._rows if with_empty_orders else self._lines
+        return rows.where("first_in_order").select(*self.orders.columns, "units", "revenue")
+
+    def purchases(self) -> DataFrame:
+        per_buyer = self._lines.where(~F.col("_is_repeat")).groupBy("product_id", "user_id")
+        return per_buyer.agg(*units_and_revenue(), F.count_if("first_of_product_id").alias("orders"))
+
+    def _joined(self, products: DataFrame) -> DataFrame:
+        """Sort each order in front of its items, and hand its attributes on to them."""
+        # A product that is listed twice repeats its lines, but must not count twice for orders and buyers.
+        listing = F.row_number().over(Window.partitionBy("product_id").orderBy(*products.columns))
+        listed = products.withColumn("_is_repeat", listing > 1)
+        items = self.with_product(self.items.dropna(subset="order_id"), listed).fillna({"_is_repeat": False})
+        orders = self._orders_with_buyer()
+        heads = orders.select("order_id", F.struct(*orders.drop("order_id").columns).alias("_head"))
+        rows = stack([items.withColumn("_is_line", F.lit(True)), heads.withColumn("_is_line", F.lit(False))])
+
+        is_line, counts, marked = F.col("_is_line"), ~F.col("_is_repeat"), ("category", "product_id")
+        order = ["_is_line", *marked, "_is_repeat", "item_id"]
+        scanned = Ordered.of(rows, ["order_id"], order, self.hot("order_id"), costly=True).scan(
+            _order=group_first("_head"),
+            _before=previous(F.when(is_line, F.struct(*marked))),
+            _line_count=group_sum(is_line.cast("int")),
+            _units=group_sum(F.when(counts, F.col("quantity"))),
+            _revenue=group_sum(F.when(counts, amount())),
+        )
+        kept = scanned.rows().where(F.col("_order").isNotNull() & (is_line | (F.col("_line_count") == 0)))
+        holds_totals = is_line & F.col("first_in_order")
+        return kept.withColumns(_marks(*marked)).select(
+            *items.columns,
+            *_marks(*marked),
+            "_is_line",
+            "_order.*",
+            F.when(holds_totals, whole_number("_units")).alias("units"),
+            F.when(holds_totals, money("_revenue")).alias("revenue"),
+        )
+
+    def _current(self, table: VersionedTable) -> DataFrame:
+        return _keyed(table, whole_current_versions(self._history(table)))
+
+
+def _keyed(table: VersionedTable, current: DataFrame) -> DataFrame:
+    return current.select(F.col("entity_id").alias(_KEYS[table]), *table.attributes)
+
+
+def _marks(*columns: str) -> dict[str, Column]:
+    """Whether a line is its order's first, or the first with its value of a column, given the line ``_before`` it."""
+    first = F.col("_before").isNull()
+    changes = {f"first_of_{name}": first | ~F.col(name).eqNullSafe(F.col("_before")[name]) for name in columns}
+    return {"first_in_order": first, **changes}

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopledger.scratch import materialize
+
 
 def is_open() -> Column:
     return F.col("valid_until").isNull()
@@ -55,6 +57,16 @@ def current_versions(history: DataFrame) -> DataFrame:
     return last_versions(open_rows(history))
 
 
+def whole_current_versions(history: DataFrame) -> DataFrame:
+    """The ``current_versions`` for readers of all columns: the superseded open rows are found from their keys alone."""
+    opened = open_rows(history)
+    several = materialize(opened.groupBy("entity_id").count().where(F.col("count") > 1).toDF("_entity", "_rows"))
+    contested = F.col("entity_id").eqNullSafe(F.col("_entity"))
+    rivals = materialize(opened.select("id", "entity_id").join(several, contested, "left_semi"))
+    superseded = rivals.join(last_versions(rivals), "id", "left_anti")
+    return opened.join(superseded, "id", "left_anti").select(history.columns)
+
+
 def versions_at(history: DataFrame, at: Column) -> DataFrame:
     """One row per entity that had a version in force at an instant."""
     return last_versions(history.where(in_force(at)))

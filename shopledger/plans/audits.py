@@ -13,8 +13,11 @@ from shopledger.operators.edits import open_under_dropped_parents
 from shopledger.operators.frames import labelled, stack
 from shopledger.operators.ordered import Ordered, following, group_first
 from shopledger.operators.versions import is_open, open_rows
+from shopledger.scratch import materialize
 from shopledger.sources.shop import Shop, by_table
 
+Faulty = dict[VersionedTable, DataFrame]
+
 
 def domain_audit(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, *, last_day: str = model.LAST_DAY
@@ -126,38 +129,33 @@ def orphan_counts(shop: Shop) -> DataFrame:
     return stack(labelled(counts, relation=name) for name, counts in relations.items())
 
 
-def interval_faults(shop: Shop) -> DataFrame:
-    """One row per version and rule that its validity breaks."""
-    end, next_start = F.col("valid_until"), F.col("next_start")
-    rules = {
-        "negative_length": end < F.col("valid_from"),
-        "left_open": is_open() & next_start.isNotNull(),
-        "overlap": end > next_start,
-        "gap": end < next_start,
-    }
+def faulty_versions(shop: Shop) -> Faulty:
+    """What ``interval_faults`` and ``altered_fixed_columns`` both start from, found in one pass and materialized."""
+    has_fault = F.size(F.concat("broken_rules", "altered_columns")) > 0
+    return shop.for_each_table(lambda table: materialize(_checked_versions(shop, table).where(has_fault)))
+
+
+def interval_faults(shop: Shop, faulty: Faulty | None = None) -> DataFrame:
+    """One row per version and rule that its validity breaks. Pass the ``faulty_versions`` if they are at hand."""
 
     def faults(table: VersionedTable) -> DataFrame:
-        history = shop.history(table).select("id", "entity_id", "valid_from", "valid_until")
-        rows = Ordered.of(history, ["entity_id"], ["id"]).scan(next_start=following("valid_from")).rows()
-        found = rows.select("id", _each_that_holds(rules).alias("rule_name"), "entity_id")
+        rows = faulty[table] if faulty else _checked_versions(shop, table)
+        found = rows.select("id", F.explode("broken_rules").alias("rule_name"), "entity_id")
         if table is not ITEMS:
             return found
-        left_behind = open_under_dropped_parents(shop.items, "order_id", shop.orders).select("id", "entity_id")
-        return stack([found, labelled(left_behind, rule_name="open_under_dropped_order")])
+        left_behind = open_under_dropped_parents(shop.items, "order_id", shop.orders, dated=False)
+        return stack([found, labelled(left_behind.select("id", "entity_id"), rule_name="open_under_dropped_order")])
 
     return by_table(shop.for_each_table(faults))
 
 
-def altered_fixed_columns(shop: Shop) -> DataFrame:
+def altered_fixed_columns(shop: Shop, faulty: Faulty | None = None) -> DataFrame:
     """One row per entity and fixed column in which some version differs from the first."""
 
     def altered(table: VersionedTable) -> DataFrame:
-        history = shop.history(table).select("id", "entity_id", *table.fixed)
-        firsts = {f"first_{name}": group_first(name) for name in table.fixed}
-        rows = Ordered.of(history, ["entity_id"], ["id"]).scan(**firsts).rows()
-        differs = {name: ~F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in table.fixed}
+        rows = faulty[table] if faulty else _checked_versions(shop, table)
         return (
-            rows.select("id", "entity_id", _each_that_holds(differs).alias("column_name"))
+            rows.select("id", "entity_id", F.explode("altered_columns").alias("column_name"))
             .groupBy("entity_id", "column_name")
             .agg(F.count("*").alias("differing_rows"), F.min("id").alias("first_bad_id"))
         )
@@ -165,6 +163,27 @@ def altered_fixed_columns(shop: Shop) -> DataFrame:
     return by_table(shop.for_each_table(altered))
 
 
-def _each_that_holds(conditions: dict[str, Column]) -> Column:
-    """A row for the name of each condition that is true."""
-    return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))
+def _checked_versions(shop: Shop, table: VersionedTable) -> DataFrame:
+    """The keys of each version, with the ``broken_rules`` of its validity and its ``altered_columns``."""
+    end, next_start = F.col("valid_until"), F.col("next_start")
+    rules = {
+        "negative_length": end < F.col("valid_from"),
+        "left_open": is_open() & next_start.isNotNull(),
+        "overlap": end > next_start,
+        "gap": end < next_start,
+    }
+    firsts = {f"first_{name}": group_first(name) for name in table.fixed}
+    differs = {name: ~F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in table.fixed}
+    history = shop.history(table).select("id", "entity_id", "valid_from", "valid_until", *table.fixed)
+    rows = Ordered.of(history, ["entity_id"], ["id"]).scan(next_start=following("valid_from"), **firsts).rows()
+    return rows.select(
+        "id",
+        "entity_id",
+        _names_that_hold(rules).alias("broken_rules"),
+        _names_that_hold(differs).alias("altered_columns"),
+    )
+
+
+def _names_that_hold(conditions: dict[str, Column]) -> Column:
+    """An array of the names of the conditions that are true."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -134,10 +134,7 @@ def product_centrality(spark: SparkSession, source_dir: str, store_dir: str | No
 
 def performance_report(shop: Shop, sales: Sales) -> DataFrame:
     # Summing per order and then per buyer gives both distinct counts without multiplying the lines.
-    per_order = sales.lines().groupBy("product_id", "user_id", "order_id").agg(*units_and_revenue())
-    per_buyer = per_order.groupBy("product_id", "user_id").agg(
-        *summed_units_and_revenue(), F.count("*").alias("orders")
-    )
+    per_buyer = sales.purchases()
     sold = per_buyer.groupBy("product_id").agg(
         *summed_units_and_revenue(), F.sum("orders").alias("order_count"), F.count("*").alias("buyers")
     )

@@ -63,14 +63,15 @@ def apply_feeds(shop: Shop) -> list[str]:
 def audit_histories(shop: Shop) -> list[str]:
     """Findings are stored, not fatal: the reports are defined for faulty histories too."""
     last_day = max(shop.store.mark(LAST_BATCH, LAST_DAY), LAST_DAY)
+    faulty = audits.faulty_versions(shop)
     findings = {
         "domain_failures": partial(audits.domain_failures, last_day=last_day),
         "orphan_counts": audits.orphan_counts,
-        "interval_faults": audits.interval_faults,
-        "altered_fixed_columns": audits.altered_fixed_columns,
+        "interval_faults": partial(audits.interval_faults, faulty=faulty),
+        "altered_fixed_columns": partial(audits.altered_fixed_columns, faulty=faulty),
     }
     return shop.rebuild(findings)
 
 
 def rebuild_reports(shop: Shop) -> list[str]:
-    return shop.rebuild(REPORTS, shop.sales().materialized())
+    return shop.rebuild(REPORTS, shop.sales().materialized(sales.product_labels(shop)))

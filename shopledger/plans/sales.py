@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.measures import MONEY, amount, money, ratio, summed_units_and_revenue, units_and_revenue
 from shopledger.functions.times import day, month_number, month_start
 from shopledger.model import FIRST_DAY, LAST_DAY
-from shopledger.operators.ordered import Ordered, previous
 from shopledger.operators.sales import Sales
-from shopledger.operators.skew import lookup
 from shopledger.operators.temporal import asof_join
 from shopledger.operators.versions import closed_rows, is_open, last_versions
 from shopledger.scratch import materialize
@@ -127,8 +125,13 @@ def product_dimension(shop: Shop, sales: Sales) -> DataFrame:
     return shop.products.withColumnRenamed("id", "product_id")
 
 
+def product_labels(shop: Shop) -> DataFrame:
+    """The catalogue columns that the fact table shows."""
+    return shop.product_values("title", "category")
+
+
 def sales_facts(shop: Shop, sales: Sales) -> DataFrame:
-    return sales.with_product(sales.with_user(sales.lines()), shop.product_values("title", "category")).select(
+    return sales.described_lines(product_labels(shop)).select(
         *("item_id", "order_id", "user_id", "product_id"),
         *("order_date", "status", "payment_method", "shipping_city"),
         *(F.col("city").alias("user_city"), "gender", "age"),
@@ -158,13 +161,10 @@ def monthly_report(shop: Shop, sales: Sales) -> DataFrame:
 def rollup_report(shop: Shop, sales: Sales) -> DataFrame:
     # An order has one city and one status. So with its first item marked, and its first of each
     # category, distinct orders can be summed on every level and only the finest cells are rolled up.
-    items = sales.with_product(sales.items, shop.product_values("category"))
-    hot, category = sales.hot("order_id"), F.struct("category")
-    marked = Ordered.of(items, ["order_id"], ["category", "item_id"], hot, costly=True).scan(before=previous(category))
-    lines = lookup(marked.rows(), sales.orders, "order_id", "inner", hot, spread_by="item_id")
+    lines = sales.marked_lines(shop.product_values("category"))
     cells = lines.groupBy(*_ROLLUP).agg(
-        F.count_if(F.col("before").isNull()).alias("orders"),
-        F.count_if(~category.eqNullSafe(F.col("before"))).alias("orders_in_category"),
+        F.count_if("first_in_order").alias("orders"),
+        F.count_if("first_of_category").alias("orders_in_category"),
         *units_and_revenue(),
     )
     order_count = F.when(F.grouping("category") == 1, F.sum("orders")).otherwise(F.sum("orders_in_category"))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.model import CLOSING_TIME, VERSIONED_TABLES, VersionedTable
 from shopledger.operators.frames import stack
 from shopledger.operators.ranges import Reach, key_range
-from shopledger.operators.versions import closed_rows, dropped_entities, is_open, next_key_columns, with_ends
+from shopledger.operators.skew import SALT, hot_keys, with_salt
+from shopledger.operators.versions import closed_rows, dropped_entities, is_open, next_key_columns, open_rows
 from shopledger.sources.shop import CLOSED, CURRENT, Shop, current_segments
 
 
@@ -90,20 +91,21 @@ def update_history(
     store, history = shop.store, shop.history(table)
     ends = None if closings is None else closings.select("id", "entity_id", "valid_until")
     changes = stack([ends, added, history.limit(0)])
-    ranges, imported = [], closed_rows(history)
+    ranges, imported = [], {CLOSED: closed_rows(history)}
     if store.has(table.history):
-        ranges, imported = Reach.of(changes, "entity_id").ranges, None
+        ranges, imported = Reach.of(changes, "entity_id").ranges, {}
         if not ranges:
             return
-    reached = shop.open_versions(table, ranges)
-    rows = stack([reached if ends is None else with_ends(reached, ends), imported, added]).select(*table.columns)
-    store.together(
-        [
-            lambda: store.append(table.history, rows, _segment(), replacing=current_segments(ranges)),
-            lambda: _add_dropped_keys(shop, table, changes if imported is None else rows),
-            lambda: _record_stamps(shop, table, changes),
-        ]
-    )
+    # Closed rows all go to one segment, so only the open ones are shuffled.
+    opened, closed = (None, None) if added is None else (open_rows(added), closed_rows(added))
+    reached = stack([shop.open_versions(table, ranges), opened]).select(*table.columns)
+    rows = stack([_placed_by_range(reached, ends), closed]).select(*table.columns)
+
+    def write_versions() -> None:
+        store.append_unshuffled(table.history, rows, _segment(), current_segments(ranges), imported)
+        _add_dropped_keys(shop, table, shop.history(table) if imported else changes)
+
+    store.together([write_versions, lambda: _record_stamps(shop, table, changes)])
 
 
 def record_newest_stamp(shop: Shop, table: VersionedTable, stamp: datetime | str) -> None:
@@ -114,6 +116,19 @@ def _segment(closed: Column | str = CLOSED) -> Column:
     return F.when(is_open(), F.concat(F.lit(CURRENT), key_range("entity_id"))).otherwise(closed)
 
 
+def _placed_by_range(versions: DataFrame, ends: DataFrame | None) -> DataFrame:
+    """Bring the open ``versions`` of each key range into one task, or into several if the range is hot.
+
+    The ``ends`` travel in the same shuffle and meet their rows there. A join would move every row a second time.
+    """
+    rows = stack([versions.withColumn("_is_version", F.lit(True)), ends]).withColumn("_range", key_range("entity_id"))
+    place = ["_range"]
+    if hot := hot_keys(rows, *place):
+        rows, place = with_salt(rows, place, hot, spread_by="id"), [*place, SALT]
+    end = F.max("valid_until").over(Window.partitionBy(*place, "id"))
+    return rows.repartition(*place).withColumn("valid_until", end).where("_is_version").select(versions.columns)
+
+
 def _add_dropped_keys(shop: Shop, table: VersionedTable, versions: DataFrame) -> None:
     shop.store.append(table.dropped_keys, dropped_entities(versions).select("entity_id"), key_range("entity_id"))
 

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -108,6 +108,20 @@ class Store:
         """Add rows, each to the segment that ``segment`` names, after emptying the segments in ``replacing``."""
         self._write(table, rows, segment, set(replacing), "parquet")
 
+    def append_unshuffled(
+        self, table: str, rows: DataFrame, segment: Column, replacing: Iterable[str], bulk: Mapping[str, DataFrame]
+    ) -> None:
+        """Like ``append``, for ``rows`` that are already so placed that each task writes to few segments.
+
+        ``bulk`` holds further rows under the name of their segment. They are copied without even being sorted.
+        """
+        folder = self._new_folder(table)
+        rows.withColumn(_SEGMENT, segment).write.partitionBy(_SEGMENT).parquet(f"{self.root}/{folder}")
+        for name, more in bulk.items():
+            if not more.isEmpty():
+                more.select(rows.columns).write.mode("append").parquet(f"{self.root}/{folder}/{_SEGMENT}={name}")
+        self._enter(table, rows.schema, self._segments_in(folder), set(replacing), "parquet")
+
     def replace(
         self, table: str, rows: DataFrame, segment: Column | None = None, file_format: str = "parquet"
     ) -> DataFrame:
@@ -143,23 +157,32 @@ class Store:
         return sorted({f"{self.root}/{folder}" for folder in written} - used)
 
     def _write(self, table: str, rows: DataFrame, segment: Column | None, emptied: set[str], file_format: str) -> None:
-        folder = f"data/{table}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         writer = rows.write
         if segment is not None:
             # Without the rebalancing, every task would write a small file to every segment.
             writer = rows.withColumn(_SEGMENT, segment).hint("rebalance", _SEGMENT).write.partitionBy(_SEGMENT)
         writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(f"{self.root}/{folder}")
-        if segment is None:
-            written = {_WHOLE: folder}
-        else:
-            names = [name for name in self._list(folder) if name.startswith(f"{_SEGMENT}=")]
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        written = {_WHOLE: folder} if segment is None else self._segments_in(folder)
+        schema = StructType([field for field in rows.schema if segment is None or field.name != _SEGMENT])
+        self._enter(table, schema, written, emptied, file_format)
+
+    def _new_folder(self, table: str) -> str:
+        return f"data/{table}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+
+    def _segments_in(self, folder: str) -> dict[str, str]:
+        names = [name for name in self._list(folder) if name.startswith(f"{_SEGMENT}=")]
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _enter(
+        self, table: str, schema: StructType, written: dict[str, str], emptied: set[str], file_format: str
+    ) -> None:
+        """List the ``written`` folder of each segment in the table's entry."""
         with self.commit():
             stored = self._tables[table]["segments"] if self.has(table) else {}
             segments = {name: folders for name, folders in stored.items() if name not in emptied}
             for name, added in written.items():
                 segments[name] = [*segments.get(name, []), added]
-            schema = StructType([field for field in rows.schema if segment is None or field.name != _SEGMENT])
             self._tables[table] = {"format": file_format, "schema": schema.jsonValue(), "segments": segments}
 
     def _list(self, folder: str) -> list[str]:

@@ -32,3 +32,16 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     before = so_far()
     action()
     return so_far() - before
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes a local session writes to shuffles during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
